@@ -37,7 +37,7 @@ def weibull_fit(hourly: DataFrame, min_hours: int = 100) -> DataFrame:
         )
         .where(f"hour_count >= {min_hours:d} AND spread > {literal(MIN_SPREAD_MS)}")
     )
-    fit = F.arrow_udf(_fit_tallies, "array<double>", F.ArrowUDFType.SCALAR)
+    fit = F.arrow_udf(_fit_tallies, "array<double>")
     return tallies.withColumn("fit", fit("tally")).selectExpr(
         "station_id", "hour_count", "calm_share", "fit[0] AS shape_k", "fit[1] AS scale_ms"
     )

@@ -13,6 +13,16 @@ def _blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     return mirror_blocks(Dataset(spark, data_dir).table("archive_files"))
 
 
+def file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The path and size of every CSV file, in path order."""
+    return mirror_manifest(Dataset(spark, data_dir).table("archive_files")).orderBy("file_path")
+
+
+def manifest_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The years that the file paths name, in order."""
+    return archive_audit.manifest_years(file_manifest(spark, data_dir))
+
+
 def archive_year_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, stations, bytes and header layouts for each year of the archive."""
     return archive_audit.year_inventory(archive_audit.header_audit(_blocks(spark, data_dir)))

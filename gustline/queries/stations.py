@@ -41,6 +41,12 @@ def station_scope_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_profile.scope_funnel(data.stations, data.master)
 
 
+def master_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row for a monitor: whether the stepwise count of stations matches the master."""
+    data = Dataset(spark, data_dir)
+    return station_profile.master_reconciliation(data.stations, data.master)
+
+
 def station_exclusion_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each station outside the master is outside it."""
     return station_profile.exclusion_reasons(Dataset(spark, data_dir).stations)
@@ -72,6 +78,11 @@ def station_master_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe(master, ["latitude", "longitude", "begin_year", "end_year"])
 
 
+def coverage_extent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first and the last year in which any master station is listed."""
+    return station_profile.coverage_extent(Dataset(spark, data_dir).master)
+
+
 def station_year_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """When master stations began and ended, in 30 bins each."""
     return station_profile.year_histogram(Dataset(spark, data_dir).master)
