@@ -114,8 +114,8 @@ class ForecastSettings:
 
     cutoff: datetime = datetime(2020, 1, 1)
     validation_share: float = 0.25
-    forest: TreeSettings = TreeSettings(tree_count=24, max_depth=7, feature_share=0.4)
-    boosted: TreeSettings = TreeSettings(tree_count=10, max_depth=4, feature_share=1.0)
+    forest: TreeSettings = TreeSettings(tree_count=20, max_depth=6, feature_share=0.4)
+    boosted: TreeSettings = TreeSettings(tree_count=10, max_depth=3, feature_share=1.0)
 
     def trees(self, family: str) -> TreeSettings:
         return {"forest": self.forest, "boosted": self.boosted}[family]
@@ -166,10 +166,11 @@ def _overridden(current: Any, given: Any, section: str) -> Any:
     if is_dataclass(current):
         values = {item.name: getattr(current, item.name) for item in fields(current)}
         return replace(current, **_overridden(values, given, section))
-    if isinstance(current, dict) != isinstance(given, dict):
+    given = tuple(given) if isinstance(given, list) else given
+    if any(isinstance(current, shape) != isinstance(given, shape) for shape in (dict, tuple)):
         raise ValueError(f"setting {section.rstrip('.')} has the wrong shape")
     if not isinstance(current, dict):
-        return tuple(given) if isinstance(given, list) else given
+        return given
     if unknown := [section + name for name in given if name not in current]:
         raise ValueError(f"unknown settings: {', '.join(unknown)}")
     return current | {

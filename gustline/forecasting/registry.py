@@ -96,7 +96,7 @@ class ModelRegistry:
         record = (folder / _MODEL_RECORD).read_json()
         family = record["family"]
         if family == LinearModel.family:
-            return LinearModel(record["intercept"], record["coefficients"])
+            return LinearModel(record["intercept"], record["coefficients"], record["power"])
         ensemble = ENSEMBLE_TYPES[family].load((folder / record["ensemble"]).uri)
         settings = TreeSettings(**record["settings"])
         return TreeModel(family, tuple(record["features"]), settings, ensemble)

@@ -14,12 +14,17 @@ _DECIMAL = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 _INTEGER = r"^[+-]?\d{1,9}\z"
 _COMPACT_DATE = r"^(?!0000)\d{8}\z"
 _ISO_TIME = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z"
-_PADDING = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
+
+# The characters with Unicode's White_Space property.
+_WHITE_SPACE = (
+    r"\t\n\u000b\u000c\r \u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007"
+    r"\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def stripped(text: str) -> str:
     """Without Unicode white space at either end; ``trim`` would remove plain spaces only."""
-    return f"regexp_replace({text}, r'{_PADDING}', '')"
+    return f"btrim({text}, '{_WHITE_SPACE}')"
 
 
 def present_text(text: str, missing: Iterable[str] = MISSING_TEXTS) -> str:

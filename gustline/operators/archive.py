@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from gustline.config import Years
-from gustline.functions.csv_text import covers_line, fields_of, unquoted
+from gustline.functions.csv_text import all_field_texts, field_count, field_text, fields_of
 from gustline.functions.sql import array_of, columns
 from gustline.functions.text import to_decimal
+from gustline.operators.barrier import computed_once
 from gustline.schemas import ARCHIVE_HEADER, RAW_REPORTS, Schema
 
 CORE_NAMES = array_of(ARCHIVE_HEADER)
@@ -23,10 +24,9 @@ def station_year_paths(stations: DataFrame, years: Years) -> DataFrame:
 
 def with_header(blocks: DataFrame) -> DataFrame:
     """Add ``header_columns``, the ``missing_core`` names and the ``file_fault``, if any."""
-    names = f"transform({fields_of('header')}, field -> {unquoted('field')})"
     return blocks.selectExpr(
         "*",
-        f"coalesce({names}, array()) AS header_columns",
+        f"coalesce({all_field_texts('header')}, array()) AS header_columns",
         f"array_except({CORE_NAMES}, header_columns) AS missing_core",
         """CASE
             WHEN header IS NULL THEN 'empty'
@@ -36,25 +36,28 @@ def with_header(blocks: DataFrame) -> DataFrame:
 
 
 def parse_lines(headed_blocks: DataFrame) -> DataFrame:
-    """One row per ``line``, with its quoted ``fields``, its ``line_fault`` and the core columns.
+    """One row per ``line``, with its ``fields``, its ``line_fault`` and the core columns.
 
     A block without lines keeps one row with a null line. Header names are looked up once per
     block, not once per line.
     """
     places = f"transform({CORE_NAMES}, name -> int(array_position(header_columns, name)) - 1)"
     line_fault = f"""CASE
-        WHEN NOT {covers_line('fields', 'line')} THEN 'bad_quotes'
-        WHEN line IS NOT NULL AND size(fields) != header_width THEN 'wrong_field_count'
+        WHEN line IS NULL THEN NULL
+        WHEN {field_count('fields')} IS NULL THEN 'bad_quotes'
+        WHEN {field_count('fields')} != header_width THEN 'wrong_field_count'
     END"""
-    picked = {name: f"get(fields, places[{i}])" for i, name in enumerate(ARCHIVE_HEADER.values())}
-    texts = {name: f"nullif({unquoted(name)}, '')" for name in picked}
+    texts = {
+        name: f"nullif({field_text('fields', f'places[{index}]')}, '')"
+        for index, name in enumerate(ARCHIVE_HEADER.values())
+    }
     numbers = {name: to_decimal(name) for name, kind in RAW_REPORTS.items() if kind == "double"}
     return (
         headed_blocks.selectExpr("*", f"{places} AS places", "size(header_columns) AS header_width")
         .selectExpr("*", "posexplode_outer(lines) AS (line_no, line)")
-        .selectExpr("*", f"explode_outer(array({fields_of('line')})) AS fields")
-        .withColumns(columns(line_fault=line_fault, **picked))
-        .withColumns(columns(**texts))
+        .selectExpr("*", f"{fields_of('line')} AS fields")
+        .transform(computed_once, "fields")
+        .withColumns(columns(line_fault=line_fault, **texts))
         .withColumns(columns(**numbers))
     )
 

@@ -79,9 +79,7 @@ def column_sparsity(blocks: DataFrame) -> DataFrame:
             *named(
                 file_count="count_if(opens_file)",
                 present_count="count_if(well_formed)",
-                filled_count="""count_if(
-                    well_formed AND get(fields, int(place) - 1) NOT IN ('', '""')
-                )""",
+                filled_count="count_if(well_formed AND get(fields, int(place) - 1) != '')",
             )
         )
     )

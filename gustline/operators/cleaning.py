@@ -10,6 +10,8 @@ from gustline import schemas
 from gustline.config import STUDY_YEARS, QualityPolicy, Years
 from gustline.functions.measurements import MEASUREMENTS
 from gustline.functions.sql import columns, one_of
+from gustline.operators import decoding
+from gustline.operators.barrier import computed_once
 from gustline.operators.joins import join_lookup
 
 STATION_DETAILS = ("station_name", "state", "latitude", "longitude", "elevation_m")
@@ -36,7 +38,7 @@ def clean(bronze: DataFrame, policy: QualityPolicy = QualityPolicy()) -> DataFra
 
 def usable_wind(reports: DataFrame) -> DataFrame:
     """The cleaned reports that still have a wind speed."""
-    return reports.where("wind_speed_ms IS NOT NULL")
+    return computed_once(reports, "wind_speed_ms").where("wind_speed_ms IS NOT NULL")
 
 
 def with_station(rows: DataFrame, master: DataFrame, time: str = "observed_at") -> DataFrame:
@@ -55,3 +57,15 @@ def silver(
     """Cleaned reports of master stations within ``years``. Repeats and windless rows stay."""
     in_years = bronze.where(one_of("year", years.each()))
     return with_station(clean(in_years, policy), master).selectExpr(*keep, *schemas.SILVER)
+
+
+def silver_from_raw(
+    raw: DataFrame,
+    master: DataFrame,
+    policy: QualityPolicy = QualityPolicy(),
+    years: Years = STUDY_YEARS,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """The same in one pass over raw reports, for jobs that have no use for a stored bronze."""
+    bronze = decoding.bronze(decoding.written_in_years(raw, years), keep)
+    return silver(computed_once(bronze, "year"), master, policy, years, keep)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from gustline.functions import clock
 from gustline.functions.measurements import MEASUREMENT_NAMES, PIECE_COUNTS
-from gustline.functions.sql import array_of, literal, named, rows_of
+from gustline.functions.sql import array_of, literal, named
 
 QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95, "p99": 0.99}
 
@@ -17,25 +17,30 @@ MERGE_LANES = 256
 _LANE = f"spark_partition_id() % {MERGE_LANES} AS lane"
 
 
-def measurement_quantiles(silver: DataFrame, rank_error: float = 0.001) -> DataFrame:
-    """Per state and measurement, observed values within ``rank_error`` of each quantile."""
-    shares, accuracy = array_of(QUANTILES.values()), math.ceil(1 / rank_error)
-    summaries = {
-        name: f"""named_struct(
-            'n', count({name}), 'at', percentile_approx(double({name}), {shares}, {accuracy})
-        )"""
+def measurement_quantiles(silver: DataFrame, sketch_size: int = 2000) -> DataFrame:
+    """Per state and measurement, observed values that lie close to each quantile.
+
+    A KLL sketch of size 2000 misses a rank by less than 0.15% of the values, 99 times in 100.
+    """
+    sketches = {
+        name: f"kll_sketch_agg_double(double({name}), {sketch_size:d})"
         for name in MEASUREMENT_NAMES
     }
-    listed = rows_of(
-        {
-            "measurement": literal(name),
-            "value_count": f"{name}.n",
-            **{label: f"{name}.at[{index}]" for index, label in enumerate(QUANTILES)},
-        }
-        for name in MEASUREMENT_NAMES
+    quantiles = f"kll_sketch_get_quantile_double(sketch, {array_of(QUANTILES.values())})"
+    return (
+        silver.selectExpr("*", _LANE)
+        .groupBy("state", "lane")
+        .agg(*named(**sketches))
+        .unpivot("state", list(sketches), "measurement", "sketch")
+        .groupBy("state", "measurement")
+        .agg(*named(sketch=f"kll_merge_agg_double(sketch, {sketch_size:d})"))
+        .selectExpr("*", "kll_sketch_get_n_double(sketch) AS value_count")
+        .where("value_count > 0")
+        .selectExpr(
+            "* EXCEPT (sketch)",
+            *(f"{quantiles}[{index}] AS {label}" for index, label in enumerate(QUANTILES)),
+        )
     )
-    by_state = silver.groupBy("state").agg(*named(**summaries))
-    return by_state.selectExpr("state", listed).where("value_count > 0")
 
 
 def coverage_counts(bronze: DataFrame, precision: int = 14) -> DataFrame:
@@ -75,26 +80,17 @@ def frequent_field_values(raw: DataFrame, min_share: float = 0.01) -> DataFrame:
     is a fifth of ``min_share``: no such text is missed, and none below half the share is listed.
     """
     counters = math.ceil(3.5 * 5 / min_share)
-    listed_share = 0.75 * min_share
+    listed_share = literal(0.75 * min_share)
     most_listed = math.ceil(2 / min_share)
-    lanes = raw.selectExpr(*PIECE_COUNTS, _LANE).groupBy("lane")
-    sketches = lanes.agg(
-        *named(
-            reports="count(*)",
-            **{field: f"approx_top_k_accumulate({field}, {counters})" for field in PIECE_COUNTS},
-        )
-    ).agg(
-        *named(
-            total_count="sum(reports)",
-            **{field: f"approx_top_k_combine({field}, {counters})" for field in PIECE_COUNTS},
-        )
-    )
-    estimates = rows_of(
-        {"field": literal(field), "items": f"approx_top_k_estimate({field}, {most_listed})"}
-        for field in PIECE_COUNTS
-    )
+    sketches = {field: f"approx_top_k_accumulate({field}, {counters})" for field in PIECE_COUNTS}
+    items = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {most_listed})"
     return (
-        sketches.selectExpr("total_count", estimates)
+        raw.selectExpr(*PIECE_COUNTS, _LANE)
+        .groupBy("lane")
+        .agg(*named(reports="count(*)", **sketches))
+        .unpivot("reports", list(sketches), "field", "sketch")
+        .groupBy("field")
+        .agg(*named(total_count="sum(reports)", items=items))
         .selectExpr("field", "inline(items) AS (raw_value, estimated_count)", "total_count")
-        .where(f"raw_value IS NOT NULL AND estimated_count >= {literal(listed_share)} * total_count")
+        .where(f"raw_value IS NOT NULL AND estimated_count >= {listed_share} * total_count")
     )

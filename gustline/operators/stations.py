@@ -10,6 +10,7 @@ from gustline import schemas
 from gustline.config import STUDY_YEARS, BoundingBox, DevelopmentScope, StationScope, Years
 from gustline.functions.sql import all_of, between, columns, literal, named, one_of
 from gustline.functions.text import present_text, stripped, to_compact_date, to_decimal
+from gustline.operators.barrier import computed_once
 from gustline.operators.ranking import best_per_group, first_per_group, first_rows
 
 
@@ -65,7 +66,9 @@ def station_records(history: DataFrame) -> DataFrame:
 
 
 def drop_unlocated(records: DataFrame) -> DataFrame:
-    return records.dropna(subset=["station_id", "latitude", "longitude"])
+    located = "station_id IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL"
+    marked = computed_once(records.selectExpr("*", f"{located} AS located"), "located")
+    return marked.where("located").drop("located")
 
 
 def latest_station_record(records: DataFrame) -> DataFrame:

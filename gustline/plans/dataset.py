@@ -6,9 +6,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gustline.config import RunConfig
+from gustline.config import STUDY_YEARS, RunConfig
 from gustline.forecasting.examples import labelled_examples, model_inputs
 from gustline.operators import cleaning, decoding, features, stations, wind
+from gustline.operators.barrier import computed_once
 from gustline.session import materialize, prepare_session, scratch_folder
 from gustline.sources.warehouse import Warehouse
 
@@ -61,7 +62,7 @@ class Dataset:
 
     @cached_property
     def silver(self) -> DataFrame:
-        return cleaning.silver(self._bronze_in_study_years, self.master)
+        return cleaning.silver_from_raw(self.observations, self.master)
 
     @cached_property
     def hourly(self) -> DataFrame:
@@ -70,7 +71,8 @@ class Dataset:
         Reports are reduced to hours before they meet the master, so the join is small and even
         whether or not the master can be broadcast, and the two sides are computed side by side.
         """
-        dated = self._bronze_in_study_years.where("observed_at IS NOT NULL")
+        bronze = decoding.bronze(decoding.written_in_years(self.observations, STUDY_YEARS))
+        dated = computed_once(bronze, "observed_at").where("observed_at IS NOT NULL")
         hours = wind.station_hourly(cleaning.clean(dated))
         return cleaning.with_station(hours, self.master, time="hour_start")
 
@@ -86,7 +88,3 @@ class Dataset:
         """Labelled examples whose inputs are computed once, since fitting reads them often."""
         inputs = model_inputs(features.feature_table(self.hourly, target))
         return labelled_examples(materialize(inputs))
-
-    @cached_property
-    def _bronze_in_study_years(self) -> DataFrame:
-        return decoding.bronze(decoding.written_in_years(self.observations, RunConfig.years))

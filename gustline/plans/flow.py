@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import asdict
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +41,40 @@ def open_warehouse(spark: SparkSession, config: RunConfig) -> Warehouse:
     return Warehouse(spark, f"{root}/development" if config.development_only else root)
 
 
+def build_stations(warehouse: Warehouse, config: RunConfig) -> DataFrame:
+    """Store the master, and for a development run the draw from it. Returns ``run_stations``."""
+    if not config.station_history:
+        raise ValueError("the configuration does not set station_history")
+    loaded = stations.load_stations(read_station_history(warehouse.spark, config.station_history))
+    master = warehouse.save_master(stations.station_master(loaded, config.stations))
+    if config.development_only:
+        chosen = stations.development_subset(master, config.development)
+        write_station_master(chosen, warehouse.chosen_stations.uri)
+    return run_stations(warehouse, config)
+
+
+def run_stations(warehouse: Warehouse, config: RunConfig) -> DataFrame:
+    """The stored stations whose reports a run keeps."""
+    if config.development_only:
+        return read_station_master(warehouse.spark, warehouse.chosen_stations.uri)
+    return warehouse.read_master()
+
+
+def run_reports(warehouse: Warehouse, config: RunConfig) -> DataFrame:
+    """The raw reports that a run decodes: the given table, or the archive as last ingested."""
+    if config.observations:
+        raw = decoding.core_columns(warehouse.spark.read.parquet(config.observations))
+    else:
+        raw = ingest.landed_reports(warehouse)
+    if not config.development_only:
+        return raw
+    return decoding.observations_in_scope(raw, run_stations(warehouse, config), config.kept_years)
+
+
+def stored_examples(warehouse: Warehouse) -> DataFrame:
+    return labelled_examples(model_inputs(warehouse.features.read_checked()))
+
+
 def run_flow(
     spark: SparkSession, config: RunConfig, goal: str = "all", stop_after: str | None = None
 ) -> dict[str, Record]:
@@ -50,11 +84,11 @@ def run_flow(
     again with the same settings after a failure or ``stop_after``, it redoes only the stage that
     did not finish, and those after it. After a complete run it starts afresh.
     """
-    stages = GOALS[goal]
+    if not (config.archive_root or config.observations):
+        raise ValueError("the configuration sets neither archive_root nor observations")
+    stages = [stage for stage in GOALS[goal] if stage != "ingest" or config.archive_root]
     if stop_after not in (None, *stages):
         raise ValueError(f"goal {goal} has no stage {stop_after}")
-    if not config.station_history or not (config.archive_root or config.observations):
-        raise ValueError("set station_history, and archive_root or observations")
 
     flow = _Flow(open_warehouse(spark, config), config)
     runs = flow.warehouse.root / "progress/runs"
@@ -80,7 +114,7 @@ class _Flow:
     def run(self, stage: str) -> Record:
         work = {
             "stations": self.save_stations,
-            "ingest": self.read_reports,
+            "ingest": self.read_archive,
             "bronze": self.decode,
             "model_choice": self.compare_families,
             "model_version": self.reserve_version,
@@ -90,38 +124,27 @@ class _Flow:
         return work.get(stage, partial(self.build_layer, stage))()
 
     def save_stations(self) -> Record:
-        history = read_station_history(self.spark, self.config.station_history)
-        master = self.warehouse.save_master(
-            stations.station_master(stations.load_stations(history), self.config.stations)
-        )
-        if self.config.development_only:
-            chosen = stations.development_subset(master, self.config.development)
-            write_station_master(chosen, self.warehouse.chosen_stations.uri)
-        return {"rows": self._stations().count()}
+        return {"rows": build_stations(self.warehouse, self.config).count()}
 
-    def read_reports(self) -> Record:
-        if self.config.observations:
-            return {"rows": decoding.core_columns(self._raw_reports()).count()}
+    def read_archive(self) -> Record:
         root, years = self.config.archive_root, self.config.kept_years
         if self.config.development_only:
-            reports = ingest.ingest_scope(self.warehouse, root, self._stations(), years)
+            reports = ingest.ingest_scope(self.warehouse, root, self._stations, years)
         else:
             reports = ingest.ingest_archive(self.warehouse, root)
         rejected = self.warehouse.archive_quarantine.read()
         return {"rows": reports.count(), "quarantined": rejected.count()}
 
     def decode(self) -> Record:
-        raw = self._raw_reports()
-        if self.config.development_only:
-            raw = decoding.observations_in_scope(raw, self._stations(), self.config.kept_years)
-        return {"rows": self.warehouse.bronze.overwrite(decoding.bronze(raw)).read().count()}
+        bronze = decoding.bronze(run_reports(self.warehouse, self.config))
+        return {"rows": self.warehouse.bronze.overwrite(bronze).read().count()}
 
     def build_layer(self, name: str) -> Record:
-        layer = layers.derived_layers(self.warehouse, self._stations(), self.config)[name]
+        layer = layers.derived_layers(self.warehouse, self._stations, self.config)[name]
         return {"rows": layer.build().read().count()}
 
     def compare_families(self) -> Record:
-        errors = studies.validation_errors(self._train_examples(), self.config.forecast)
+        errors = studies.validation_errors(self._train, self.config.forecast)
         return {
             "choices": [
                 {"horizon_h": horizon, "family": studies.best_family(found), "rmse_ms": found}
@@ -135,7 +158,7 @@ class _Flow:
     def fit_chosen_models(self) -> Record:
         version, settings = self.records["model_version"]["version"], self.config.forecast
         families = {c["horizon_h"]: c["family"] for c in self.records["model_choice"]["choices"]}
-        train = self._train_examples()
+        train = self._train
 
         def fit_unless_saved(horizon: int) -> None:
             if not self.registry.has_model(version, horizon):
@@ -148,22 +171,18 @@ class _Flow:
 
     def issue_outlook(self) -> Record:
         version = self.records["model_version"]["version"]
-        test = issued_from(self._examples(), self.config.forecast.cutoff)
+        test = issued_from(self._examples, self.config.forecast.cutoff)
         outlook = scoring.daily_outlook(self.warehouse, test, version, self.config.air_density)
         return {"rows": outlook.count()}
 
+    @cached_property
     def _stations(self) -> DataFrame:
-        if self.config.development_only:
-            return read_station_master(self.spark, self.warehouse.chosen_stations.uri)
-        return self.warehouse.read_master()
-
-    def _raw_reports(self) -> DataFrame:
-        if self.config.observations:
-            return self.spark.read.parquet(self.config.observations)
-        return ingest.landed_reports(self.warehouse)
+        return run_stations(self.warehouse, self.config)
 
+    @cached_property
     def _examples(self) -> DataFrame:
-        return labelled_examples(model_inputs(self.warehouse.features.read_checked()))
+        return stored_examples(self.warehouse)
 
-    def _train_examples(self) -> DataFrame:
-        return known_before(self._examples(), self.config.forecast.cutoff)
+    @cached_property
+    def _train(self) -> DataFrame:
+        return known_before(self._examples, self.config.forecast.cutoff)

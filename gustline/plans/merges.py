@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from gustline.config import STANDARD_AIR_DENSITY, RunConfig, StationScope
 from gustline.functions.sql import literal
-from gustline.operators import cleaning, corrections, decoding, publishing, stations
+from gustline.operators import cleaning, corrections, publishing, stations
 from gustline.sources.tables import save
 from gustline.sources.warehouse import Warehouse
 
@@ -25,9 +25,8 @@ def merge_corrections(
     warehouse: Warehouse, raw: DataFrame, master: DataFrame, config: RunConfig
 ) -> None:
     """Clean a batch of delivered reports, and keep the newest version of each report."""
-    kept = ["received_at"]
-    bronze = decoding.bronze(raw, keep=kept)
-    silver = cleaning.silver(bronze, master, config.quality, config.kept_years, keep=kept)
+    policy, years = config.quality, config.kept_years
+    silver = cleaning.silver_from_raw(raw, master, policy, years, keep=["received_at"])
     warehouse.current_reports.merge(
         corrections.report_versions(silver),
         lambda stored, new: corrections.current_versions(stored.unionByName(new)),

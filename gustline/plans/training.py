@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
 from dataclasses import asdict, replace
 from functools import reduce
 
@@ -13,7 +12,14 @@ from gustline.config import HORIZONS, MODEL_FAMILIES, ForecastSettings
 from gustline.forecasting import studies
 from gustline.forecasting.examples import issued_from, known_before
 from gustline.forecasting.linear import per_horizon
-from gustline.forecasting.models import HorizonModels, at_horizon, fit_models, horizons_of, predict
+from gustline.forecasting.models import (
+    HorizonModels,
+    at_horizon,
+    fit_models,
+    fit_potential_models,
+    horizons_of,
+    predict,
+)
 from gustline.forecasting.registry import ModelRegistry
 from gustline.functions.sql import literal, named, one_of
 from gustline.functions.statistics import mae, rmse
@@ -27,16 +33,24 @@ class ReloadError(RuntimeError):
     """A saved model does not predict what it predicted before it was saved."""
 
 
-def train_and_predict(
+def train_speed_models(
     warehouse: Warehouse,
     examples: DataFrame,
     family: str,
     settings: ForecastSettings = ForecastSettings(),
-    target: str = "speed_ms",
 ) -> DataFrame:
     """Register one family's models as a new version, and return the test examples, predicted."""
     models = fit_models(known_before(examples, settings.cutoff), family, settings)
-    ModelRegistry(warehouse.models).register(models, settings.cutoff, target)
+    ModelRegistry(warehouse.models).register(models, settings.cutoff)
+    return predict(models, issued_from(examples, settings.cutoff))
+
+
+def train_potential_models(
+    warehouse: Warehouse, examples: DataFrame, settings: ForecastSettings = ForecastSettings()
+) -> DataFrame:
+    """The same for examples whose label is energy potential."""
+    models = fit_potential_models(known_before(examples, settings.cutoff))
+    ModelRegistry(warehouse.models).register(models, settings.cutoff, target="potential_wm2")
     return predict(models, issued_from(examples, settings.cutoff))
 
 
@@ -104,10 +118,8 @@ def tune_depths(
     train = at_horizon(known_before(examples, settings.cutoff), min(HORIZONS))
     trials = save(studies.depth_trials(train, settings), folder / "predictions", "model_family")
     ranked = save(studies.rank_depths(trials), folder / "errors")
-    best: Mapping[str, int] = dict(
-        ranked.where("is_best").select("model_family", "max_depth").collect()
-    )
+    best = ranked.where("is_best").select("model_family", "max_depth").collect()
     (folder / "chosen_settings.json").write_json(
-        {f: asdict(replace(settings.trees(f), max_depth=depth)) for f, depth in best.items()}
+        {family: asdict(replace(settings.trees(family), max_depth=depth)) for family, depth in best}
     )
     return ranked

@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
-import math
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-INPUT_TABLES = (
-    "station_history",
-    "station_history_next",
-    "observations",
-    "archive_files",
-    "issued_forecasts",
-    "model_versions",
-)
+from tests.rows import INPUT_SCHEMAS
+
+Rows = DataFrame | duckdb.DuckDBPyRelation | pa.Table
+
+
+class Stopped(Exception):
+    """Stands in for a crash."""
 
 
 def data_dir(scale: str) -> str:
@@ -30,12 +31,31 @@ def open_duckdb(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process connection with a view for each input table in ``folder``."""
     connection = duckdb.connect()
     connection.sql("SET TimeZone = 'UTC'")
-    for name in INPUT_TABLES:
+    for name in INPUT_SCHEMAS:
         connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
     return connection
 
 
-def as_table(rows: DataFrame | duckdb.DuckDBPyRelation | pa.Table) -> pa.Table:
+def run_sql(folder: str, statement: str) -> pa.Table:
+    with open_duckdb(folder) as connection:
+        return as_table(connection.sql(statement))
+
+
+def run_selected(
+    request: pytest.FixtureRequest, spark: SparkSession, queries: Mapping[str, Callable], folder: str
+) -> dict[str, Future]:
+    """Run side by side the queries that a selected test of the module has as its ``name``."""
+    tests = (t for t in request.session.items if t.path == request.path and hasattr(t, "callspec"))
+    wanted = {test.callspec.params.get("name") for test in tests}
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            name: pool.submit(lambda query=query: as_table(query(spark, folder)))
+            for name, query in queries.items()
+            if name in wanted
+        }
+
+
+def as_table(rows: Rows) -> pa.Table:
     """Rows as an Arrow table whose times are UTC without a zone."""
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()
@@ -48,42 +68,38 @@ def as_table(rows: DataFrame | duckdb.DuckDBPyRelation | pa.Table) -> pa.Table:
     return pa.table(plain, names=rows.column_names)
 
 
-def tuples(rows, *names: str) -> list[tuple]:
-    """The named columns, or all, as sorted tuples. Doubles decide the order last."""
-    table = as_table(rows.select(list(names)) if names else rows)
-    order = sorted(range(table.num_columns), key=lambda i: pa.types.is_floating(table[i].type))
+def in_order(rows: Rows) -> pa.Table:
+    """Sorted by all columns, nulls last. Doubles decide last, and not by their last digits."""
+    table = as_table(rows)
+    doubles = [field.name for field in table.schema if pa.types.is_floating(field.type)]
+    terms = [f'"{name}"' for name in table.column_names if name not in doubles]
+    terms += [f'round("{name}", 7)' for name in doubles]
+    return duckdb.from_arrow(table).order(", ".join(terms)).to_arrow_table()
 
-    def rank(row: tuple) -> list:
-        values = (float(f"{row[i]:.7g}") if isinstance(row[i], float) else row[i] for i in order)
-        return [(value is None, value != value, value if value == value else 0) for value in values]
 
-    return sorted(zip(*(column.to_pylist() for column in table.columns)), key=rank)
+def tuples(rows: Rows, *names: str) -> list[tuple]:
+    """The named columns, or all, as tuples in the order of ``in_order``."""
+    table = in_order(rows.select(list(names)) if names else rows)
+    return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def values(rows, name: str) -> list:
-    return [value for (value,) in tuples(rows, name)]
+def values(rows: Rows, name: str, by: str | None = None) -> list:
+    """One column, sorted by itself or by another."""
+    return [row[-1] for row in tuples(rows, *filter(None, [by, name]))]
 
 
-def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
+def assert_same_rows(actual: Rows, expected: Rows, tolerance: float = 1e-9) -> None:
     """Same columns, types and rows in any order. Doubles may differ by ``tolerance``."""
-    actual, expected = as_table(actual), as_table(expected)
-    assert _columns(actual) == _columns(expected), (_columns(actual), _columns(expected))
+    actual, expected = in_order(actual), in_order(expected)
+    assert actual.schema == expected.schema, (actual.schema, expected.schema)
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
-    for found, wanted in zip(tuples(actual), tuples(expected)):
-        assert all(_close(a, b, tolerance) for a, b in zip(found, wanted)), (found, wanted)
-
-
-def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    def spelled(kind: pa.DataType) -> str:
-        return f"{kind.value_type}[]" if pa.types.is_list(kind) else str(kind)
-
-    return [(field.name, spelled(field.type)) for field in table.schema]
-
-
-def _close(a, b, tolerance: float) -> bool:
-    if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=tolerance, abs_tol=tolerance) or (a != a and b != b)
-    return a == b
+    for name, found, wanted in zip(actual.column_names, actual.columns, expected.columns):
+        assert found.is_null() == wanted.is_null(), f"nulls differ in {name}"
+        if pa.types.is_floating(found.type):
+            np.testing.assert_allclose(found, wanted, tolerance, tolerance, err_msg=name)
+        elif found != wanted:
+            pairs = zip(found.to_pylist(), wanted.to_pylist())
+            raise AssertionError(f"{name} differs: {next(p for p in pairs if p[0] != p[1])}")
 
 
 def data_files(folder: str | Path) -> dict[str, int]:
@@ -96,8 +112,30 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def stop_once(
+    monkeypatch: pytest.MonkeyPatch,
+    owner: object,
+    method: str,
+    when: Callable[..., bool] = lambda *args: True,
+    after: bool = False,
+) -> list:
+    """Make the first matching call crash, before its work or ``after`` it. Returns the crashes."""
+    original, crashes = getattr(owner, method), []
+
+    def crashing(*args, **kwargs):
+        if crashes or not when(*args):
+            return original(*args, **kwargs)
+        crashes.append(args)
+        if after:
+            original(*args, **kwargs)
+        raise Stopped
+
+    monkeypatch.setattr(owner, method, crashing)
+    return crashes
+
+
 @contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
