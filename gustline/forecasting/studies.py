@@ -23,6 +23,7 @@ from gustline.functions.sql import array_of, literal, named, rows_of
 from gustline.functions.statistics import mae, rmse
 from gustline.operators.joins import join_lookup
 from gustline.operators.verification import forecast_errors, rank_by_error
+from gustline.schemas import Schema, as_ddl
 from gustline.session import map_concurrently
 
 FEATURE_SETS = {
@@ -34,6 +35,14 @@ BACKTEST_CUTOFFS = (date(2019, 1, 1), date(2019, 7, 1), date(2020, 1, 1), date(2
 TUNING_CUTOFF = datetime(2019, 7, 1)
 TUNED_DEPTHS = (3, 5, 7)
 
+IMPORTANCES: Schema = {
+    "model_family": "string",
+    "horizon_h": "int",
+    "feature": "string",
+    "importance": "double",
+    "importance_rank": "int",
+}
+
 
 def label_summary(train: DataFrame) -> DataFrame:
     """Per horizon, the ``train_count`` and the ``mean_label``, which any model must beat."""
@@ -274,7 +283,4 @@ def feature_importance(
             sorted(model.importances().items(), key=lambda item: (-item[1], item[0])), start=1
         )
     ]
-    return spark.createDataFrame(
-        rows,
-        "model_family string, horizon_h int, feature string, importance double, importance_rank int",
-    )
+    return spark.createDataFrame(rows, as_ddl(IMPORTANCES))

@@ -37,9 +37,8 @@ def written_in_years(raw: DataFrame, years: Years) -> DataFrame:
 
     Unlike a filter on the decoded time, this one reaches the scan and skips row groups.
     """
-    return raw.where(
-        between("date_text", f"{years.first:04d}-01-01T00:00:00", f"{years.last:04d}-12-31T23:59:59")
-    )
+    first, last = f"{years.first:04d}-01-01T00:00:00", f"{years.last:04d}-12-31T23:59:59"
+    return raw.where(between("date_text", first, last))
 
 
 def observations_in_scope(raw: DataFrame, stations: DataFrame, years: Years) -> DataFrame:

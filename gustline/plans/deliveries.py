@@ -15,6 +15,7 @@ from gustline.operators.joins import join_lookup
 from gustline.plans.progress import Progress, Record
 from gustline.schemas import SchemaError
 from gustline.session import materialize, run_concurrently
+from gustline.sources.tables import Table
 from gustline.sources.warehouse import DeliveryWarehouse
 
 log = logging.getLogger(__name__)
@@ -53,16 +54,15 @@ def apply_delivery(
 def _apply(
     warehouse: DeliveryWarehouse, run: int, raw: DataFrame, master: DataFrame, config: RunConfig
 ) -> Record:
-    tag, own = f"{run:d} AS run", f"run = {run:d}"
-    warehouse.bronze.check()
-    warehouse.bronze.overwrite_partitions(decoding.bronze(raw).selectExpr("*", tag))
-    bronze = warehouse.bronze.read().where(own)
-
-    silver = cleaning.silver(bronze, master, config.quality, config.kept_years, keep=["run"])
-    silver = warehouse.silver.overwrite_partitions(silver).read().where(own)
+    def add(table: Table, rows: DataFrame) -> DataFrame:
+        table.overwrite_partitions(rows.selectExpr("*", f"{run:d} AS run"))
+        return table.read_partitions([run], "run")
 
-    totals = wind.hourly_totals(silver, config.air_density).selectExpr("*", tag)
-    totals = warehouse.hourly_totals.overwrite_partitions(totals).read().where(own)
+    warehouse.bronze.check()
+    bronze = add(warehouse.bronze, decoding.bronze(raw))
+    cleaned = cleaning.silver(bronze, master, config.quality, config.kept_years)
+    silver = add(warehouse.silver, cleaned)
+    totals = add(warehouse.hourly_totals, wind.hourly_totals(silver, config.air_density))
 
     years = warehouse.hourly_totals.partitions_of(totals)
     touched = totals.selectExpr("station_id", "state", "to_date(hour_start) AS obs_date")

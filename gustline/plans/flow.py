@@ -89,10 +89,12 @@ def run_flow(
     stages = [stage for stage in GOALS[goal] if stage != "ingest" or config.archive_root]
     if stop_after not in (None, *stages):
         raise ValueError(f"goal {goal} has no stage {stop_after}")
+    warehouse = open_warehouse(spark, config)
+    if warehouse.deliveries.exists():
+        raise ValueError(f"{warehouse.root.uri} holds deliveries, which a full run would discard")
 
-    flow = _Flow(open_warehouse(spark, config), config)
-    runs = flow.warehouse.root / "progress/runs"
-    progress = Progress.resume_or_start(runs, {"goal": goal, **asdict(config)})
+    flow = _Flow(warehouse, config)
+    progress = Progress.resume_or_start(warehouse.runs, {"goal": goal, **asdict(config)})
     for stage in stages:
         flow.records[stage] = progress.once(stage, partial(flow.run, stage))
         if stage == stop_after:

@@ -31,24 +31,24 @@ class Layer:
 
 def derived_layers(warehouse: Warehouse, master: DataFrame, config: RunConfig) -> dict[str, Layer]:
     """Every layer above bronze by name, each after the one it is made from."""
+
+    def to_silver(bronze: DataFrame) -> DataFrame:
+        return cleaning.silver(bronze, master, config.quality, config.kept_years)
+
+    def to_hours(silver: DataFrame) -> DataFrame:
+        return wind.station_hourly(silver, config.air_density)
+
+    def to_features(hours: DataFrame) -> DataFrame:
+        return features.feature_table(cleaning.with_station(hours, master, time="hour_start"))
+
     hourly, daily = warehouse.station_hourly, warehouse.station_daily
     return {
-        "silver": Layer(
-            warehouse.bronze,
-            lambda bronze: cleaning.silver(bronze, master, config.quality, config.kept_years),
-            warehouse.silver,
-        ),
-        "station_hourly": Layer(
-            warehouse.silver, lambda silver: wind.station_hourly(silver, config.air_density), hourly
-        ),
+        "silver": Layer(warehouse.bronze, to_silver, warehouse.silver),
+        "station_hourly": Layer(warehouse.silver, to_hours, hourly),
         "station_daily": Layer(hourly, wind.station_daily, daily),
         "region_daily": Layer(daily, wind.region_daily, warehouse.region_daily),
         "region_monthly": Layer(daily, wind.region_monthly, warehouse.region_monthly),
-        "features": Layer(
-            hourly,
-            lambda hours: features.feature_table(cleaning.with_station(hours, master, "hour_start")),
-            warehouse.features,
-        ),
+        "features": Layer(hourly, to_features, warehouse.features),
     }
 
 

@@ -28,7 +28,8 @@ def merge_corrections(
     policy, years = config.quality, config.kept_years
     silver = cleaning.silver_from_raw(raw, master, policy, years, keep=["received_at"])
     warehouse.current_reports.merge(
-        corrections.report_versions(silver),
+        corrections.current_versions(corrections.report_versions(silver)),
+        ["station_id", "observed_at"],
         lambda stored, new: corrections.current_versions(stored.unionByName(new)),
     )
 
@@ -49,6 +50,7 @@ def publish_forecasts(
     warehouse.forecast_quarantine.overwrite_partition(batch, rejected)
     warehouse.published.merge(
         publishing.current_forecasts(publishing.accepted_forecasts(checked), air_density),
+        publishing.FORECAST_KEY,
         lambda stored, new: publishing.current_forecasts(stored.unionByName(new), air_density),
     )
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gustline.operators import archive_audit
+from gustline.operators import archive, archive_audit
 from gustline.plans.dataset import Dataset
 from gustline.sources.archive import mirror_blocks, mirror_manifest
 
@@ -38,6 +38,11 @@ def archive_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive_audit.file_validation(_blocks(spark, data_dir))
 
 
+def archive_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files and lines that an ingest would set aside, each with its reason."""
+    return archive.rejected_lines(archive.sort_lines(_blocks(spark, data_dir)))
+
+
 def archive_missing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state and year, the station files that are there, empty or missing."""
     data = Dataset(spark, data_dir)

@@ -8,7 +8,7 @@ WITH files AS (
     SELECT file_path, generate_subscripts(lines, 1) AS line_no, unnest(lines) AS line FROM files
 )
 SELECT *,
-    ',' || line SIMILAR TO '(,("([^"]|"")*"|[^",][^,]*|))+' AS quotes_close,
+    ',' || line SIMILAR TO '(,("([^"]|"")*"|[^",]*))+' AS quotes_close,
     [
         if(field LIKE '"%', replace(field[2:-2], '""', '"'), field)
         FOR field IN regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1)

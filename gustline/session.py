@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import sys
 import tempfile
-import uuid
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -13,7 +12,7 @@ from typing import TypeVar
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from gustline.sources.storage import Location
+from gustline.sources.storage import Location, Scratch
 
 Item = TypeVar("Item", bound=Hashable)
 Result = TypeVar("Result")
@@ -29,9 +28,17 @@ REQUIRED_SETTINGS = {
 }
 
 # Applied only where the session has no value of its own. Encoded reports compress to a few bytes
-# each and are costly to decode, so even a small file is worth splitting between tasks.
+# each and are costly to decode, so even a small file is worth splitting between tasks. Without
+# stage numbers in their names, the classes generated for one job are reused by the next.
 PREFERRED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+
+# These can only be chosen when a session starts. Both shorten runs of many small jobs.
+STARTUP_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -39,7 +46,8 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Without ``master``, the choice is left to ``spark-submit``."""
-    builder = SparkSession.builder.appName("gustline").config(map=dict(settings or {}))
+    chosen = STARTUP_SETTINGS | dict(settings or {})
+    builder = SparkSession.builder.appName("gustline").config(map=chosen)
     if master:
         builder = builder.master(master)
     return prepare_session(builder.getOrCreate())
@@ -67,9 +75,9 @@ def shared_folder(spark: SparkSession) -> Location:
     return Location(spark, folder)
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Location:
+def scratch_folder(spark: SparkSession, purpose: str) -> Scratch:
     """An unused path in the shared folder."""
-    return shared_folder(spark) / f"gustline-{purpose}-{uuid.uuid4().hex}"
+    return shared_folder(spark).new_folder(f"gustline-{purpose}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import json
 import uuid
 from dataclasses import dataclass
 from functools import cached_property
-from typing import Any
+from typing import Any, Self
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -20,8 +20,8 @@ class Location:
     spark: SparkSession
     uri: str
 
-    def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.uri.rstrip('/')}/{name}")
+    def __truediv__(self, name: str) -> Self:
+        return type(self)(self.spark, f"{self.uri.rstrip('/')}/{name}")
 
     @cached_property
     def _path(self) -> JavaObject:
@@ -38,6 +38,11 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def first_match(self) -> str | None:
+        """The URI of something that this path matches as a glob pattern, if anything does."""
+        matches = self._files.globStatus(self._path)
+        return matches[0].getPath().toString() if matches else None
+
     def require(self, subject: str) -> Location:
         if not self.exists():
             raise FileNotFoundError(f"{subject} does not exist: {self.uri}")
@@ -81,10 +86,16 @@ class Location:
         finally:
             stream.close()
 
+    def new_folder(self, purpose: str) -> Scratch:
+        """A path below this one that nothing has used yet."""
+        return Scratch(self.spark, (self / f"{purpose}-{uuid.uuid4().hex}").uri)
+
+
+class Scratch(Location):
+    """A path that this process has named for its own use. No other kind can be removed."""
+
     def remove(self) -> None:
-        """Remove a scratch path that the caller has just made. Not for any other path."""
         self._files.delete(self._path, True)
 
     def remove_at_exit(self) -> None:
-        """Like ``remove``, once the application ends."""
         self._files.deleteOnExit(self._path)

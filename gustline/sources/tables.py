@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
@@ -10,11 +9,14 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from gustline.functions.sql import literal, one_of
-from gustline.operators.joins import broadcast_if_small
+from gustline.operators.joins import broadcast_if_small, fits_broadcast
 from gustline.schemas import Schema, SchemaError, as_ddl, require_schema, schema_of
 from gustline.session import cached
 from gustline.sources.storage import Location
 
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Markers beside a staged merge. Spark's readers skip names that start with an underscore.
 _STAGED = "_STAGED"
 _PUBLISHED = "_PUBLISHED"
@@ -27,6 +29,7 @@ class Table:
     Every write first checks the rows against ``schema`` and stores only the declared columns.
     With ``rebalance``, rows are shuffled into evenly sized files per partition, and a hot
     partition is split. Tables with one row per report go without, to spare them that shuffle.
+    Partition values are whole numbers or plain words.
     """
 
     location: Location
@@ -41,24 +44,36 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table's rows. If a merge stopped while publishing, its result is what is read."""
-        rows = self._scan()
-        if staged := self._unpublished_merge():
-            replaced = self._within((staged.location / _STAGED).read_json())
-            return rows.where(f"NOT {replaced}").unionByName(staged._scan())
-        return rows
+        staged = self._unpublished_merge()
+        if staged is None:
+            return self._scan()
+        if not self.partition_by:
+            return staged._scan()
+        replaced = _has_value(self.partition_by[0], (staged.location / _STAGED).read_json())
+        return self._scan().where(f"NOT {replaced}").unionByName(staged._scan())
 
-    def read_partitions(self, values: Iterable[Any]) -> DataFrame:
-        """The rows whose first partition column has one of ``values``. No other file is opened."""
-        return self.read().where(self._within(values))
+    def read_partitions(self, values: Iterable[Any], column: str | None = None) -> DataFrame:
+        """The rows with one of ``values`` in a partition column, by default the first.
+
+        Unlike a filter on ``read()``, this does not even list the files of other partitions.
+        """
+        column = column or self.partition_by[0]
+        if self._unpublished_merge():
+            return self.read().where(_has_value(column, values))
+        wanted = ",".join(_NULL_PARTITION if value is None else str(value) for value in values)
+        outer = [f"{name}=*" for name in self.partition_by[: self.partition_by.index(column)]]
+        folders = self.location.require("table") / "/".join([*outer, f"{column}={{{wanted}}}"])
+        return self._scan(folders) if folders.first_match() else self._no_rows()
 
     def read_checked(self) -> DataFrame:
         self.check()
         return self.read()
 
     def check(self) -> None:
-        """Raise ``SchemaError`` if the stored files, if any, do not have the declared columns."""
-        if self._has_rows():
-            stored = self.location.spark.read.parquet(self.location.uri)
+        """Raise ``SchemaError`` if a stored file, where there is one, has other columns."""
+        if entry := self._first_entry():
+            reader = self.location.spark.read.option("basePath", self.location.uri)
+            stored = reader.parquet(entry)
             in_files = {n: kind for n, kind in self.schema.items() if n not in self.partition_by}
             require_schema(stored, in_files, self.location.uri)
             if differing := sorted(set(stored.columns) ^ set(self.schema)):
@@ -67,13 +82,13 @@ class Table:
     def overwrite(self, rows: DataFrame) -> Table:
         """Replace the whole table."""
         self._finish_stopped_merge()
-        self._write(rows, "static")
+        self._write(self._arrange(rows), "static")
         return self
 
     def overwrite_partitions(self, rows: DataFrame) -> Table:
         """Replace the partitions that occur in ``rows``. Doing so twice changes nothing."""
         self._finish_stopped_merge()
-        self._write(rows, "dynamic")
+        self._write(self._arrange(rows), "dynamic")
         return self.create()
 
     def overwrite_partition(self, value: int, rows: DataFrame) -> Table:
@@ -86,7 +101,7 @@ class Table:
             schema={name: kind for name, kind in self.schema.items() if name != column},
             partition_by=tuple(inner),
         )
-        partition._write(rows.where(f"{column} = {value:d}"), "static")
+        partition._write(partition._arrange(rows.where(f"{column} = {value:d}")), "static")
         return self
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> Table:
@@ -94,69 +109,61 @@ class Table:
 
         def replace_matches(stored: DataFrame, new: DataFrame) -> DataFrame:
             kept = stored.join(broadcast_if_small(new.select(*key)), list(key), "left_anti")
-            return kept.unionByName(new)
+            return kept.unionByName(self._arrange(new))
+
+        return self._revise(rows, replace_matches)
+
+    def merge(self, rows: DataFrame, key: Sequence[str], combine: Combine) -> Table:
+        """Fold in ``rows``, which must be fit to be stored as they are if no stored row is related.
 
-        return self.merge(rows, replace_matches)
+        ``combine(stored, new)`` gives the rows that replace both. It may relate only rows with the
+        same non-null ``key``, and should be idempotent so that a merge can be retried. When the
+        new keys are few, the other stored rows are copied without a shuffle.
+        """
+
+        def combine_matches(stored: DataFrame, new: DataFrame) -> DataFrame:
+            keys = new.select(*key)
+            if not fits_broadcast(keys):
+                return self._arrange(combine(stored, new))
+            matched = stored.join(keys.hint("broadcast"), list(key), "left_semi")
+            kept = stored.join(keys.hint("broadcast"), list(key), "left_anti")
+            return kept.unionByName(self._arrange(combine(matched, new)))
+
+        return self._revise(rows, combine_matches)
+
+    def partitions_of(self, rows: DataFrame) -> list[Any]:
+        """The values of the first partition column in ``rows``: one per folder of the table."""
+        return [row[0] for row in rows.select(self.partition_by[0]).distinct().collect()]
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> Table:
-        """Replace the partitions that occur in ``rows`` by ``combine(stored rows, rows)``.
+    def _revise(self, rows: DataFrame, revised: Combine) -> Table:
+        """Replace the partitions that occur in ``rows`` by ``revised(their rows, rows)``.
 
         The result is staged in full before any stored file is replaced. A stop before that point
-        leaves the earlier table as it was; after it, readers see the result and the next write
-        finishes publishing it. ``combine`` should be idempotent, so that a merge can be retried.
+        leaves the earlier table as it was; after it, ``read`` sees the result and the next write
+        finishes publishing it.
         """
         self._finish_stopped_merge()
-        rows = self._conform(rows)
-        if not self.create()._has_rows():
-            return self.overwrite_partitions(combine(self._scan(), rows))
-        with cached(rows):
-            touched = self.partitions_of(rows)
-            staged = replace(self, location=self._staging / uuid.uuid4().hex)
-            staged._write(combine(self._scan().where(self._within(touched)), rows), "static")
-        marker = staged.location / _STAGED
+        if not self._first_entry():
+            return self.overwrite_partitions(rows)
+        folder = self._staging.new_folder("merge")
+        staged = replace(self, location=folder)
+        with cached(self._conform(rows)) as new:
+            touched = self.partitions_of(new) if self.partition_by else None
+            stored = self._scan() if touched is None else self.read_partitions(touched)
+            staged._write(self._conform(revised(stored, new)), "static")
+        marker = folder / _STAGED
         marker.write_json(touched)
         self._publish(staged)
         marker.remove()
-        staged.location.remove()
+        folder.remove()
         return self
 
-    def partitions_of(self, rows: DataFrame) -> list[Any]:
-        """The values of the first partition column in ``rows``: one per folder of the table."""
-        if not self.partition_by:
-            return []
-        return [row[0] for row in rows.select(self.partition_by[0]).distinct().collect()]
-
     @property
     def _staging(self) -> Location:
-        return replace(self.location, uri=f"{self.location.uri.rstrip('/')}.staging")
-
-    def _scan(self) -> DataFrame:
-        reader = self.location.spark.read.schema(as_ddl(self.schema))
-        return reader.parquet(self.location.require("table").uri).selectExpr(*self.schema)
-
-    def _has_rows(self) -> bool:
-        return any(not name.startswith(("_", ".")) for name in self.location.names())
-
-    def _within(self, values: Iterable[Any]) -> str:
-        if not self.partition_by:
-            return "true"
-        values = list(values)
-        matches = one_of(self.partition_by[0], [value for value in values if value is not None])
-        return f"IF({self.partition_by[0]} IS NULL, {literal(None in values)}, {matches})"
-
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        require_schema(rows, self.schema, f"the input of {self.location.uri}")
-        return rows.selectExpr(*self.schema)
-
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        rows = self._conform(rows)
-        if self.rebalance:
-            rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(*self.partition_by).parquet(self.location.uri, compression="snappy")
+        return Location(self.location.spark, f"{self.location.uri.rstrip('/')}.staging")
 
     def _publish(self, staged: Table) -> None:
-        replace(self, rebalance=False)._write(staged._scan(), "dynamic")
+        self._write(staged._scan(), "dynamic")
 
     def _unpublished_merge(self) -> Table | None:
         for name in self._staging.names():
@@ -170,7 +177,38 @@ class Table:
             self._publish(staged)
             (staged.location / _PUBLISHED).claim()
 
+    def _first_entry(self) -> str | None:
+        return (self.location / "[^_.]*").first_match()
+
+    def _scan(self, folders: Location | None = None) -> DataFrame:
+        reader = self.location.spark.read.schema(as_ddl(self.schema))
+        path = folders or self.location.require("table")
+        rows = reader.option("basePath", self.location.uri).parquet(path.uri)
+        return rows.selectExpr(*self.schema)
+
+    def _no_rows(self) -> DataFrame:
+        nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.schema.items())
+        return self.location.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
+
+    def _conform(self, rows: DataFrame) -> DataFrame:
+        require_schema(rows, self.schema, f"the input of {self.location.uri}")
+        return rows.selectExpr(*self.schema)
+
+    def _arrange(self, rows: DataFrame) -> DataFrame:
+        rows = self._conform(rows)
+        return rows.hint("rebalance", *self.partition_by) if self.rebalance else rows
+
+    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+        writer.partitionBy(*self.partition_by).parquet(self.location.uri, compression="snappy")
+
 
 def save(rows: DataFrame, location: Location, *partition_by: str) -> DataFrame:
     """Store an output that no job depends on, under its own schema, and return what was stored."""
     return Table(location, schema_of(rows), partition_by).overwrite(rows).read()
+
+
+def _has_value(column: str, values: Iterable[Any]) -> str:
+    values = list(values)
+    matches = one_of(column, [value for value in values if value is not None])
+    return f"IF({column} IS NULL, {literal(None in values)}, {matches})"

@@ -24,6 +24,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = prepare_session(spark)
         self.root = Location(spark, root)
+        self.runs = self.root / "progress/runs"
+        self.deliveries = self.root / "progress/deliveries"
 
         self.master = self.root / "stations/master"
         self.master_changes = self.root / "stations/changes"
@@ -93,4 +95,3 @@ class DeliveryWarehouse(Warehouse):
         self.station_daily = self.table(
             "gold/station_daily", schemas.STATION_DAILY | {"last_run": "int"}, "year"
         )
-        self.deliveries = self.root / "progress/deliveries"

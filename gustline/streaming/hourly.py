@@ -14,18 +14,19 @@ from gustline.streaming.job import BATCH, ReportStreamJob, not_yet_applied
 # An hour keeps the totals behind its means, and the last batch that was added to them.
 REVISABLE_HOURS = schemas.STATION_HOURLY | wind.HOURLY_TOTALS | BATCH
 _BOOKKEEPING = [name for name in REVISABLE_HOURS if name not in schemas.STATION_HOURLY]
+_KEY = ["station_id", "hour_start"]
 
 
 def add_totals(table: Table, totals: DataFrame, batch: int) -> None:
     """Add one batch's hourly totals to a table of ``REVISABLE_HOURS``, exactly once."""
 
     def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        fresh = not_yet_applied(new, stored, ["station_id", "hour_start"], batch)
+        fresh = not_yet_applied(new, stored, _KEY, batch)
         combined = wind.combine_totals(stored.unionByName(fresh), batch="max(batch)")
         return wind.hourly_means(combined, *_BOOKKEEPING)
 
     tagged = totals.selectExpr("*", f"{batch:d}L AS batch")
-    table.merge(wind.hourly_means(tagged, *_BOOKKEEPING), combine)
+    table.merge(wind.hourly_means(tagged, *_BOOKKEEPING), _KEY, combine)
 
 
 class HourlyWindFeed(ReportStreamJob):

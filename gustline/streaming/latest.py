@@ -53,7 +53,7 @@ class LatestWindFeed(ReportStreamJob):
         hours = wind.hourly_totals(self.to_silver(rows)).selectExpr(
             "*", f"{clock.hour_number('hour_start')} AS hour_no", f"{batch:d}L AS batch"
         )
-        self.table.merge(_latest_wind(hours), combine)
+        self.table.merge(_latest_wind(hours), ["station_id"], combine)
 
     def read(self) -> DataFrame:
         return self.table.read().selectExpr(*LATEST_WIND)

@@ -66,9 +66,7 @@ class ForecastVerifier(ReportStreamJob):
             run_concurrently(
                 self.warehouse.spark,
                 lambda: add_totals(self.hours, totals, batch),
-                lambda: self.forecasts.merge(
-                    issued, lambda stored, new: self._current(stored.unionByName(new))
-                ),
+                lambda: self.forecasts.merge(issued, _CASE, self._supersede),
             )
             observed = totals.selectExpr("station_id", "hour_start AS valid_time", "year")
             self._verify(observed.unionByName(issued.select(*_CASE, "year")))
@@ -80,6 +78,9 @@ class ForecastVerifier(ReportStreamJob):
         current = publishing.current_forecasts(forecasts, self.config.air_density)
         return current.selectExpr("*", "year(valid_time) AS year")
 
+    def _supersede(self, stored: DataFrame, new: DataFrame) -> DataFrame:
+        return self._current(stored.unionByName(new))
+
     def _verify(self, touched: DataFrame) -> None:
         years = self.table.partitions_of(touched)
         due = self.forecasts.read_partitions(years).join(

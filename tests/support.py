@@ -42,7 +42,10 @@ def run_sql(folder: str, statement: str) -> pa.Table:
 
 
 def run_selected(
-    request: pytest.FixtureRequest, spark: SparkSession, queries: Mapping[str, Callable], folder: str
+    request: pytest.FixtureRequest,
+    spark: SparkSession,
+    queries: Mapping[str, Callable],
+    folder: str,
 ) -> dict[str, Future]:
     """Run side by side the queries that a selected test of the module has as its ``name``."""
     tests = (t for t in request.session.items if t.path == request.path and hasattr(t, "callspec"))

@@ -84,7 +84,9 @@ def test_a_teams_routine(spark, warehouse, tmp_path, capsys):
     command("correct", reports=inbox)
     command("stream-reports", into="latest", reports=inbox)
     assert spark.read.parquet(f"{warehouse.root.uri}/streams/latest_wind/stations").count() == 1
-    assert "removed" in command("refresh-stations", release=f"{tables}/station_history_next.parquet")
+
+    release = f"{tables}/station_history_next.parquet"
+    assert "removed" in command("refresh-stations", release=release)
 
 
 def test_ready_made_queries_are_listed_and_can_be_saved(spark, tmp_path, capsys):

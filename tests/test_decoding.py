@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from gustline.config import PLAUSIBLE_RANGES, QualityPolicy, Years
 from gustline.operators import cleaning, decoding, quality
-from gustline.schemas import SchemaError
+from gustline.schemas import DECODED_WEATHER, SchemaError
 from tests import awkward, rows
 from tests.rows import A, report
 from tests.support import assert_same_rows, tuples, values
@@ -73,7 +73,7 @@ PIECES = st.text("0199999+- .e\né", max_size=11) | st.integers(-20, 10**10).map
 @given(st.lists(st.lists(PIECES, min_size=4, max_size=6).map(",".join), min_size=30, max_size=60))
 def test_any_wind_text_decodes_as_it_does_by_hand(spark, texts):
     raw = rows.reports(spark, [report(0, wnd=text) for text in texts])
-    names = ["wind_direction_deg", "wind_direction_qc", "wind_type", "wind_speed_ms", "wind_speed_qc"]
+    names = [name for name in DECODED_WEATHER if name.startswith("wind")]
     for text, *decoded in decoding.decode_fields(raw, ["wnd"]).select("wnd", *names).collect():
         assert tuple(decoded) == decode_wind_by_hand(text)
 

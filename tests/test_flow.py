@@ -144,12 +144,19 @@ def test_a_day_names_the_last_run_with_a_usable_report_of_it(spark, master, conf
     assert days == [(A, 3.0, 3), (B, 5.0, 2)]
 
 
-def test_full_builds_and_deliveries_refuse_each_others_tables(spark, warehouse, master, config):
-    raw = rows.reports(spark, [report(0)])
+def test_builds_and_deliveries_refuse_each_others_tables(spark, warehouse, master, from_tables):
+    raw, config = rows.reports(spark, [report(0)]), from_tables
     layers.build_layers(warehouse, raw, master, config)
     with pytest.raises(SchemaError, match="run"):
         apply_delivery(DeliveryWarehouse(spark, config.output_root), 1, raw, master, config)
 
+    config = replace(config, output_root=f"{config.output_root}-delivered")
+    apply_delivery(DeliveryWarehouse(spark, config.output_root), 1, raw, master, config)
+    with pytest.raises(ValueError, match="holds deliveries"):
+        run_flow(spark, config)
+    with pytest.raises(SchemaError, match="run"):
+        layers.rebuild_year(open_warehouse(spark, config), raw, master, config, 2019)
+
 
 def test_rebuilding_a_year_touches_no_file_of_another(data, warehouse, config):
     def other_years():
@@ -165,5 +172,6 @@ def test_rebuilding_a_year_touches_no_file_of_another(data, warehouse, config):
     layers.rebuild_year(warehouse, raw, master, config, 2019)
     layers.rebuild_feature_year(warehouse, master, config, 2019)
     assert other_years() == before
-    for table, sql in {"region_monthly": "wind_region_monthly", "features": "feature_table_build"}.items():
+    rebuilt = {"region_monthly": "wind_region_monthly", "features": "feature_table_build"}
+    for table, sql in rebuilt.items():
         assert_same_rows(getattr(warehouse, table).read(), run_sql(data.folder, definition(sql)))

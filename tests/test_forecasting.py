@@ -193,7 +193,7 @@ def test_training_run_adds_three_versions_and_spares_earlier_ones(spark, folder,
     assert list(found.error_rank) == list(found.groupby("horizon_h").rmse_ms.rank())
 
 
-def test_tuning_stays_inside_the_train_period_and_records_its_choice(spark, folder, splits, tmp_path):
+def test_tuning_stays_in_the_train_period_and_records_its_choice(spark, folder, splits, tmp_path):
     found = local(models.tree_model_tuning(spark, folder, str(tmp_path)))
     train, _ = splits[24]
     assert set(found.fit_count) == {sum(train.valid_time < datetime(2019, 7, 1))}
@@ -218,7 +218,7 @@ def test_importances_are_ranked_shares_for_each_family_and_horizon(spark, tmp_pa
         assert ranking.importance.sum() == approx(1)
 
 
-def test_state_outlook_averages_midnight_examples_and_beats_the_mean(spark, folder, splits, tmp_path):
+def test_outlook_averages_midnight_examples_and_beats_the_mean(spark, folder, splits, tmp_path):
     found = local(runs.raw_to_forecast_run(spark, folder, str(tmp_path)), ["state", "issue_time"])
     for horizon, (train, test) in splits.items():
         part = found[found.horizon_h == horizon]

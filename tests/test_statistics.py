@@ -46,7 +46,8 @@ def test_quartiles_are_exact_when_a_column_is_spread_over_many_slices(spark):
 def test_estimated_quantiles_are_observed_values_of_nearly_the_right_rank(spark, folder):
     exact = run_sql(folder, definition("cleaned_values")).to_pandas()
     groups = dict(list(exact.groupby(["state", "measurement"]).value))
-    for state, name, count, *estimates in tuples(quality.approx_measurement_quantiles(spark, folder)):
+    found = quality.approx_measurement_quantiles(spark, folder)
+    for state, name, count, *estimates in tuples(found):
         group = groups.pop((state, name))
         assert count == len(group) and estimates == sorted(estimates)
         for share, estimate in zip(sketches.QUANTILES.values(), estimates, strict=True):
@@ -149,6 +150,7 @@ def test_regimes_are_settled_clusters_of_the_daily_profiles(spark, folder):
 def test_few_distinct_profiles_get_a_cluster_each(spark, levels):
     records = [{"station_id": f"{n:03d}", "level": level} for n, level in enumerate(levels)]
     table = rows.frame(spark, {"station_id": "string", "level": "double"}, records)
-    clusters = cluster_profiles(table.selectExpr("station_id", "array_repeat(level, 24) AS profile"))
+    profiles = table.selectExpr("station_id", "array_repeat(level, 24) AS profile")
+    clusters = cluster_profiles(profiles)
     numbers = list(dict.fromkeys(levels))
     assert values(clusters, "cluster_id", by="station_id") == list(map(numbers.index, levels))

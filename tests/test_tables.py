@@ -6,12 +6,22 @@ import pytest
 from pyspark.errors import PySparkException
 
 from gustline import schemas
+from gustline.functions.sql import named
 from gustline.plans import merges
 from gustline.queries.definitions import definition
 from gustline.sources.tables import Table
 from tests import awkward, rows
 from tests.rows import at, forecast, report
-from tests.support import Stopped, assert_same_rows, data_files, run_sql, stop_once, tuples, values
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    data_files,
+    run_sql,
+    session_settings,
+    stop_once,
+    tuples,
+    values,
+)
 
 SCHEMA = {"key": "string", "year": "int", "value": "int"}
 STORED = [("a", 2019, 1), ("b", 2019, 1), ("c", 2020, 1), ("d", None, 1)]
@@ -34,12 +44,29 @@ def test_upsert_inserts_and_replaces_and_any_parquet_reader_sees_it(spark, table
     assert not data_files(f"{table.location.uri}.staging")
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_merge_gives_the_same_for_few_keys_and_for_many(spark, table, make, broadcast_limit):
+    def keep_greatest(stored, new):
+        return stored.unionByName(new).groupBy("key", "year").agg(*named(value="max(value)"))
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        table.merge(make(("a", 2019, 0), ("b", 2019, 2), ("e", 2021, 0)), ["key"], keep_greatest)
+    assert values(table.read(), "value", by="key") == [1, 2, 1, 1, 0]
+
+
+def test_chosen_partitions_are_read_at_any_depth(warehouse, make):
+    table = warehouse.table("table", SCHEMA, "year", "key").overwrite(make(*STORED))
+    assert values(table.read_partitions([2020, None, 1900]), "key") == ["c", "d"]
+    assert tuples(table.read_partitions(["b"], "key")) == [("b", 2019, 1)]
+    assert table.read_partitions([]).isEmpty()
+
+
 def test_a_merge_that_fails_midway_leaves_the_earlier_table(table, make):
     def fail(stored, new):
         return stored.selectExpr("key", "year", "int(raise_error('lost')) AS value")
 
     with pytest.raises(PySparkException, match="lost"):
-        table.merge(make(("b", 2019, 2)), fail)
+        table.merge(make(("b", 2019, 2)), ["key"], fail)
     assert tuples(table.read()) == STORED
 
 

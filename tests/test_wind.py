@@ -19,7 +19,8 @@ def silver(spark, master):
 
 def test_an_hour_averages_potential_per_report_and_direction_as_a_vector(silver):
     unusable = report(0.7, wnd="090,1,N,9999,9", tmp="+0400,1")
-    (hour,) = wind.station_hourly(silver([report(0, 2, 350), report(0.5, 4, 10), unusable])).collect()
+    reports = [report(0, 2, 350), report(0.5, 4, 10), unusable]
+    (hour,) = wind.station_hourly(silver(reports)).collect()
     assert (hour.report_count, hour.mean_speed_ms, hour.temperature_c) == (2, 3.0, 15.0)
     assert hour.mean_potential_wm2 == approx(22.05)
     assert hour.mean_direction_deg == 0
@@ -49,7 +50,8 @@ def test_totals_of_batches_add_up_to_the_whole(silver):
 def test_median_interval_spans_days_but_not_years_and_ignores_repeats(silver):
     hours = [-48, -47, -47, 0, 0.5, 23.5, 24]
     scores = quality.station_year_completeness(silver([*map(report, hours), report(-20, wnd="")]))
-    assert tuples(scores, "year", "usable_count", "hour_count", "day_count", "median_interval_s") == [
+    counts = ["usable_count", "hour_count", "day_count"]
+    assert tuples(scores, "year", *counts, "median_interval_s") == [
         (2019, 6, 4, 2, 12 * 3600.0),
         (2020, 1, 1, 1, None),
     ]
@@ -73,7 +75,8 @@ def test_turbine_runs_from_cut_in_to_cut_out(spark):
 
 
 def log_likelihood(speeds, shape, scale):
-    return np.sum(np.log(shape / scale) + (shape - 1) * np.log(speeds / scale) - (speeds / scale) ** shape)
+    scaled = speeds / scale
+    return np.sum(np.log(shape / scale) + (shape - 1) * np.log(scaled) - scaled**shape)
 
 
 def test_weibull_fit_maximises_the_likelihood_and_skips_unfit_stations(spark):
