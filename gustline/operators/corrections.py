@@ -41,7 +41,8 @@ def current_versions(versions: DataFrame) -> DataFrame:
     This is a maximum and a minimum, so merging batches in any order, or twice, gives the same.
     """
     latest = f"max(struct(received_at, {', '.join(TIE_BREAKERS)}, state))"
-    key = ["station_id", "observed_at", "report_type", "year"]
+    # Spark sorts for this aggregate, and does so fastest when the first key rarely ties.
+    key = ["observed_at", "station_id", "report_type", "year"]
     return (
         versions.groupBy(*key)
         .agg(*named(latest=latest, first_received_at="min(first_received_at)"))

@@ -66,13 +66,23 @@ def coverage_counts(bronze: DataFrame, precision: int = 14) -> DataFrame:
         .agg(
             *named(
                 report_count="sum(reports)",
-                station_estimate="hll_sketch_estimate(hll_union_agg(stations))",
-                station_hour_estimate="hll_sketch_estimate(hll_union_agg(station_hours))",
+                station_estimate=_distinct_estimate("stations"),
+                station_hour_estimate=_distinct_estimate("station_hours"),
             )
         )
     )
 
 
+def _distinct_estimate(sketches: str) -> str:
+    """An estimate that depends on the set of values alone.
+
+    A sketch that was never merged also draws on the order in which it saw them, so the union is
+    merged once more, with itself.
+    """
+    union = f"hll_union_agg({sketches})"
+    return f"hll_sketch_estimate(hll_union({union}, {union}))"
+
+
 def frequent_field_values(raw: DataFrame, min_share: float = 0.01) -> DataFrame:
     """The texts of each packed field that fill at least ``min_share`` of all rows.
 

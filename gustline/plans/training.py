@@ -19,6 +19,7 @@ from gustline.forecasting.models import (
     fit_potential_models,
     horizons_of,
     predict,
+    predict_twice,
 )
 from gustline.forecasting.registry import ModelRegistry
 from gustline.functions.sql import literal, named, one_of
@@ -29,10 +30,6 @@ from gustline.sources.tables import save
 from gustline.sources.warehouse import Warehouse
 
 
-class ReloadError(RuntimeError):
-    """A saved model does not predict what it predicted before it was saved."""
-
-
 def train_speed_models(
     warehouse: Warehouse,
     examples: DataFrame,
@@ -60,7 +57,7 @@ def train_and_compare(
     """Register each family as a new version, and rank the families on the same test examples.
 
     Test predictions and metrics are stored by version; earlier versions are left as they are.
-    Returns the new metrics.
+    The job fails if a model predicts anything else once saved and loaded. Returns the new metrics.
     """
     registry = ModelRegistry(warehouse.models)
     test = issued_from(examples, settings.cutoff)
@@ -72,8 +69,7 @@ def train_and_compare(
     def evaluate(family: str) -> tuple[int, DataFrame]:
         models = fit_models(train, family, settings)
         version = registry.register(models, settings.cutoff)
-        check_same_predictions(models, registry.load(version), test)
-        predicted = predict(models, test).selectExpr(
+        predicted = predict_twice(models, registry.load(version), test).selectExpr(
             "*", "label AS label_ms", "prediction AS predicted_ms"
         )
         stored = store_version(warehouse.test_predictions, predicted, version)
@@ -97,16 +93,6 @@ def train_and_compare(
     return warehouse.training_metrics.overwrite_partitions(metrics).read_partitions(by_version)
 
 
-def check_same_predictions(
-    fitted: HorizonModels, reloaded: HorizonModels, examples: DataFrame
-) -> None:
-    """Raise ``ReloadError`` unless both sets of models agree exactly on every example."""
-    before = predict(fitted, examples).withColumnRenamed("prediction", "expected")
-    differing = predict(reloaded, before).where("NOT prediction <=> expected")
-    if set(fitted) != set(reloaded) or differing.count():
-        raise ReloadError("the reloaded models differ from the fitted ones")
-
-
 def tune_depths(
     warehouse: Warehouse, examples: DataFrame, settings: ForecastSettings = ForecastSettings()
 ) -> DataFrame:

@@ -27,12 +27,14 @@ REQUIRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
-# Applied only where the session has no value of its own. Encoded reports compress to a few bytes
-# each and are costly to decode, so even a small file is worth splitting between tasks. Without
-# stage numbers in their names, the classes generated for one job are reused by the next.
+# Applied only where the session has no value of its own.
 PREFERRED_SETTINGS = {
+    # Reports compress to a few bytes each but are costly to decode, so split small files too.
     "spark.sql.files.openCostInBytes": "512k",
+    # Lets one job reuse the classes that were generated for another.
     "spark.sql.codegen.useIdInClassName": "false",
+    # Lets adaptive execution size the partitions of a cached batch.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 # These can only be chosen when a session starts. Both shorten runs of many small jobs.

@@ -12,7 +12,7 @@ not tell a task in the middle of a file what the header was. Here the listing is
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -64,15 +64,20 @@ class ArchiveFolder:
         The manifest is fixed first, so a retried task reads the same files. Each task gets
         neighbouring paths, which mostly belong to one year and end up in one output partition.
         """
-        manifest = materialize(manifest)
-        total_bytes = manifest.selectExpr("coalesce(sum(size_bytes), 0)").first()[0]
+        manifest = materialize(manifest).selectExpr("*", f"size_bytes > {block_bytes:d} AS is_cut")
+        volumes = {False: 0} | dict(manifest.groupBy("is_cut").sum("size_bytes").collect())
         starts = f"sequence(0L, greatest(size_bytes - 1, 0), {block_bytes:d})"
-        ranges = (
-            manifest.selectExpr("*", f"explode({starts}) AS start")
-            .selectExpr("*", f"start + {block_bytes:d} AS end")
-            .repartitionByRange(self._tasks(total_bytes // TASK_BYTES), "file_path", "start")
+        ranges = manifest.selectExpr("*", f"explode({starts}) AS start").selectExpr(
+            "*", f"start + {block_bytes:d} AS end"
+        )
+        # Tasks get equal numbers of ranges, so full blocks are dealt out apart from small files.
+        dealt = (
+            ranges.where(f"is_cut = {is_cut}").repartitionByRange(
+                self._tasks(volume // TASK_BYTES), "file_path", "start"
+            )
+            for is_cut, volume in volumes.items()
         )
-        return self._read(ranges, max_lines=None)
+        return self._read(reduce(DataFrame.unionByName, dealt), max_lines=None)
 
     def heads(self, manifest: DataFrame, max_lines: int) -> DataFrame:
         """One block per file, with at most ``max_lines`` lines. The rest is never fetched."""

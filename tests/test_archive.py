@@ -61,6 +61,16 @@ def test_cutting_files_into_blocks_changes_nothing(spark, root, tables, block_by
         assert_same_rows(job(cut), job(whole))
 
 
+def test_one_huge_file_among_small_ones_is_shared_between_tasks(spark, tmp_path):
+    texts = {f"2019/{number}.csv": csv_text([report(0)]) for number in range(200)}
+    texts["2019/huge.csv"] = csv_text([report(0)] * 2000)
+    source = ArchiveFolder(spark, rows.write_files(tmp_path, texts))
+    blocks = source.blocks(source.manifest(), block_bytes=20_000)
+    loads = blocks.selectExpr("spark_partition_id() AS task", "explode(lines)").groupBy("task")
+    fair_share = 2200 / min(spark.sparkContext.defaultParallelism, 16)
+    assert max(values(loads.count(), "count")) <= 2 * fair_share
+
+
 def test_any_text_survives_a_round_trip_through_a_field(warehouse, tmp_path):
     names = ['"', '""', ",", '","', " padded ", "\\", 'a\\"b', "a\rb", " ", '"x' * 50_000]
     text = csv_text([report(hour, station_name=name) for hour, name in enumerate(names)])

@@ -7,15 +7,17 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
 from pytest import approx
 
 from gustline.config import HORIZONS, ForecastSettings, TreeSettings
 from gustline.forecasting import studies
 from gustline.forecasting.examples import EXAMPLE_KEY, MODEL_FEATURES, time_split
 from gustline.forecasting.linear import LinearModel, gather_moments
+from gustline.forecasting.models import predict_twice
 from gustline.forecasting.registry import ModelRegistry, UnknownVersionError
 from gustline.forecasting.trees import fit_trees
-from gustline.plans import scoring, training
+from gustline.plans import scoring
 from gustline.plans.dataset import Dataset
 from gustline.queries import models, runs
 from gustline.queries.definitions import definition, with_definitions
@@ -269,5 +271,5 @@ def test_scoring_replaces_only_its_own_version_and_names_what_it_lacks(spark, wa
 
 def test_a_model_that_reloads_differently_is_caught(planted):
     model = LinearModel(0.0, {"x": 1.0})
-    with pytest.raises(training.ReloadError):
-        training.check_same_predictions({24: model}, {24: model.times(1 + 1e-12)}, planted)
+    with pytest.raises(PySparkException, match="a copy of a model differs"):
+        predict_twice({24: model}, {24: model.times(1 + 1e-12)}, planted).collect()

@@ -70,6 +70,19 @@ def test_estimated_coverage_is_within_five_percent(spark, folder):
         assert estimate[2:] == approx(truth[2:], rel=0.05, abs=2)
 
 
+def test_coverage_estimates_ignore_repeats_order_and_partitioning(spark):
+    reports = spark.range(0, 60_000, numPartitions=1).selectExpr(
+        "string(id % 9000) AS station_id",
+        "timestamp_seconds(id * 1060) AS observed_at",
+        "year(observed_at) AS year",
+    )
+    once, repeated = (
+        sketches.coverage_counts(table).drop("report_count")
+        for table in (reports, reports.union(reports).repartition(5))
+    )
+    assert_same_rows(repeated, once)
+
+
 def assert_frequent_values(raw, found):
     table = raw.toArrow()
     n = table.num_rows
