@@ -108,11 +108,12 @@ class TreeSettings:
 class ForecastSettings:
     """How models are trained. Times without a zone are UTC.
 
-    Examples are split into train and test at ``cutoff``. When a family is chosen, the latest
-    ``validation_share`` of the train examples is held out for the comparison.
+    Examples are split into train and test at ``cutoff``. Tree depths are compared on the train
+    examples from ``tuning_cutoff`` on, and families on the latest ``validation_share`` of them.
     """
 
     cutoff: datetime = datetime(2020, 1, 1)
+    tuning_cutoff: datetime = datetime(2019, 7, 1)
     validation_share: float = 0.25
     forest: TreeSettings = TreeSettings(tree_count=20, max_depth=6, feature_share=0.4)
     boosted: TreeSettings = TreeSettings(tree_count=10, max_depth=3, feature_share=1.0)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from gustline.config import HORIZONS
 from gustline.functions import clock
-from gustline.functions.sql import all_of, columns, literal, rows_of
+from gustline.functions.sql import all_of, assign, literal, rows_of
 from gustline.schemas import require_columns
 
 _CYCLES = {
@@ -35,7 +35,7 @@ def model_inputs(features: DataFrame) -> DataFrame:
     stored = [name for name in MODEL_FEATURES if name not in _CYCLES]
     require_columns(features, ["issue_time", "hour_of_day", *stored], "the feature table")
     complete = features.where(all_of(f"{name} IS NOT NULL" for name in stored))
-    return complete.withColumns(columns(**_CYCLES))
+    return assign(complete, **_CYCLES)
 
 
 def labelled_examples(inputs: DataFrame) -> DataFrame:
@@ -66,4 +66,4 @@ def time_split(examples: DataFrame, cutoff: datetime) -> DataFrame:
         WHEN valid_time < {literal(cutoff)} THEN 'train'
         WHEN issue_time >= {literal(cutoff)} THEN 'test'
     END"""
-    return examples.withColumns(columns(split=split)).where("split IS NOT NULL")
+    return assign(examples, split=split).where("split IS NOT NULL")

@@ -1,4 +1,4 @@
-"""Studies that judge models: baselines, local fits, ablation, backtests and tuning.
+"""Studies that put a model's errors in context: baselines, local fits, ablation and backtests.
 
 Each reads its examples more than once, so pass examples that come from a stored table.
 """
@@ -6,25 +6,16 @@ Each reads its examples more than once, so pass examples that come from a stored
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
-from datetime import UTC, date, datetime
-from functools import reduce
-from itertools import product
-from operator import add
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from gustline.config import MODEL_FAMILIES, ForecastSettings
 from gustline.forecasting import examples as ex
-from gustline.forecasting.linear import LinearModel, gather_moments, moments_by_horizon, per_horizon
-from gustline.forecasting.models import fit_models, horizons_of, predict
-from gustline.forecasting.trees import ENSEMBLE_TYPES, TreeModel, fit_trees
-from gustline.functions.sql import array_of, literal, named, rows_of
+from gustline.forecasting.linear import Moments, gather_moments, moments_by_horizon
+from gustline.functions.sql import array_of, literal, named, per_horizon, rows_of
 from gustline.functions.statistics import mae, rmse
 from gustline.operators.joins import join_lookup
 from gustline.operators.verification import forecast_errors, rank_by_error
-from gustline.schemas import Schema, as_ddl
-from gustline.session import map_concurrently
 
 FEATURE_SETS = {
     "wind": ex.WIND_FEATURES,
@@ -32,16 +23,6 @@ FEATURE_SETS = {
     "all": ex.MODEL_FEATURES,
 }
 BACKTEST_CUTOFFS = (date(2019, 1, 1), date(2019, 7, 1), date(2020, 1, 1), date(2020, 7, 1))
-TUNING_CUTOFF = datetime(2019, 7, 1)
-TUNED_DEPTHS = (3, 5, 7)
-
-IMPORTANCES: Schema = {
-    "model_family": "string",
-    "horizon_h": "int",
-    "feature": "string",
-    "importance": "double",
-    "importance_rank": "int",
-}
 
 
 def label_summary(train: DataFrame) -> DataFrame:
@@ -123,20 +104,17 @@ def feature_ablation(
 ) -> DataFrame:
     """Test errors of a linear model per feature set and horizon, all on the same examples."""
     moments = moments_by_horizon(ex.known_before(examples, cutoff))
-    counts = per_horizon({h: literal(sums.count) for h, sums in moments.items()}, "bigint")
     predictions = rows_of(
         {
             "feature_set": literal(name),
             "feature_count": literal(len(features)),
-            "prediction": per_horizon(
-                {horizon: sums.fit(features).expression() for horizon, sums in moments.items()}
-            ),
+            "prediction": _prediction(moments, features),
         }
         for name, features in feature_sets.items()
     )
     errors = (
         ex.issued_from(examples, cutoff)
-        .selectExpr("horizon_h", "label", f"{counts} AS train_count", predictions)
+        .selectExpr("horizon_h", "label", f"{_train_count(moments)} AS train_count", predictions)
         .where("train_count IS NOT NULL")
         .selectExpr("*", "prediction - label AS error_ms")
     )
@@ -150,27 +128,12 @@ def rolling_backtest(
     test_months: int = 6,
     min_train: int = 1000,
 ) -> DataFrame:
-    """Errors of a linear model trained on all before each cutoff, over the months after it.
-
-    Moments are gathered once for each period between cutoffs and then added up.
-    """
-    cutoffs = sorted(cutoffs)
-    passed = " + ".join(f"int(valid_time >= {literal(cutoff)})" for cutoff in cutoffs)
-    known = examples.where(f"valid_time < {literal(cutoffs[-1])}")
-    periods = gather_moments(known.selectExpr("*", f"{passed} AS period"), ["horizon_h", "period"])
-
+    """Errors of a linear model trained on all before each cutoff, over the months after it."""
     counts, predictions = [], []
-    for fold, cutoff in enumerate(cutoffs):
-        so_far = {}
-        for (horizon, period), sums in periods.items():
-            if period <= fold:
-                so_far.setdefault(horizon, []).append(sums)
-        totals = {horizon: reduce(add, parts) for horizon, parts in so_far.items()}
-        enough = {horizon: sums for horizon, sums in totals.items() if sums.count >= min_train}
-        count = per_horizon({h: literal(sums.count) for h, sums in enough.items()}, "bigint")
-        prediction = per_horizon({h: sums.fit().expression() for h, sums in enough.items()})
-        counts.append(f"WHEN {literal(cutoff)} THEN {count}")
-        predictions.append(f"WHEN {literal(cutoff)} THEN {prediction}")
+    for cutoff, moments in _moments_before(examples, cutoffs).items():
+        enough = {horizon: sums for horizon, sums in moments.items() if sums.count >= min_train}
+        counts.append(f"WHEN {literal(cutoff)} THEN {_train_count(enough)}")
+        predictions.append(f"WHEN {literal(cutoff)} THEN {_prediction(enough)}")
 
     errors = (
         examples.selectExpr("*", f"explode({array_of(cutoffs)}) AS cutoff_date")
@@ -193,94 +156,20 @@ def rolling_backtest(
     )
 
 
-def depth_trials(
-    train: DataFrame,
-    settings: ForecastSettings = ForecastSettings(),
-    cutoff: datetime = TUNING_CUTOFF,
-    depths: Sequence[int] = TUNED_DEPTHS,
-) -> DataFrame:
-    """Validation predictions of both tree families at each depth, for one horizon's examples.
+def _moments_before(examples: DataFrame, cutoffs: Sequence[date]) -> dict[date, dict[int, Moments]]:
+    """Moments by cutoff and horizon. Each period between cutoffs is gathered once, then added."""
+    cases = " ".join(f"WHEN valid_time < {literal(c)} THEN {literal(c)}" for c in sorted(cutoffs))
+    known = examples.selectExpr("*", f"CASE {cases} END AS known_by").where("known_by IS NOT NULL")
+    totals = {cutoff: {} for cutoff in cutoffs}
+    for (horizon, known_by), sums in gather_moments(known, ["horizon_h", "known_by"]).items():
+        for total in (totals[cutoff] for cutoff in totals if known_by <= cutoff):
+            total[horizon] = total[horizon] + sums if horizon in total else sums
+    return totals
 
-    Candidates are fitted side by side on the examples before ``cutoff``, and predict the rest.
-    """
-    fitting, validation = ex.known_before(train, cutoff), ex.issued_from(train, cutoff)
-    fit_count, mean_label = fitting.selectExpr("count(*)", "avg(label)").first()
-    possible = fit_count > 0 and not validation.isEmpty()
-
-    def trial(candidate: tuple[str, int]) -> DataFrame:
-        family, depth = candidate
-        if possible:
-            model = fit_trees(fitting, family, replace(settings.trees(family), max_depth=depth))
-            predicted = model.predict(validation)
-        else:
-            predicted = predict({}, validation)
-        return predicted.selectExpr(
-            f"{literal(family)} AS model_family",
-            f"{depth:d} AS max_depth",
-            f"{fit_count:d}L AS fit_count",
-            *ex.EXAMPLE_KEY,
-            "label AS label_ms",
-            "prediction AS predicted_ms",
-            f"double({literal(mean_label)}) AS baseline_ms",
-        )
 
-    trials = map_concurrently(train.sparkSession, trial, product(ENSEMBLE_TYPES, depths))
-    return reduce(DataFrame.unionByName, trials.values())
+def _train_count(moments: Mapping[int, Moments]) -> str:
+    return per_horizon({h: literal(sums.count) for h, sums in moments.items()}, "bigint")
 
 
-def rank_depths(trials: DataFrame) -> DataFrame:
-    """The validation error of each trial. ``is_best`` marks one per family; ties go shallower."""
-    errors = trials.groupBy("model_family", "max_depth", "fit_count").agg(
-        *named(
-            validation_count="count(*)",
-            rmse_ms=rmse("predicted_ms - label_ms"),
-            baseline_rmse_ms=rmse("baseline_ms - label_ms"),
-        )
-    )
-    order = "PARTITION BY model_family ORDER BY rmse_ms, max_depth"
-    return errors.selectExpr("*", f"row_number() OVER ({order}) = 1 AS is_best")
-
-
-def validation_errors(
-    train: DataFrame, settings: ForecastSettings = ForecastSettings()
-) -> dict[int, dict[str, float]]:
-    """Per horizon, each family's RMSE on the latest train examples when fitted on earlier ones.
-
-    A horizon whose train period is too short to be cut in two has no errors.
-    """
-    errors = {horizon: {} for horizon in horizons_of(train)}
-    if not errors:
-        return errors
-    share = literal(1.0 - settings.validation_share)
-    second = train.selectExpr(f"percentile(unix_seconds(issue_time), {share})").first()[0]
-    cutoff = datetime.fromtimestamp(second, UTC)
-
-    def measure(family: str) -> dict[int, float]:
-        models = fit_models(ex.known_before(train, cutoff), family, settings)
-        predicted = predict(models, ex.issued_from(train, cutoff)).groupBy("horizon_h")
-        return dict(predicted.agg(*named(rmse_ms=rmse("prediction - label"))).collect())
-
-    for family, measured in map_concurrently(train.sparkSession, measure, MODEL_FAMILIES).items():
-        for horizon, error in measured.items():
-            errors[horizon][family] = error
-    return errors
-
-
-def best_family(errors: Mapping[str, float]) -> str:
-    """The family with the least error, or the simplest if nothing could be measured."""
-    return min(errors, key=errors.get, default=LinearModel.family)
-
-
-def feature_importance(
-    spark: SparkSession, fitted: Mapping[str, Mapping[int, TreeModel]]
-) -> DataFrame:
-    """The features of tree models, given by family and horizon, from most to least relied on."""
-    rows = [
-        (family, horizon, feature, importance, rank)
-        for family, models in fitted.items()
-        for horizon, model in models.items()
-        for rank, (feature, importance) in enumerate(
-            sorted(model.importances().items(), key=lambda item: (-item[1], item[0])), start=1
-        )
-    ]
-    return spark.createDataFrame(rows, as_ddl(IMPORTANCES))
+def _prediction(moments: Mapping[int, Moments], features: Sequence[str] | None = None) -> str:
+    return per_horizon({h: sums.fit(features).expression() for h, sums in moments.items()})

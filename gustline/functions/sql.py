@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import date, datetime
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Constant = str | bool | int | float | date | None
@@ -46,6 +46,13 @@ def all_of(conditions: Iterable[str]) -> str:
     return "(" + (" AND ".join(f"({condition})" for condition in conditions) or "true") + ")"
 
 
+def per_horizon(values: Mapping[int, str], kind: str = "double") -> str:
+    """SQL that picks the expression for a row's ``horizon_h``; null for any other horizon."""
+    otherwise = f"CAST(NULL AS {kind})"
+    branches = " ".join(f"WHEN {horizon:d} THEN {value}" for horizon, value in values.items())
+    return f"CASE horizon_h {branches} ELSE {otherwise} END" if values else otherwise
+
+
 def rows_of(rows: Iterable[dict[str, str]]) -> str:
     """A generator that turns each input row into ``rows``, each given as name -> expression."""
     structs = (", ".join(f"'{name}', {value}" for name, value in row.items()) for row in rows)
@@ -57,6 +64,10 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{expression} AS `{name}`") for name, expression in expressions.items()]
 
 
-def columns(**expressions: str) -> dict[str, Column]:
-    """Columns by name, for ``withColumns``."""
-    return {name: F.expr(expression) for name, expression in expressions.items()}
+def assign(rows: DataFrame, /, **expressions: str) -> DataFrame:
+    """``withColumns`` for SQL text. The assigned columns come last, even if they replace others."""
+    replaced = ", ".join(f"`{name}`" for name in rows.columns if name in expressions)
+    return rows.selectExpr(
+        f"* EXCEPT ({replaced})" if replaced else "*",
+        *(f"{expression} AS `{name}`" for name, expression in expressions.items()),
+    )

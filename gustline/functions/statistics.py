@@ -1,4 +1,4 @@
-"""Aggregate expressions for errors and correlations."""
+"""Expressions for errors, spread and correlation."""
 
 from __future__ import annotations
 
@@ -18,6 +18,17 @@ def mae(error: str) -> str:
     return f"avg(abs({error}))"
 
 
+def deviation_from_sums(count: str, total: str, squares: str, greatest: str) -> str:
+    """The sample standard deviation; null for one value.
+
+    Values are all equal when the greatest is their mean. That case is set to 0, since the root
+    would magnify what rounding leaves of the subtraction.
+    """
+    mean = f"({total} / {count})"
+    scatter = f"IF({greatest} - {mean} < 1e-9, 0D, greatest(0D, {squares} - {total} * {mean}))"
+    return f"sqrt(try_divide({scatter}, {count} - 1))"
+
+
 def correlation(x: str, y: str) -> str:
     """Pearson correlation over the rows that have both values; null if either side is constant.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from gustline.config import Years
 from gustline.functions.csv_text import all_field_texts, field_count, field_text, fields_of
-from gustline.functions.sql import array_of, columns
+from gustline.functions.sql import array_of, assign
 from gustline.functions.text import to_decimal
 from gustline.operators.barrier import computed_once
 from gustline.schemas import ARCHIVE_HEADER, RAW_REPORTS, Schema
@@ -57,8 +57,8 @@ def parse_lines(headed_blocks: DataFrame) -> DataFrame:
         .selectExpr("*", "posexplode_outer(lines) AS (line_no, line)")
         .selectExpr("*", f"{fields_of('line')} AS fields")
         .transform(computed_once, "fields")
-        .withColumns(columns(line_fault=line_fault, **texts))
-        .withColumns(columns(**numbers))
+        .transform(assign, line_fault=line_fault, **texts)
+        .transform(assign, **numbers)
     )
 
 
@@ -68,7 +68,7 @@ def sort_lines(blocks: DataFrame) -> DataFrame:
     A file without a usable header is one reject, with the header as its ``line``. In any other
     file, a line is rejected if a quote does not close or the field count is not the header's.
     """
-    headed = with_header(blocks).withColumns(columns(lines="IF(file_fault IS NULL, lines, NULL)"))
+    headed = with_header(blocks).transform(assign, lines="IF(file_fault IS NULL, lines, NULL)")
     return (
         parse_lines(headed)
         .where("line IS NOT NULL OR (file_fault IS NOT NULL AND start = 0)")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from gustline import schemas
 from gustline.config import STUDY_YEARS, QualityPolicy, Years
 from gustline.functions.measurements import MEASUREMENTS
-from gustline.functions.sql import columns, one_of
+from gustline.functions.sql import assign, one_of
 from gustline.operators import decoding
 from gustline.operators.barrier import computed_once
 from gustline.operators.joins import join_lookup
@@ -23,13 +23,13 @@ def apply_quality_flags(reports: DataFrame, policy: QualityPolicy = QualityPolic
     Direction and speed are judged apart, so a calm keeps its speed of 0 without a direction.
     """
     kept = {m.name: f"IF({m.is_accepted(policy)}, {m.name}, NULL)" for m in MEASUREMENTS}
-    return reports.withColumns(columns(**kept))
+    return assign(reports, **kept)
 
 
 def apply_ranges(reports: DataFrame, policy: QualityPolicy = QualityPolicy()) -> DataFrame:
     """Null each measurement that lies outside its plausible range."""
     kept = {m.name: f"IF({m.is_plausible(policy)}, {m.name}, NULL)" for m in MEASUREMENTS}
-    return reports.withColumns(columns(**kept))
+    return assign(reports, **kept)
 
 
 def clean(bronze: DataFrame, policy: QualityPolicy = QualityPolicy()) -> DataFrame:

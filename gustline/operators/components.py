@@ -22,10 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = edges.selectExpr("a AS node", "a AS component").limit(0)
     merges: list[DataFrame] = []
     while not edges.isEmpty():
-        lowest = "min(least({}, {})).node".format(
-            *(f"named_struct('lot', xxhash64({end}, {len(merges)}), 'node', {end})" for end in "ab")
-        )
-        merge = edges.groupBy(*named(node="a")).agg(*named(merged=lowest))
+        merge = _lowest_neighbours(edges, seed=len(merges))
         merges.append(merge)
         edges = materialize(
             edges.join(merge.selectExpr("node AS a", "merged AS merged_a"), "a")
@@ -40,3 +37,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "node", "coalesce(component, merged) AS component"
         )
     return labels
+
+
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, what it is ``merged`` into: itself or a neighbour, by lowest hash."""
+    own, other = (f"named_struct('lot', xxhash64({end}, {seed}), 'node', {end})" for end in "ab")
+    return edges.groupBy(*named(node="a")).agg(*named(merged=f"min(least({own}, {other})).node"))

@@ -15,7 +15,7 @@ from gustline.functions.measurements import (
     Measurement,
     measurements_in,
 )
-from gustline.functions.sql import between, columns
+from gustline.functions.sql import assign, between
 from gustline.functions.text import to_integer, to_report_time
 from gustline.operators.joins import join_lookup
 
@@ -28,8 +28,8 @@ def core_columns(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def observation_time(raw: DataFrame) -> DataFrame:
     """Add ``observed_at`` and its ``year``. Only the report's own text says when it was made."""
-    timed = raw.withColumns(columns(observed_at=to_report_time("date_text")))
-    return timed.withColumns(columns(year="year(observed_at)"))
+    timed = assign(raw, observed_at=to_report_time("date_text"))
+    return assign(timed, year="year(observed_at)")
 
 
 def written_in_years(raw: DataFrame, years: Years) -> DataFrame:
@@ -62,25 +62,22 @@ def unpack_fields(raw: DataFrame, fields: Sequence[str] = tuple(PIECE_COUNTS)) -
     for measurement in measurements_in(*fields):
         unpacked[measurement.name] = to_integer(piece(measurement.field, measurement.piece))
         unpacked[measurement.flag] = piece(measurement.field, measurement.piece + 1)
-    return raw.withColumns(columns(**pieces)).withColumns(columns(**unpacked)).drop(*pieces)
+    return assign(assign(raw, **pieces), **unpacked).drop(*pieces)
 
 
 def null_sentinels(
     unpacked: DataFrame, measurements: Iterable[Measurement] = MEASUREMENTS
 ) -> DataFrame:
     """Null each stored number that is its own measurement's sentinel."""
-    return unpacked.withColumns(
-        columns(**{m.name: f"nullif({m.name}, {m.sentinel:d})" for m in measurements})
-    )
+    return assign(unpacked, **{m.name: f"nullif({m.name}, {m.sentinel:d})" for m in measurements})
 
 
 def standard_units(
     unpacked: DataFrame, measurements: Iterable[Measurement] = MEASUREMENTS
 ) -> DataFrame:
     """Turn stored tenths into m/s, °C and hPa. Degrees and metres stay whole numbers."""
-    return unpacked.withColumns(
-        columns(**{m.name: f"{m.name} / {m.divisor:d}" for m in measurements if m.divisor != 1})
-    )
+    scaled = {m.name: f"{m.name} / {m.divisor:d}" for m in measurements if m.divisor != 1}
+    return assign(unpacked, **scaled)
 
 
 def decode_fields(raw: DataFrame, fields: Sequence[str] = tuple(PIECE_COUNTS)) -> DataFrame:

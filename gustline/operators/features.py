@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from gustline import schemas
 from gustline.config import HORIZONS
 from gustline.functions import clock
-from gustline.functions.sql import between, columns
+from gustline.functions.sql import assign, between
+from gustline.functions.statistics import deviation_from_sums
 from gustline.operators.series import Frame, reach, shifted, trailing, with_frames
 
 LAGS = (1, 24)
@@ -55,12 +56,11 @@ def forecast_targets(hourly: DataFrame, horizons: Iterable[int] = HORIZONS) -> D
 
 def calendar_features(hourly: DataFrame) -> DataFrame:
     """Add ``hour_of_day``, ``day_of_week`` (Monday is 0) and ``season``."""
-    return hourly.withColumns(
-        columns(
-            hour_of_day="hour(hour_start)",
-            day_of_week="weekday(hour_start)",
-            season=clock.season("hour_start"),
-        )
+    return assign(
+        hourly,
+        hour_of_day="hour(hour_start)",
+        day_of_week="weekday(hour_start)",
+        season=clock.season("hour_start"),
     )
 
 
@@ -87,24 +87,30 @@ def hours_behind_year(hourly: DataFrame, year: int) -> DataFrame:
 
 
 def trend_features(hourly: DataFrame) -> DataFrame:
-    """Longer lags, the past week's statistics, and how pressure and temperature are moving."""
+    """Longer lags, the past week's statistics, and how pressure and temperature are moving.
+
+    Spark goes through a sliding frame anew for every row. Over a week that is most of the work,
+    and plain sums take half as long as ``stddev_samp`` does.
+    """
     long_lags = _lag_frames((48, 72, WEEK_HOURS))
-    week = {
-        f"hours_{WEEK_HOURS}": trailing("count(*)", WEEK_HOURS),
-        **_rolling_frames([WEEK_HOURS]),
-        f"max_{WEEK_HOURS}": trailing("max(mean_speed_ms)", WEEK_HOURS),
-    }
-    earlier_weather = {
+    frames = long_lags | {
         "pressure_3": shifted("sea_level_pressure_hpa", -3),
         "pressure_24": shifted("sea_level_pressure_hpa", -24),
         "temperature_24": shifted("temperature_c", -24),
+        "hours_168": trailing("count(*)", WEEK_HOURS),
+        "max_168": trailing("max(mean_speed_ms)", WEEK_HOURS),
+        "total": trailing("sum(mean_speed_ms)", WEEK_HOURS),
+        "squares": trailing("sum(mean_speed_ms * mean_speed_ms)", WEEK_HOURS),
     }
-    return with_frames(hourly, long_lags | earlier_weather | week).selectExpr(
+    return with_frames(hourly, frames).selectExpr(
         "station_id",
         "hour_start AS issue_time",
         *long_lags,
         "sea_level_pressure_hpa - pressure_3 AS pressure_change_3",
         "sea_level_pressure_hpa - pressure_24 AS pressure_change_24",
         "temperature_c - temperature_24 AS temperature_change_24",
-        *week,
+        "hours_168",
+        "total / hours_168 AS mean_168",
+        f"{deviation_from_sums('hours_168', 'total', 'squares', 'max_168')} AS std_168",
+        "max_168",
     )

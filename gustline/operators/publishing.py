@@ -8,7 +8,7 @@ from gustline import schemas
 from gustline.config import HORIZONS, STANDARD_AIR_DENSITY
 from gustline.functions import clock
 from gustline.functions.physics import power_density
-from gustline.functions.sql import between, columns, named
+from gustline.functions.sql import assign, between, named
 from gustline.functions.text import is_finite
 from gustline.operators.joins import join_lookup
 
@@ -59,12 +59,11 @@ def current_forecasts(forecasts: DataFrame, air_density: float = STANDARD_AIR_DE
     return (
         forecasts.groupBy(*FORECAST_KEY, "model_family")
         .agg(*named(latest="max(struct(written_at, predicted_ms))"))
-        .withColumns(
-            columns(
-                valid_time=clock.hours_after("issue_time", "horizon_h"),
-                predicted_ms="greatest(0D, latest.predicted_ms)",
-                written_at="latest.written_at",
-            )
+        .transform(
+            assign,
+            valid_time=clock.hours_after("issue_time", "horizon_h"),
+            predicted_ms="greatest(0D, latest.predicted_ms)",
+            written_at="latest.written_at",
         )
         .transform(with_predicted_potential, air_density)
         .selectExpr(*PUBLISHED_FORECASTS)
@@ -76,4 +75,4 @@ def with_predicted_potential(
 ) -> DataFrame:
     """Add the power density of the predicted speed. It runs low, as gusts and errors add energy."""
     potential = power_density("predicted_ms", air_density)
-    return forecasts.withColumns(columns(predicted_potential_wm2=potential))
+    return assign(forecasts, predicted_potential_wm2=potential)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from gustline.config import StationScope
 from gustline.functions.measurements import PIECE_COUNTS, measurements_in
 from gustline.functions.physics import great_circle_km
-from gustline.functions.sql import all_of, columns, literal, named
+from gustline.functions.sql import all_of, assign, literal, named
 from gustline.functions.text import is_finite, is_integer, to_report_time
 from gustline.operators.decoding import core_columns, decode_fields, observation_time
 from gustline.operators.joins import join_lookup
@@ -54,7 +54,7 @@ def field_faults(raw: DataFrame) -> DataFrame:
     )
     return (
         core_columns(raw, keep=["received_at"])
-        .withColumns(columns(**{f"{f}_pieces": f"split({f}, ',')" for f in PIECE_COUNTS}))
+        .transform(assign, **{f"{f}_pieces": f"split({f}, ',')" for f in PIECE_COUNTS})
         .selectExpr(
             "station",
             "date_text",

@@ -7,9 +7,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.sql import columns, named
+from gustline.functions.sql import named
 from gustline.operators.features import WEEK_HOURS
-from gustline.operators.ranking import first_rows
+from gustline.operators.joins import join_lookup
 from gustline.session import map_concurrently, materialize
 
 HOURS_PER_DAY = 24
@@ -58,7 +58,7 @@ def cluster_profiles(
 
     fits = map_concurrently(profiles.sparkSession, fit, range(starts)).values()
     best = min(fits, key=lambda model: model.summary.trainingCost)
-    members = best.transform(vectors).select("station_id", "profile", "cluster")
+    members = materialize(best.transform(vectors).select("station_id", "profile", "cluster"))
     for spare in range(wanted - members.select("cluster").distinct().count()):
         members = _open_cluster(members, wanted + spare)
     return _with_distance(members).drop("cluster")
@@ -71,15 +71,15 @@ def _open_cluster(members: DataFrame, cluster: int) -> DataFrame:
     return materialize(members.withColumn("cluster", moved))
 
 
-def _with_distance(members: DataFrame, max_clusters: int = 1000) -> DataFrame:
+def _with_distance(members: DataFrame) -> DataFrame:
     hours = range(HOURS_PER_DAY)
     means = ", ".join(f"avg(profile[{hour}])" for hour in hours)
     squares = " + ".join(f"pow(profile[{hour}] - centre[{hour}], 2)" for hour in hours)
     centres = members.groupBy("cluster").agg(
         *named(centre=f"array({means})", least_id="min(station_id)")
     )
-    return (
-        members.join(first_rows(centres, ["least_id"], max_clusters), "cluster")
-        .withColumns(columns(cluster_id="position - 1", distance=f"sqrt({squares})"))
-        .select("station_id", "profile", "cluster", "cluster_id", "distance")
+    # The window holds one row per cluster.
+    numbered = centres.selectExpr("*", "row_number() OVER (ORDER BY least_id) - 1 AS cluster_id")
+    return join_lookup(members, numbered, "cluster", spread_by="station_id").selectExpr(
+        "station_id", "profile", "cluster", "cluster_id", f"sqrt({squares}) AS distance"
     )

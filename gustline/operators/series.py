@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from gustline.functions import clock
-from gustline.functions.sql import columns, named
+from gustline.functions.sql import assign, named
 
 # With a week of margin, a block stays below the 4096 rows that a window keeps in plain memory.
 BLOCK_HOURS = 3840
@@ -86,7 +86,7 @@ def consecutive_runs(
     """
     measures = measures or {}
     hour_no = clock.hour_number("hour_start")
-    singles = hours.withColumns(columns(last_no=hour_no, hour_count="1L", block=_block(hour_no)))
+    singles = assign(hours, last_no=hour_no, hour_count="1L", block=_block(hour_no))
     pieces = _join_touching(singles, [*key, "block"], measures).where(
         f"""hour_count >= {min_hours:d}
             OR {_block('last_no + 1')} != block

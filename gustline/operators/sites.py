@@ -14,7 +14,7 @@ from itertools import count, product
 from pyspark.sql import DataFrame
 
 from gustline.functions.physics import EARTH_RADIUS_KM
-from gustline.functions.sql import columns, literal, named
+from gustline.functions.sql import assign, literal, named
 from gustline.operators.components import connected_components
 from gustline.operators.joins import join_lookup
 from gustline.session import materialize
@@ -65,7 +65,7 @@ def _in_space(master: DataFrame, radius_km: float) -> DataFrame:
         f"{radius} * cos(radians(latitude)) * sin(radians(longitude)) AS y",
         f"{radius} * sin(radians(latitude)) AS z",
     )
-    return placed.withColumns(columns(cube=_cube(0)))
+    return assign(placed, cube=_cube(0))
 
 
 def _linked_cubes(points: DataFrame) -> DataFrame:
@@ -109,7 +109,7 @@ def _boxes(points: DataFrame, depth: int) -> DataFrame:
     """Each occupied cube with its parent, the box around its stations and one of their places."""
     bounds = [f"'{end}_{axis}', {end}({axis})" for axis in _AXES for end in ("min", "max")]
     box = f"named_struct('cube', cube, 'chosen', min(struct(x, y, z)), {', '.join(bounds)})"
-    cut = points.withColumns(columns(parent=_cube(max(depth - 1, 0)), cube=_cube(depth)))
+    cut = assign(points, parent=_cube(max(depth - 1, 0)), cube=_cube(depth))
     return cut.groupBy("parent", "cube").agg(*named(box=box))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from gustline import schemas
 from gustline.config import STUDY_YEARS, BoundingBox, DevelopmentScope, StationScope, Years
-from gustline.functions.sql import all_of, between, columns, literal, named, one_of
+from gustline.functions.sql import all_of, assign, between, literal, named, one_of
 from gustline.functions.text import present_text, stripped, to_compact_date, to_decimal
 from gustline.operators.barrier import computed_once
 from gustline.operators.ranking import best_per_group, first_per_group, first_rows
@@ -17,40 +17,41 @@ from gustline.operators.ranking import best_per_group, first_per_group, first_ro
 def station_keys(history: DataFrame) -> DataFrame:
     """Add ``station_id``: the two halves of the id, or null if either is missing."""
     station_id = f"concat({present_text('usaf')}, {present_text('wban')})"
-    return history.withColumns(columns(station_id=station_id))
+    return assign(history, station_id=station_id)
 
 
 def station_text(history: DataFrame) -> DataFrame:
     """Strip name, country and state, keeping their case. A missing state becomes ``''``."""
-    return history.withColumns(
-        columns(
-            station_name=present_text("station_name"),
-            country_code=present_text("ctry"),
-            state=f"coalesce({present_text('state')}, '')",
-        )
+    return assign(
+        history,
+        station_name=present_text("station_name"),
+        country_code=present_text("ctry"),
+        state=f"coalesce({present_text('state')}, '')",
     )
 
 
 def station_coordinates(history: DataFrame) -> DataFrame:
     """Add position and elevation as numbers. Junk becomes null."""
-    return _strip(history, "lat", "lon", "elev_m").withColumns(
-        columns(
-            latitude=to_decimal("lat"),
-            longitude=to_decimal("lon"),
-            elevation_m=to_decimal("elev_m"),
-        )
+    return assign(
+        _strip(history, "lat", "lon", "elev_m"),
+        latitude=to_decimal("lat"),
+        longitude=to_decimal("lon"),
+        elevation_m=to_decimal("elev_m"),
     )
 
 
 def station_period(history: DataFrame) -> DataFrame:
     """Add the first and last listed day, and their years. Impossible dates become null."""
-    dates = columns(begin_date=to_compact_date("begin_ymd"), end_date=to_compact_date("end_ymd"))
-    years = columns(begin_year="year(begin_date)", end_year="year(end_date)")
-    return _strip(history, "begin_ymd", "end_ymd").withColumns(dates).withColumns(years)
+    dated = assign(
+        _strip(history, "begin_ymd", "end_ymd"),
+        begin_date=to_compact_date("begin_ymd"),
+        end_date=to_compact_date("end_ymd"),
+    )
+    return assign(dated, begin_year="year(begin_date)", end_year="year(end_date)")
 
 
 def _strip(history: DataFrame, *names: str) -> DataFrame:
-    return history.withColumns(columns(**{name: stripped(name) for name in names}))
+    return assign(history, **{name: stripped(name) for name in names})
 
 
 def station_records(history: DataFrame) -> DataFrame:
@@ -136,7 +137,7 @@ def with_known_period(stations: DataFrame) -> DataFrame:
 def station_master(stations: DataFrame, scope: StationScope = StationScope()) -> DataFrame:
     """The stations that pass every scope rule. An empty name is null, as it is once saved."""
     in_scope = stations.where(all_of(scope_rules(scope).values()))
-    return in_scope.withColumns(columns(station_name="nullif(station_name, '')"))
+    return in_scope.replace("", None, subset="station_name")
 
 
 def overlaps(years: Years) -> str:

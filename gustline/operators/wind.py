@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from gustline.config import STANDARD_AIR_DENSITY
 from gustline.functions import clock
 from gustline.functions.physics import bearing, power_density
-from gustline.functions.sql import columns, named
+from gustline.functions.sql import assign, named
 from gustline.schemas import Schema
 
 SUPPORTING_WEATHER = (
@@ -46,7 +46,7 @@ HOURLY_TOTALS: Schema = {
 
 def wind_potential(reports: DataFrame, air_density: float = STANDARD_AIR_DENSITY) -> DataFrame:
     """Add each report's power density, ``potential_wm2``."""
-    return reports.withColumns(columns(potential_wm2=power_density("wind_speed_ms", air_density)))
+    return assign(reports, potential_wm2=power_density("wind_speed_ms", air_density))
 
 
 def hourly_totals(reports: DataFrame, air_density: float = STANDARD_AIR_DENSITY) -> DataFrame:
@@ -64,7 +64,7 @@ def hourly_totals(reports: DataFrame, air_density: float = STANDARD_AIR_DENSITY)
     }
     return (
         wind_potential(reports, air_density)
-        .withColumns(columns(hour_start=clock.hour_start("observed_at"), **usable))
+        .transform(assign, hour_start=clock.hour_start("observed_at"), **usable)
         .groupBy(*_hour_key(reports))
         .agg(
             *named(

@@ -8,7 +8,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.config import RunConfig
-from gustline.forecasting import studies
+from gustline.forecasting import selection
 from gustline.forecasting.examples import issued_from, known_before, labelled_examples, model_inputs
 from gustline.forecasting.models import at_horizon, fit_models
 from gustline.forecasting.registry import ModelRegistry
@@ -146,10 +146,10 @@ class _Flow:
         return {"rows": layer.build().read().count()}
 
     def compare_families(self) -> Record:
-        errors = studies.validation_errors(self._train, self.config.forecast)
+        errors = selection.validation_errors(self._train, self.config.forecast)
         return {
             "choices": [
-                {"horizon_h": horizon, "family": studies.best_family(found), "rmse_ms": found}
+                {"horizon_h": horizon, "family": selection.best_family(found), "rmse_ms": found}
                 for horizon, found in errors.items()
             ]
         }

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 
 from gustline.config import HORIZONS, STANDARD_AIR_DENSITY
 from gustline.forecasting.examples import EXAMPLE_KEY, model_inputs
-from gustline.forecasting.linear import per_horizon
 from gustline.forecasting.models import predict
 from gustline.forecasting.registry import ModelRegistry
 from gustline.functions import clock
-from gustline.functions.sql import array_of, literal, named
+from gustline.functions.sql import array_of, literal, named, per_horizon
 from gustline.operators.publishing import with_predicted_potential
 from gustline.operators.ranking import best_per_group
 from gustline.operators.verification import forecast_errors

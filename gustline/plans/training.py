@@ -9,11 +9,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from gustline.config import HORIZONS, MODEL_FAMILIES, ForecastSettings
-from gustline.forecasting import studies
+from gustline.forecasting import selection, studies
 from gustline.forecasting.examples import issued_from, known_before
-from gustline.forecasting.linear import per_horizon
 from gustline.forecasting.models import (
-    HorizonModels,
     at_horizon,
     fit_models,
     fit_potential_models,
@@ -22,7 +20,7 @@ from gustline.forecasting.models import (
     predict_twice,
 )
 from gustline.forecasting.registry import ModelRegistry
-from gustline.functions.sql import literal, named, one_of
+from gustline.functions.sql import literal, named, one_of, per_horizon
 from gustline.functions.statistics import mae, rmse
 from gustline.plans.scoring import store_version
 from gustline.session import map_concurrently
@@ -102,8 +100,8 @@ def tune_depths(
     """
     folder = warehouse.tuning / uuid.uuid4().hex
     train = at_horizon(known_before(examples, settings.cutoff), min(HORIZONS))
-    trials = save(studies.depth_trials(train, settings), folder / "predictions", "model_family")
-    ranked = save(studies.rank_depths(trials), folder / "errors")
+    trials = save(selection.depth_trials(train, settings), folder / "predictions", "model_family")
+    ranked = save(selection.rank_depths(trials), folder / "errors")
     best = ranked.where("is_best").select("model_family", "max_depth").collect()
     (folder / "chosen_settings.json").write_json(
         {family: asdict(replace(settings.trees(family), max_depth=depth)) for family, depth in best}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gustline.operators import archive, archive_audit
 from gustline.plans.dataset import Dataset
-from gustline.sources.archive import mirror_blocks, mirror_manifest
+from gustline.sources.archive import mirror_blocks, mirror_files, mirror_manifest
 
 
 def _blocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,8 @@ def manifest_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_year_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, stations, bytes and header layouts for each year of the archive."""
-    return archive_audit.year_inventory(archive_audit.header_audit(_blocks(spark, data_dir)))
+    files = mirror_files(Dataset(spark, data_dir).table("archive_files"))
+    return archive_audit.year_inventory(archive_audit.header_audit(files))
 
 
 def archive_column_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:

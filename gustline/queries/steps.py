@@ -139,7 +139,8 @@ def null_sentinels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standard_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same measurements in degrees, m/s, °C, metres and hPa."""
-    return decoding.standard_units(null_sentinels(spark, data_dir))
+    scaled = decoding.standard_units(null_sentinels(spark, data_dir))
+    return scaled.select(*_REPORT, *MEASUREMENT_NAMES)
 
 
 def _measurements(reports: DataFrame) -> DataFrame:

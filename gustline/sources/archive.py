@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from gustline.functions.csv_text import lines_of
+from gustline.functions.sql import assign
 from gustline.session import materialize
 from gustline.sources import archive_io
 from gustline.sources.storage import Location
@@ -39,10 +40,13 @@ class ArchiveFolder:
         self.root = Location(spark, root).require("the archive folder").qualified()
 
     def manifest(self) -> DataFrame:
-        """Every CSV file at any depth. Tasks list the root's folders side by side."""
+        """Every CSV file at any depth, as of now. Tasks list the root's folders side by side.
+
+        The listing is stored, so a task that is retried later still reads the same files.
+        """
         root = self.spark.sql("SELECT '' AS file_path, bigint(NULL) AS size_bytes")
         listing = partial(archive_io.list_folders, root=self.root)
-        return (
+        return materialize(
             root.mapInArrow(partial(listing, recursive=False), _ENTRIES)
             .repartition(self._core_count, "file_path")
             .mapInArrow(partial(listing, recursive=True), _ENTRIES)
@@ -51,7 +55,7 @@ class ArchiveFolder:
 
     def find(self, paths: DataFrame) -> DataFrame:
         """The manifest of those ``file_path`` values that exist. Nothing is listed or opened."""
-        return (
+        return materialize(
             paths.select("file_path")
             .repartition(self._core_count, "file_path")
             .mapInArrow(partial(archive_io.look_up, root=self.root), _ENTRIES)
@@ -61,10 +65,10 @@ class ArchiveFolder:
     def blocks(self, manifest: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         """The whole of the manifest's files. A large file is shared between tasks.
 
-        The manifest is fixed first, so a retried task reads the same files. Each task gets
-        neighbouring paths, which mostly belong to one year and end up in one output partition.
+        Each task gets neighbouring paths, which mostly belong to one year and so end up in one
+        output partition.
         """
-        manifest = materialize(manifest).selectExpr("*", f"size_bytes > {block_bytes:d} AS is_cut")
+        manifest = manifest.selectExpr("*", f"size_bytes > {block_bytes:d} AS is_cut")
         volumes = {False: 0} | dict(manifest.groupBy("is_cut").sum("size_bytes").collect())
         starts = f"sequence(0L, greatest(size_bytes - 1, 0), {block_bytes:d})"
         ranges = manifest.selectExpr("*", f"explode({starts}) AS start").selectExpr(
@@ -81,7 +85,6 @@ class ArchiveFolder:
 
     def heads(self, manifest: DataFrame, max_lines: int) -> DataFrame:
         """One block per file, with at most ``max_lines`` lines. The rest is never fetched."""
-        manifest = materialize(manifest)
         spread = manifest.repartition(self._tasks(manifest.count() // FILES_PER_TASK), "file_path")
         return self._read(spread.selectExpr("*", "0L AS start"), max_lines)
 
@@ -105,11 +108,11 @@ class ArchiveFolder:
 
 def mirror_manifest(files: DataFrame) -> DataFrame:
     """The manifest of a table with one ``file_path`` and ``file_text`` per row."""
-    return mirror_blocks(files).select("file_path", "size_bytes")
+    return mirror_files(files).select("file_path", "size_bytes")
 
 
-def mirror_blocks(files: DataFrame) -> DataFrame:
-    """The blocks of such a table, one for each CSV file."""
+def mirror_files(files: DataFrame) -> DataFrame:
+    """Each CSV file of such a table as one block, for jobs that look only at headers."""
     return (
         files.where(_IS_CSV)
         .selectExpr("*", f"{lines_of('file_text')} AS all_lines")
@@ -121,3 +124,18 @@ def mirror_blocks(files: DataFrame) -> DataFrame:
             "slice(all_lines, 2, size(all_lines)) AS lines",
         )
     )
+
+
+def mirror_blocks(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The blocks of such a table. Only files longer than a block are cut up and shuffled."""
+    whole = mirror_files(files)
+    parts = "transform(sequence(1, greatest(size(lines), 1), step), i -> slice(lines, i, step))"
+    cut = (
+        whole.where(f"size_bytes > {block_bytes:d}")
+        .transform(assign, step=f"1 + int(size(lines) / size_bytes * {block_bytes:d})")
+        .selectExpr("*", f"posexplode({parts}) AS (number, part)")
+        .transform(assign, start=f"number * {block_bytes:d}L", lines="part")
+        .select(whole.columns)
+        .repartition("file_path", "start")
+    )
+    return whole.where(f"size_bytes <= {block_bytes:d}").unionByName(cut)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 from typing import Any, Self
@@ -38,10 +39,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def first_match(self) -> str | None:
-        """The URI of something that this path matches as a glob pattern, if anything does."""
-        matches = self._files.globStatus(self._path)
-        return matches[0].getPath().toString() if matches else None
+    def matches(self) -> Iterator[str]:
+        """The URIs that this path matches as a glob pattern."""
+        found = self._files.globStatus(self._path) or []
+        return (found[index].getPath().toString() for index in range(len(found)))
 
     def require(self, subject: str) -> Location:
         if not self.exists():
@@ -50,10 +51,7 @@ class Location:
 
     def names(self) -> list[str]:
         """The entries of a folder known to be short, such as a list of versions."""
-        if not self.exists():
-            return []
-        entries = self._files.listStatus(self._path)
-        return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+        return sorted(uri.rpartition("/")[2] for uri in (self / "*").matches())
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)

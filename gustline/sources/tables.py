@@ -62,8 +62,9 @@ class Table:
             return self.read().where(_has_value(column, values))
         wanted = ",".join(_NULL_PARTITION if value is None else str(value) for value in values)
         outer = [f"{name}=*" for name in self.partition_by[: self.partition_by.index(column)]]
-        folders = self.location.require("table") / "/".join([*outer, f"{column}={{{wanted}}}"])
-        return self._scan(folders) if folders.first_match() else self._no_rows()
+        pattern = "/".join([*outer, f"{column}={{{wanted}}}"])
+        folders = list((self.location.require("table") / pattern).matches())
+        return self._scan(folders) if folders else self._no_rows()
 
     def read_checked(self) -> DataFrame:
         self.check()
@@ -178,12 +179,12 @@ class Table:
             (staged.location / _PUBLISHED).claim()
 
     def _first_entry(self) -> str | None:
-        return (self.location / "[^_.]*").first_match()
+        return next((self.location / "[^_.]*").matches(), None)
 
-    def _scan(self, folders: Location | None = None) -> DataFrame:
+    def _scan(self, folders: Sequence[str] = ()) -> DataFrame:
         reader = self.location.spark.read.schema(as_ddl(self.schema))
-        path = folders or self.location.require("table")
-        rows = reader.option("basePath", self.location.uri).parquet(path.uri)
+        paths = folders or [self.location.require("table").uri]
+        rows = reader.option("basePath", self.location.uri).parquet(*paths)
         return rows.selectExpr(*self.schema)
 
     def _no_rows(self) -> DataFrame:

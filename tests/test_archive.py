@@ -8,7 +8,7 @@ from gustline.config import Years
 from gustline.operators import archive, archive_audit
 from gustline.plans import ingest
 from gustline.queries.definitions import definition
-from gustline.sources.archive import ArchiveFolder, mirror_blocks
+from gustline.sources.archive import ArchiveFolder, mirror_blocks, mirror_files
 from tests import awkward, rows
 from tests.rows import A, B, C, csv_text, report
 from tests.support import assert_same_rows, run_sql, tuples, values
@@ -56,9 +56,11 @@ def test_cutting_files_into_blocks_changes_nothing(spark, root, tables, block_by
     source = ArchiveFolder(spark, root)
     small = "size_bytes < 5000"
     cut = source.blocks(source.manifest().where(small), block_bytes)
-    whole = mirror_blocks(spark.read.parquet(f"{tables}/archive_files.parquet")).where(small)
+    mirror = spark.read.parquet(f"{tables}/archive_files.parquet")
     for job in (archive.sort_lines, archive_audit.file_validation, archive_audit.column_sparsity):
-        assert_same_rows(job(cut), job(whole))
+        wanted = job(mirror_files(mirror).where(small)).toArrow()
+        assert_same_rows(job(cut), wanted)
+        assert_same_rows(job(mirror_blocks(mirror, block_bytes).where(small)), wanted)
 
 
 def test_one_huge_file_among_small_ones_is_shared_between_tasks(spark, tmp_path):

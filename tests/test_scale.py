@@ -8,7 +8,7 @@ import pytest
 from gustline.operators import cleaning, features
 from gustline.operators.joins import SALT_COUNT, fits_broadcast, join_lookup
 from gustline.plans.dataset import Dataset
-from gustline.queries import layers, quality, resource
+from gustline.queries import archive, forecasts, layers, quality, resource, stations
 from gustline.session import shared_folder
 from tests import rows
 from tests.support import assert_same_rows, data_dir, physical_plan, session_settings, values
@@ -31,6 +31,23 @@ def test_decoding_needs_no_shuffle_and_no_python(data):
     assert not re.search("Exchange|Python", physical_plan(data.bronze))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        stations.station_scope_funnel,
+        stations.station_year_histogram,
+        archive.archive_missing_files,
+        quality.station_year_completeness,
+        quality.station_reporting_gaps,
+        resource.low_wind_spells,
+        resource.wind_site_ranking,
+        forecasts.model_family_comparison,
+    ],
+)
+def test_plans_have_no_cross_join_and_stay_in_the_jvm(spark, data, query):
+    assert not re.search("Cartesian|NestedLoop|Python", physical_plan(query(spark, data.folder)))
+
+
 def test_a_question_about_speed_reads_three_columns_of_the_study_years(spark, data):
     plan = physical_plan(resource.turbine_capacity_factor(spark, data.folder))
     assert "ReadSchema: struct<station:string,date_text:string,wnd:string>" in plan

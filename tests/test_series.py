@@ -42,6 +42,11 @@ def test_windows_see_across_the_edge_of_a_block(spark):
     assert targets == [speeds.get(hour + 72) for hour in speeds]
 
 
+def test_a_week_of_one_speed_has_no_deviation_at_all(spark):
+    trend = features.trend_features(rows.hourly(spark, dict.fromkeys(range(300), 89.9)))
+    assert values(trend, "std_168", by="issue_time") == [None, *[0.0] * 299]
+
+
 def test_later_hours_change_nothing_but_targets(spark, master):
     def early_features(speeds):
         located = cleaning.with_station(rows.hourly(spark, speeds), master, "hour_start")
