@@ -96,6 +96,15 @@ def combine_totals(totals: DataFrame, **extra: str) -> DataFrame:
     )
 
 
+def with_first_state(totals: DataFrame, period: str, batch: str) -> DataFrame:
+    """Give all totals of a station and ``period`` the state of the earliest ``batch`` among them.
+
+    The master may move a station between batches. A period that is already stored then stays in
+    its state, instead of appearing in both.
+    """
+    return assign(totals, state=f"min_by(state, {batch}) OVER (PARTITION BY station_id, {period})")
+
+
 def hourly_means(totals: DataFrame, *keep: str) -> DataFrame:
     """Turn totals into means.
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from gustline.config import RunConfig
 from gustline.functions import clock
+from gustline.functions.sql import assign
 from gustline.operators import cleaning, decoding, wind
 from gustline.operators.joins import join_lookup
 from gustline.plans.progress import Progress, Record
@@ -65,33 +66,30 @@ def _apply(
     totals = add(warehouse.hourly_totals, wind.hourly_totals(silver, config.air_density))
 
     years = warehouse.hourly_totals.partitions_of(totals)
-    touched = totals.selectExpr("station_id", "state", "to_date(hour_start) AS obs_date")
-    _revise_stations(warehouse, touched, years)
-    _revise_regions(warehouse, touched, years)
-    return {"rows": bronze.count(), "revised_years": sorted(years)}
-
-
-def _revise_stations(warehouse: DeliveryWarehouse, touched: DataFrame, years: list[int]) -> None:
-    """Recompute the touched station-days from all runs' totals. No old report is read again."""
-    totals = warehouse.hourly_totals.read_partitions(years).selectExpr(
-        "*", "to_date(hour_start) AS obs_date"
-    )
-    affected = _matching(totals, touched, ["station_id", "obs_date"], spread_by="hour_start")
-    hours = materialize(
-        wind.hourly_means(wind.combine_totals(affected, last_run="max(run)"), "last_run")
-    )
-    days = wind.station_daily(hours, last_run="max(last_run)")
+    hours = materialize(_revised_hours(warehouse.hourly_totals.read_partitions(years), totals))
     run_concurrently(
         warehouse.spark,
         lambda: warehouse.station_hourly.upsert(hours, ["station_id", "hour_start"]),
-        lambda: warehouse.station_daily.upsert(days, ["station_id", "obs_date"]),
+        lambda: _revise_rollups(warehouse, hours, years),
     )
+    return {"rows": bronze.count(), "revised_years": sorted(years)}
+
+
+def _revised_hours(stored_totals: DataFrame, new_totals: DataFrame) -> DataFrame:
+    """Every hour of the station-days with new totals, over all runs. No old report is read."""
+    stored, new = (assign(t, obs_date="to_date(hour_start)") for t in (stored_totals, new_totals))
+    affected = _matching(stored, new, ["station_id", "obs_date"], spread_by="hour_start")
+    settled = wind.with_first_state(affected, "obs_date", "run")
+    return wind.hourly_means(wind.combine_totals(settled, last_run="max(run)"), "last_run")
+
 
+def _revise_rollups(warehouse: DeliveryWarehouse, hours: DataFrame, years: list[int]) -> None:
+    station_days = wind.station_daily(hours, last_run="max(last_run)")
+    warehouse.station_daily.upsert(station_days, ["station_id", "obs_date"])
 
-def _revise_regions(warehouse: DeliveryWarehouse, touched: DataFrame, years: list[int]) -> None:
     month = f"{clock.month_start('obs_date')} AS month_start"
     daily = warehouse.station_daily.read_partitions(years).selectExpr("*", month)
-    touched = touched.selectExpr("*", month)
+    touched = hours.selectExpr("state", "to_date(hour_start) AS obs_date", month)
     day_key, month_key = ["state", "obs_date"], ["state", "month_start"]
     days = wind.region_daily(_matching(daily, touched, day_key, spread_by="station_id"))
     months = wind.region_monthly(_matching(daily, touched, month_key, spread_by="station_id"))

@@ -22,8 +22,8 @@ def add_totals(table: Table, totals: DataFrame, batch: int) -> None:
 
     def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
         fresh = not_yet_applied(new, stored, _KEY, batch)
-        combined = wind.combine_totals(stored.unionByName(fresh), batch="max(batch)")
-        return wind.hourly_means(combined, *_BOOKKEEPING)
+        both = wind.with_first_state(stored.unionByName(fresh), "hour_start", "batch")
+        return wind.hourly_means(wind.combine_totals(both, batch="max(batch)"), *_BOOKKEEPING)
 
     tagged = totals.selectExpr("*", f"{batch:d}L AS batch")
     table.merge(wind.hourly_means(tagged, *_BOOKKEEPING), _KEY, combine)

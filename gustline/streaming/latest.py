@@ -26,6 +26,7 @@ LATEST_WIND: Schema = {
 }
 _RECENT: Schema = {"recent": "array<struct<hour_no:bigint,report_count:bigint,speed_sum:double>>"}
 _OLDEST_AGE = 24
+_LAST_BATCH = {"batch": "max(batch)", "state": "max_by(state, batch)"}
 
 
 class LatestWindFeed(ReportStreamJob):
@@ -46,8 +47,8 @@ class LatestWindFeed(ReportStreamJob):
             sums = {"report_count": "sum(report_count)", "speed_sum": "sum(speed_sum)"}
             return _latest_wind(
                 both.selectExpr("station_id", "state", "batch", "inline(recent)")
-                .groupBy("station_id", "state", "hour_no")
-                .agg(*named(batch="max(batch)", **sums))
+                .groupBy("station_id", "hour_no")
+                .agg(*named(**sums, **_LAST_BATCH))
             )
 
         hours = wind.hourly_totals(self.to_silver(rows)).selectExpr(
@@ -68,7 +69,7 @@ def _latest_wind(hours: DataFrame) -> DataFrame:
             "speed_sum / report_count AS speed",
         )
         .where(f"age <= {_OLDEST_AGE}")
-        .groupBy("station_id", "state")
+        .groupBy("station_id")
         .agg(
             *named(
                 issue_time=clock.hour_from_number("max(hour_no)"),
@@ -79,7 +80,7 @@ def _latest_wind(hours: DataFrame) -> DataFrame:
                 std_24="stddev_samp(speed) FILTER (WHERE age < 24)",
                 hours_24="count_if(age < 24)",
                 recent="collect_list(struct(hour_no, report_count, speed_sum))",
-                batch="max(batch)",
+                **_LAST_BATCH,
             )
         )
     )

@@ -40,6 +40,7 @@ class ForecastVerifier(ReportStreamJob):
 
     Hours and current forecasts are kept in tables of their own, by the year they are about. A
     batch is merged into both, and then the station-hours that it touched are verified afresh.
+    Log rows that publishing would quarantine are passed over.
     """
 
     folder = "streams/verification"

@@ -144,6 +144,15 @@ def test_a_day_names_the_last_run_with_a_usable_report_of_it(spark, master, conf
     assert days == [(A, 3.0, 3), (B, 5.0, 2)]
 
 
+def test_a_day_stays_in_its_state_when_the_master_moves_its_station(spark, master, config):
+    warehouse = DeliveryWarehouse(spark, config.output_root)
+    moved = master.replace("TX", "OK")
+    apply_delivery(warehouse, 1, rows.reports(spark, [report(0)]), master, config)
+    apply_delivery(warehouse, 2, rows.reports(spark, map(report, [0, 1, 24])), moved, config)
+    assert tuples(warehouse.station_daily.read(), "state", "report_count") == [("OK", 1), ("TX", 3)]
+    assert tuples(warehouse.region_daily.read(), "state", "hour_count") == [("OK", 1), ("TX", 2)]
+
+
 def test_builds_and_deliveries_refuse_each_others_tables(spark, warehouse, master, from_tables):
     raw, config = rows.reports(spark, [report(0)]), from_tables
     layers.build_layers(warehouse, raw, master, config)

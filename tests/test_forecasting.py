@@ -23,6 +23,7 @@ from gustline.queries import models, runs
 from gustline.queries.definitions import definition, with_definitions
 from gustline.schemas import SchemaError
 from gustline.session import map_concurrently, materialize
+from gustline.sources.warehouse import Warehouse
 from tests import awkward, rows
 from tests.rows import at
 from tests.support import as_table, data_dir, data_files, run_sql, values
@@ -51,6 +52,27 @@ def splits(examples):
     }
 
 
+@pytest.fixture(scope="module")
+def outputs(tmp_path_factory):
+    return tmp_path_factory.mktemp("outputs")
+
+
+@pytest.fixture(scope="module")
+def trained(spark, folder, outputs):
+    """The results of the jobs that grow trees, run side by side. Each has its own output root."""
+    ModelRegistry(Warehouse(spark, f"{outputs}/all").models).register(STEADY, CUTOFF)
+    jobs = {
+        "forest": models.forest_wind_forecast,
+        "boosted": models.boosted_wind_forecast,
+        "all": models.model_training_run,
+        "tuning": models.tree_model_tuning,
+        "outlook": runs.raw_to_forecast_run,
+    }
+    return map_concurrently(
+        spark, lambda name: as_table(jobs[name](spark, folder, f"{outputs}/{name}")), jobs
+    )
+
+
 def local(result, order=None):
     table = as_table(result).to_pandas()
     return table.sort_values(order) if order else table
@@ -115,9 +137,9 @@ def test_linear_forecast_is_ordinary_least_squares(spark, folder, splits, tmp_pa
     assert tuple(saved["coefficients"]) == MODEL_FEATURES
 
 
-@pytest.mark.parametrize("query", [models.forest_wind_forecast, models.boosted_wind_forecast])
-def test_trees_beat_the_mean_on_the_test_period(spark, folder, splits, tmp_path, query):
-    found = local(query(spark, folder, str(tmp_path)), KEY)
+@pytest.mark.parametrize("family", ["forest", "boosted"])
+def test_trees_beat_the_mean_on_the_test_period(trained, splits, family):
+    found = local(trained[family], KEY)
     for horizon, (train, test) in splits.items():
         part = found[found.horizon_h == horizon]
         np.testing.assert_allclose(part.label_ms, test.label_ms)
@@ -177,10 +199,10 @@ def test_batch_forecast_scores_each_stations_latest_complete_hour(spark, folder,
     np.testing.assert_allclose(found.predicted_potential_wm2, 0.6125 * found.predicted_ms**3)
 
 
-def test_training_run_adds_three_versions_and_spares_earlier_ones(spark, folder, splits, warehouse):
+def test_training_run_adds_three_versions_and_spares_earlier_ones(spark, trained, outputs, splits):
+    warehouse = Warehouse(spark, f"{outputs}/all")
     registry = ModelRegistry(warehouse.models)
-    registry.register(STEADY, CUTOFF)
-    found = local(models.model_training_run(spark, folder, warehouse.root.uri))
+    found = local(trained["all"])
     assert registry.versions() == [1, 2, 3, 4] and registry.load(1) == STEADY
     assert len(found) == 9
 
@@ -195,8 +217,8 @@ def test_training_run_adds_three_versions_and_spares_earlier_ones(spark, folder,
     assert list(found.error_rank) == list(found.groupby("horizon_h").rmse_ms.rank())
 
 
-def test_tuning_stays_in_the_train_period_and_records_its_choice(spark, folder, splits, tmp_path):
-    found = local(models.tree_model_tuning(spark, folder, str(tmp_path)))
+def test_tuning_stays_in_the_train_period_and_records_its_choice(trained, outputs, splits):
+    found = local(trained["tuning"])
     train, _ = splits[24]
     assert set(found.fit_count) == {sum(train.valid_time < datetime(2019, 7, 1))}
     assert set(found.validation_count) == {sum(train.issue_time >= datetime(2019, 7, 1))}
@@ -205,7 +227,7 @@ def test_tuning_stays_in_the_train_period_and_records_its_choice(spark, folder,
 
     best = found.loc[found.groupby("model_family").rmse_ms.idxmin()]
     assert best.is_best.all() and found.is_best.sum() == 2
-    (record,) = tmp_path.glob("tuning/*/chosen_settings.json")
+    (record,) = outputs.rglob("chosen_settings.json")
     chosen = {family: s["max_depth"] for family, s in json.loads(record.read_text()).items()}
     assert chosen == dict(zip(best.model_family, best.max_depth))
 
@@ -220,8 +242,8 @@ def test_importances_are_ranked_shares_for_each_family_and_horizon(spark, tmp_pa
         assert ranking.importance.sum() == approx(1)
 
 
-def test_outlook_averages_midnight_examples_and_beats_the_mean(spark, folder, splits, tmp_path):
-    found = local(runs.raw_to_forecast_run(spark, folder, str(tmp_path)), ["state", "issue_time"])
+def test_outlook_averages_midnight_examples_and_beats_the_mean(trained, splits):
+    found = local(trained["outlook"], ["state", "issue_time"])
     for horizon, (train, test) in splits.items():
         part = found[found.horizon_h == horizon]
         labels = test[test.hour_of_day == 0].groupby(["state", "issue_time"]).label_ms

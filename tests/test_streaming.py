@@ -13,6 +13,7 @@ from gustline.plans.dataset import Dataset
 from gustline.queries.definitions import with_definitions
 from gustline.session import materialize
 from gustline.sources.archive import ArchiveFolder
+from gustline.sources.warehouse import Warehouse
 from gustline.streaming.bronze import ArchiveToBronze
 from gustline.streaming.hourly import HourlyWindFeed
 from gustline.streaming.job import watch_forecast_log, watch_reports
@@ -119,6 +120,14 @@ def test_latest_wind_never_moves_back_and_keeps_only_a_day(spark, warehouse, mas
     assert len(job.table.read().first().recent) == 25
 
 
+@pytest.mark.parametrize("feed, state", [(HourlyWindFeed, "TX"), (LatestWindFeed, "OK")])
+def test_a_restart_with_a_refreshed_master_doubles_no_row(spark, master, config, feed, state):
+    for batch, stations in enumerate([master, master.replace("TX", "OK")]):
+        job = feed(Warehouse(spark, config.output_root), stations, config)
+        job.apply_batch(rows.reports(spark, [report(0)]), batch)
+    assert values(job.read(), "state") == [state]
+
+
 def test_forecasts_are_verified_whichever_side_comes_last(
     spark, warehouse, data, stations, config, follow, tmp_path
 ):
