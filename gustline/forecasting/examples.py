@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -55,7 +55,7 @@ def known_before(examples: DataFrame, cutoff: datetime) -> DataFrame:
     return examples.where(f"issue_time < {literal(cutoff)} AND valid_time < {literal(cutoff)}")
 
 
-def issued_from(examples: DataFrame, cutoff: datetime) -> DataFrame:
+def issued_from(examples: DataFrame, cutoff: date) -> DataFrame:
     """The examples that may be tested on: they were issued at or after ``cutoff``."""
     return examples.where(f"issue_time >= {literal(cutoff)}")
 

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame
 
 from gustline.forecasting import examples as ex
 from gustline.forecasting.linear import Moments, gather_moments, moments_by_horizon
-from gustline.functions.sql import array_of, literal, named, per_horizon, rows_of
+from gustline.functions.sql import literal, named, per_horizon, rows_of
 from gustline.functions.statistics import mae, rmse
 from gustline.operators.joins import join_lookup
 from gustline.operators.verification import forecast_errors, rank_by_error
+from gustline.schemas import Schema, small_table
 
 FEATURE_SETS = {
     "wind": ex.WIND_FEATURES,
@@ -24,6 +25,13 @@ FEATURE_SETS = {
 }
 BACKTEST_CUTOFFS = (date(2019, 1, 1), date(2019, 7, 1), date(2020, 1, 1), date(2020, 7, 1))
 
+_FITS: Schema = {
+    "horizon_h": "int",
+    "train_count": "bigint",
+    "intercept": "double",
+    "weights": "array<double>",
+}
+
 
 def label_summary(train: DataFrame) -> DataFrame:
     """Per horizon, the ``train_count`` and the ``mean_label``, which any model must beat."""
@@ -104,20 +112,13 @@ def feature_ablation(
 ) -> DataFrame:
     """Test errors of a linear model per feature set and horizon, all on the same examples."""
     moments = moments_by_horizon(ex.known_before(examples, cutoff))
-    predictions = rows_of(
-        {
-            "feature_set": literal(name),
-            "feature_count": literal(len(features)),
-            "prediction": _prediction(moments, features),
-        }
+    fits = [
+        {"feature_set": name, "feature_count": len(features), **_fit(horizon, sums, features)}
         for name, features in feature_sets.items()
-    )
-    errors = (
-        ex.issued_from(examples, cutoff)
-        .selectExpr("horizon_h", "label", f"{_train_count(moments)} AS train_count", predictions)
-        .where("train_count IS NOT NULL")
-        .selectExpr("*", "prediction - label AS error_ms")
-    )
+        for horizon, sums in moments.items()
+    ]
+    labels = {"feature_set": "string", "feature_count": "int"}
+    errors = _errors_of_fits(ex.issued_from(examples, cutoff), fits, labels)
     by = ["feature_set", "horizon_h", "feature_count", "train_count"]
     return forecast_errors(errors, by, test_count="count(*)").drop("bias_ms")
 
@@ -129,22 +130,15 @@ def rolling_backtest(
     min_train: int = 1000,
 ) -> DataFrame:
     """Errors of a linear model trained on all before each cutoff, over the months after it."""
-    counts, predictions = [], []
-    for cutoff, moments in _moments_before(examples, cutoffs).items():
-        enough = {horizon: sums for horizon, sums in moments.items() if sums.count >= min_train}
-        counts.append(f"WHEN {literal(cutoff)} THEN {_train_count(enough)}")
-        predictions.append(f"WHEN {literal(cutoff)} THEN {_prediction(enough)}")
-
-    errors = (
-        examples.selectExpr("*", f"explode({array_of(cutoffs)}) AS cutoff_date")
-        .where("issue_time >= cutoff_date")
-        .where(f"issue_time < add_months(cutoff_date, {test_months:d})")
-        .selectExpr(
-            "*",
-            f"CASE cutoff_date {' '.join(counts)} END AS train_count",
-            f"CASE cutoff_date {' '.join(predictions)} END - label AS error_ms",
-        )
-        .where("train_count IS NOT NULL")
+    fits = [
+        {"cutoff_date": cutoff, **_fit(horizon, sums)}
+        for cutoff, moments in _moments_before(examples, cutoffs).items()
+        for horizon, sums in moments.items()
+        if sums.count >= min_train
+    ]
+    errors = _errors_of_fits(ex.issued_from(examples, min(cutoffs)), fits, {"cutoff_date": "date"})
+    errors = errors.where(
+        f"issue_time >= cutoff_date AND issue_time < add_months(cutoff_date, {test_months:d})"
     )
     return errors.groupBy("cutoff_date", "horizon_h", "train_count").agg(
         *named(
@@ -167,9 +161,21 @@ def _moments_before(examples: DataFrame, cutoffs: Sequence[date]) -> dict[date,
     return totals
 
 
-def _train_count(moments: Mapping[int, Moments]) -> str:
-    return per_horizon({h: literal(sums.count) for h, sums in moments.items()}, "bigint")
+def _fit(horizon: int, moments: Moments, features: Sequence[str] = ex.MODEL_FEATURES) -> dict:
+    """A linear fit as a row of ``_FITS``. Features that it leaves out have weight 0."""
+    model = moments.fit(features)
+    return {
+        "horizon_h": horizon,
+        "train_count": moments.count,
+        "intercept": model.intercept,
+        "weights": [model.coefficients.get(name, 0.0) for name in ex.MODEL_FEATURES],
+    }
 
 
-def _prediction(moments: Mapping[int, Moments], features: Sequence[str] | None = None) -> str:
-    return per_horizon({h: sums.fit(features).expression() for h, sums in moments.items()})
+def _errors_of_fits(examples: DataFrame, fits: Sequence[dict], labels: Schema) -> DataFrame:
+    """Each example with each of the few fits for its horizon, and that fit's ``error_ms``."""
+    lookup = small_table(examples.sparkSession, labels | _FITS, fits)
+    terms = " + ".join(f"weights[{i}] * {name}" for i, name in enumerate(ex.MODEL_FEATURES))
+    return join_lookup(examples, lookup, "horizon_h", spread_by="issue_time").selectExpr(
+        "*", f"greatest(0D, intercept + {terms}) - label AS error_ms"
+    )

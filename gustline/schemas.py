@@ -7,7 +7,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 Schema = dict[str, str]
 
@@ -276,6 +279,12 @@ def as_ddl(schema: Schema) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())
 
 
+def small_table(spark: SparkSession, schema: Schema, records: Iterable[dict] = ()) -> DataFrame:
+    """A few records as a DataFrame. Passed through Arrow, it has a size that Spark knows."""
+    fields = to_arrow_schema(StructType.fromDDL(as_ddl(schema)))
+    return spark.createDataFrame(pa.Table.from_pylist(list(records), fields))
+
+
 def require_columns(rows: DataFrame, names: Iterable[str], subject: str) -> None:
     """Raise ``SchemaError`` naming every one of ``names`` that ``rows`` lacks."""
     present = set(rows.columns)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from gustline.functions.sql import literal, one_of
 from gustline.operators.joins import broadcast_if_small, fits_broadcast
-from gustline.schemas import Schema, SchemaError, as_ddl, require_schema, schema_of
+from gustline.schemas import Schema, SchemaError, as_ddl, require_schema, schema_of, small_table
 from gustline.session import cached
 from gustline.sources.storage import Location
 
@@ -64,7 +64,7 @@ class Table:
         outer = [f"{name}=*" for name in self.partition_by[: self.partition_by.index(column)]]
         pattern = "/".join([*outer, f"{column}={{{wanted}}}"])
         folders = list((self.location.require("table") / pattern).matches())
-        return self._scan(folders) if folders else self._no_rows()
+        return self._scan(folders) if folders else small_table(self.location.spark, self.schema)
 
     def read_checked(self) -> DataFrame:
         self.check()
@@ -187,10 +187,6 @@ class Table:
         rows = reader.option("basePath", self.location.uri).parquet(*paths)
         return rows.selectExpr(*self.schema)
 
-    def _no_rows(self) -> DataFrame:
-        nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.schema.items())
-        return self.location.spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
-
     def _conform(self, rows: DataFrame) -> DataFrame:
         require_schema(rows, self.schema, f"the input of {self.location.uri}")
         return rows.selectExpr(*self.schema)
