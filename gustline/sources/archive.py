@@ -58,6 +58,7 @@ class ArchiveFolder:
         return materialize(
             paths.select("file_path")
             .repartition(self._core_count, "file_path")
+            .distinct()
             .mapInArrow(partial(archive_io.look_up, root=self.root), _ENTRIES)
             .where("size_bytes IS NOT NULL")
         )

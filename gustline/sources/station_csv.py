@@ -37,8 +37,9 @@ def read_station_history(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_station_master(master: DataFrame, path: str) -> None:
-    """Replace ``path`` by a folder of CSV parts, each with a header. Parents are created."""
+    """Write a folder of CSV parts with headers, in place of an earlier one. Parents are created."""
     schemas.require_schema(master, schemas.STATIONS, "the station master")
+    Location(master.sparkSession, path).require_replaceable()
     master.selectExpr(*schemas.STATIONS).write.options(**CSV_DIALECT).csv(path, mode="overwrite")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -13,6 +14,9 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# Data files, partition folders, commit markers and staging folders, and their checksums.
+_JOB_OUTPUT = re.compile(r"\.?(part-|_|spark-staging-)|\w+=")
+
 
 @dataclass(frozen=True)
 class Location:
@@ -49,6 +53,17 @@ class Location:
             raise FileNotFoundError(f"{subject} does not exist: {self.uri}")
         return self
 
+    def require_replaceable(self) -> None:
+        """Raise unless this path is absent or holds only what a Spark job writes.
+
+        Spark's overwrite mode empties whatever folder it is given, a mistyped one too.
+        """
+        if not self.exists():
+            return
+        is_folder = self._files.getFileStatus(self._path).isDirectory()
+        if not is_folder or not all(_JOB_OUTPUT.match(name) for name in self.names()):
+            raise FileExistsError(f"will not replace {self.uri}, which is not earlier output")
+
     def names(self) -> list[str]:
         """The entries of a folder known to be short, such as a list of versions."""
         return sorted(uri.rpartition("/")[2] for uri in (self / "*").matches())

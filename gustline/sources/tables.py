@@ -196,6 +196,8 @@ class Table:
         return rows.hint("rebalance", *self.partition_by) if self.rebalance else rows
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+        if overwrite_mode == "static":
+            self.location.require_replaceable()
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(*self.partition_by).parquet(self.location.uri, compression="snappy")
 

@@ -4,11 +4,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 from pytest import approx
 
 from gustline.functions.measurements import PIECE_COUNTS
-from gustline.operators import sketches
-from gustline.operators.regimes import cluster_profiles
+from gustline.operators import regimes, sketches
 from gustline.operators.sampling import sample_rows
 from gustline.operators.summary import describe
 from gustline.queries import quality, resource, runs
@@ -159,11 +159,18 @@ def test_regimes_are_settled_clusters_of_the_daily_profiles(spark, folder):
     assert np.sum(distance**2) <= np.sum((points - points.mean(axis=0)) ** 2) / 2
 
 
-@pytest.mark.parametrize("levels", [[1, 1, 1], [5, 1, 5, 1], [1] * 300 + [2, 3, 4]])
-def test_few_distinct_profiles_get_a_cluster_each(spark, levels):
+def cluster_ids(spark, levels):
     records = [{"station_id": f"{n:03d}", "level": level} for n, level in enumerate(levels)]
     table = rows.frame(spark, {"station_id": "string", "level": "double"}, records)
     profiles = table.selectExpr("station_id", "array_repeat(level, 24) AS profile")
-    clusters = cluster_profiles(profiles)
-    numbers = list(dict.fromkeys(levels))
-    assert values(clusters, "cluster_id", by="station_id") == list(map(numbers.index, levels))
+    return values(regimes.cluster_profiles(profiles), "cluster_id", by="station_id")
+
+
+@pytest.mark.parametrize("levels", [[1, 1, 1], [5, 1, 5, 1], [1] * 300 + [2, 3, 4]])
+def test_few_distinct_profiles_get_a_cluster_each(spark, levels):
+    assert cluster_ids(spark, levels) == list(map(list(dict.fromkeys(levels)).index, levels))
+
+
+def test_clusters_that_k_means_leaves_empty_go_to_the_worst_fitting_profiles(spark, monkeypatch):
+    monkeypatch.setattr(regimes, "KMeans", lambda **settings: KMeans(**settings | {"k": 2}))
+    assert cluster_ids(spark, [1, 2, 9, 101, 102, 120]) == [0, 0, 1, 2, 2, 3]

@@ -9,6 +9,7 @@ from gustline import schemas
 from gustline.functions.sql import named
 from gustline.plans import merges
 from gustline.queries.definitions import definition
+from gustline.sources.station_csv import write_station_master
 from gustline.sources.tables import Table
 from tests import awkward, rows
 from tests.rows import at, forecast, report
@@ -90,6 +91,16 @@ def test_a_partition_can_be_replaced_by_nothing(warehouse, make):
     assert tuples(table.read_checked()) == STORED[2:]
 
 
+def test_only_earlier_output_is_ever_replaced(warehouse, master, make):
+    folder = rows.write_files(Path(warehouse.root.uri, "notes"), {"keep.txt": "mine"})
+    with pytest.raises(FileExistsError, match="not earlier output"):
+        warehouse.table("notes", SCHEMA).overwrite(make(*STORED))
+    for path in (folder, f"{folder}/keep.txt"):
+        with pytest.raises(FileExistsError, match="not earlier output"):
+            write_station_master(master, path)
+    assert Path(folder, "keep.txt").read_text() == "mine"
+
+
 def test_wrong_schemas_are_refused_on_the_way_in_and_out(warehouse, table, make):
     with pytest.raises(schemas.SchemaError, match="value"):
         table.overwrite(make(*STORED).drop("value"))
