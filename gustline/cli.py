@@ -48,6 +48,10 @@ class Commands:
     def warehouse(self) -> Warehouse:
         return flow.open_warehouse(self.spark, self.config)
 
+    @cached_property
+    def delivered(self) -> DeliveryWarehouse:
+        return DeliveryWarehouse(self.spark, self.warehouse.root.uri)
+
     @cached_property
     def master(self) -> DataFrame:
         """A copy of the stored stations, which a refresh cannot pull away from a running job."""
@@ -74,10 +78,9 @@ class Commands:
 
     def deliver(self) -> None:
         """Add one numbered delivery of raw reports to the stored layers."""
-        warehouse = DeliveryWarehouse(self.spark, self.warehouse.root.uri)
         raw, delay = self.spark.read.parquet(self.args.reports), self.args.retry_delay
         record = deliveries.apply_delivery(
-            warehouse, self.args.number, raw, self.master, self.config, retry_delay_s=delay
+            self.delivered, self.args.number, raw, self.master, self.config, retry_delay_s=delay
         )
         print(json.dumps(record, indent=2))
 
@@ -87,9 +90,12 @@ class Commands:
         merges.merge_corrections(self.warehouse, raw, self.master, self.config)
 
     def backfill(self) -> None:
-        """Rebuild one year of bronze, silver and gold from the configured reports."""
-        raw = flow.run_reports(self.warehouse, self.config)
-        layers.rebuild_year(self.warehouse, raw, self.master, self.config, self.args.year)
+        """Rebuild one year of the stored layers, from the delivered or the configured reports."""
+        if self.warehouse.deliveries.exists():
+            deliveries.reclean_year(self.delivered, self.master, self.config, self.args.year)
+        else:
+            raw = flow.run_reports(self.warehouse, self.config)
+            layers.rebuild_year(self.warehouse, raw, self.master, self.config, self.args.year)
 
     def rebuild_features(self) -> None:
         """Rebuild one year of the feature table from the stored hours."""

@@ -6,6 +6,8 @@ reported, and a station-day the same however many hours it has.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from gustline.config import STANDARD_AIR_DENSITY
@@ -49,8 +51,10 @@ def wind_potential(reports: DataFrame, air_density: float = STANDARD_AIR_DENSITY
     return assign(reports, potential_wm2=power_density("wind_speed_ms", air_density))
 
 
-def hourly_totals(reports: DataFrame, air_density: float = STANDARD_AIR_DENSITY) -> DataFrame:
-    """Sums, counts and extremes of the usable reports in each station-hour.
+def hourly_totals(
+    reports: DataFrame, air_density: float = STANDARD_AIR_DENSITY, apart_by: Sequence[str] = ()
+) -> DataFrame:
+    """Sums, counts and extremes of the usable reports, per station-hour and ``apart_by`` value.
 
     Tasks aggregate before the shuffle, so from here on even the busiest station has one row per
     clock hour. ``state`` is carried along if the reports have it.
@@ -65,7 +69,7 @@ def hourly_totals(reports: DataFrame, air_density: float = STANDARD_AIR_DENSITY)
     return (
         wind_potential(reports, air_density)
         .transform(assign, hour_start=clock.hour_start("observed_at"), **usable)
-        .groupBy(*_hour_key(reports))
+        .groupBy(*_hour_key(reports), *apart_by)
         .agg(
             *named(
                 report_count="count(wind_speed_ms)",

@@ -52,6 +52,29 @@ def apply_delivery(
     return Progress(warehouse.deliveries).once(f"run_{run}", attempt)
 
 
+def reclean_year(
+    warehouse: DeliveryWarehouse, master: DataFrame, config: RunConfig, year: int
+) -> None:
+    """Rebuild one year of every layer above bronze, after the rules or the master have changed.
+
+    Each report keeps the run that delivered it, so later deliveries carry on from the result.
+    """
+
+    def rebuilt(table: Table, rows: DataFrame) -> DataFrame:
+        return table.overwrite_partition(year, rows).read_partitions([year])
+
+    warehouse.bronze.check()
+    bronze = warehouse.bronze.read_partitions([year])
+    cleaned = cleaning.silver(bronze, master, config.quality, config.kept_years, keep=["run"])
+    silver = rebuilt(warehouse.silver, cleaned)
+    by_run = wind.hourly_totals(silver, config.air_density, apart_by=["run"])
+    hours = _over_all_runs(rebuilt(warehouse.hourly_totals, by_run))
+    rebuilt(warehouse.station_hourly, hours)
+    daily = rebuilt(warehouse.station_daily, wind.station_daily(hours, last_run="max(last_run)"))
+    rebuilt(warehouse.region_daily, wind.region_daily(daily))
+    rebuilt(warehouse.region_monthly, wind.region_monthly(daily))
+
+
 def _apply(
     warehouse: DeliveryWarehouse, run: int, raw: DataFrame, master: DataFrame, config: RunConfig
 ) -> Record:
@@ -79,8 +102,11 @@ def _revised_hours(stored_totals: DataFrame, new_totals: DataFrame) -> DataFrame
     """Every hour of the station-days with new totals, over all runs. No old report is read."""
     stored, new = (assign(t, obs_date="to_date(hour_start)") for t in (stored_totals, new_totals))
     affected = _matching(stored, new, ["station_id", "obs_date"], spread_by="hour_start")
-    settled = wind.with_first_state(affected, "obs_date", "run")
-    return wind.hourly_means(wind.combine_totals(settled, last_run="max(run)"), "last_run")
+    return _over_all_runs(wind.with_first_state(affected, "obs_date", "run"))
+
+
+def _over_all_runs(totals: DataFrame) -> DataFrame:
+    return wind.hourly_means(wind.combine_totals(totals, last_run="max(run)"), "last_run")
 
 
 def _revise_rollups(warehouse: DeliveryWarehouse, hours: DataFrame, years: list[int]) -> None:

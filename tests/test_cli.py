@@ -8,8 +8,9 @@ import pytest
 from gustline.cli import main
 from gustline.config import PLAUSIBLE_RANGES, RunConfig, Years, load_config
 from gustline.queries.definitions import definition
+from gustline.sources.warehouse import DeliveryWarehouse
 from tests import awkward, rows
-from tests.support import assert_same_rows, run_sql, values
+from tests.support import assert_same_rows, run_sql, tuples, values
 
 EXAMPLES = Path(__file__).parents[1] / "examples"
 
@@ -89,6 +90,32 @@ def test_a_teams_routine(spark, warehouse, tmp_path, capsys):
     assert "removed" in command("refresh-stations", release=release)
 
 
+def test_deliveries_carry_on_after_a_year_is_rebuilt_under_a_new_rule(spark, config, tmp_path):
+    tables = rows.write_inputs(tmp_path / "tables", station_history=rows.LISTINGS)
+    paths = toml(
+        tmp_path,
+        f"""
+        output_root = "{config.output_root}"
+        station_history = "{tables}/station_history.parquet"
+        """,
+    )
+    lenient = toml(tmp_path, 'quality.accepted_flags = ["1", "A"]', "lenient.toml")
+
+    def deliver(number, *reports):
+        folder = str(tmp_path / f"delivery_{number}")
+        rows.reports(spark, reports).write.parquet(folder)
+        main(["deliver", "-c", paths, f"--number={number}", "--reports", folder, "--retry-delay=0"])
+
+    flagged = "180,1,N,0080,A"
+    main(["stations", "-c", paths])
+    deliver(1, rows.report(0, 1), *(rows.report(hour, wnd=flagged) for hour in (-24, 0, 24)))
+    main(["backfill", "-c", paths, "-c", lenient, "--year=2019"])
+    deliver(2, rows.report(0, 3))
+
+    days = DeliveryWarehouse(spark, config.output_root).station_daily.read()
+    assert tuples(days, "year", "last_run", "mean_speed_ms") == [(2019, 1, 8.0), (2019, 2, 4.0)]
+
+
 def test_ready_made_queries_are_listed_and_can_be_saved(spark, tmp_path, capsys):
     main(["queries"])
     assert "stations_per_state" in capsys.readouterr().out
