@@ -43,7 +43,7 @@ class ModelRegistry:
         return version
 
     def reserve_version(self) -> int:
-        """The next free number. Concurrent callers get different ones."""
+        """The next free number. Jobs that run side by side in one application get their own."""
         first = max(self._numbers(), default=0) + 1
         return next(n for n in count(first) if (self.folder / str(n) / "_RESERVED").claim())
 

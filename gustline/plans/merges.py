@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from gustline.config import STANDARD_AIR_DENSITY, RunConfig, StationScope
 from gustline.functions.sql import literal
 from gustline.operators import cleaning, corrections, publishing, stations
+from gustline.session import run_concurrently
 from gustline.sources.tables import save
 from gustline.sources.warehouse import Warehouse
 
@@ -47,11 +48,15 @@ def publish_forecasts(
     """
     checked = publishing.check_log(log, model_versions)
     rejected = publishing.rejected_forecasts(checked).selectExpr("*", f"{batch:d}L AS batch")
-    warehouse.forecast_quarantine.overwrite_partition(batch, rejected)
-    warehouse.published.merge(
-        publishing.current_forecasts(publishing.accepted_forecasts(checked), air_density),
-        publishing.FORECAST_KEY,
-        lambda stored, new: publishing.current_forecasts(stored.unionByName(new), air_density),
+    current = publishing.current_forecasts(publishing.accepted_forecasts(checked), air_density)
+
+    def supersede(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return publishing.current_forecasts(stored.unionByName(new), air_density)
+
+    run_concurrently(
+        warehouse.spark,
+        lambda: warehouse.forecast_quarantine.overwrite_partition(batch, rejected),
+        lambda: warehouse.published.merge(current, publishing.FORECAST_KEY, supersede),
     )
 
 

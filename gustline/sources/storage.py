@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import re
+import threading
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -16,6 +17,7 @@ from pyspark.sql import SparkSession
 
 # Data files, partition folders, commit markers and staging folders, and their checksums.
 _JOB_OUTPUT = re.compile(r"\.?(part-|_|spark-staging-)|\w+=")
+_CLAIMING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -72,9 +74,14 @@ class Location:
         self._files.mkdirs(self._path)
 
     def claim(self) -> bool:
-        """Create an empty file, unless it is there already. Tells whether this call created it."""
+        """Create an empty file, unless it is there already. Tells whether this call created it.
+
+        On a local disk Hadoop checks first and then creates, so threads take turns. Separate
+        processes are kept apart only by a file system that does both at once, such as HDFS.
+        """
         try:
-            self._files.create(self._path, False).close()
+            with _CLAIMING:
+                self._files.create(self._path, False).close()
         except Py4JJavaError:
             if self.exists():
                 return False

@@ -269,7 +269,7 @@ def test_concurrent_trainings_get_versions_of_their_own(spark, warehouse):
     def reserve(_):
         return ModelRegistry(warehouse.models).reserve_version()
 
-    assert sorted(map_concurrently(spark, reserve, range(9)).values()) == list(range(1, 10))
+    assert sorted(map_concurrently(spark, reserve, range(40)).values()) == list(range(1, 41))
 
 
 def test_scoring_replaces_only_its_own_version_and_names_what_it_lacks(spark, warehouse, tmp_path):
