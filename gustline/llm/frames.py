@@ -35,6 +35,12 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     return rows.select(packed_row(rows, names), result.alias("result")).select("row.*", "result.*")
 
 
+def salt(rows: DataFrame, spread_by: str) -> Column:
+    """Deals one key's rows over all shuffle partitions, the same way when a task is run again."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return F.pmod(F.xxhash64(spread_by), F.lit(4 * partitions))
+
+
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: tuple[str, str]
 ) -> DataFrame:
@@ -43,8 +49,7 @@ def with_group_totals(
     This is a window over ``keys`` for groups of any size. A group is salted by ``spread_by`` and
     reduced to one row per salt, and only those rows meet.
     """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(4 * salts)))
+    salted = rows.withColumn("salt", salt(rows, spread_by))
     parts = salted.groupBy(*keys, "salt").agg(
         *(F.expr(f"{how}({value})").alias(name) for name, (how, value) in totals.items())
     )

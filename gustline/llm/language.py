@@ -7,7 +7,7 @@ every word, given that each switch has a price.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.llm.frames import bounded_sample, with_fields
+from gustline.llm.frames import bounded_sample, packed_row, with_fields
 from gustline.llm.words import (
     SCRIPTS,
     Alphabet,
@@ -45,7 +45,9 @@ _MAX_EVIDENCE = 6.0
 # Characters times languages that are decoded together.
 _LATTICE_SIZE = 1 << 24
 
-_RESULT = "lang_pred string, score double, spans array<struct<start: long, end: long, lang: string>>"
+_COUNTS = "lang string, feature long, n long"
+_SPAN = "struct<start: long, end: long, lang: string>"
+_RESULT = f"lang_pred string, score double, spans array<{_SPAN}>"
 
 
 @dataclass(frozen=True)
@@ -75,7 +77,7 @@ def fit_language_model(
     found = (
         bounded_sample(labelled, "lang", docs_per_language, F.xxhash64("doc_id"))
         .select("lang", "text")
-        .mapInArrow(lambda rows: _count_features(rows, alphabet), "lang string, feature long, n long")
+        .mapInArrow(lambda rows: _count_features(rows, alphabet), _COUNTS)
         .groupBy("lang", "feature")
         .agg(F.sum("n").alias("n"))
         .toArrow()
@@ -118,6 +120,23 @@ def identify_languages(
     return with_fields(docs, identify.asNondeterministic()(F.col("text").cast("string")))
 
 
+def keep_languages(
+    docs: DataFrame,
+    model: LanguageModel,
+    languages: Collection[str] | None = None,
+    min_score: float = 0.3,
+) -> DataFrame:
+    """The rows, unchanged, that ``identify_languages`` puts into one of ``languages``.
+
+    Those are by default all that the model knows, so a model that knows none keeps nothing. The
+    default ``min_score`` keeps a text that is shared evenly between two or three of them.
+    """
+    wanted = list(model.languages if languages is None else languages)
+    labelled = identify_languages(docs.select(packed_row(docs), "text"), model)
+    accepted = F.col("lang_pred").isin(wanted) & (F.col("score") >= min_score)
+    return labelled.where(accepted).select("row.*")
+
+
 def best_paths(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarray:
     """The row of ``scores`` for each column that maximises a text's sum, less its switches.
 

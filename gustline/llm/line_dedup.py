@@ -11,7 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gustline.llm.frames import numbered, packed_row, sparsely_numbered, with_group_totals
+from gustline.llm.frames import (
+    SPACED_WORD,
+    numbered,
+    packed_row,
+    sparsely_numbered,
+    with_group_totals,
+)
 from gustline.llm.suffix_array import common_prefixes, suffix_array
 from gustline.session import materialize
 
@@ -61,6 +67,20 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 50, min_lines: int =
     )
 
 
+def drop_repeated_lines(docs: DataFrame, min_chars: int = 50, min_lines: int = 1) -> DataFrame:
+    """``remove_repeated_lines`` as a filter: no new columns, and no rows that lost all their words.
+
+    Texts that were null or blank to begin with stay.
+    """
+    rows = docs.select(packed_row(docs).withField("text", F.lit("")).alias("row"), "doc_id", "text")
+    return (
+        remove_repeated_lines(rows, min_chars, min_lines)
+        .where((F.col("n_removed_lines") == 0) | F.col("text").rlike(SPACED_WORD))
+        .select(F.col("row").withField("text", F.col("text")).alias("row"))
+        .select("row.*")
+    )
+
+
 def _document() -> Column:
     """What identifies and orders documents, also where ids repeat or are null."""
     return F.expr("struct(doc_id IS NULL AS unnamed, doc_id, xxhash64(text) AS hash) AS document")

@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gustline.llm.decontamination import find_contamination
 from gustline.llm.language import fit_language_model, identify_languages
+from gustline.llm.licences import fit_licence_model, scan_licences
 from gustline.llm.line_dedup import remove_repeated_lines
+from gustline.llm.main_text import extract_main_text
 from gustline.llm.mixing import mix_sources
+from gustline.llm.near_dedup import near_duplicate_classes
 from gustline.llm.quality import assess_quality
 from gustline.session import prepare_session
 
@@ -22,6 +26,12 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(docs.select("doc_id", "source", "text")).drop("text")
 
 
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence family of every document, and the notices that show it."""
+    docs = _texts(spark, data_dir)
+    return scan_licences(docs, fit_licence_model(docs)).drop("text")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every document. A third is ``held_out`` of training, to measure accuracy."""
     docs = read_table(spark, data_dir, "documents")
@@ -35,6 +45,23 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return assess_quality(_texts(spark, data_dir)).drop("text")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, as plain text."""
+    pages = read_table(spark, data_dir, "pages")
+    return extract_main_text(pages).select("page_id", "url", "text", "n_chars")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document has a copy of a benchmark item, and where."""
+    benchmark = read_table(spark, data_dir, "benchmark")
+    return find_contamination(_texts(spark, data_dir), benchmark).drop("text")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its class of exact and near copies."""
+    return near_duplicate_classes(_texts(spark, data_dir))
+
+
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the runs of lines that an earlier place has already."""
     return remove_repeated_lines(_texts(spark, data_dir))

@@ -107,7 +107,7 @@ def unicode_alphabet() -> Alphabet:
     return Alphabet(folded, scripts, unspaced)
 
 
-def strings(texts: pa.Array | pa.ChunkedArray) -> Iterator[str]:
+def strings(texts: Iterable[pa.StringScalar]) -> Iterator[str]:
     """The texts one by one. Null is empty, and bytes that are not UTF-8 become U+FFFD."""
     for text in texts:
         yield str(text.as_buffer(), "utf-8", "replace") if text.is_valid else ""
@@ -145,6 +145,14 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def find_sorted(values: np.ndarray, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The indices of the ``values`` that the sorted array ``among`` has, and where it has them."""
+    places = np.searchsorted(among, values)
+    inside = np.flatnonzero(places < len(among))
+    found = inside[among[places[inside]] == values[inside]]
+    return found, places[found]
+
+
 def scrambled(values: np.ndarray) -> np.ndarray:
     """The finaliser of SplitMix64: every bit of a value affects every bit of its result."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
