@@ -8,8 +8,8 @@ tend to meet again, so that few edits give a small Hamming distance.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
+from itertools import count
 
 import numpy as np
 
@@ -18,7 +18,7 @@ from gustline.llm.words import combined, scrambled
 # The steps of a walk that make up one key.
 SAMPLED_STEPS = 3
 # Edited copies, and walks over each, from which the chance of an equal key is estimated.
-_TRIALS = 64
+_TRIALS, _TRIAL_WALKS = 64, 128
 
 
 def window_keys(
@@ -51,7 +51,10 @@ def window_keys(
 
 
 def repetitions_for(recall: float, length: int, edits: int, seed: int) -> int:
-    """How many keys it takes for a copy with ``edits`` random edits to share one at that rate."""
+    """How many keys it takes for copies with ``edits`` random edits to share one at that rate.
+
+    Early edits part two walks for longer than late ones, so each trial copy has its own chance.
+    """
     random = np.random.default_rng([seed, length])
     originals, copies = random.integers(1, 1 << 63, (2, _TRIALS, length), np.uint64)
     for original, copy in zip(originals, copies):
@@ -61,10 +64,10 @@ def repetitions_for(recall: float, length: int, edits: int, seed: int) -> int:
             words[place : place + removes] = [~original[place]] * int(inserts)
         copy[: len(words)] = words[:length]
     starts = np.arange(_TRIALS) * length
-    ours = window_keys(originals.ravel(), starts, length, _TRIALS, seed)
-    theirs = window_keys(copies.ravel(), starts, length, _TRIALS, seed)
-    chance = max(np.mean(ours == theirs), 1 / ours.size)
-    return 1 if chance == 1 else math.ceil(math.log1p(-recall) / math.log1p(-chance))
+    ours = window_keys(originals.ravel(), starts, length, _TRIAL_WALKS, seed)
+    theirs = window_keys(copies.ravel(), starts, length, _TRIAL_WALKS, seed)
+    misses = 1 - np.maximum(np.mean(ours == theirs, axis=0), 1 / _TRIAL_WALKS)
+    return next(n for n in count(1) if np.mean(misses**n) <= 1 - recall)
 
 
 def closest_passage(pattern: Sequence[int], words: Sequence[int]) -> tuple[int, int, int]:

@@ -184,7 +184,7 @@ def _background(docs: DataFrame, n_docs: int, n_chars: int) -> list[str]:
 
 
 def _examples(prose: list[str], chance: random.Random) -> Iterator[tuple[str, str]]:
-    """Labelled paragraphs, equally many of each family."""
+    """Labelled paragraphs, equally many of each family. An ``x`` stands for any other word."""
     prose = [*prose, *wording.LOOKALIKES]
 
     def some_prose(most: int) -> list[str]:
@@ -203,13 +203,19 @@ def _examples(prose: list[str], chance: random.Random) -> Iterator[tuple[str, st
     reserved = wording.PASSAGES[wording.PROPRIETARY][0]
     for family in CLASSES[2:]:
         texts = [text for name, text in wording.templates() if name == family]
+        # The few passages get about as many examples as the many ways of naming a licence.
+        texts += wording.PASSAGES.get(family, ()) * (len(texts) // 2)
         for number in range(_EXAMPLES_PER_CLASS):
             yield family, varied(texts[number % len(texts)], "", reserved)
+    legal_words = " ".join(text for _, text in wording.templates()).split()
     for _ in range(2 * _EXAMPLES_PER_CLASS):
         made_up = " ".join([*some_prose(2), "x", chance.choice(["License", "Public License", ""])])
-        name = chance.choice([made_up, chance.choice(wording.OTHER_NAMES)])
-        yield UNKNOWN, varied(chance.choice([*wording.GRANTS, wording.SPDX_TAG]).format(name))
+        grant = chance.choice([*wording.GRANTS, wording.SPDX_TAG])
+        # A single word before a name that nobody knows is no notice.
+        names = [chance.choice(wording.OTHER_NAMES), *[made_up] * (len(grant.split()) > 2)]
+        yield UNKNOWN, varied(grant.format(chance.choice(names)))
         yield NONE, varied(chance.choice(["", *wording.LOOKALIKES]))
+        yield NONE, varied(" x ".join(chance.choices(legal_words, k=chance.randint(1, 4))))
 
 
 def _notices(texts: list[str], model: LicenceModel, min_similarity: float) -> list[list[tuple]]:

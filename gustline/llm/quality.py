@@ -166,3 +166,34 @@ def _verdict(counted: Column, rules: Sequence[Rule]) -> Column:
         "failed_rules": F.array_join(failed, ","),
     }
     return _struct(counts | verdict | ratios)
+
+
+# The base measures once more, in plain DuckDB SQL over a table ``documents``.
+BASE_MEASURES_SQL = r"""
+    WITH split AS (
+        SELECT doc_id, coalesce(text, '') AS whole,
+            regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words,
+            [line FOR line IN string_split(whole, chr(10))
+                IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
+        FROM documents
+    ), placed AS (
+        SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM split
+    ), windows AS (
+        SELECT doc_id, place,
+            word || ' ' || lead(word) OVER w || ' ' || lead(word, 2) OVER w AS three
+        FROM placed WINDOW w AS (PARTITION BY doc_id ORDER BY place)
+    ), repeated AS (
+        SELECT doc_id, unnest([place, place + 1, place + 2]) AS place
+        FROM (FROM windows QUALIFY count(three) OVER (PARTITION BY doc_id, three) > 1)
+    )
+    SELECT doc_id,
+        len(words) AS n_words,
+        length(regexp_replace(whole, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+        len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols,
+        len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+        coalesce(covered, 0) AS n_repeat_words,
+        n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+    FROM split LEFT JOIN (
+        SELECT doc_id, count(DISTINCT place) AS covered FROM repeated GROUP BY doc_id
+    ) USING (doc_id)
+"""

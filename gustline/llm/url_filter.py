@@ -22,7 +22,7 @@ ACTIONS = ("remove", "allow", "block")
 # An optional scheme and user, the host, an optional port, and the path.
 _URL = (
     r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?(?:[^/?#]*@)?"
-    r"(\[[^\]/]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
+    r"(\[[^\]/]*\]|[^/?#:\s]*)[^/?#]*([^?#]*)"
 )
 _IP_ADDRESS = r"^(\[.*|[0-9.]*)$"
 
@@ -110,7 +110,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
 def _url_parts(url: str) -> tuple[Column, Column]:
     """The ``labels`` of the host, an IP address being one, and the ``segments`` of the path."""
-    host, path = F.lower(F.regexp_extract(url, _URL, 1)), F.regexp_extract(url, _URL, 2)
+    host, path = F.lower(F.regexp_extract(url, _URL, 1)), F.rtrim(F.regexp_extract(url, _URL, 2))
     labels = F.when(host.rlike(_IP_ADDRESS), F.array(host)).otherwise(F.split(host, r"\."))
     labels = F.filter(labels, lambda label: ~label.isin("", "*"))
     decoded = F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
