@@ -16,11 +16,8 @@ from gustline.session import materialize
 def to_roots(rows: DataFrame, column: str, classes: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their roots. Adaptive execution splits a frequent one."""
     roots = classes.selectExpr(f"node AS {column}", "root AS new_root")
-    return (
-        rows.join(roots, column, "left")
-        .withColumn(column, F.coalesce("new_root", column))
-        .drop("new_root")
-    )
+    joined = rows.join(roots, column, "left")
+    return joined.withColumn(column, F.coalesce("new_root", column)).select(rows.columns)
 
 
 def merge_classes(classes: DataFrame, links: DataFrame) -> DataFrame:

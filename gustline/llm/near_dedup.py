@@ -3,9 +3,6 @@
 Texts are sketched by Ioffe's "Improved consistent sampling, weighted minhash and L1 sketching"
 (2010). Those that agree on a band of the sketch share a bucket, and are linked if their exact
 weighted Jaccard similarity reaches the threshold. A class is what such links connect.
-
-A bucket's members are never paired off. They are compared with its pivot, the member with the least
-text of its own, and after that only where they are still in different classes.
 """
 
 from __future__ import annotations
@@ -18,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gustline.llm.classes import merge_classes, to_roots
-from gustline.llm.frames import packed_row, salt, with_group_totals
+from gustline.llm.buckets import link_buckets
+from gustline.llm.frames import packed_row, with_group_totals
 from gustline.llm.shingles import ShingleVector, map_shingle_vectors
-from gustline.llm.words import combined, find_sorted
+from gustline.llm.words import combined
 from gustline.session import materialize
 
 # A node is a distinct text: the weight of the shingles that it alone has, and of all of them.
@@ -36,7 +33,6 @@ _SKETCH_TYPES = pa.schema(
     }
 )
 _SHINGLES_AT_ONCE = 256
-_MEMBERS_PER_BLOCK = 256
 # Keeps rounding from deciding against a similarity of exactly the threshold.
 _TOLERANCE = 1e-9
 
@@ -143,7 +139,7 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
         lambda vectors: _sketch(vectors, similarity, draws),
         _SKETCH,
     )
-    classes = _link(materialize(sketches), similarity.threshold - _TOLERANCE)
+    classes = link_buckets(materialize(sketches), similarity.threshold - _TOLERANCE)
     rooted = (
         listed.select("document", "document.key")
         .join(classes.selectExpr("node.key", "root.key AS root"), "key", "left")
@@ -172,103 +168,3 @@ def _sketch(
             }
         )
     return pa.Table.from_pylist(rows, _SKETCH_TYPES)
-
-
-def _link(sketches: DataFrame, threshold: float) -> DataFrame:
-    """The classes that comparing all pairs within every bucket would give."""
-    classes = sketches.selectExpr("node", "node AS root").limit(0)
-    members = sketches.selectExpr("node", "node AS root", "explode(buckets) AS bucket")
-    for candidates in (_closest_pivot, _every_pivot, lambda rows: _leftovers(rows, threshold)):
-        members = materialize(_in_open_buckets(to_roots(members, "root", classes)))
-        if members.isEmpty():
-            break
-        pairs = materialize(candidates(members).where(_may_match(threshold)).distinct())
-        if not pairs.isEmpty():
-            classes = merge_classes(classes, _verified(pairs, sketches, threshold))
-    return classes
-
-
-def _in_open_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets that have more than one class, with their ``pivot`` and ``size``."""
-    totals = with_group_totals(
-        members.select("bucket", "node", "root"),
-        ["bucket"],
-        "node",
-        pivot=("min", "struct(node, root)"),
-        size=("sum", "1"),
-        first_class=("min", "root.key"),
-        last_class=("max", "root.key"),
-    )
-    return totals.where("first_class != last_class").drop("first_class", "last_class")
-
-
-def _every_pivot(members: DataFrame) -> DataFrame:
-    return members.where("root != pivot.root").selectExpr("struct(node, root) AS a", "pivot AS b")
-
-
-def _closest_pivot(members: DataFrame) -> DataFrame:
-    """One pair per text, with the pivot of most of its buckets. This settles nearly all copies."""
-    shared = _every_pivot(members).groupBy("a", "b").count()
-    return shared.groupBy("a").agg(F.expr("min(struct(-count, b)).b AS b"))
-
-
-def _leftovers(members: DataFrame, threshold: float) -> DataFrame:
-    """Each text outside its pivot's class, against the bucket's other classes, block by block.
-
-    No member has less private weight than the pivot, which rules out most such texts at once.
-    """
-    members = members.withColumn("blocks", F.ceil(F.col("size") / _MEMBERS_PER_BLOCK))
-    at_best = F.expr("(node.total - node.private) / (node.total + pivot.node.private)")
-    strays = members.where(F.expr("root != pivot.root") & (at_best >= threshold)).selectExpr(
-        "bucket", "explode(sequence(0, blocks - 1)) AS block", "struct(node, root) AS b"
-    )
-    return (
-        members.where("node != pivot.node")
-        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-        .join(strays.hint("merge"), ["bucket", "block"])
-        .where("root = pivot.root OR root < b.root")
-        .selectExpr("struct(node, root) AS a", "b")
-    )
-
-
-def _reaches(overlap: Column, threshold: float) -> Column:
-    return overlap >= threshold * (F.expr("a.node.total + b.node.total") - overlap)
-
-
-def _may_match(threshold: float) -> Column:
-    shared = F.expr("least(a.node.total - a.node.private, b.node.total - b.node.private)")
-    return _reaches(shared, threshold)
-
-
-def _verified(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
-    """The roots of the similar pairs. ``b`` may be in very many, so it is salted."""
-
-    def vectors(side: str) -> DataFrame:
-        vector = f"struct(shingles, weights) AS {side}_vector"
-        return sketches.selectExpr(f"node.key AS {side}_key", vector)
-
-    pairs = pairs.withColumns(
-        {"a_key": F.col("a.node.key"), "b_key": F.col("b.node.key"), "salt": salt(pairs, "a")}
-    )
-    copies = pairs.select("b_key", "salt").distinct().join(vectors("b"), "b_key")
-    overlap = F.arrow_udf(_overlaps, "double")("a_vector", "b_vector")
-    return (
-        pairs.join(vectors("a"), "a_key")
-        .join(copies, ["b_key", "salt"])
-        .where(_reaches(overlap, threshold))
-        .selectExpr("a.root AS a", "b.root AS b")
-    )
-
-
-def _overlaps(ours: pa.Array, theirs: pa.Array) -> pa.Array:
-    """For each pair of vectors, the sum over the shingles of the lesser weight."""
-
-    def arrays(vector: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
-        shingles, weights = vector["shingles"].as_py(), vector["weights"].as_py()
-        return np.frombuffer(shingles, np.uint64), np.frombuffer(weights, np.float64)
-
-    sums = []
-    for (shingles, weights), (others, other_weights) in zip(map(arrays, ours), map(arrays, theirs)):
-        found, places = find_sorted(shingles, others)
-        sums.append(np.minimum(weights[found], other_weights[places]).sum())
-    return pa.array(sums, pa.float64())
