@@ -84,7 +84,7 @@ def parse_lines(html: str) -> tuple[list[Line], list[Element]]:
     """The visible lines and the block elements in page order. The first element is the page."""
     parser = _LineParser()
     # A browser reads these as comments, where some versions of the parser would give up.
-    parser.feed(html.replace("<![", "<! [").lstrip("﻿"))
+    parser.feed(html.replace("<![", "<! [").lstrip("\ufeff"))
     parser.close()
     return parser.lines, parser.blocks
 

@@ -207,6 +207,7 @@ def _examples(prose: list[str], chance: random.Random) -> Iterator[tuple[str, st
         texts += wording.PASSAGES.get(family, ()) * (len(texts) // 2)
         for number in range(_EXAMPLES_PER_CLASS):
             yield family, varied(texts[number % len(texts)], "", reserved)
+    everyday_words = " ".join(wording.LOOKALIKES).split()
     legal_words = " ".join(text for _, text in wording.templates()).split()
     for _ in range(2 * _EXAMPLES_PER_CLASS):
         made_up = " ".join([*some_prose(2), "x", chance.choice(["License", "Public License", ""])])
@@ -216,6 +217,7 @@ def _examples(prose: list[str], chance: random.Random) -> Iterator[tuple[str, st
         yield UNKNOWN, varied(grant.format(chance.choice(names)))
         yield NONE, varied(chance.choice(["", *wording.LOOKALIKES]))
         yield NONE, varied(" x ".join(chance.choices(legal_words, k=chance.randint(1, 4))))
+        yield NONE, " ".join([*some_prose(8), "x license x", *chance.choices(everyday_words, k=4)])
 
 
 def _notices(texts: list[str], model: LicenceModel, min_similarity: float) -> list[list[tuple]]:
