@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = edges.selectExpr("a AS node", "a AS component").limit(0)
     merges: list[DataFrame] = []
     while not edges.isEmpty():
-        merge = _lowest_neighbours(edges, seed=len(merges))
+        merge = materialize(_lowest_neighbours(edges, seed=len(merges)))
         merges.append(merge)
         edges = materialize(
             edges.join(merge.selectExpr("node AS a", "merged AS merged_a"), "a")
