@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from gustline.config import Years
-from gustline.functions.csv_text import all_field_texts, field_count, field_text, fields_of
+from gustline.functions.csv_text import field_count, field_text, fields_of, header_names
 from gustline.functions.sql import array_of, assign
 from gustline.functions.text import to_decimal
 from gustline.operators.barrier import computed_once
@@ -26,7 +26,7 @@ def with_header(blocks: DataFrame) -> DataFrame:
     """Add ``header_columns``, the ``missing_core`` names and the ``file_fault``, if any."""
     return blocks.selectExpr(
         "*",
-        f"coalesce({all_field_texts('header')}, array()) AS header_columns",
+        f"coalesce({header_names('header')}, array()) AS header_columns",
         f"array_except({CORE_NAMES}, header_columns) AS missing_core",
         """CASE
             WHEN header IS NULL THEN 'empty'

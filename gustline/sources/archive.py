@@ -17,16 +17,20 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from gustline.functions.csv_text import lines_of
+from gustline.functions.csv_text import lines_of, without_byte_order_mark
 from gustline.functions.sql import assign
+from gustline.schemas import Schema, small_table
 from gustline.session import materialize
 from gustline.sources import archive_io
+from gustline.sources.object_store import s3_options
 from gustline.sources.storage import Location
 
 BLOCK_BYTES = 4 * 1024 * 1024
 TASK_BYTES = 256 * 1024 * 1024
 FILES_PER_TASK = 2000
+MANIFEST: Schema = {"file_path": "string", "size_bytes": "bigint", "modified_ns": "bigint"}
 
+_LEVELS_PER_JOB = 3
 _IS_CSV = "endswith(file_path, '.csv')"
 _ENTRIES = from_arrow_schema(archive_io.ENTRIES)
 _TEXTS = from_arrow_schema(archive_io.TEXTS)
@@ -38,20 +42,25 @@ class ArchiveFolder:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = Location(spark, root).require("the archive folder").qualified()
+        self._files = archive_io.Root(self.root, s3_options(spark, self.root))
 
     def manifest(self) -> DataFrame:
-        """Every CSV file at any depth, as of now. Tasks list the root's folders side by side.
+        """Every CSV file at any depth, as of now, with its ``modified_ns``.
 
-        The listing is stored, so a task that is retried later still reads the same files.
+        The folders of each level are dealt out anew, so a task never lists more than single
+        folders. The listing is stored, so a task that is retried later still reads the same files.
         """
-        root = self.spark.sql("SELECT '' AS file_path, bigint(NULL) AS size_bytes")
-        listing = partial(archive_io.list_folders, root=self.root)
-        return materialize(
-            root.mapInArrow(partial(listing, recursive=False), _ENTRIES)
-            .repartition(self._core_count, "file_path")
-            .mapInArrow(partial(listing, recursive=True), _ENTRIES)
-            .where(f"size_bytes IS NOT NULL AND {_IS_CSV}")
-        )
+        listing = partial(archive_io.list_folders, root=self._files)
+        entries = small_table(self.spark, MANIFEST, [{"file_path": ""}])
+        found = []
+        while not entries.isEmpty():
+            for _ in range(_LEVELS_PER_JOB):
+                entries = entries.repartition(self._core_count, "file_path")
+                entries = entries.mapInArrow(listing, _ENTRIES)
+            entries = materialize(entries.where(f"size_bytes IS NULL OR {_IS_CSV}"))
+            found.append(entries.where("size_bytes IS NOT NULL"))
+            entries = entries.where("size_bytes IS NULL")
+        return reduce(DataFrame.unionByName, found)
 
     def find(self, paths: DataFrame) -> DataFrame:
         """The manifest of those ``file_path`` values that exist. Nothing is listed or opened."""
@@ -59,7 +68,7 @@ class ArchiveFolder:
             paths.select("file_path")
             .repartition(self._core_count, "file_path")
             .distinct()
-            .mapInArrow(partial(archive_io.look_up, root=self.root), _ENTRIES)
+            .mapInArrow(partial(archive_io.look_up, root=self._files), _ENTRIES)
             .where("size_bytes IS NOT NULL")
         )
 
@@ -90,7 +99,7 @@ class ArchiveFolder:
         return self._read(spread.selectExpr("*", "0L AS start"), max_lines)
 
     def _read(self, ranges: DataFrame, max_lines: int | None) -> DataFrame:
-        reading = partial(archive_io.read_ranges, root=self.root, max_lines=max_lines)
+        reading = partial(archive_io.read_ranges, root=self._files, max_lines=max_lines)
         return ranges.mapInArrow(reading, _TEXTS).selectExpr(
             "file_path",
             "size_bytes",
@@ -116,7 +125,7 @@ def mirror_files(files: DataFrame) -> DataFrame:
     """Each CSV file of such a table as one block, for jobs that look only at headers."""
     return (
         files.where(_IS_CSV)
-        .selectExpr("*", f"{lines_of('file_text')} AS all_lines")
+        .selectExpr("*", f"{lines_of(without_byte_order_mark('file_text'))} AS all_lines")
         .selectExpr(
             "file_path",
             "bigint(octet_length(file_text)) AS size_bytes",
@@ -128,15 +137,13 @@ def mirror_files(files: DataFrame) -> DataFrame:
 
 
 def mirror_blocks(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """The blocks of such a table. Only files longer than a block are cut up and shuffled."""
+    """The blocks of such a table, from one scan. A large file is shared between tasks."""
     whole = mirror_files(files)
     parts = "transform(sequence(1, greatest(size(lines), 1), step), i -> slice(lines, i, step))"
-    cut = (
-        whole.where(f"size_bytes > {block_bytes:d}")
-        .transform(assign, step=f"1 + int(size(lines) / size_bytes * {block_bytes:d})")
-        .selectExpr("*", f"posexplode({parts}) AS (number, part)")
+    return (
+        assign(whole, step=f"1 + int(size(lines) / greatest(size_bytes, 1) * {block_bytes:d})")
+        .selectExpr("*", f"posexplode_outer({parts}) AS (number, part)")
         .transform(assign, start=f"number * {block_bytes:d}L", lines="part")
         .select(whole.columns)
         .repartition("file_path", "start")
     )
-    return whole.where(f"size_bytes <= {block_bytes:d}").unionByName(cut)

@@ -139,6 +139,10 @@ ARCHIVE = {
     f"2020/{C}.csv": csv_text([report(30)], [name.replace("WND", "wnd") for name in CORE]),
     f"resent/2019/{A}.csv": csv_text([report(2, date_text="unknown"), report(2, station=None)]),
     "unsorted/81992099999.csv": csv_text([report(2)]) * 2,
+    "_resent/.hidden.csv": "\ufeff" + csv_text([report(5)]),
+    "unsorted/stray quotes.csv": "\n".join(
+        [",".join([*CORE, 'A"B"C', 'D"', "REM"]), _SOUND + ',OLD "X, Y" FIELD,,', _SOUND]
+    ),
     "odd folder/_100% [new].csv": csv_text([report(3, station_name="Ñandú " * 3000)]),
     f"2019/{A}_OLD.CSV": csv_text([report(4)]),
     f"2019/{A}.csv.tmp": csv_text([report(4)]),

@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from gustline.config import Years
@@ -9,6 +10,8 @@ from gustline.operators import archive, archive_audit
 from gustline.plans import ingest
 from gustline.queries.definitions import definition
 from gustline.sources.archive import ArchiveFolder, mirror_blocks, mirror_files
+from gustline.sources.archive_io import Root
+from gustline.sources.object_store import s3_options
 from tests import awkward, rows
 from tests.rows import A, B, C, csv_text, report
 from tests.support import assert_same_rows, run_sql, tuples, values
@@ -44,13 +47,59 @@ def test_ingest_finds_fields_by_name_and_quarantines_the_rest(warehouse, root, t
     ]
     assert tuples(warehouse.archive_quarantine.read(), "file_path", "reason") == [
         (f"2018/{B}.csv", "empty"),
-        *[(f"2019/{B}.csv", "bad_quotes")] * 2,
+        (f"2019/{B}.csv", "bad_quotes"),
         *[(f"2019/{B}.csv", "wrong_field_count")] * 2,
         (f"2020/{B}.csv", "empty"),
         (f"2020/{C}.csv", "bad_header"),
+        ("unsorted/stray quotes.csv", "wrong_field_count"),
     ]
 
 
+def test_stray_quotes_and_byte_order_marks_lose_no_name_and_no_row(spark, warehouse, root):
+    odd = "file_path IN ('_resent/.hidden.csv', 'unsorted/stray quotes.csv')"
+    found = ingest.discover_archive(spark, root).where(odd)
+    assert values(found, "missing_core") == [[], []]
+    assert values(found, "extra_columns") == [[], ['A"B"C', 'D"', "REM"]]
+    times = values(ingest.ingest_archive(warehouse, root).where(odd), "date_text")
+    assert times == ["2019-12-31T01:00:00", "2019-12-31T05:00:00"]
+
+
+def test_folders_at_any_depth_are_listed_by_several_tasks(spark, tmp_path):
+    paths = [f"{top}/{year}/{A}.csv" for top in ("isd", "a/b/c/d") for year in range(1995, 2026)]
+    manifest = ArchiveFolder(spark, rows.write_files(tmp_path, dict.fromkeys(paths, ""))).manifest()
+    assert values(manifest, "file_path") == sorted(paths)
+    # Each task stores what it has listed in a file of its own.
+    parts = [pq.read_table(uri)["file_path"].to_pylist() for uri in manifest.inputFiles()]
+    assert max(sum(path.startswith("isd/") for path in part) for part in parts) < 31
+
+
+def test_tasks_reach_an_object_store_with_the_sessions_settings(spark):
+    session = spark.newSession()
+    # These keys and hosts are made up for the test.
+    settings = {
+        "access.key": "general",
+        "secret.key": "not-a-secret",
+        "endpoint.region": "us-east-1",
+        "bucket.own.access.key": "special",
+        "bucket.own.endpoint": "store.test:9000",
+        "bucket.own.connection.ssl.enabled": "false",
+        "bucket.open.aws.credentials.provider": "AnonymousAWSCredentialsProvider",
+    }
+    for name, value in settings.items():
+        session.conf.set(f"fs.s3a.{name}", value)
+    own, public = (s3_options(session, f"s3a://{bucket}/isd") for bucket in ("own", "open"))
+    assert public == {"anonymous": True, "region": "us-east-1", "scheme": "https"}
+    assert own == {
+        "access_key": "special",
+        "secret_key": "not-a-secret",
+        "endpoint_override": "store.test:9000",
+        "region": "us-east-1",
+        "scheme": "http",
+    }
+    files = Root("s3a://own/isd", own).open()
+    assert (files.base_path, files.base_fs.region) == ("own/isd/", "us-east-1")
+
+
 @pytest.mark.parametrize("block_bytes", [1, 97])
 def test_cutting_files_into_blocks_changes_nothing(spark, root, tables, block_bytes):
     source = ArchiveFolder(spark, root)
