@@ -12,7 +12,7 @@ from gustline.functions.measurements import MEASUREMENTS
 from gustline.functions.sql import assign, one_of
 from gustline.operators import decoding
 from gustline.operators.barrier import computed_once
-from gustline.operators.joins import join_lookup
+from gustline.operators.joins import fits_broadcast, join_lookup, prefiltered
 
 STATION_DETAILS = ("station_name", "state", "latitude", "longitude", "elevation_m")
 
@@ -42,8 +42,13 @@ def usable_wind(reports: DataFrame) -> DataFrame:
 
 
 def with_station(rows: DataFrame, master: DataFrame, time: str = "observed_at") -> DataFrame:
-    """The rows of master stations, with the master's name and place instead of their own."""
+    """The rows of master stations, with the master's name and place instead of their own.
+
+    Where only the ids are few enough to broadcast, other stations' rows go before the shuffle.
+    """
     details = master.selectExpr("station_id", *STATION_DETAILS)
+    if not fits_broadcast(details):
+        rows = prefiltered(rows, master.select("station_id"))
     return join_lookup(rows.drop(*STATION_DETAILS), details, "station_id", spread_by=time)
 
 

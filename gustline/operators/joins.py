@@ -38,4 +38,10 @@ def join_lookup(
         return rows.join(F.broadcast(lookup), key, how)
     salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {SALT_COUNT}) AS salt")
     copies = lookup.selectExpr("*", f"explode(sequence(0, {SALT_COUNT - 1})) AS salt")
-    return salted.join(copies, [*key, "salt"], how).drop("salt")
+    # Spark's size estimate overlooks the copying, and would have the copies broadcast.
+    return salted.join(copies.hint("shuffle_hash"), [*key, "salt"], how).drop("salt")
+
+
+def prefiltered(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Ahead of a join, drop the rows that match none of ``keys``, if that takes no shuffle."""
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if fits_broadcast(keys) else rows
