@@ -12,7 +12,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.config import RunConfig, load_config
-from gustline.operators.verification import version_metrics
 from gustline.plans import deliveries, flow, ingest, layers, merges, scoring, training
 from gustline.queries.catalog import all_queries
 from gustline.session import build_session, materialize
@@ -77,11 +76,12 @@ class Commands:
         return ingest.discover_archive(self.spark, self.args.root).where("size(missing_core) > 0")
 
     def deliver(self) -> None:
-        """Add one numbered delivery of raw reports to the stored layers."""
+        """Add one numbered delivery of raw reports to the stored layers and features."""
         raw, delay = self.spark.read.parquet(self.args.reports), self.args.retry_delay
         record = deliveries.apply_delivery(
             self.delivered, self.args.number, raw, self.master, self.config, retry_delay_s=delay
         )
+        deliveries.revise_features(self.delivered, self.args.number, self.master)
         print(json.dumps(record, indent=2))
 
     def correct(self) -> None:
@@ -94,8 +94,7 @@ class Commands:
         if self.warehouse.deliveries.exists():
             deliveries.reclean_year(self.delivered, self.master, self.config, self.args.year)
         else:
-            raw = flow.run_reports(self.warehouse, self.config)
-            layers.rebuild_year(self.warehouse, raw, self.master, self.config, self.args.year)
+            flow.backfill_year(self.warehouse, self.master, self.config, self.args.year)
 
     def rebuild_features(self) -> None:
         """Rebuild one year of the feature table from the stored hours."""
@@ -115,7 +114,10 @@ class Commands:
     def forecast(self) -> DataFrame:
         """Forecast from each station's latest hour with a saved model version."""
         features, density = self.warehouse.features.read_checked(), self.config.air_density
-        return scoring.latest_forecasts(self.warehouse, features, self.args.version, density)
+        forecasts = scoring.latest_forecasts(self.warehouse, features, self.args.version, density)
+        if self.args.publish is not None:
+            scoring.publish_latest(self.warehouse, self.args.version, self.args.publish, density)
+        return forecasts
 
     def publish(self) -> None:
         """Merge one numbered batch of the forecast log into the published forecasts."""
@@ -126,19 +128,17 @@ class Commands:
 
     def verify(self) -> DataFrame:
         """Store the errors of the published forecasts against the stored hours."""
-        tables = self.warehouse
-        metrics = version_metrics(tables.published.read(), tables.station_hourly.read_checked())
-        return tables.published_metrics.overwrite(metrics).read()
+        return scoring.verify_published(self.warehouse)
 
     def stream_archive(self) -> None:
         """Decode the archive's new files into a bronze table."""
         job = ArchiveToBronze(self.warehouse, ArchiveFolder(self.spark, self.args.root))
-        job.start(job.new_files(), self.args.every).awaitTermination()
+        job.follow(job.new_files(), self.args.every)
 
     def stream_reports(self) -> None:
         """Keep a silver, hourly or latest-wind table current from a folder of raw reports."""
         job = REPORT_FEEDS[self.args.into](self.warehouse, self.master, self.config)
-        job.start(watch_reports(self.spark, self.args.reports), self.args.every).awaitTermination()
+        job.follow(watch_reports(self.spark, self.args.reports), self.args.every)
 
     def stream_verification(self) -> None:
         """Verify forecasts as they and their reports arrive in two folders."""
@@ -146,7 +146,7 @@ class Commands:
         job = ForecastVerifier(self.warehouse, self.master, versions, self.config)
         reports = watch_reports(self.spark, self.args.reports)
         log = watch_forecast_log(self.spark, self.args.log)
-        job.start(interleave(reports, log), self.args.every).awaitTermination()
+        job.follow(interleave(reports, log), self.args.every)
 
     def query(self) -> DataFrame:
         """Run a ready-made query on a folder of input tables."""
@@ -195,7 +195,8 @@ def _parser() -> argparse.ArgumentParser:
     add(Commands.rebuild_features, year=int)
     add(Commands.train)
     add(Commands.tune)
-    add(Commands.forecast, version=int)
+    forecast = add(Commands.forecast, version=int)
+    forecast.add_argument("--publish", type=int, metavar="NUMBER", help="as this batch of the log")
     add(Commands.publish, number=int, log=str, model_versions=str)
     add(Commands.verify)
 

@@ -80,6 +80,23 @@ class QualityPolicy:
     ranges: dict[str, tuple[float, float]] = field(default_factory=PLAUSIBLE_RANGES.copy)
 
 
+@dataclass(frozen=True)
+class QualityGate:
+    """Beyond these shares, input counts as broken and a run stops before it replaces any layer.
+
+    They are master stations per row of metadata, quarantined files or lines of the archive, and
+    reports with a usable wind.
+    """
+
+    min_station_share: float = 0.0001
+    max_quarantined_share: float = 0.5
+    min_usable_wind_share: float = 0.25
+
+
+# For runs into a new output root, which has nothing to protect.
+OPEN_GATE = QualityGate(0.0, 1.0, 0.0)
+
+
 @dataclass(frozen=True)
 class Turbine:
     """A generic turbine, and the power-law profile that lifts sensor wind to its hub."""
@@ -138,6 +155,7 @@ class RunConfig:
     years: Years = STUDY_YEARS
     stations: StationScope = StationScope()
     quality: QualityPolicy = field(default_factory=QualityPolicy)
+    gate: QualityGate = QualityGate()
     air_density: float = STANDARD_AIR_DENSITY
     development_only: bool = False
     development: DevelopmentScope = DevelopmentScope()

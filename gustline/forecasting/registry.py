@@ -8,15 +8,19 @@ from dataclasses import asdict
 from datetime import UTC, datetime
 from itertools import count
 
+from pyspark.sql import DataFrame
+
 from gustline.config import TreeSettings
 from gustline.forecasting.linear import LinearModel
 from gustline.forecasting.models import HorizonModels, Model
 from gustline.forecasting.trees import ENSEMBLE_TYPES, TreeModel
+from gustline.schemas import Schema, small_table
 from gustline.session import map_concurrently
 from gustline.sources.storage import Location
 
 _VERSION_RECORD = "version.json"
 _MODEL_RECORD = "model.json"
+_MODEL_VERSIONS: Schema = {"model_version": "bigint", "model_family": "string"}
 
 
 class UnknownVersionError(LookupError):
@@ -80,6 +84,18 @@ class ModelRegistry:
     def versions(self) -> list[int]:
         return sorted(n for n in self._numbers() if self._version_record(n).exists())
 
+    def model_versions(self) -> DataFrame:
+        """Each ``model_version`` with its ``model_family``: ``mixed`` unless it has just one."""
+
+        def described(version: int) -> dict:
+            horizons = self._version_record(version).read_json()["horizons"]
+            records = (self._model_folder(version, horizon) / _MODEL_RECORD for horizon in horizons)
+            families = {record.read_json()["family"] for record in records}
+            family = families.pop() if len(families) == 1 else "mixed"
+            return {"model_version": version, "model_family": family}
+
+        return small_table(self.folder.spark, _MODEL_VERSIONS, map(described, self.versions()))
+
     def load(self, version: int, target: str = "speed_ms") -> HorizonModels:
         """The models of a version, which must have been trained to predict ``target``."""
         if not self._version_record(version).exists():

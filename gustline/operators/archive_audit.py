@@ -14,20 +14,20 @@ from gustline.session import materialize
 SAMPLE_LINES = 20
 
 # The first 19xx or 20xx in the path below the root, so the root's own name cannot mislead.
-_PATH_YEAR = r"nullif(regexp_extract(file_path, r'(19|20)\d{2}', 0), '')"
+PATH_YEAR = r"nullif(regexp_extract(file_path, r'(19|20)\d{2}', 0), '')"
 _FILE_NAME = "substring_index(file_path, '/', -1)"
 
 
 def manifest_years(manifest: DataFrame) -> DataFrame:
     """The distinct years in the paths, as text and in order."""
-    return manifest.select(*named(path_year=_PATH_YEAR)).dropna().distinct().orderBy("path_year")
+    return manifest.select(*named(path_year=PATH_YEAR)).dropna().distinct().orderBy("path_year")
 
 
 def header_audit(blocks: DataFrame, sample_lines: int = SAMPLE_LINES) -> DataFrame:
     """Per file: its year, size and header, the core names it lacks and the names it adds."""
     return with_header(blocks.where("start = 0")).selectExpr(
         "file_path",
-        f"{_PATH_YEAR} AS path_year",
+        f"{PATH_YEAR} AS path_year",
         "size_bytes",
         "header_columns",
         "missing_core",
@@ -101,7 +101,7 @@ def file_validation(blocks: DataFrame) -> DataFrame:
         "wrong_station_count": "well_formed AND NOT concat(station, '.csv') <=> file_name",
     }
     headed = with_header(blocks).selectExpr(
-        "*", f"int({_PATH_YEAR}) AS path_year", f"{_FILE_NAME} AS file_name"
+        "*", f"int({PATH_YEAR}) AS path_year", f"{_FILE_NAME} AS file_name"
     )
     counts = (
         parse_lines(headed)

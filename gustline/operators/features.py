@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from datetime import datetime, timedelta
 
@@ -86,6 +87,18 @@ def hours_behind_year(hourly: DataFrame, year: int) -> DataFrame:
     return in_partitions.where(between("hour_start", first, last))
 
 
+def days_to_revise(changed_hours: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The station-days whose features can see these hours, and those that such features need."""
+    back, ahead = (math.ceil(hours / 24) for hours in reach(_table_frames()))
+    days = changed_hours.selectExpr("station_id", "to_date(hour_start) AS day").distinct()
+
+    def around(before: int, after: int) -> DataFrame:
+        dates = f"explode(sequence(day - {before:d}, day + {after:d})) AS obs_date"
+        return days.selectExpr("station_id", dates).distinct()
+
+    return around(ahead, back), around(ahead + back, ahead + back)
+
+
 def trend_features(hourly: DataFrame) -> DataFrame:
     """Longer lags, the past week's statistics, and how pressure and temperature are moving.
 

@@ -1,4 +1,4 @@
-"""A folder of input tables, and every layer derived from them as one lazy plan."""
+"""A folder of tables, and every layer: as stored there, or derived as one lazy plan."""
 
 from __future__ import annotations
 
@@ -6,12 +6,14 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gustline.config import STUDY_YEARS, RunConfig
+from gustline import schemas
+from gustline.config import OPEN_GATE, STUDY_YEARS, QualityGate, RunConfig
 from gustline.forecasting.examples import labelled_examples, model_inputs
 from gustline.operators import cleaning, decoding, features, stations, wind
 from gustline.operators.barrier import computed_once
+from gustline.operators.joins import prefiltered
 from gustline.session import materialize, prepare_session, scratch_folder
-from gustline.sources.warehouse import Warehouse
+from gustline.sources.warehouse import Warehouse, warehouse_at
 
 
 class Dataset:
@@ -19,6 +21,9 @@ class Dataset:
 
     Nothing is stored in between, so a question decodes only the fields that it needs. Jobs that
     do write use ``output_root``, or a new folder in the cluster's shared one.
+
+    ``folder`` may instead be the output root of earlier runs or deliveries. The master and the
+    layers that are stored there are then read as they are, and nothing is decoded again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, output_root: str | None = None) -> None:
@@ -38,6 +43,7 @@ class Dataset:
             output_root=self._output_root or scratch_folder(self.spark, "output").uri,
             station_history=self.path("station_history"),
             observations=self.path("observations"),
+            gate=QualityGate() if self._output_root else OPEN_GATE,
         )
 
     @cached_property
@@ -54,37 +60,60 @@ class Dataset:
 
     @cached_property
     def master(self) -> DataFrame:
-        return stations.station_master(self.stations)
+        return self._built.read_master() if self._built else stations.station_master(self.stations)
 
     @cached_property
     def bronze(self) -> DataFrame:
-        return decoding.bronze(self.observations)
+        return self._stored("bronze", schemas.BRONZE) or decoding.bronze(self.observations)
 
     @cached_property
     def silver(self) -> DataFrame:
-        return cleaning.silver_from_raw(self.observations, self.master)
+        stored = self._stored("silver", schemas.SILVER)
+        return stored or cleaning.silver_from_raw(self.observations, self.master)
+
+    @cached_property
+    def cleaned(self) -> DataFrame:
+        """Silver without the master's details, for questions that reduce it before they join.
+
+        Unlisted stations are dropped before decoding if the master's ids can be broadcast.
+        Otherwise they are still among these rows.
+        """
+        if stored := self._stored("silver", schemas.SILVER):
+            return stored
+        listed = prefiltered(self.observations, self.master.selectExpr("station_id AS station"))
+        bronze = decoding.bronze(decoding.written_in_years(listed, STUDY_YEARS))
+        return cleaning.clean(computed_once(bronze, "observed_at").where("observed_at IS NOT NULL"))
 
     @cached_property
     def hourly(self) -> DataFrame:
         """The hourly wind table, with each station's place.
 
-        Reports are reduced to hours before they meet the master, so the join is small and even
-        whether or not the master can be broadcast, and the two sides are computed side by side.
+        Reports are reduced to hours before they meet the master's details, so the join is small
+        and even whether or not those can be broadcast.
         """
-        bronze = decoding.bronze(decoding.written_in_years(self.observations, STUDY_YEARS))
-        dated = computed_once(bronze, "observed_at").where("observed_at IS NOT NULL")
-        hours = wind.station_hourly(cleaning.clean(dated))
+        stored = self._stored("station_hourly", schemas.STATION_HOURLY)
+        hours = stored or wind.station_hourly(self.cleaned)
         return cleaning.with_station(hours, self.master, time="hour_start")
 
     @cached_property
     def daily(self) -> DataFrame:
-        return wind.station_daily(self.hourly)
+        stored = self._stored("station_daily", schemas.STATION_DAILY)
+        return stored or wind.station_daily(self.hourly)
 
     @cached_property
     def features(self) -> DataFrame:
-        return features.feature_table(self.hourly)
+        return self._stored("features", schemas.FEATURES) or features.feature_table(self.hourly)
 
     def examples(self, target: str = "mean_speed_ms") -> DataFrame:
         """Labelled examples whose inputs are computed once, since fitting reads them often."""
         inputs = model_inputs(features.feature_table(self.hourly, target))
         return labelled_examples(materialize(inputs))
+
+    @cached_property
+    def _built(self) -> Warehouse | None:
+        tables = warehouse_at(self.spark, self.folder)
+        return tables if tables.master.exists() else None
+
+    def _stored(self, name: str, schema: schemas.Schema) -> DataFrame | None:
+        table = getattr(self._built, name, None)
+        return table.read_checked().select(*schema) if table and table.location.exists() else None

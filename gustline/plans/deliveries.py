@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from gustline.config import RunConfig
 from gustline.functions import clock
 from gustline.functions.sql import assign
-from gustline.operators import cleaning, decoding, wind
+from gustline.operators import cleaning, decoding, features, wind
 from gustline.operators.joins import join_lookup
 from gustline.plans.progress import Progress, Record
 from gustline.schemas import SchemaError
@@ -52,6 +52,22 @@ def apply_delivery(
     return Progress(warehouse.deliveries).once(f"run_{run}", attempt)
 
 
+def revise_features(warehouse: DeliveryWarehouse, run: int, master: DataFrame) -> Record:
+    """After delivery number ``run``, upsert the feature rows that can see one of its hours."""
+
+    def revise() -> Record:
+        changed = warehouse.hourly_totals.read_partitions([run], "run")
+        stale, needed = map(materialize, features.days_to_revise(changed))
+        months = warehouse.station_daily.leaves_of(assign(needed, year="year(obs_date)"))
+        hours = _on_days(warehouse.station_hourly.read_leaves(months), "hour_start", needed)
+        fresh = features.feature_table(cleaning.with_station(hours, master, time="hour_start"))
+        key = ["station_id", "issue_time"]
+        warehouse.features.upsert(_on_days(fresh, "issue_time", stale), key)
+        return {"read_months": months}
+
+    return Progress(warehouse.deliveries).once(f"features_{run}", revise)
+
+
 def reclean_year(
     warehouse: DeliveryWarehouse, master: DataFrame, config: RunConfig, year: int
 ) -> None:
@@ -63,7 +79,7 @@ def reclean_year(
     def rebuilt(table: Table, rows: DataFrame) -> DataFrame:
         return table.overwrite_partition(year, rows).read_partitions([year])
 
-    warehouse.bronze.check()
+    warehouse.bronze.check(year)
     bronze = warehouse.bronze.read_partitions([year])
     cleaned = cleaning.silver(bronze, master, config.quality, config.kept_years, keep=["run"])
     silver = rebuilt(warehouse.silver, cleaned)
@@ -82,26 +98,26 @@ def _apply(
         table.overwrite_partitions(rows.selectExpr("*", f"{run:d} AS run"))
         return table.read_partitions([run], "run")
 
-    warehouse.bronze.check()
+    warehouse.bronze.check_layout()
     bronze = add(warehouse.bronze, decoding.bronze(raw))
     cleaned = cleaning.silver(bronze, master, config.quality, config.kept_years)
     silver = add(warehouse.silver, cleaned)
     totals = add(warehouse.hourly_totals, wind.hourly_totals(silver, config.air_density))
 
-    years = warehouse.hourly_totals.partitions_of(totals)
-    hours = materialize(_revised_hours(warehouse.hourly_totals.read_partitions(years), totals))
+    months = warehouse.hourly_totals.leaves_of(totals)
+    hours = materialize(_revised_hours(warehouse.hourly_totals.read_leaves(months), totals))
     run_concurrently(
         warehouse.spark,
         lambda: warehouse.station_hourly.upsert(hours, ["station_id", "hour_start"]),
-        lambda: _revise_rollups(warehouse, hours, years),
+        lambda: _revise_rollups(warehouse, hours, months),
     )
-    return {"rows": bronze.count(), "revised_years": sorted(years)}
+    return {"rows": bronze.count(), "revised_months": months}
 
 
 def _revised_hours(stored_totals: DataFrame, new_totals: DataFrame) -> DataFrame:
     """Every hour of the station-days with new totals, over all runs. No old report is read."""
-    stored, new = (assign(t, obs_date="to_date(hour_start)") for t in (stored_totals, new_totals))
-    affected = _matching(stored, new, ["station_id", "obs_date"], spread_by="hour_start")
+    days = assign(new_totals, obs_date="to_date(hour_start)")
+    affected = _on_days(stored_totals, "hour_start", days)
     return _over_all_runs(wind.with_first_state(affected, "obs_date", "run"))
 
 
@@ -109,12 +125,12 @@ def _over_all_runs(totals: DataFrame) -> DataFrame:
     return wind.hourly_means(wind.combine_totals(totals, last_run="max(run)"), "last_run")
 
 
-def _revise_rollups(warehouse: DeliveryWarehouse, hours: DataFrame, years: list[int]) -> None:
+def _revise_rollups(warehouse: DeliveryWarehouse, hours: DataFrame, leaves: list[str]) -> None:
     station_days = wind.station_daily(hours, last_run="max(last_run)")
     warehouse.station_daily.upsert(station_days, ["station_id", "obs_date"])
 
     month = f"{clock.month_start('obs_date')} AS month_start"
-    daily = warehouse.station_daily.read_partitions(years).selectExpr("*", month)
+    daily = warehouse.station_daily.read_leaves(leaves).selectExpr("*", month)
     touched = hours.selectExpr("state", "to_date(hour_start) AS obs_date", month)
     day_key, month_key = ["state", "obs_date"], ["state", "month_start"]
     days = wind.region_daily(_matching(daily, touched, day_key, spread_by="station_id"))
@@ -126,5 +142,11 @@ def _revise_rollups(warehouse: DeliveryWarehouse, hours: DataFrame, years: list[
     )
 
 
+def _on_days(rows: DataFrame, time: str, days: DataFrame) -> DataFrame:
+    """The rows whose station and ``obs_date``, the date of their ``time``, are among ``days``."""
+    dated = assign(rows, obs_date=f"to_date({time})")
+    return _matching(dated, days, ["station_id", "obs_date"], spread_by=time)
+
+
 def _matching(rows: DataFrame, touched: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:
     return join_lookup(rows, touched.select(*key).distinct(), key, spread_by, "left_semi")

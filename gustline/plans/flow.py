@@ -7,23 +7,23 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gustline.config import RunConfig
+from gustline.config import RunConfig, Years
 from gustline.forecasting import selection
 from gustline.forecasting.examples import issued_from, known_before, labelled_examples, model_inputs
 from gustline.forecasting.models import at_horizon, fit_models
 from gustline.forecasting.registry import ModelRegistry
-from gustline.operators import decoding, stations
+from gustline.operators import decoding, gate, stations
 from gustline.plans import ingest, layers, scoring
 from gustline.plans.progress import Progress, Record
-from gustline.session import map_concurrently
+from gustline.session import map_concurrently, materialize
 from gustline.sources.station_csv import (
     read_station_history,
     read_station_master,
     write_station_master,
 )
-from gustline.sources.warehouse import Warehouse
+from gustline.sources.warehouse import Warehouse, warehouse_at
 
-_TO_HOURLY = ("stations", "ingest", "bronze", "silver", "station_hourly")
+_TO_HOURLY = ("stations", "ingest", "gate", "bronze", "silver", "station_hourly")
 _ROLLUPS = ("station_daily", "region_daily", "region_monthly")
 _FORECASTING = ("features", "model_choice", "model_version", "models", "outlook")
 
@@ -38,15 +38,17 @@ GOALS = {
 def open_warehouse(spark: SparkSession, config: RunConfig) -> Warehouse:
     """The configured tables. A development run has its own, so it cannot replace the full ones."""
     root = config.output_root.rstrip("/")
-    return Warehouse(spark, f"{root}/development" if config.development_only else root)
+    return warehouse_at(spark, f"{root}/development" if config.development_only else root)
 
 
 def build_stations(warehouse: Warehouse, config: RunConfig) -> DataFrame:
     """Store the master, and for a development run the draw from it. Returns ``run_stations``."""
     if not config.station_history:
         raise ValueError("the configuration does not set station_history")
-    loaded = stations.load_stations(read_station_history(warehouse.spark, config.station_history))
-    master = warehouse.save_master(stations.station_master(loaded, config.stations))
+    history = read_station_history(warehouse.spark, config.station_history)
+    master = stations.station_master(stations.load_stations(history), config.stations)
+    gate.enforce(gate.station_check(history, master, config.gate))
+    master = warehouse.save_master(master)
     if config.development_only:
         chosen = stations.development_subset(master, config.development)
         write_station_master(chosen, warehouse.chosen_stations.uri)
@@ -60,6 +62,14 @@ def run_stations(warehouse: Warehouse, config: RunConfig) -> DataFrame:
     return warehouse.read_master()
 
 
+def run_ingest(warehouse: Warehouse, config: RunConfig) -> DataFrame:
+    """Take in what is new or changed in the run's part of the archive, and return its reports."""
+    if config.development_only:
+        wanted = run_stations(warehouse, config)
+        return ingest.ingest_scope(warehouse, config.archive_root, wanted, config.kept_years)
+    return ingest.ingest_archive(warehouse, config.archive_root)
+
+
 def run_reports(warehouse: Warehouse, config: RunConfig) -> DataFrame:
     """The raw reports that a run decodes: the given table, or the archive as last ingested."""
     if config.observations:
@@ -71,8 +81,29 @@ def run_reports(warehouse: Warehouse, config: RunConfig) -> DataFrame:
     return decoding.observations_in_scope(raw, run_stations(warehouse, config), config.kept_years)
 
 
+def check_input(warehouse: Warehouse, config: RunConfig, year: int | None = None) -> Record:
+    """Hold the run's reports, or those of one year, against the quality gate."""
+    raw = run_reports(warehouse, config)
+    if year:
+        raw = decoding.written_in_years(raw, Years(year, year))
+    checks = gate.wind_check(raw, config.quality, config.gate)
+    if config.archive_root:
+        lines = warehouse.landing.read_partitions([year]) if year else warehouse.landing.read()
+        checks = checks.union(gate.archive_checks(lines, config.gate))
+    return gate.enforce(checks)
+
+
+def backfill_year(warehouse: Warehouse, master: DataFrame, config: RunConfig, year: int) -> None:
+    """Rebuild one year of the stored layers from the input as it is now, if it passes the gate."""
+    if config.archive_root:
+        run_ingest(warehouse, config)
+    check_input(warehouse, config, year)
+    layers.rebuild_year(warehouse, run_reports(warehouse, config), master, config, year)
+
+
 def stored_examples(warehouse: Warehouse) -> DataFrame:
-    return labelled_examples(model_inputs(warehouse.features.read_checked()))
+    """Labelled examples whose inputs are computed once, since fitting reads them often."""
+    return labelled_examples(materialize(model_inputs(warehouse.features.read_checked())))
 
 
 def run_flow(
@@ -82,7 +113,8 @@ def run_flow(
 
     Every stage reads what earlier ones stored, and the first failed check ends the run. Called
     again with the same settings after a failure or ``stop_after``, it redoes only the stage that
-    did not finish, and those after it. After a complete run it starts afresh.
+    did not finish, and those after it. After a complete run it starts afresh, and so it does
+    after a ``GateError``, which is raised before bronze or any later layer is touched.
     """
     if not (config.archive_root or config.observations):
         raise ValueError("the configuration sets neither archive_root nor observations")
@@ -96,7 +128,11 @@ def run_flow(
     flow = _Flow(warehouse, config)
     progress = Progress.resume_or_start(warehouse.runs, {"goal": goal, **asdict(config)})
     for stage in stages:
-        flow.records[stage] = progress.once(stage, partial(flow.run, stage))
+        try:
+            flow.records[stage] = progress.once(stage, partial(flow.run, stage))
+        except gate.GateError:
+            progress.finish()
+            raise
         if stage == stop_after:
             return flow.records
     progress.finish()
@@ -117,6 +153,7 @@ class _Flow:
         work = {
             "stations": self.save_stations,
             "ingest": self.read_archive,
+            "gate": partial(check_input, self.warehouse, self.config),
             "bronze": self.decode,
             "model_choice": self.compare_families,
             "model_version": self.reserve_version,
@@ -129,11 +166,7 @@ class _Flow:
         return {"rows": build_stations(self.warehouse, self.config).count()}
 
     def read_archive(self) -> Record:
-        root, years = self.config.archive_root, self.config.kept_years
-        if self.config.development_only:
-            reports = ingest.ingest_scope(self.warehouse, root, self._stations, years)
-        else:
-            reports = ingest.ingest_archive(self.warehouse, root)
+        reports = run_ingest(self.warehouse, self.config)
         rejected = self.warehouse.archive_quarantine.read()
         return {"rows": reports.count(), "quarantined": rejected.count()}
 

@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.config import Years
+from gustline.functions.sql import assign
 from gustline.operators import archive
-from gustline.operators.archive_audit import SAMPLE_LINES, header_audit
+from gustline.operators.archive_audit import PATH_YEAR, SAMPLE_LINES, header_audit
+from gustline.session import map_concurrently, run_concurrently
 from gustline.sources.archive import ArchiveFolder
 from gustline.sources.warehouse import Warehouse
 
+_YEAR = f"coalesce(int({PATH_YEAR}), 0)"
+
 
 def discover_archive(spark: SparkSession, root: str, sample_lines: int = SAMPLE_LINES) -> DataFrame:
     """Every CSV file below ``root`` with its header audited. Only the first lines are read."""
@@ -20,24 +24,45 @@ def discover_archive(spark: SparkSession, root: str, sample_lines: int = SAMPLE_
 def ingest_archive(warehouse: Warehouse, root: str) -> DataFrame:
     """Store and return the reports of every CSV file below ``root``."""
     source = ArchiveFolder(warehouse.spark, root)
-    return land_blocks(warehouse, source.blocks(source.manifest()))
+    return land_files(warehouse, source, source.manifest())
 
 
 def ingest_scope(warehouse: Warehouse, root: str, stations: DataFrame, years: Years) -> DataFrame:
     """The same for just the files ``<year>/<station_id>.csv``. No other is listed or opened."""
     source = ArchiveFolder(warehouse.spark, root)
-    wanted = source.find(archive.station_year_paths(stations, years))
-    return land_blocks(warehouse, source.blocks(wanted))
+    return land_files(warehouse, source, source.find(archive.station_year_paths(stations, years)))
+
+
+def land_files(warehouse: Warehouse, source: ArchiveFolder, manifest: DataFrame) -> DataFrame:
+    """Bring the stored lines and the quarantine in line with a manifest; return the reports.
+
+    Lines are stored by the year that their path names. A year is read again only if one of its
+    files is new, gone, or has another size or time. The list of landed files is replaced last, so
+    that a stopped ingest is simply done again.
+    """
 
+    def lines(files: DataFrame) -> DataFrame:
+        outcome = "IF(reason IS NULL, 'accepted', 'rejected')"
+        return assign(archive.sort_lines(source.blocks(files)), path_year=_YEAR, outcome=outcome)
 
-def land_blocks(warehouse: Warehouse, blocks: DataFrame) -> DataFrame:
-    """Parse archive text once, quarantine what is rejected, and return the stored reports."""
-    outcome = "IF(reason IS NULL, 'accepted', 'rejected') AS outcome"
-    landing = warehouse.landing.overwrite(archive.sort_lines(blocks).selectExpr("*", outcome))
-    rejected = archive.rejected_lines(landing.read_partitions(["rejected"]))
-    warehouse.archive_quarantine.overwrite(rejected)
+    landing, landed = warehouse.landing, warehouse.landed_files
+    if landing.location.exists() and landed.location.exists():
+        changed = manifest.exceptAll(landed.read()).union(landed.read().exceptAll(manifest))
+        map_concurrently(
+            warehouse.spark,
+            lambda y: landing.overwrite_partition(y, lines(manifest.where(f"{_YEAR} = {y:d}"))),
+            [row[0] for row in changed.selectExpr(_YEAR).distinct().collect()],
+        )
+    else:
+        landing.overwrite(lines(manifest))
+    rejected = archive.rejected_lines(landing.read_partitions(["rejected"], "outcome"))
+    run_concurrently(
+        warehouse.spark,
+        lambda: warehouse.archive_quarantine.overwrite(rejected),
+        lambda: landed.overwrite(manifest),
+    )
     return landed_reports(warehouse)
 
 
 def landed_reports(warehouse: Warehouse) -> DataFrame:
-    return archive.accepted_reports(warehouse.landing.read_partitions(["accepted"]))
+    return archive.accepted_reports(warehouse.landing.read_partitions(["accepted"], "outcome"))

@@ -70,7 +70,7 @@ def rebuild_year(
     No row of these tables depends on another year, so the files of other years are neither read
     nor touched. The feature table does, and has ``rebuild_feature_year``.
     """
-    warehouse.bronze.check()
+    warehouse.bronze.check_layout()
     reports = decoding.written_in_years(raw, Years(year, year))
     warehouse.bronze.overwrite_partition(year, decoding.bronze(reports))
     layers = derived_layers(warehouse, master, config)

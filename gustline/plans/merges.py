@@ -44,7 +44,7 @@ def publish_forecasts(
 ) -> None:
     """Merge a batch of the forecast log into the published table, and quarantine its bad rows.
 
-    Only the versions with an accepted row in the batch are rewritten.
+    Only those months of a version are rewritten of which the batch has an accepted row.
     """
     checked = publishing.check_log(log, model_versions)
     rejected = publishing.rejected_forecasts(checked).selectExpr("*", f"{batch:d}L AS batch")
@@ -66,9 +66,15 @@ def refresh_master(
     """Bring the stored master in line with a complete new release, and return the change list.
 
     A release that lacks a column fails before anything is written. The change list is stored
-    first, and its inserts, updates and deletes are then applied from there.
+    first, and its inserts, updates and deletes are then applied from there. If that is stopped,
+    the master stays readable, and a retry finishes the work and returns the same list.
     """
     new = stations.station_master(stations.load_stations(history), scope)
+    if warehouse.master_is_stale():
+        finished = warehouse.save_master(warehouse.read_master())
+        if stations.master_changes(finished, new).where("change_type != 'unchanged'").isEmpty():
+            return warehouse.spark.read.parquet(warehouse.master_changes.uri)
     changes = save(stations.master_changes(warehouse.read_master(), new), warehouse.master_changes)
-    warehouse.save_master(changes.where("change_type != 'removed'"))
+    warehouse.adopt_master_changes()
+    warehouse.save_master(warehouse.read_master())
     return changes

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame
 
 from gustline.config import HORIZONS, STANDARD_AIR_DENSITY
@@ -12,7 +14,9 @@ from gustline.functions import clock
 from gustline.functions.sql import array_of, literal, named, per_horizon
 from gustline.operators.publishing import with_predicted_potential
 from gustline.operators.ranking import best_per_group
-from gustline.operators.verification import forecast_errors
+from gustline.operators.verification import forecast_errors, version_metrics
+from gustline.plans.merges import publish_forecasts
+from gustline.schemas import FORECAST_LOG
 from gustline.sources.tables import Table
 from gustline.sources.warehouse import Warehouse
 
@@ -38,6 +42,25 @@ def latest_forecasts(
     )
 
 
+def publish_latest(
+    warehouse: Warehouse, version: int, batch: int, air_density: float = STANDARD_AIR_DENSITY
+) -> None:
+    """Publish a version's stored ``latest_forecasts`` as one batch of the forecast log.
+
+    The next scoring replaces those, but published forecasts stay until they can be verified.
+    """
+    written = f"{literal(datetime.now(UTC))} AS written_at"
+    log = warehouse.latest_forecasts.read_partitions([version]).selectExpr("*", written)
+    versions = ModelRegistry(warehouse.models).model_versions()
+    publish_forecasts(warehouse, batch, log.select(*FORECAST_LOG), versions, air_density)
+
+
+def verify_published(warehouse: Warehouse) -> DataFrame:
+    """Store and return the errors of the published forecasts against the stored hours."""
+    metrics = version_metrics(warehouse.published.read(), warehouse.station_hourly.read_checked())
+    return warehouse.published_metrics.overwrite(metrics).read()
+
+
 def daily_outlook(
     warehouse: Warehouse,
     examples: DataFrame,

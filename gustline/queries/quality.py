@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gustline.config import QualityGate, QualityPolicy
 from gustline.functions.measurements import MEASUREMENT_NAMES
-from gustline.operators import episodes, quality, raw_audit, sketches
+from gustline.operators import archive, episodes, gate, quality, raw_audit, sketches
 from gustline.operators.summary import describe
 from gustline.plans.dataset import Dataset
+from gustline.sources.archive import mirror_blocks
 from gustline.sources.tables import save
 
 
@@ -16,6 +18,19 @@ def report_type_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_audit.report_type_profile(Dataset(spark, data_dir).observations)
 
 
+def quality_gate_report(
+    spark: SparkSession, data_dir: str, *, limits: QualityGate = QualityGate()
+) -> DataFrame:
+    """Whether the metadata, the archive and the reports are sound enough to replace the layers."""
+    data = Dataset(spark, data_dir)
+    lines = archive.sort_lines(mirror_blocks(data.table("archive_files")))
+    return (
+        gate.station_check(data.table("station_history"), data.master, limits)
+        .union(gate.archive_checks(lines, limits))
+        .union(gate.wind_check(data.observations, QualityPolicy(), limits))
+    )
+
+
 def raw_report_quarantine(
     spark: SparkSession, data_dir: str, output_root: str | None = None
 ) -> DataFrame:

@@ -10,7 +10,8 @@ from gustline.plans.dataset import Dataset
 
 def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each station's wind comes from each direction, and how much of its energy does."""
-    return resource.wind_rose(Dataset(spark, data_dir).silver)
+    data = Dataset(spark, data_dir)
+    return resource.wind_rose(data.cleaned).join(data.master, "station_id", "left_semi")
 
 
 def diurnal_seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,14 +8,17 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from gustline.config import DevelopmentScope
+from gustline.forecasting.examples import known_before
+from gustline.forecasting.models import fit_models
+from gustline.forecasting.registry import ModelRegistry
 from gustline.operators import decoding, sampling, stations
-from gustline.plans import layers
+from gustline.plans import deliveries, layers, scoring
 from gustline.plans.dataset import Dataset
-from gustline.plans.flow import open_warehouse, run_flow
+from gustline.plans.flow import open_warehouse, run_flow, stored_examples
 from gustline.plans.merges import cut_by_time, merge_corrections
-from gustline.plans.scoring import read_version
 from gustline.session import materialize
 from gustline.sources.tables import save
+from gustline.sources.warehouse import DeliveryWarehouse
 
 REBUILT_YEAR = 2019
 FIRST_LOAD_ENDS = datetime(2020, 1, 3)
@@ -27,7 +30,29 @@ def raw_to_forecast_run(
     """Run from raw reports through model choice to a daily wind and energy outlook per state."""
     data = Dataset(spark, data_dir, output_root)
     records = run_flow(spark, data.config, "forecast")
-    return read_version(data.warehouse.state_outlook, records["model_version"]["version"])
+    return scoring.read_version(data.warehouse.state_outlook, records["model_version"]["version"])
+
+
+def delivery_to_verification_run(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
+    """Deliver the first load, forecast from it and publish; deliver the rest, and verify."""
+    data = Dataset(spark, data_dir, output_root)
+    config, master = data.config, materialize(data.master)
+    warehouse = DeliveryWarehouse(spark, config.output_root)
+    first_load, rest = cut_by_time(data.observations, "received_at", [FIRST_LOAD_ENDS])
+
+    deliveries.apply_delivery(warehouse, 1, first_load, master, config)
+    deliveries.revise_features(warehouse, 1, master)
+    cutoff = config.forecast.cutoff
+    models = fit_models(known_before(stored_examples(warehouse), cutoff), "linear")
+    version = ModelRegistry(warehouse.models).register(models, cutoff)
+    scoring.latest_forecasts(warehouse, warehouse.features.read(), version)
+    scoring.publish_latest(warehouse, version, batch=1)
+
+    deliveries.apply_delivery(warehouse, 2, rest, master, config)
+    deliveries.revise_features(warehouse, 2, master)
+    return scoring.verify_published(warehouse)
 
 
 def development_run(

@@ -106,6 +106,12 @@ class Location:
         finally:
             stream.close()
 
+    def parquet_schema(self) -> str:
+        """The schema in a Parquet file's footer, as text. Reading it takes no Spark job."""
+        reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        footer = reader.readFooter(self._files.getConf(), self._path)
+        return footer.getFileMetaData().getSchema().toString()
+
     def new_folder(self, purpose: str) -> Scratch:
         """A path below this one that nothing has used yet."""
         return Scratch(self.spark, (self / f"{purpose}-{uuid.uuid4().hex}").uri)

@@ -8,7 +8,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from gustline.functions.sql import literal, one_of
+from gustline.functions.sql import assign, literal, one_of
 from gustline.operators.joins import broadcast_if_small, fits_broadcast
 from gustline.schemas import Schema, SchemaError, as_ddl, require_schema, schema_of, small_table
 from gustline.session import cached
@@ -16,10 +16,12 @@ from gustline.sources.storage import Location
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+MONTH = "month"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Markers beside a staged merge. Spark's readers skip names that start with an underscore.
 _STAGED = "_STAGED"
 _PUBLISHED = "_PUBLISHED"
+_DATA_ENTRY = "[^_.]*"
 
 
 @dataclass(frozen=True)
@@ -30,12 +32,17 @@ class Table:
     With ``rebalance``, rows are shuffled into evenly sized files per partition, and a hot
     partition is split. Tables with one row per report go without, to spare them that shuffle.
     Partition values are whole numbers or plain words.
+
+    A table that is merged into has ``MONTH`` among its partitions. That is the month of its time
+    column ``month_of``, and no column of its own. The folders down to that level, or else those of
+    the first level, are its leaves. A merge reads and replaces only the leaves that it has rows of.
     """
 
     location: Location
     schema: Schema
     partition_by: tuple[str, ...] = ()
     rebalance: bool = True
+    month_of: str | None = None
 
     def create(self) -> Table:
         """Make the table readable, as an empty one if it does not exist yet."""
@@ -49,7 +56,7 @@ class Table:
             return self._scan()
         if not self.partition_by:
             return staged._scan()
-        replaced = _has_value(self.partition_by[0], (staged.location / _STAGED).read_json())
+        replaced = one_of(self._leaf, (staged.location / _STAGED).read_json())
         return self._scan().where(f"NOT {replaced}").unionByName(staged._scan())
 
     def read_partitions(self, values: Iterable[Any], column: str | None = None) -> DataFrame:
@@ -63,22 +70,41 @@ class Table:
         wanted = ",".join(_NULL_PARTITION if value is None else str(value) for value in values)
         outer = [f"{name}=*" for name in self.partition_by[: self.partition_by.index(column)]]
         pattern = "/".join([*outer, f"{column}={{{wanted}}}"])
-        folders = list((self.location.require("table") / pattern).matches())
-        return self._scan(folders) if folders else small_table(self.location.spark, self.schema)
+        return self._scan_only(list((self.location.require("table") / pattern).matches()))
+
+    def leaves_of(self, rows: DataFrame) -> list[str]:
+        """The leaves in which ``rows`` belong, as paths below the table."""
+        return sorted(row[0] for row in rows.selectExpr(self._leaf).distinct().collect())
+
+    def read_leaves(self, leaves: Sequence[str]) -> DataFrame:
+        """The rows of some leaves, which need not exist. No other folder is listed."""
+        if self._unpublished_merge():
+            return self.read().where(one_of(self._leaf, leaves))
+        folders = (self.location / leaf for leaf in leaves)
+        return self._scan_only([folder.uri for folder in folders if folder.exists()])
 
     def read_checked(self) -> DataFrame:
         self.check()
         return self.read()
 
-    def check(self) -> None:
-        """Raise ``SchemaError`` if a stored file, where there is one, has other columns."""
-        if entry := self._first_entry():
-            reader = self.location.spark.read.option("basePath", self.location.uri)
-            stored = reader.parquet(entry)
-            in_files = {n: kind for n, kind in self.schema.items() if n not in self.partition_by}
-            require_schema(stored, in_files, self.location.uri)
-            if differing := sorted(set(stored.columns) ^ set(self.schema)):
-                raise SchemaError(f"{self.location.uri} differs in columns: {', '.join(differing)}")
+    def check(self, partition: int | None = None) -> None:
+        """Raise ``SchemaError`` if any partition, or the one given, is stored with other columns.
+
+        One job writes all files of a folder, so one file's footer speaks for it.
+        """
+        levels = [f"{name}=*" for name in self.partition_by]
+        if partition is not None:
+            levels[0] = f"{self.partition_by[0]}={partition:d}"
+        self.check_layout()
+        folders = (self.location / "/".join(levels)).matches() if levels else ()
+        files = filter(None, (self._first_entry(folder) for folder in folders))
+        for file in {file.parquet_schema(): file for file in files}.values():
+            self._check_files(file)
+
+    def check_layout(self) -> None:
+        """The same for the first partition alone, which tells a table of another kind."""
+        if entry := self._first_entry(self.location.uri):
+            self._check_files(entry)
 
     def overwrite(self, rows: DataFrame) -> Table:
         """Replace the whole table."""
@@ -132,25 +158,21 @@ class Table:
 
         return self._revise(rows, combine_matches)
 
-    def partitions_of(self, rows: DataFrame) -> list[Any]:
-        """The values of the first partition column in ``rows``: one per folder of the table."""
-        return [row[0] for row in rows.select(self.partition_by[0]).distinct().collect()]
-
     def _revise(self, rows: DataFrame, revised: Combine) -> Table:
-        """Replace the partitions that occur in ``rows`` by ``revised(their rows, rows)``.
+        """Replace the leaves that occur in ``rows`` by ``revised(their rows, rows)``.
 
         The result is staged in full before any stored file is replaced. A stop before that point
         leaves the earlier table as it was; after it, ``read`` sees the result and the next write
         finishes publishing it.
         """
         self._finish_stopped_merge()
-        if not self._first_entry():
+        if not self._first_entry(self.location.uri):
             return self.overwrite_partitions(rows)
         folder = self._staging.new_folder("merge")
         staged = replace(self, location=folder)
         with cached(self._conform(rows)) as new:
-            touched = self.partitions_of(new) if self.partition_by else None
-            stored = self._scan() if touched is None else self.read_partitions(touched)
+            touched = self.leaves_of(new) if self.partition_by else None
+            stored = self._scan() if touched is None else self.read_leaves(touched)
             staged._write(self._conform(revised(stored, new)), "static")
         marker = folder / _STAGED
         marker.write_json(touched)
@@ -163,6 +185,19 @@ class Table:
     def _staging(self) -> Location:
         return Location(self.location.spark, f"{self.location.uri.rstrip('/')}.staging")
 
+    @property
+    def _partition_values(self) -> dict[str, str]:
+        return {n: f"month({self.month_of})" if n == MONTH else n for n in self.partition_by}
+
+    @property
+    def _leaf(self) -> str:
+        depth = self.partition_by.index(MONTH) + 1 if self.month_of else 1
+        levels = (
+            f"'{name}=' || coalesce(string({value}), '{_NULL_PARTITION}')"
+            for name, value in list(self._partition_values.items())[:depth]
+        )
+        return f"concat_ws('/', {', '.join(levels)})"
+
     def _publish(self, staged: Table) -> None:
         self._write(staged._scan(), "dynamic")
 
@@ -178,8 +213,19 @@ class Table:
             self._publish(staged)
             (staged.location / _PUBLISHED).claim()
 
-    def _first_entry(self) -> str | None:
-        return next((self.location / "[^_.]*").matches(), None)
+    def _first_entry(self, folder: str) -> Location | None:
+        entry = next((Location(self.location.spark, folder) / _DATA_ENTRY).matches(), None)
+        return entry and Location(self.location.spark, entry)
+
+    def _check_files(self, path: Location) -> None:
+        stored = self.location.spark.read.option("basePath", self.location.uri).parquet(path.uri)
+        in_files = {n: kind for n, kind in self.schema.items() if n not in self.partition_by}
+        require_schema(stored, in_files, path.uri)
+        if differing := sorted(set(stored.columns) ^ {*self.schema, *self.partition_by}):
+            raise SchemaError(f"{path.uri} differs in columns: {', '.join(differing)}")
+
+    def _scan_only(self, folders: Sequence[str]) -> DataFrame:
+        return self._scan(folders) if folders else small_table(self.location.spark, self.schema)
 
     def _scan(self, folders: Sequence[str] = ()) -> DataFrame:
         reader = self.location.spark.read.schema(as_ddl(self.schema))
@@ -193,13 +239,19 @@ class Table:
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         rows = self._conform(rows)
-        return rows.hint("rebalance", *self.partition_by) if self.rebalance else rows
+        if not self.rebalance:
+            return rows
+        return self._with_month(rows).hint("rebalance", *self.partition_by).select(*self.schema)
+
+    def _with_month(self, rows: DataFrame) -> DataFrame:
+        return assign(rows, month=self._partition_values[MONTH]) if self.month_of else rows
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         if overwrite_mode == "static":
             self.location.require_replaceable()
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(*self.partition_by).parquet(self.location.uri, compression="snappy")
+        writer = self._with_month(rows).write.mode("overwrite").partitionBy(*self.partition_by)
+        writer.options(partitionOverwriteMode=overwrite_mode, compression="snappy")
+        writer.parquet(self.location.uri)
 
 
 def save(rows: DataFrame, location: Location, *partition_by: str) -> DataFrame:

@@ -10,12 +10,13 @@ from gustline.operators.corrections import CURRENT_REPORTS
 from gustline.operators.publishing import PUBLISHED_FORECASTS, REJECTED_FORECASTS
 from gustline.operators.wind import HOURLY_TOTALS
 from gustline.session import prepare_session
+from gustline.sources.archive import MANIFEST
 from gustline.sources.station_csv import read_station_master, write_station_master
 from gustline.sources.storage import Location
-from gustline.sources.tables import Table
+from gustline.sources.tables import MONTH, Table
 
-# Archive lines after their one reading, accepted or not.
-LANDED_LINES = {**QUARANTINED_LINES, **schemas.RAW_REPORTS, "outcome": "string"}
+# Archive lines after their one reading, accepted or not, by the year that their path names, or 0.
+LANDED_LINES = {**QUARANTINED_LINES, **schemas.RAW_REPORTS, "path_year": "int", "outcome": "string"}
 
 
 class Warehouse:
@@ -29,9 +30,11 @@ class Warehouse:
 
         self.master = self.root / "stations/master"
         self.master_changes = self.root / "stations/changes"
+        self.master_refreshes = self.root / "progress/refreshes"
         self.chosen_stations = self.root / "stations/chosen"
 
-        self.landing = self.report_table("landing/archive", LANDED_LINES, "outcome")
+        self.landing = self.report_table("landing/archive", LANDED_LINES, "path_year", "outcome")
+        self.landed_files = self.report_table("landing/files", MANIFEST)
         self.archive_quarantine = self.table("quarantine/archive", QUARANTINED_LINES)
         self.field_quarantine = self.root / "quarantine/fields"
         self.field_fault_counts = self.root / "metrics/field_faults"
@@ -39,7 +42,7 @@ class Warehouse:
 
         self.bronze = self.report_table("bronze/reports", schemas.BRONZE, "year")
         self.silver = self.report_table("silver/reports", schemas.SILVER, "year")
-        self.current_reports = self.table("silver/current", CURRENT_REPORTS, "year")
+        self.current_reports = self.monthly_table("silver/current", CURRENT_REPORTS, "observed_at")
 
         self.station_hourly = self.table("gold/station_hourly", schemas.STATION_HOURLY, "year")
         self.station_daily = self.table("gold/station_daily", schemas.STATION_DAILY, "year")
@@ -57,7 +60,9 @@ class Warehouse:
         self.outlook_metrics = self._by_version("metrics/outlook", schemas.FORECAST_METRICS)
         self.published_metrics = self._by_version("metrics/published", schemas.FORECAST_METRICS)
 
-        self.published = self.table("forecasts/published", PUBLISHED_FORECASTS, "model_version")
+        self.published = self.monthly_table(
+            "forecasts/published", PUBLISHED_FORECASTS, "issue_time", outer="model_version"
+        )
         self.forecast_quarantine = self.table(
             "quarantine/forecasts", REJECTED_FORECASTS | {"batch": "bigint"}, "batch"
         )
@@ -65,6 +70,12 @@ class Warehouse:
     def table(self, name: str, schema: schemas.Schema, *partition_by: str) -> Table:
         return Table(self.root / name, schema, partition_by)
 
+    def monthly_table(
+        self, name: str, schema: schemas.Schema, time: str, *inner: str, outer: str = "year"
+    ) -> Table:
+        """A table of which a batch reads and replaces only the months of ``time`` that it has."""
+        return Table(self.root / name, schema, (outer, MONTH, *inner), month_of=time)
+
     def report_table(self, name: str, schema: schemas.Schema, *partition_by: str) -> Table:
         """A table with a row per report, too large to shuffle merely for the sake of file sizes."""
         return Table(self.root / name, schema, partition_by, rebalance=False)
@@ -74,16 +85,33 @@ class Warehouse:
 
     def save_master(self, master: DataFrame) -> DataFrame:
         write_station_master(master, self.master.uri)
+        if self.master_is_stale():
+            self._mark_refresh("applied")
         return self.read_master()
 
     def read_master(self) -> DataFrame:
+        """The master. Until a refresh has written it, its rows come from the change list."""
+        if self.master_is_stale():
+            changes = self.spark.read.parquet(self.master_changes.uri)
+            return changes.where("change_type != 'removed'").select(*schemas.STATIONS)
         return read_station_master(self.spark, self.master.uri)
 
+    def adopt_master_changes(self) -> None:
+        """Declare the stored change list complete. From here on, it says what the master is."""
+        self._mark_refresh("adopted")
+
+    def master_is_stale(self) -> bool:
+        """Whether a change list was adopted, and the master's files have not yet followed."""
+        return len(self.master_refreshes.names()) % 2 == 1
+
+    def _mark_refresh(self, step: str) -> None:
+        (self.master_refreshes / f"{len(self.master_refreshes.names()) // 2 + 1}.{step}").claim()
+
 
 class DeliveryWarehouse(Warehouse):
     """The same tables, kept up to date by numbered runs that each add one delivery.
 
-    Every run has a partition of its own within each year, which a retry simply writes again.
+    Every run has a partition of its own within each year or month, which a retry writes again.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -91,7 +119,19 @@ class DeliveryWarehouse(Warehouse):
         run = {"run": "int"}
         self.bronze = self.report_table("bronze/reports", schemas.BRONZE | run, "year", "run")
         self.silver = self.report_table("silver/reports", schemas.SILVER | run, "year", "run")
-        self.hourly_totals = self.table("silver/hourly_totals", HOURLY_TOTALS | run, "year", "run")
-        self.station_daily = self.table(
-            "gold/station_daily", schemas.STATION_DAILY | {"last_run": "int"}, "year"
+        self.hourly_totals = self.monthly_table(
+            "silver/hourly_totals", HOURLY_TOTALS | run, "hour_start", "run"
         )
+        self.station_hourly = self.monthly_table(
+            "gold/station_hourly", schemas.STATION_HOURLY, "hour_start"
+        )
+        self.station_daily = self.monthly_table(
+            "gold/station_daily", schemas.STATION_DAILY | {"last_run": "int"}, "obs_date"
+        )
+        self.features = self.monthly_table("gold/features", schemas.FEATURES, "issue_time")
+
+
+def warehouse_at(spark: SparkSession, root: str) -> Warehouse:
+    """The tables below ``root``, as deliveries lay them out if it has had any."""
+    built = Warehouse(spark, root)
+    return DeliveryWarehouse(spark, root) if built.deliveries.exists() else built

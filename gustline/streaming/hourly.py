@@ -36,7 +36,7 @@ class HourlyWindFeed(ReportStreamJob):
 
     def __init__(self, warehouse: Warehouse, master: DataFrame, config: RunConfig) -> None:
         super().__init__(warehouse, master, config)
-        self.table = warehouse.table(f"{self.folder}/hours", REVISABLE_HOURS, "year")
+        self.table = warehouse.monthly_table(f"{self.folder}/hours", REVISABLE_HOURS, "hour_start")
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         totals = wind.hourly_totals(self.to_silver(rows), self.config.air_density)

@@ -21,7 +21,7 @@ class SilverFeed(ReportStreamJob):
     """Appends each distinct report once, however far apart its deliveries are.
 
     Rows keep a digest of their raw text. A repeat has the same time as its original, so a batch
-    is compared only with the digests of the years that it has reports of.
+    is compared only with the digests of the months that it has reports of.
     """
 
     folder = "streams/silver"
@@ -29,12 +29,14 @@ class SilverFeed(ReportStreamJob):
     def __init__(self, warehouse: Warehouse, master: DataFrame, config: RunConfig) -> None:
         super().__init__(warehouse, master, config)
         stored = schemas.SILVER | {"digest": "binary"} | BATCH
-        self.table = warehouse.table(f"{self.folder}/reports", stored, "year", "batch")
+        self.table = warehouse.monthly_table(
+            f"{self.folder}/reports", stored, "observed_at", "batch"
+        )
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         silver = self.to_silver(rows.selectExpr("*", f"{_DIGEST} AS digest"), keep=["digest"])
         with cached(silver.distinct()) as arrived:
-            stored = self.table.read_partitions(self.table.partitions_of(arrived))
+            stored = self.table.read_leaves(self.table.leaves_of(arrived))
             repeats = stored.where(f"batch < {batch:d}").join(
                 broadcast_if_small(arrived.select("digest")), "digest", "left_semi"
             )

@@ -10,6 +10,7 @@ from gustline.operators.joins import broadcast_if_small
 from gustline.operators.verification import with_observed
 from gustline.schemas import Schema
 from gustline.session import cached, run_concurrently
+from gustline.sources.tables import Table
 from gustline.sources.warehouse import Warehouse
 from gustline.streaming.hourly import REVISABLE_HOURS, add_totals
 from gustline.streaming.job import ReportStreamJob
@@ -38,7 +39,7 @@ def interleave(reports: DataFrame, forecast_log: DataFrame) -> DataFrame:
 class ForecastVerifier(ReportStreamJob):
     """Follows ``interleave(reports, forecast_log)``. Either side may come first, or come again.
 
-    Hours and current forecasts are kept in tables of their own, by the year they are about. A
+    Hours and current forecasts are kept in tables of their own, by the month they are about. A
     batch is merged into both, and then the station-hours that it touched are verified afresh.
     Log rows that publishing would quarantine are passed over.
     """
@@ -50,11 +51,13 @@ class ForecastVerifier(ReportStreamJob):
     ) -> None:
         super().__init__(warehouse, master, config)
         self.model_versions = model_versions
-        self.table = warehouse.table(f"{self.folder}/verified", VERIFIED_FORECASTS | _YEAR, "year")
-        self.hours = warehouse.table(f"{self.folder}/hours", REVISABLE_HOURS, "year")
-        self.forecasts = warehouse.table(
-            f"{self.folder}/forecasts", publishing.PUBLISHED_FORECASTS | _YEAR, "year"
-        )
+
+        def table(name: str, schema: Schema, time: str) -> Table:
+            return warehouse.monthly_table(f"{self.folder}/{name}", schema | _YEAR, time)
+
+        self.table = table("verified", VERIFIED_FORECASTS, "valid_time")
+        self.hours = table("hours", REVISABLE_HOURS, "hour_start")
+        self.forecasts = table("forecasts", publishing.PUBLISHED_FORECASTS, "valid_time")
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         reports = self.to_silver(rows.where("report IS NOT NULL").select("report.*"))
@@ -83,9 +86,9 @@ class ForecastVerifier(ReportStreamJob):
         return self._current(stored.unionByName(new))
 
     def _verify(self, touched: DataFrame) -> None:
-        years = self.table.partitions_of(touched)
-        due = self.forecasts.read_partitions(years).join(
+        months = self.table.leaves_of(touched)
+        due = self.forecasts.read_leaves(months).join(
             broadcast_if_small(touched.select(*_CASE)), _CASE, "left_semi"
         )
-        verified = with_observed(due, self.hours.read_partitions(years))
+        verified = with_observed(due, self.hours.read_leaves(months))
         self.table.upsert(verified, publishing.FORECAST_KEY)

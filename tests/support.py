@@ -111,6 +111,22 @@ def data_files(folder: str | Path) -> dict[str, int]:
     return {str(file.relative_to(folder)): file.stat().st_mtime_ns for file in files}
 
 
+@contextmanager
+def other_months_unread(folder: str, month: int) -> Iterator[None]:
+    """Fail if the files of any other month are read or replaced meanwhile."""
+    files = (file for file in Path(folder).rglob("part-*.parquet") if "/month=" in str(file))
+    saved = {file: file.read_bytes() for file in files if f"month={month}" not in file.parts}
+    assert saved
+    # Corrupted on purpose, so that any reader raises.
+    garbage = b"no Parquet file" * 10
+    for file in saved:
+        file.write_bytes(garbage)
+    yield
+    for file, content in saved.items():
+        assert file.read_bytes() == garbage
+        file.write_bytes(content)
+
+
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

@@ -5,13 +5,15 @@ from pathlib import Path
 
 import pytest
 
-from gustline.config import ForecastSettings, TreeSettings, Years
+from gustline.config import ForecastSettings, QualityGate, StationScope, TreeSettings, Years
 from gustline.forecasting.registry import ModelRegistry
+from gustline.operators.gate import GateError
 from gustline.plans import layers
 from gustline.plans.dataset import Dataset
-from gustline.plans.deliveries import apply_delivery
-from gustline.plans.flow import open_warehouse, run_flow
+from gustline.plans.deliveries import apply_delivery, revise_features
+from gustline.plans.flow import backfill_year, open_warehouse, run_flow
 from gustline.plans.merges import cut_by_time
+from gustline.queries import resource, runs
 from gustline.queries.definitions import definition, with_definitions
 from gustline.schemas import HISTORY_HEADER, SchemaError
 from gustline.session import materialize
@@ -19,7 +21,16 @@ from gustline.sources.tables import Table
 from gustline.sources.warehouse import DeliveryWarehouse
 from tests import awkward, rows
 from tests.rows import A, B, at, report
-from tests.support import Stopped, assert_same_rows, data_files, run_sql, stop_once, tuples, values
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    data_files,
+    other_months_unread,
+    run_sql,
+    stop_once,
+    tuples,
+    values,
+)
 
 GOLD = ("station_hourly", "station_daily", "region_daily", "region_monthly")
 
@@ -67,6 +78,92 @@ def test_a_stopped_run_resumes_at_the_stage_that_did_not_finish(
     assert data_files(warehouse.bronze.location.uri).keys().isdisjoint(bronze_files)
 
 
+def test_broken_input_stops_a_run_and_leaves_the_earlier_layers(spark, warehouse, from_files):
+    config = replace(from_files, archive_root=f"{from_files.archive_root}-small")
+
+    def run(text, settings=config):
+        rows.write_files(Path(config.archive_root), {f"2019/{A}.csv": text})
+        run_flow(spark, settings, "gold")
+
+    run(rows.csv_text([report(0, 5)]))
+    stored = [data_files(f"{config.output_root}/{name}") for name in ("bronze", "silver", "gold")]
+    with pytest.raises(GateError, match="quarantined_files 1 of 1"):
+        run("not,a,header")
+    with pytest.raises(GateError, match="usable_wind 1 of 2"):
+        strict = replace(config, gate=QualityGate(min_usable_wind_share=0.6))
+        run(rows.csv_text([report(0), report(1, wnd=None)]), strict)
+    with pytest.raises(GateError, match="master_stations 0 of"):
+        run("", replace(config, stations=StationScope(country="XX")))
+    assert [data_files(f"{config.output_root}/{n}") for n in ("bronze", "silver", "gold")] == stored
+    assert not warehouse.read_master().isEmpty()
+
+
+def test_a_run_that_the_gate_stopped_reads_the_mended_input(spark, warehouse, from_files):
+    config = replace(from_files, archive_root=f"{from_files.archive_root}-small")
+    rows.write_files(Path(config.archive_root), {"a.csv": ""})
+    with pytest.raises(GateError):
+        run_flow(spark, config, "gold", stop_after="gate")
+    rows.write_files(Path(config.archive_root), {"a.csv": rows.csv_text([report(0)])})
+    assert run_flow(spark, config, "gold", stop_after="gate")["gate"]["usable_wind"] == 1
+
+
+def test_a_backfill_reads_only_the_changed_year_of_the_archive(spark, warehouse, from_files):
+    root = Path(f"{from_files.archive_root}-small")
+    texts = {f"2019/{A}.csv": [report(0)], f"2019/{B}.csv": [report(1)], "2020/x.csv": [report(30)]}
+    rows.write_files(root, {path: rows.csv_text(reports) for path, reports in texts.items()})
+    config = replace(from_files, archive_root=str(root))
+    run_flow(spark, config, "gold", stop_after="station_daily")
+    other_year = data_files(f"{warehouse.landing.location.uri}/path_year=2020")
+
+    rows.write_files(root, {f"2019/{A}.csv": rows.csv_text([report(0, 9)] * 2)})
+    (root / f"2019/{B}.csv").unlink()
+    backfill_year(warehouse, warehouse.read_master(), config, 2019)
+    days = tuples(warehouse.station_daily.read(), "year", "report_count", "mean_speed_ms")
+    assert days == [(2019, 2, 9.0), (2020, 1, 5.0)]
+    assert data_files(f"{warehouse.landing.location.uri}/path_year=2020") == other_year != {}
+
+
+def test_queries_over_an_output_root_read_only_its_stored_layers(spark, data, from_tables):
+    run_flow(spark, from_tables, "gold", stop_after="station_hourly")
+    for query in (resource.wind_site_ranking, resource.wind_rose):
+        found = query(spark, from_tables.output_root)
+        assert all(from_tables.output_root in file for file in found.inputFiles())
+        assert_same_rows(found, run_sql(data.folder, definition(query.__name__)))
+
+
+def test_deliveries_lead_to_features_forecasts_and_their_verification(spark, data, config):
+    metrics = runs.delivery_to_verification_run(spark, data.folder, config.output_root)
+    warehouse = open_warehouse(spark, config)
+    features = run_sql(data.folder, definition("feature_table_build"))
+    assert_same_rows(warehouse.features.read(), features)
+
+    speeds = {(s, t): v for s, t, v in tuples(features, "station_id", "issue_time", "speed_ms")}
+    issued = tuples(
+        warehouse.published.read(), "horizon_h", "station_id", "valid_time", "predicted_ms"
+    )
+    found = tuples(metrics, "horizon_h", "forecast_count", "verified_count", "bias_ms")
+    for horizon, row in zip((24, 48, 72), found, strict=True):
+        errors = [v - speeds[s, t] for h, s, t, v in issued if h == horizon and (s, t) in speeds]
+        assert row == (horizon, 3, len(errors), pytest.approx(sum(errors) / len(errors)))
+
+
+def test_a_delivery_of_one_report_leaves_other_months_alone(spark, master, config):
+    warehouse = DeliveryWarehouse(spark, config.output_root)
+
+    def deliver(run, *reports):
+        apply_delivery(warehouse, run, rows.reports(spark, reports), master, config, retries=0)
+        revise_features(warehouse, run, master)
+
+    deliver(1, *(report(-24 * days) for days in (14, 18, 40, 80)))
+    with other_months_unread(config.output_root, month=12):
+        deliver(2, report(-24 * 15, 9))
+    assert tuples(warehouse.features.read(), "issue_time", "target_72", "lag_24")[2:] == [
+        (at(-24 * 18), 9.0, None),
+        (at(-24 * 15), None, None),
+        (at(-24 * 14), None, 9.0),
+    ]
+
+
 def test_stages_done_under_other_settings_are_not_reused(spark, warehouse, from_tables):
     run_flow(spark, from_tables, "gold", stop_after="silver")
     run_flow(spark, replace(from_tables, years=Years(2020, 2020)), "gold", stop_after="silver")

@@ -9,7 +9,7 @@ from gustline.operators import cleaning, features
 from gustline.operators.joins import SALT_COUNT, fits_broadcast, join_lookup
 from gustline.plans.dataset import Dataset
 from gustline.queries import archive, forecasts, layers, quality, resource, stations
-from gustline.session import shared_folder
+from gustline.session import materialize, shared_folder
 from tests import rows
 from tests.support import assert_same_rows, data_dir, physical_plan, session_settings, values
 
@@ -97,6 +97,35 @@ def test_a_large_lookup_spreads_a_hot_key_and_gives_the_same_rows(spark, how):
     assert sum(row.key == 0 for row in placed) > SALT_COUNT / 2
 
 
+def test_salted_copies_are_never_broadcast(spark):
+    lookup = materialize(spark.range(5000).selectExpr("id AS key", "md5(string(id)) AS detail"))
+    facts = spark.range(10**6).selectExpr("id", "id % 50 AS key")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "150k"}):
+        assert not fits_broadcast(lookup)
+        plan = physical_plan(join_lookup(facts, lookup, "key", "id").select("id"))
+    assert "ShuffledHashJoin" in plan and "Broadcast" not in plan
+
+
+def test_unlisted_stations_go_before_any_shuffle_if_the_ids_fit(spark, data):
+    ids = data.master.select("station_id")._jdf.queryExecution().optimizedPlan().stats()
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(ids.sizeInBytes())}):
+        assert not fits_broadcast(data.master.select("station_id", *cleaning.STATION_DETAILS))
+        for result in (data.silver, data.hourly, resource.wind_rose(spark, data.folder)):
+            down_to_reports = physical_plan(result).partition("observations.parquet")[0]
+            first_stage = down_to_reports.rpartition("Exchange hashpartitioning")[2]
+            assert re.search("BroadcastHashJoin.*LeftSemi", first_stage)
+
+
+def test_a_wind_rose_is_reduced_before_it_meets_a_large_master(spark, data):
+    with session_settings(spark, NO_BROADCAST):
+        plan = physical_plan(resource.wind_rose(spark, data.folder))
+    assert "Join" not in plan.partition("observations.parquet")[0].rpartition("partial_count")[2]
+
+
+def test_the_mirror_of_the_archive_is_scanned_once(spark, data):
+    assert physical_plan(archive.archive_file_validation(spark, data.folder)).count("FileScan") == 1
+
+
 @pytest.mark.parametrize("query", [quality.station_metadata_conflicts, resource.wind_ramp_events])
 def test_results_do_not_depend_on_broadcasting(spark, data, query):
     wanted = query(spark, data.folder).toArrow()

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from gustline import schemas
 from gustline.plans.dataset import Dataset
-from gustline.queries.definitions import with_definitions
+from gustline.queries.definitions import definition, with_definitions
 from gustline.session import materialize
 from gustline.sources.archive import ArchiveFolder
 from gustline.sources.warehouse import Warehouse
@@ -22,7 +22,15 @@ from gustline.streaming.silver import SilverFeed
 from gustline.streaming.verification import VERIFIED_FORECASTS, ForecastVerifier, interleave
 from tests import awkward, rows
 from tests.rows import at, report
-from tests.support import assert_same_rows, run_sql, stop_once, tuples, values
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    other_months_unread,
+    run_sql,
+    stop_once,
+    tuples,
+    values,
+)
 
 ARRIVALS = 3
 
@@ -67,9 +75,8 @@ def reports(spark, tmp_path):
     )
 
 
-def test_archive_files_are_decoded_once_however_old(spark, warehouse, follow, tmp_path):
-    root = tmp_path / "the archive"
-    files = {path.replace("/_", "/"): text for path, text in awkward.ARCHIVE.items()}
+def test_archive_files_are_decoded_once_however_old(spark, warehouse, data, follow, tmp_path):
+    root, files = tmp_path / "the archive", awkward.ARCHIVE
     job = ArchiveToBronze(warehouse, ArchiveFolder(spark, rows.write_files(root, {})))
 
     def arrive(number):
@@ -77,14 +84,29 @@ def test_archive_files_are_decoded_once_however_old(spark, warehouse, follow, tm
             rows.write_files(root, {path: files[path]})
             os.utime(root / path, (0, 10**9 // (number + 1)))
 
-    columns = f"replace(file_path, '/_', '/') AS file_path, {', '.join(schemas.BRONZE)}"
-    sql = f"SELECT {columns} FROM decoded_reports"
+    sql = f"SELECT file_path, {', '.join(schemas.BRONZE)} FROM decoded_reports"
     follow(job, arrive, job.new_files, sql, raw_reports="FROM archive_reports")
-    assert values(job.quarantine.read().where("reason != 'empty'"), "reason") == [
-        "bad_header",
-        *["bad_quotes"] * 2,
-        *["wrong_field_count"] * 2,
-    ]
+    quarantined = run_sql(data.folder, definition("archive_quarantine"))
+    assert_same_rows(job.quarantine.read().drop("batch"), quarantined)
+
+
+def test_a_stopped_sweep_and_the_stream_take_no_file_twice(spark, warehouse, monkeypatch, tmp_path):
+    texts = dict.fromkeys(["2019/a.csv", "2019/_b.csv"], rows.csv_text([report(0)]))
+    job = ArchiveToBronze(warehouse, ArchiveFolder(spark, rows.write_files(tmp_path / "in", texts)))
+    stop_once(monkeypatch, job, "apply_batch", after=True)
+    with pytest.raises(Stopped):
+        job.sweep()
+    job.catch_up(job.new_files())
+    assert values(job.read(), "file_path") == sorted(texts)
+
+
+@pytest.mark.parametrize("feed", [SilverFeed, HourlyWindFeed])
+def test_a_batch_of_one_report_leaves_other_months_alone(spark, warehouse, master, config, feed):
+    job = feed(warehouse, master, config)
+    job.apply_batch(rows.reports(spark, [report(-24 * days) for days in (0, 40, 80)]), 0)
+    with other_months_unread(config.output_root, month=12):
+        job.apply_batch(rows.reports(spark, [report(1)]), 1)
+    assert job.read().count() == 4
 
 
 def test_silver_feed_drops_repeats_across_batches(warehouse, stations, config, follow, reports):

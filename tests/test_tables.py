@@ -2,21 +2,24 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from gustline import schemas
 from gustline.functions.sql import named
-from gustline.plans import merges
+from gustline.plans import layers, merges
 from gustline.queries.definitions import definition
+from gustline.sources import warehouse as warehouse_module
 from gustline.sources.station_csv import write_station_master
 from gustline.sources.tables import Table
 from tests import awkward, rows
-from tests.rows import at, forecast, report
+from tests.rows import A, B, C, at, forecast, report
 from tests.support import (
     Stopped,
     assert_same_rows,
     data_files,
+    other_months_unread,
     run_sql,
     session_settings,
     stop_once,
@@ -111,6 +114,47 @@ def test_wrong_schemas_are_refused_on_the_way_in_and_out(warehouse, table, make)
         warehouse.silver.read_checked()
 
 
+def test_a_wrong_schema_in_the_last_year_stops_the_silver_build(spark, warehouse, master, config):
+    layers.build_layers(warehouse, rows.reports(spark, [report(0), report(30)]), master, config)
+    last = Path(warehouse.bronze.location.uri, "year=2020")
+    stored = pq.ParquetFile(next(last.glob("part-*")))
+    assert stored.metadata.row_group(0).column(0).compression == "SNAPPY"
+    renamed = spark.createDataFrame(stored.read()).withColumnRenamed("wind_speed_ms", "speed")
+    renamed.write.parquet(str(last), mode="overwrite")
+    with pytest.raises(schemas.SchemaError, match="year=2020.*wind_speed_ms"):
+        layers.derived_layers(warehouse, master, config)["silver"].build()
+    warehouse.bronze.check(2019)
+
+
+def test_a_merge_of_one_report_reads_and_replaces_one_month(spark, warehouse, master, config):
+    def correct(*reports):
+        merges.merge_corrections(warehouse, rows.reports(spark, reports), master, config)
+
+    correct(*(report(-24 * days) for days in (0, 40, 80)))
+    with other_months_unread(config.output_root, month=12):
+        correct(report(0, 9, received_at=at(99)))
+    assert values(warehouse.current_reports.read(), "wind_speed_ms") == [5, 5, 9]
+
+
+def test_a_refresh_that_fails_midway_loses_no_station_and_no_change(
+    spark, warehouse, master, monkeypatch
+):
+    def fail_midway(stations, path):
+        write_station_master(stations.where("raise_error('lost') IS NULL"), path)
+
+    warehouse.save_master(master)
+    release = rows.history(spark, [rows.listing(1), rows.listing(2, state="OK")])
+    with monkeypatch.context() as patch, pytest.raises(PySparkException, match="lost"):
+        patch.setattr(warehouse_module, "write_station_master", fail_midway)
+        merges.refresh_master(warehouse, release)
+    assert tuples(warehouse.read_master(), "station_id", "state") == [(A, "TX"), (B, "OK")]
+
+    changes = tuples(merges.refresh_master(warehouse, release), "station_id", "change_type")
+    assert changes == [(A, "unchanged"), (B, "changed"), (C, "removed")]
+    assert spark.read.csv(warehouse.master.uri, header=True).count() == 2
+    assert values(merges.refresh_master(warehouse, release), "change_type") == ["unchanged"] * 2
+
+
 def test_corrections_do_not_depend_on_batches_or_their_order(spark, warehouse, config, tmp_path):
     folder = awkward.write(tmp_path / "tables")
     master = spark.createDataFrame(run_sql(folder, definition("station_master_build")))
