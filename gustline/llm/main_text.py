@@ -21,7 +21,9 @@ from gustline.llm.frames import columns_except
 from gustline.llm.html_lines import HEADINGS, LAYOUT_TAGS, PROSE_TAGS, Element, Line, parse_lines
 from gustline.llm.words import strings
 
-# The article is in the innermost element that has this share of the dense text.
+# An element with a headline and this share of the dense text has the article, whatever else is on
+# the page. Within it, the article's core is the innermost element with the second share.
+_ANCHOR_SHARE = 0.1
 _ARTICLE_SHARE = 2 / 3
 # A line that is more link than this is navigation, unless it is a paragraph or a heading.
 _MAX_LINK_SHARE = 0.5
@@ -115,7 +117,13 @@ def _article(
     """The element around the dense lines, widened to take in their headline and sister sections."""
     weight = _summed(dense_chars)
     headlines = _summed(~furniture & [line.block.tag == "h1" for line in lines])
-    *_, core = (block for block in blocks if weight(block) >= _ARTICLE_SHARE * weight(blocks[0]))
+    titled = (block for block in blocks if headlines(block) or block.tag == "article")
+    anchors = [block for block in titled if weight(block) >= _ANCHOR_SHARE * weight(blocks[0])]
+    outer_anchors = {block.parent for block in anchors}
+    innermost = (block for block in anchors if block not in outer_anchors)
+    anchor = max(innermost, key=lambda block: (headlines(block), weight(block)), default=blocks[0])
+    inside = (block for block in blocks if anchor.first <= block.first <= block.end <= anchor.end)
+    *_, core = (block for block in inside if weight(block) >= _ARTICLE_SHARE * weight(anchor))
     if core.tag == "div" and [line.block for line in lines[core.first : core.end]] == [core]:
         core = core.parent  # It only stands in for a paragraph.
     around = [block for block in _lineage(core) if block.tag in LAYOUT_TAGS]
@@ -126,7 +134,8 @@ def _article(
         if article.tag == "main" or (outer.tag in ("html", "body") and article.tag != "section"):
             break
         is_part = headlines(outer) or (article.css_class and kin[outer, article.kind] > 1)
-        if article.tag != "section" and (headlines(article) or not is_part):
+        has_title = headlines(article) or lines[article.first].block.tag in HEADINGS
+        if article.tag != "section" and (has_title or not is_part):
             break
         article = outer
     return article

@@ -28,6 +28,10 @@ LAYOUTS = {
         <div class="user-comments"><article><p>{LONG}</p></article></div>""",
     "no hints": f"""<div><div>{LINKS}</div><div><p>{SHORT}</p></div><div>{HEADLINE}{BODY}</div>
         <div><h3>Remarks</h3>{REMARKS}</div><div>{SHORT}</div></div>""",
+    "long remarks": f"""<div>{HEADLINE}{BODY}</div>
+        <div>{REMARKS.replace(SHORT, BLOCKS[2]) * 3}</div>""",
+    "site name as headline": f"""<div><div><h1>Site</h1></div><div><h2>{TITLE}</h2>{BODY}</div>
+        <div><p>{SHORT}</p></div></div>""",
     "no wrapper": f"{LINKS}<div>{SHORT}</div>{HEADLINE}{BODY}<div>{SHORT}</div>{LINKS}",
     "headline apart": f"<div>{LINKS}</div><div>{HEADLINE}<div>{BODY}</div></div><p>{SHORT}</p>",
     "sections": f"""<div><section>{HEADLINE}{"".join(PARAGRAPHS[:3])}</section>
