@@ -27,6 +27,7 @@ from gustline.llm.words import (
     Alphabet,
     Words,
     caseless,
+    find_sorted,
     ngram_hashes,
     pieces,
     run_starts,
@@ -92,7 +93,7 @@ def find_contamination(
     an empty benchmark. Repeated documents get the same result, and a repeated item counts once.
 
     About ``shard_chars`` characters of the benchmark are indexed and broadcast at a time, which
-    takes some ten bytes each. A larger benchmark takes one pass over the documents per shard.
+    takes about five bytes each. A larger benchmark takes one pass over the documents per shard.
     """
     rows = docs.select(packed_row(docs, CONTAMINATION_COLUMNS))
     return _with_matches(rows, benchmark, matching, shard_chars).selectExpr(
@@ -188,9 +189,15 @@ def _matches(
     """For each text: the item, distance, start and end of every match."""
     words = alphabet.split(list(caseless(texts)))
     closest: list[dict] = [{} for _ in texts]
+    # A text that says the same over and over has few distinct windows, and each is walked once.
+    walked: dict[bytes, set[int]] = {}
     for text, length, starts in _windows(words, index, matching):
         own = words.hashes[words.bounds[text] : words.bounds[text + 1]]
-        for item in _candidates(own, length, starts, index, matching.seed):
+        windows = {own[s : s + length].tobytes().ljust(8 * length): s for s in reversed(starts)}
+        if fresh := {window: s for window, s in windows.items() if window not in walked}:
+            places = np.array(list(fresh.values()))
+            walked.update(zip(fresh, _candidates(own, length, places, index, matching.seed)))
+        for item in set().union(*map(walked.get, windows)):
             pattern = index.items[item].tolist()
             allowed = matching.max_edits(len(pattern))
             low = max(starts.start + length - len(pattern) - allowed, 0)
@@ -228,12 +235,18 @@ def _windows(words: Words, index: _Index, matching: Matching) -> Iterator[tuple[
             yield text[first], length, range(earliest[first], latest[end - 1] + 1)
 
 
-def _candidates(words: np.ndarray, length: int, starts: range, index: _Index, seed: int) -> set:
-    """The items that share a key with one of the windows."""
+def _candidates(
+    words: np.ndarray, length: int, starts: np.ndarray, index: _Index, seed: int
+) -> list[set[int]]:
+    """For each window, the items that share a key with it."""
     repetitions, keys, holders = index.tables[length]
-    excerpt = words[starts.start : starts.stop + length - 1]
-    ours = np.sort(window_keys(excerpt, np.arange(len(starts)), length, repetitions, seed).ravel())
-    ours = ours[run_starts(ours)]
-    first, end = np.searchsorted(keys, ours), np.searchsorted(keys, ours, "right")
+    excerpt = words[starts.min() : starts.max() + length]
+    ours = window_keys(excerpt, starts - starts.min(), length, repetitions, seed).ravel()
+    hits, first = find_sorted(ours, keys)
+    end = np.searchsorted(keys, ours[hits], "right")
     sizes = end - first
-    return set(holders[np.repeat(end - np.cumsum(sizes), sizes) + np.arange(sizes.sum())].tolist())
+    items = holders[np.repeat(end - np.cumsum(sizes), sizes) + np.arange(sizes.sum())]
+    found: list[set[int]] = [set() for _ in starts]
+    for window, item in set(zip(np.repeat(hits % len(starts), sizes).tolist(), items.tolist())):
+        found[window].add(item)
+    return found

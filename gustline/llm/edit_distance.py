@@ -8,6 +8,7 @@ tend to meet again, so that few edits give a small Hamming distance.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from itertools import count
 
@@ -39,12 +40,18 @@ def window_keys(
     rows = np.arange(repetitions)[:, None] * len(words)
     places = rows + starts
     sampled = np.empty((SAMPLED_STEPS, *places.shape), np.intp)
+    due = defaultdict(list)
+    for (stratum, repetition), step in np.ndenumerate(steps):
+        due[int(step)].append((stratum, repetition))
     for step in range(2 * length):
         if step % 64 == 0:
             coins = scrambled(coins)
-        stratum, repetition = np.nonzero(steps == step)
-        sampled[stratum, repetition] = places[repetition]
-        places += (coins.view(np.int64).take(places, mode="clip") >> step % 64) & 1
+        for stratum, repetition in due[step]:
+            sampled[stratum, repetition] = places[repetition]
+        # Each step has a bit of its own, and only the byte that holds it is fetched.
+        if step % 8 == 0:
+            tosses = (coins >> np.uint64(step % 64)).astype(np.uint8)
+        places += tosses.take(places, mode="clip") & (1 << step % 8) != 0
     sampled -= rows
     copied = words.take(sampled, mode="clip") * (sampled < starts + length)
     return combined(copied) ^ salts[:, None]
