@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from gustline.functions.sql import named
+from gustline.functions.sql import literal, named
 from gustline.operators.joins import broadcast_if_small
 from gustline.session import materialize
 
@@ -34,17 +34,19 @@ def sample_rows(rows: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0) -> Data
         sequence(0L, {size:d}L), 0D,
         (total, j) -> total + log1p(-{uniform('-1 - j')}) / (copies - j)
     ))"""
-    winners = materialize(
+    lots = (
         marked.groupBy(*fingerprint)
         .agg(*named(copies="count(*)"))
         .selectExpr("*", f"IF(copies > {size:d}, {next_lowest}, 1D) AS ceiling")
         .selectExpr("*", f"explode(sequence(1L, least(copies, {size:d}))) AS copy")
         .selectExpr(*fingerprint, f"ceiling * {uniform('copy')} AS lot")
-        .orderBy("lot", *fingerprint)
-        .limit(size)
-        .groupBy(*fingerprint)
-        .agg(*named(won="int(count(*))"))
     )
+    # About twice as many lots as are needed reach the final sort. Should too few, the bar rises.
+    bar = (2 * size + 20) / max(rows.count(), 1)
+    while (low := materialize(lots.where(f"lot <= {literal(bar)}"))).count() < size and bar < 1:
+        bar *= 2
+    drawn = low.orderBy("lot", *fingerprint).limit(size)
+    winners = materialize(drawn.groupBy(*fingerprint).agg(*named(won="int(count(*))")))
     return (
         marked.join(broadcast_if_small(winners), list(fingerprint))
         .distinct()
