@@ -66,7 +66,10 @@ def prepare_session(spark: SparkSession) -> SparkSession:
 
 
 def shared_folder(spark: SparkSession) -> Location:
-    """The folder that every executor can reach. Only a local session may leave it unset."""
+    """The folder that every executor can reach.
+
+    Only a local session may leave it unset. It then gets a temporary one, which goes when it ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
@@ -74,6 +77,7 @@ def shared_folder(spark: SparkSession) -> Location:
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="gustline-")
         context.setCheckpointDir(folder)
+        Scratch(spark, folder).remove_at_exit()
     return Location(spark, folder)
 
 
