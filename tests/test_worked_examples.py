@@ -107,6 +107,14 @@ def test_a_wind_that_mirrors_itself_every_day(given):
     assert found["temperature_c", 72] == (47, 47, None)
 
 
+def test_a_forest_predicts_within_its_train_labels_however_strong_the_wind(given):
+    calm = [report(hour - 400, 2 + hour % 5) for hour in range(300)]
+    storm = [report(hour + 100, 40) for hour in range(60)]
+    run = given(observations=calm + storm)
+    predicted = values(run(models.forest_wind_forecast), "predicted_ms")
+    assert len(predicted) == 12 and 2 <= predicted[0] <= predicted[-1] <= 6
+
+
 def test_a_site_is_ranked_from_its_168th_hour_and_ties_go_by_id(given):
     spans = {B: 168, A: 168, C: 167}
     series = [report(h, 2 + 2 * (h % 2), station=s) for s, n in spans.items() for h in range(n)]
