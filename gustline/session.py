@@ -33,6 +33,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # Lets one job reuse the classes that were generated for another.
     "spark.sql.codegen.useIdInClassName": "false",
+    # Arrow batches lie outside the heap, in the executor and again in each Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Lets adaptive execution size the partitions of a cached batch.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
