@@ -8,12 +8,11 @@ search. The template's markers are tokens of their own, so that no token straddl
 from __future__ import annotations
 
 import hashlib
-import os
 import re
-from collections.abc import Callable, Collection, Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby, islice
-from operator import itemgetter
+from itertools import groupby, islice, pairwise, permutations
+from operator import attrgetter, itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -21,19 +20,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
+from gustline.llm.tokens import Encoder, edges, load_encoder
+from gustline.llm.words import pieces
 from gustline.operators.joins import broadcast_if_small
 from gustline.session import materialize
 
-DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 TURNS_PER_PART = 4096
 
 _FORMATTED = """part long, n_turns long, text string, input_ids array<int>,
     loss_mask array<boolean>, token_starts array<int>, token_ends array<int>"""
 _DIGESTS = """n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
     formatted_chars long, n_tokens long, loss_tokens long"""
-_ROWS_AT_ONCE = 256
+_DIGESTS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -55,6 +54,8 @@ class ChatTemplate:
             raise ValueError("control strings must differ, have two characters and no backslash")
         if any(marker[0] in other[1:] for marker in self.markers for other in self.markers):
             raise ValueError("the first character of a marker must not occur inside any marker")
+        if any(one.startswith(other) for one, other in permutations(self.markers, 2)):
+            raise ValueError("a marker must not begin with another")
 
     @property
     def markers(self) -> tuple[str, str, str]:
@@ -62,11 +63,13 @@ class ChatTemplate:
 
     def escape(self, text: str) -> str:
         controls = (*self.markers, *self.reserved)
+        if "\\" not in text and not any(control in text for control in controls):
+            return text
         starts = "|".join(f"{re.escape(c[0])}(?={re.escape(c[1:])})" for c in controls)
         return re.sub(rf"\\|{starts}", r"\g<0>\\", text)
 
     def unescape(self, text: str) -> str:
-        return re.sub(r"(?s)\\(.)", r"\1", text)
+        return re.sub(r"(?s)\\(.)", r"\1", text) if "\\" in text else text
 
     def render(self, turns: Iterable[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:
         """The text of some turns, each a role and a text, and where each turn's text lies in it."""
@@ -80,22 +83,39 @@ class ChatTemplate:
 
     def parse(self, rendered: str) -> list[tuple[str, str]]:
         """The turns that ``render`` was given."""
-        turns = re.findall("(?s){}(.*?){}(.*?){}".format(*map(re.escape, self.markers)), rendered)
-        return [(self.unescape(role), self.unescape(text)) for role, text in turns]
-
-
-def load_tokenizer(template: ChatTemplate, path: str | None = None) -> Tokenizer:
-    """A ``tokenizers`` file, by default from ``TOKENIZER_DIR``, with the markers added."""
-    tokenizer = Tokenizer.from_file(path or f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_TOKENIZER}")
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    # A post-processor may trim white space off the offsets.
-    tokenizer.post_processor = None
-    tokenizer.add_special_tokens(list(template.markers))
-    special = {t.content for t in tokenizer.get_added_tokens_decoder().values() if t.special}
-    if unguarded := special - {*template.markers, *template.reserved}:
+        turns = (turn.removeprefix(self.turn_start) for turn in rendered.split(self.turn_end)[:-1])
+        halves = (turn.partition(self.text_start) for turn in turns)
+        return [(self.unescape(role), self.unescape(text)) for role, _, text in halves]
+
+
+@dataclass(frozen=True)
+class _Rendered:
+    """A part of a conversation, and the spans of its text that are to be learned."""
+
+    conv_id: object
+    part: int
+    n_turns: int
+    text: str
+    learned: list[tuple[int, int]]
+
+
+@dataclass(frozen=True)
+class _Masked:
+    """A formatted part as it is read back: the spans of its text that lie under the mask."""
+
+    conv_id: object
+    text: str
+    learned: list[tuple[int, int]]
+    n_tokens: int
+    loss_tokens: int
+
+
+def load_tokenizer(template: ChatTemplate, path: str | None = None) -> Encoder:
+    """A vocabulary with the template's markers, all of whose special tokens it escapes."""
+    encoder = load_encoder(template.markers, path)
+    if unguarded := encoder.special - {*template.markers, *template.reserved}:
         raise ValueError(f"the template must reserve {sorted(unguarded)}")
-    return tokenizer
+    return encoder
 
 
 def format_conversations(
@@ -115,40 +135,46 @@ def format_conversations(
 
     A null role or text is empty. A null turn number comes after all others, and rows with the same
     number are ordered by role and text. A repeated row is one more turn, rows with a null
-    ``conv_id`` are one conversation, and other columns are ignored.
+    ``conv_id`` are one conversation, bytes that are not UTF-8 become U+FFFD, and other columns are
+    ignored. ``tokenizer_path`` names a ``.tiktoken`` file of ranks or a ``tokenizers`` file.
     """
     tokenizer = load_tokenizer(template, tokenizer_path)
     overhang = len(template.turn_end) if learn_turn_end else 0
+    schema, types = _keyed_schema(turns, _FORMATTED)
 
-    def formatted(rows: Iterator[dict]) -> Iterator[tuple]:
-        for key, group in groupby(rows, itemgetter("conv_id", "part")):
-            said = [(row["role"], row["text"]) for row in group]
+    def rendered(batches: Iterator[pa.RecordBatch]) -> Iterator[_Rendered]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for key, group in groupby(rows, itemgetter(0, 1)):
+            said = [(role, text) for *_, role, text in group]
             text, spans = template.render(said)
-            encoding = tokenizer.encode(text, add_special_tokens=False)
-            starts, ends = np.array(encoding.offsets, np.int32).T
             learned = (span for span, (role, _) in zip(spans, said) if role in loss_roles)
-            mask = span_mask(starts, ends, [(start, end + overhang) for start, end in learned])
-            yield *key, len(said), text, encoding.ids, mask, starts, ends
+            yield _Rendered(*key, len(said), text, [(a, b + overhang) for a, b in learned])
+
+    def formatted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for parts in pieces(rendered(batches), length=lambda part: len(part.text)):
+            yield pa.record_batch(_encoded(parts, tokenizer), schema=types)
 
-    ordered = (
+    return (
         turns.select(
             "conv_id",
             _part(turns_per_part),
             "turn",
-            *(F.expr(f"coalesce(string({name}), '') AS {name}") for name in ("role", "text")),
+            F.expr("coalesce(make_valid_utf8(string(role)), '') AS role"),
+            F.expr("coalesce(make_valid_utf8(string(text)), '') AS text"),
         )
         .repartition("conv_id", "part")
         .sortWithinPartitions("conv_id", "part", "turn", "role", "text")
+        .drop("turn")
+        .mapInArrow(formatted, schema)
     )
-    return _map_rows(ordered, formatted, _FORMATTED)
 
 
 def span_mask(starts: np.ndarray, ends: np.ndarray, spans: list[tuple[int, int]]) -> np.ndarray:
     """Which of the tokens, given by their sorted offsets, overlap one of the sorted ``spans``."""
+    lows, highs = np.array([(a, b) for a, b in spans if a < b], np.int64).reshape(-1, 2).T
     mask = np.zeros(len(starts), bool)
-    for start, end in spans:
-        if start < end:
-            mask[np.searchsorted(ends, start, "right") : np.searchsorted(starts, end)] = True
+    for first, end in zip(np.searchsorted(ends, lows, "right"), np.searchsorted(starts, highs)):
+        mask[first:end] = True
     return mask
 
 
@@ -169,10 +195,14 @@ def audit_formatting(
         rows = turns.join(broadcast_if_small(long), F.expr("conv_id <=> long_id"), how)
         return format_conversations(rows, template, tokenizer_path, turns_per_part=turns_per_part)
 
-    def digests(rows: Iterator[dict]) -> Iterator[tuple]:
-        for conv_id, parts in groupby(rows, itemgetter("conv_id")):
-            yield conv_id, *_read_back(parts, template)
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        masked = (part for batch in batches for part in _masked_parts(batch))
+        whole = groupby(masked, attrgetter("conv_id"))
+        results = ((conv_id, *_read_back(parts, template)) for conv_id, parts in whole)
+        while chunk := list(islice(results, _DIGESTS_AT_ONCE)):
+            yield pa.record_batch(list(zip(*chunk)), schema=types)
 
+    schema, types = _keyed_schema(turns, _DIGESTS)
     turns = turns.select("conv_id", "turn", "role", "text")
     part = _part(turns_per_part)
     spread = turns.groupBy(F.col("conv_id").alias("long_id")).agg(
@@ -183,45 +213,58 @@ def audit_formatting(
     if not long.isEmpty():
         gathered = formatted("left_semi").repartition("conv_id")
         parts = parts.union(gathered.sortWithinPartitions("conv_id", "part"))
-    return _map_rows(parts.drop("input_ids"), digests, _DIGESTS)
+    return parts.drop("input_ids").mapInArrow(digests, schema)
 
 
 def _part(turns_per_part: int) -> Column:
     return F.expr(f"coalesce(bigint(turn) div {turns_per_part:d}, {2**63 - 1})").alias("part")
 
 
-def _read_back(parts: Iterable[dict], template: ChatTemplate) -> tuple:
+def _keyed_schema(turns: DataFrame, columns: str) -> tuple[StructType, pa.Schema]:
+    schema = StructType([turns.schema["conv_id"], *StructType.fromDDL(columns)])
+    return schema, to_arrow_schema(schema)
+
+
+def _encoded(parts: list[_Rendered], tokenizer: Encoder) -> list:
+    """The columns of the formatted rows."""
+    *keys, texts = zip(*map(attrgetter("conv_id", "part", "n_turns", "text"), parts))
+    tokens, origins = tokenizer.encode(texts), edges(texts)[:-1].tolist()
+    spans = [(at + a, at + b) for at, part in zip(origins, parts) for a, b in part.learned]
+    mask = span_mask(tokens.starts, tokens.ends, spans)
+    origin = np.repeat(origins, np.diff(tokens.bounds))
+    ids, starts, ends = map(np.int32, (tokens.ids, tokens.starts - origin, tokens.ends - origin))
+    bounds = np.int32(tokens.bounds)
+    return [*keys, texts, *(pa.ListArray.from_arrays(bounds, v) for v in (ids, mask, starts, ends))]
+
+
+def _masked_parts(batch: pa.RecordBatch) -> Iterator[_Masked]:
+    """A row begins with a marker that is never learned, so no run of the mask spans two rows."""
+    mask, starts, ends = (
+        batch[name].flatten().to_numpy(zero_copy_only=False)
+        for name in ("loss_mask", "token_starts", "token_ends")
+    )
+    n_tokens = batch["loss_mask"].value_lengths().to_pylist()
+    first, end = np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2).T
+    spans, sizes = list(zip(starts[first].tolist(), ends[end - 1].tolist())), (end - first).tolist()
+    runs = pairwise(np.searchsorted(first, np.cumsum([0, *n_tokens])).tolist())
+    rows = zip(batch["conv_id"].to_pylist(), batch["text"].to_pylist(), n_tokens, runs)
+    for conv_id, text, count, (a, b) in rows:
+        yield _Masked(conv_id, text, spans[a:b], count, sum(sizes[a:b]))
+
+
+def _read_back(parts: Iterable[_Masked], template: ChatTemplate) -> tuple:
     of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
-    n_turns, loss_chars, sizes = 0, 0, np.zeros(3, np.int64)
+    n_turns = loss_chars = n_chars = n_tokens = loss_tokens = 0
     for part in parts:
-        text, mask = part["text"], np.array(part["loss_mask"])
-        starts, ends = part["token_starts"], part["token_ends"]
-        for role, said in template.parse(text):
+        for role, said in template.parse(part.text):
             of_turns.update(f"{role}\n{said}\n".encode())
             n_turns += 1
-        for first, end in np.flatnonzero(np.diff(mask, prepend=False, append=False)).reshape(-1, 2):
-            learned = template.unescape(text[starts[first] : ends[end - 1]])
+        for start, end in part.learned:
+            learned = template.unescape(part.text[start:end])
             of_loss.update(learned.encode())
             loss_chars += len(learned)
-        sizes += [len(text), len(mask), mask.sum()]
+        n_chars += len(part.text)
+        n_tokens += part.n_tokens
+        loss_tokens += part.loss_tokens
+    sizes = n_chars, n_tokens, loss_tokens
     return n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), *sizes
-
-
-def _map_rows(
-    rows: DataFrame, convert: Callable[[Iterator[dict]], Iterator[tuple]], columns: str
-) -> DataFrame:
-    """Stream each partition through ``convert``, whose tuples are ``conv_id`` and ``columns``."""
-    schema = StructType([rows.schema["conv_id"], *StructType.fromDDL(columns)])
-    row_type = pa.struct(to_arrow_schema(schema))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = convert(
-            row
-            for batch in batches
-            for start in range(0, len(batch), _ROWS_AT_ONCE)
-            for row in batch.slice(start, _ROWS_AT_ONCE).to_pylist()
-        )
-        while chunk := list(islice(results, _ROWS_AT_ONCE)):
-            yield pa.RecordBatch.from_struct_array(pa.array(chunk, row_type))
-
-    return rows.mapInArrow(run, schema)

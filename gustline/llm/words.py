@@ -7,13 +7,16 @@ spaces, each character is a word.
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 
+Text = TypeVar("Text")
+
 # Texts are worked on in pieces of about this many characters, which fit a processor's cache.
 PIECE_CHARS = 1 << 17
 
@@ -118,12 +121,14 @@ def caseless(texts: Iterable[str]) -> Iterator[str]:
     return (text.replace("ß", "ss").replace("ς", "σ") for text in texts)
 
 
-def pieces(texts: Iterable[str], chars: int = PIECE_CHARS) -> Iterator[list[str]]:
+def pieces(
+    texts: Iterable[Text], chars: int = PIECE_CHARS, length: Callable[[Text], int] = len
+) -> Iterator[list[Text]]:
     """Consecutive whole texts, until they have ``chars`` characters together."""
     piece, size = [], 0
     for text in texts:
         piece.append(text)
-        size += len(text) + 1
+        size += length(text) + 1
         if size >= chars:
             yield piece
             piece, size = [], 0

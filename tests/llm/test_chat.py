@@ -1,6 +1,7 @@
 """Chat formatting by exact round trips. All conversations are made up for the tests."""
 
 import hashlib
+import os
 
 import numpy as np
 import pytest
@@ -21,6 +22,11 @@ from tests.support import assert_same_rows, tuples
 TEMPLATE = ChatTemplate()
 NASTY = [*TEMPLATE.markers, "<|endoftext|>", "<", "\\", "turn>", "/", "\n", " ", "😀", "é", "a"]
 TEXTS = st.lists(st.sampled_from(NASTY), max_size=8).map("".join)
+VOCABULARIES = ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken", "byte_bpe_50k.json"]
+
+
+def vocabulary(name):
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def turns(spark, records):
@@ -46,24 +52,44 @@ def test_the_mask_takes_every_token_that_overlaps_a_span():
     assert span_mask(starts, ends, [(1, 1), (5, 6), (10, 11)]).tolist() == [0, 0, 1, 1, 0, 1]
 
 
+def test_offsets_from_token_lengths_are_those_that_a_tokenizer_reports():
+    writer, parts = Writer(24), [*NASTY, "漢字", "  ", "\n\n", "it's", "12", "\u00a0", "\0"]
+    texts = ["".join(writer.choices(parts, k=n % 40)) for n in range(400)]
+    ours = load_tokenizer(TEMPLATE).encode(texts)
+    theirs = load_tokenizer(TEMPLATE, vocabulary("byte_bpe_50k.json")).encode(texts)
+    for name, column in vars(ours).items():
+        assert column.tolist() == getattr(theirs, name).tolist()
+
+
+@pytest.mark.parametrize("character", [" ", "a", "=", "漢"])
+def test_a_million_of_one_character_are_encoded_whole(character):
+    text, tokenizer = character * 1_200_000 + "1", load_tokenizer(TEMPLATE)
+    tokens = tokenizer.encode([text])
+    assert tokens.ends[-1] == len(text)
+    assert sha256(tokenizer.decode(tokens.ids.tolist())) == sha256(text)
+
+
 @pytest.mark.parametrize("learn_turn_end", [False, True])
-def test_masked_tokens_decode_to_just_what_the_assistant_said(spark, learn_turn_end):
-    writer, tokenizer = Writer(25), load_tokenizer(TEMPLATE)
+@pytest.mark.parametrize("name", VOCABULARIES)
+def test_masked_tokens_decode_to_just_what_the_assistant_said(spark, name, learn_turn_end):
+    writer, tokenizer = Writer(25), load_tokenizer(TEMPLATE, vocabulary(name))
     said = [
         (writer.choice(["system", "user", "assistant"]), "".join(writer.choices(NASTY, k=n % 9)))
         for n in range(200)
     ]
     records = [(n // 10, n, *turn) for n, turn in enumerate(said)]
     shuffled = turns(spark, writer.sample(records, len(records)))
-    rows = format_conversations(shuffled, learn_turn_end=learn_turn_end).collect()
+    rows = format_conversations(
+        shuffled, tokenizer_path=vocabulary(name), learn_turn_end=learn_turn_end
+    ).collect()
     assert len(rows) == 20
     for row in rows:
         own = said[row.conv_id * 10 :][:10]
-        assert TEMPLATE.parse(tokenizer.decode(row.input_ids, skip_special_tokens=False)) == own
+        assert TEMPLATE.parse(tokenizer.decode(row.input_ids)) == own
         masked = [token for token, counts in zip(row.input_ids, row.loss_mask) if counts]
         ending = TEMPLATE.turn_end * learn_turn_end
         answers = [TEMPLATE.escape(text) + ending for role, text in own if role == "assistant"]
-        assert tokenizer.decode(masked, skip_special_tokens=False) == "".join(answers)
+        assert tokenizer.decode(masked) == "".join(answers)
 
 
 def test_nulls_ties_repeats_and_long_texts(spark):
@@ -87,6 +113,11 @@ def test_nulls_ties_repeats_and_long_texts(spark):
     assert audit_formatting(turns(spark, [])).isEmpty()
 
 
+def test_bytes_that_are_not_text_are_replaced(spark):
+    rows = spark.sql("SELECT 'a' AS conv_id, 0 AS turn, 'assistant' AS role, string(X'6FFF') text")
+    assert tuples(audit_formatting(rows), "conv_id", "loss_sha256") == [("a", sha256("o\ufffd"))]
+
+
 def test_a_huge_conversation_is_shared_out_in_parts_that_add_up_to_it(spark):
     records = [(n % 3 and n, n, ["user", "assistant"][n % 2], f"turn {n} ") for n in range(600)]
     rows = turns(spark, records)
@@ -96,7 +127,8 @@ def test_a_huge_conversation_is_shared_out_in_parts_that_add_up_to_it(spark):
 
 
 def test_templates_that_could_be_forged_are_refused():
-    for settings in ({"turn_start": "###"}, {"turn_end": "<turn>"}, {"text_start": "\n"}):
+    forgeable = [{"turn_start": "###"}, {"turn_end": "<turn>"}, {"text_start": "\n"}]
+    for settings in (*forgeable, {"turn_end": "<turn>end"}):
         with pytest.raises(ValueError):
             ChatTemplate(**settings)
     with pytest.raises(ValueError, match="endoftext"):
