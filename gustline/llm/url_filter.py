@@ -2,7 +2,7 @@
 
 A list is a log of dated entries, which become intervals of validity. A capture names the rules that
 could cover it, which are the ends of its host with the beginnings of its path. It meets the
-intervals in an equi-join on those, and keeps the ones that held at its time.
+intervals in an equi-join on rule and cell of time, and keeps the ones that held at its time.
 """
 
 from __future__ import annotations
@@ -26,6 +26,13 @@ _URL = (
 )
 _IP_ADDRESS = r"^(\[.*|[0-9.]*)$"
 
+# Cells of time are 16 ** scale milliseconds long. Open ends lie beyond any timestamp.
+_SCALE_BITS = 4
+_FOREVER = 1 << 55
+
+_HELD = """if(capture.time IS NULL, valid_to IS NULL,
+    coalesce(valid_from <= capture.time, true) AND coalesce(capture.time < valid_to, true))"""
+
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
     """When each ``rule`` of each list ``blocks`` or allows: ``valid_from`` to before ``valid_to``.
@@ -44,20 +51,23 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         F.expr("timestamp(effective_at) AS valid_from"),
         F.expr(f"timestamp({expiry}) AS expiry"),
     )
-    history = Window.partitionBy("list_name", "rule")
-    history = history.orderBy("valid_from", "precedence", F.asc_nulls_last("expiry"))
-    return (
+    decisions = (
         dated.where("size(labels) > 0 AND precedence > 0")
         .withColumn("rule", _rule(F.col("labels"), F.col("segments")))
-        .withColumn("valid_to", F.least("expiry", F.lead("valid_from").over(history)))
-        .withColumn("superseded", F.lead(F.col("valid_from").isNull(), 1, False).over(history))
-        .where("precedence > 1 AND NOT superseded AND coalesce(valid_from < valid_to, true)")
+        .withColumns({"n_labels": F.size("labels"), "n_segments": F.size("segments")})
+        .groupBy("list_name", "rule", "n_labels", "n_segments", "valid_from")
+        .agg(F.expr("max(struct(precedence, expiry IS NULL AS lasts, expiry)) AS decision"))
+    )
+    return (
+        _with_next_change(decisions)
+        .withColumn("valid_to", F.least("decision.expiry", "next_change"))
+        .where("decision.precedence > 1 AND coalesce(valid_from < valid_to, true)")
         .selectExpr(
             "list_name",
             "rule",
-            "size(labels) AS n_labels",
-            "size(segments) AS n_segments",
-            f"precedence = {len(ACTIONS)} AS blocks",
+            "n_labels",
+            "n_segments",
+            f"decision.precedence = {len(ACTIONS)} AS blocks",
             "valid_from",
             "valid_to",
         )
@@ -89,12 +99,10 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         .withColumn("labels", F.expr("slice(labels, -n_labels, n_labels)"))
         .select("capture", _rule(F.col("labels"), F.expr("slice(segments, 1, depth)")))
     )
-    held = """if(capture.time IS NULL, valid_to IS NULL,
-        coalesce(valid_from <= capture.time, true) AND coalesce(capture.time < valid_to, true))"""
     deciding = "struct(-n_labels, -n_segments, NOT blocks AS allows, list_name, rule, valid_from)"
     verdicts = materialize(
-        join_lookup(rules, intervals, "rule", spread_by="capture")
-        .where(held)
+        nearby_intervals(rules, intervals)
+        .where(_HELD)
         .groupBy("capture")
         .agg(F.expr(f"min({deciding}) AS entry"))
     )
@@ -108,6 +116,45 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     )
 
 
+def nearby_intervals(rules: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Join each ``rule`` of a ``capture`` with its intervals around ``capture.time``.
+
+    An interval is filed in the one or two cells of the finest scale whose cells are as long as it
+    is. A list's intervals for a rule do not overlap, so a cell has about 16 of them at most. A
+    capture therefore meets only a few for each scale, however long the history of its rule is.
+    """
+
+    def cell(millis: str) -> str:
+        return f"shiftright({millis}, {_SCALE_BITS} * scale)"
+
+    scaled = intervals.selectExpr(
+        "*",
+        f"coalesce(unix_millis(valid_from), -{_FOREVER}) AS low",
+        f"coalesce(unix_millis(valid_to), {_FOREVER}) AS high",
+        f"int(ceil(length(bin(high - low)) / {_SCALE_BITS})) AS scale",
+    )
+    scales = scaled.groupBy("rule").agg(F.collect_set("scale").alias("scales"))
+    cells = f"explode(sequence({cell('low')}, {cell('high')})) AS cell"
+    filed = scaled.selectExpr(*intervals.columns, "scale", cells)
+    probes = (
+        join_lookup(rules, materialize(scales), "rule", spread_by="capture")
+        .selectExpr("capture", "rule", "explode(scales) AS scale")
+        .withColumn("cell", F.expr(cell(f"coalesce(unix_millis(capture.time), {_FOREVER})")))
+    )
+    return join_lookup(probes, materialize(filed), ["rule", "scale", "cell"], spread_by="capture")
+
+
+def _with_next_change(decisions: DataFrame) -> DataFrame:
+    """Add when a rule's list next decides on it. Only one row per day of a history has to meet."""
+    # Inside a struct, a null joins with itself.
+    days = decisions.selectExpr("*", "struct(list_name, rule, date(valid_from) AS date) AS day")
+    history = Window.partitionBy("day.list_name", "day.rule").orderBy("day.date")
+    later = days.groupBy("day").agg(F.min("valid_from").alias("first_change"))
+    later = later.select("day", F.lead("first_change").over(history).alias("later_change"))
+    same_day = F.lead("valid_from").over(Window.partitionBy("day").orderBy("valid_from"))
+    return days.join(later, "day").withColumn("next_change", F.coalesce(same_day, "later_change"))
+
+
 def _url_parts(url: str) -> tuple[Column, Column]:
     """The ``labels`` of the host, an IP address being one, and the ``segments`` of the path."""
     host, path = F.lower(F.regexp_extract(url, _URL, 1)), F.rtrim(F.regexp_extract(url, _URL, 2))

@@ -5,7 +5,7 @@ from datetime import UTC, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from gustline.llm.url_filter import judge_captures, validity_intervals
+from gustline.llm.url_filter import judge_captures, nearby_intervals, validity_intervals
 from tests.llm.corpus import Writer, by_id
 from tests.support import session_settings, tuples
 
@@ -100,6 +100,21 @@ def test_verdicts_equal_a_replay_of_the_lists(spark, broadcast_limit):
     assert [(r.blocked, r.list_name, r.rule) for r in found] == [replayed(*f) for f in fetched]
 
 
+def test_a_capture_meets_only_a_few_intervals_of_a_long_history(spark):
+    # Blocked for every other eighth of a day, around the instant at which Unix time is zero.
+    first = (datetime(1970, 1, 1, tzinfo=UTC) - day(0)).days - 250
+    log = [("x", "a.test", ["block", "remove"][n % 2], first + n / 8, None) for n in range(4001)]
+    steps = range(-3, 8010, 7)
+    lists = entries(spark, log)
+    rows = captures(spark, [("a.test", first + step / 16) for step in steps])
+    expected = [step >= 8000 or (step >= 0 and step % 4 < 2) for step in steps]
+    assert [row.blocked for row in by_id(judge_captures(rows, lists), "id")] == expected
+
+    rules = rows.selectExpr("struct(url, fetched_at AS time) AS capture", "url AS rule")
+    met = nearby_intervals(rules, validity_intervals(lists)).groupBy("capture").count()
+    assert met.agg(F.max("count")).first()[0] <= 18
+
+
 def test_empty_tables_repeated_rows_and_clashing_columns(spark):
     rows = captures(spark, [("http://a.test/" + "x/" * 5000, 1)])
     rows = rows.union(rows).withColumns({"capture": F.lit("mine"), "Blocked": F.lit("stale")})
