@@ -37,8 +37,11 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
 
 def salt(rows: DataFrame, spread_by: str) -> Column:
     """Deals one key's rows over all shuffle partitions, the same way when a task is run again."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.pmod(F.xxhash64(spread_by), F.lit(4 * partitions))
+    return F.pmod(F.xxhash64(spread_by), F.lit(_n_salts(rows)))
+
+
+def _n_salts(rows: DataFrame) -> int:
+    return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def with_group_totals(
@@ -60,6 +63,29 @@ def with_group_totals(
     return salted.join(whole, [*keys, "salt"]).drop("salt")
 
 
+def with_total_before(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
+) -> DataFrame:
+    """Give each row the sum of ``value`` over the earlier rows of its group, of any size.
+
+    ``order`` begins with a 64-bit hash, whose leading bits cut a group into even stretches. Each
+    is summed by itself, and only the totals of the stretches meet.
+    """
+
+    def before(*group: str, by: Sequence[str]) -> Column:
+        so_far = Window.partitionBy(*group).orderBy(*by).rowsBetween(Window.unboundedPreceding, 0)
+        return F.sum(value).over(so_far) - F.col(value)
+
+    cut = rows.withColumn("stretch", F.shiftright(order[0], 64 - _n_salts(rows).bit_length()))
+    totals = cut.groupBy(*keys, "stretch").agg(F.sum(value).alias(value))
+    starts = totals.select(*keys, "stretch", before(*keys, by=["stretch"]).alias(name))
+    return (
+        cut.join(starts, [*keys, "stretch"])
+        .withColumn(name, F.col(name) + before(*keys, "stretch", by=order))
+        .drop("stretch")
+    )
+
+
 def sparsely_numbered(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
     """Number the rows so that the numbers rise with ``order``, leaving gaps.
 

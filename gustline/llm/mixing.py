@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gustline.llm.frames import SPACED_WORD, packed_row
+from gustline.llm.frames import SPACED_WORD, packed_row, with_total_before
 from gustline.operators.joins import join_lookup
 from gustline.session import materialize
 
@@ -150,16 +150,14 @@ def _bisect_exponent(sources: DataFrame, target: MixTarget, budget: float) -> tu
 
 def _block_schedule(blocks: DataFrame, weights: DataFrame, seed: int) -> DataFrame:
     """Each reading of a block, with the tokens that its source has given before it."""
-    permuted = (
-        Window.partitionBy("source", "epoch")
-        .orderBy(F.xxhash64(F.lit(seed), "source", "epoch", "block"), "block")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    before = F.expr("epoch * source_tokens - tokens") + F.sum("tokens").over(permuted)
-    return (
+    readings = (
         join_lookup(blocks, weights, "source", spread_by="block")
         .withColumn("epoch", F.expr("explode(sequence(0, int(budget / source_tokens)))"))
-        .withColumn("tokens_before", before)
+        .withColumn("turn", F.xxhash64(F.lit(seed), "source", "epoch", "block"))
+    )
+    return (
+        with_total_before(readings, ["source", "epoch"], ["turn", "block"], "tokens", "in_epoch")
+        .withColumn("tokens_before", F.expr("epoch * source_tokens + in_epoch"))
         .where("tokens_before < budget")
-        .drop("tokens", "source_tokens")
+        .drop("tokens", "source_tokens", "turn", "in_epoch")
     )

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from gustline.llm.frames import with_total_before
 from gustline.llm.mixing import MixTarget, mix_sources, source_weights
 from tests.llm.corpus import Writer, documents
 from tests.support import assert_same_rows
@@ -55,3 +56,12 @@ def test_a_mix_spends_each_budget_evenly_however_the_input_is_partitioned(spark)
         readings = Counter(row["doc_id"] for row in drawn)
         fewest = min(readings.values()) if len(readings) == size else 0
         assert max(readings.values()) <= min(fewest + 1, 4)
+
+
+def test_totals_over_stretches_equal_one_window_over_the_whole_group(spark):
+    rows = spark.range(3000).selectExpr(
+        "id", "if(id % 3 = 0, id % 7, 0) AS key", "xxhash64(id div 2) AS lot", "id % 11 AS tokens"
+    )
+    whole = "sum(tokens) OVER (PARTITION BY key ORDER BY lot, id) - tokens AS earlier"
+    found = with_total_before(rows, ["key"], ["lot", "id"], "tokens", "earlier")
+    assert_same_rows(found.select("id", "earlier"), rows.selectExpr("id", whole))
