@@ -85,9 +85,9 @@ class Commands:
         print(json.dumps(record, indent=2))
 
     def correct(self) -> None:
-        """Merge resent and corrected reports into the table of current reports."""
+        """Merge resent and corrected reports into the current reports and their daily wind."""
         raw = self.spark.read.parquet(self.args.reports)
-        merges.merge_corrections(self.warehouse, raw, self.master, self.config)
+        merges.apply_corrections(self.warehouse, raw, self.master, self.config)
 
     def backfill(self) -> None:
         """Rebuild one year of the stored layers, from the delivered or the configured reports."""

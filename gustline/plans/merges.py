@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 
 from gustline.config import STANDARD_AIR_DENSITY, RunConfig, StationScope
 from gustline.functions.sql import literal
-from gustline.operators import cleaning, corrections, publishing, stations
-from gustline.session import run_concurrently
+from gustline.operators import cleaning, corrections, publishing, stations, wind
+from gustline.operators.joins import join_lookup
+from gustline.session import materialize, run_concurrently
 from gustline.sources.tables import save
 from gustline.sources.warehouse import Warehouse
 
@@ -35,6 +36,28 @@ def merge_corrections(
     )
 
 
+def apply_corrections(
+    warehouse: Warehouse, raw: DataFrame, master: DataFrame, config: RunConfig
+) -> None:
+    """``merge_corrections``, then work out the batch's station-days again from current versions.
+
+    Only the batch's months are read and replaced. A day takes the state that the master has now.
+    One whose wind is all missing or withdrawn keeps its row, with counts of zero and null speeds.
+    """
+    merge_corrections(warehouse, raw, master, config)
+    key, date = ["station_id", "obs_date"], "to_date(observed_at) AS obs_date"
+    silver = cleaning.silver_from_raw(raw, master, config.quality, config.kept_years)
+    days = materialize(silver.selectExpr("station_id", date, "state", "year").distinct())
+    reports = (
+        warehouse.current_reports.read_leaves(warehouse.corrected_daily.leaves_of(days))
+        .selectExpr("* EXCEPT (state, year)", date)
+        .transform(join_lookup, days, key, spread_by="observed_at")
+    )
+    daily = wind.station_daily(wind.station_hourly(reports, config.air_density))
+    revised = days.join(daily, days.columns, "left").fillna(0, ["hour_count", "report_count"])
+    warehouse.corrected_daily.upsert(revised, key)
+
+
 def publish_forecasts(
     warehouse: Warehouse,
     batch: int,

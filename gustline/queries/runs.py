@@ -15,7 +15,7 @@ from gustline.operators import decoding, sampling, stations
 from gustline.plans import deliveries, layers, scoring
 from gustline.plans.dataset import Dataset
 from gustline.plans.flow import open_warehouse, run_flow, stored_examples
-from gustline.plans.merges import cut_by_time, merge_corrections
+from gustline.plans.merges import apply_corrections, cut_by_time, merge_corrections
 from gustline.session import materialize
 from gustline.sources.tables import save
 from gustline.sources.warehouse import DeliveryWarehouse
@@ -127,3 +127,14 @@ def silver_corrections_upsert(
     for raw in cut_by_time(data.observations, "received_at", [FIRST_LOAD_ENDS]):
         merge_corrections(data.warehouse, raw, data.master, data.config)
     return data.warehouse.current_reports.read().drop("year")
+
+
+def corrected_station_daily(
+    spark: SparkSession, data_dir: str, output_root: str | None = None
+) -> DataFrame:
+    """Keep daily wind per station in which each report counts once, in its newest version."""
+    data = Dataset(spark, data_dir, output_root)
+    master = materialize(data.master)
+    for raw in cut_by_time(data.observations, "received_at", [FIRST_LOAD_ENDS]):
+        apply_corrections(data.warehouse, raw, master, data.config)
+    return data.warehouse.corrected_daily.read()

@@ -49,6 +49,9 @@ class Warehouse:
         self.region_daily = self.table("gold/region_daily", schemas.REGION_DAILY, "year")
         self.region_monthly = self.table("gold/region_monthly", schemas.REGION_MONTHLY, "year")
         self.features = self.table("gold/features", schemas.FEATURES, "year")
+        self.corrected_daily = self.monthly_table(
+            "gold/corrected_daily", schemas.STATION_DAILY, "obs_date"
+        )
 
         self.models = self.root / "models"
         self.tuning = self.root / "tuning"

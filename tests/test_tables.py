@@ -175,6 +175,26 @@ def test_a_correction_wins_whole_even_if_it_has_no_wind(spark, warehouse, master
     ]
 
 
+def test_corrections_revise_their_own_days_and_can_withdraw_one(spark, warehouse, master, config):
+    def correct(*reports):
+        merges.apply_corrections(warehouse, rows.reports(spark, reports), master, config)
+
+    correct(report(0, 2), report(0, 2), report(1, 4), report(0, 7, station=B), report(30, 5))
+    january = f"{warehouse.corrected_daily.location.uri}/year=2020"
+    before = data_files(january)
+    for _ in range(2):
+        correct(
+            report(0, 8, received_at=at(99)), report(0, station=B, wnd=None, received_at=at(99))
+        )
+    found = warehouse.corrected_daily.read()
+    assert tuples(found, "station_id", "year", "report_count", "mean_speed_ms") == [
+        (A, 2019, 2, 6.0),
+        (A, 2020, 1, 5.0),
+        (B, 2019, 0, None),
+    ]
+    assert data_files(january) == before
+
+
 def test_publishing_quarantines_bad_rows_and_spares_untouched_versions(spark, warehouse):
     def publish(batch, *log):
         versions = rows.frame(spark, rows.MODEL_VERSIONS, rows.VERSIONS)
