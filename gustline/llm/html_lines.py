@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
 
 
 def _names(text: str) -> frozenset[str]:
@@ -15,7 +17,8 @@ def _names(text: str) -> frozenset[str]:
 # HTML elements by what they are for.
 HEADINGS = _names("h1 h2 h3 h4 h5 h6")
 PROSE_TAGS = HEADINGS | _names("p pre blockquote li dt dd th td caption figcaption address summary")
-LAYOUT_TAGS = _names("html body main article section div center td form")
+PAGE_TAGS = _names("html body")
+LAYOUT_TAGS = PAGE_TAGS | _names("main article section div center td form")
 _FURNITURE_TAGS = _names("nav aside footer header menu dialog form search")
 _BLOCK_TAGS = PROSE_TAGS | LAYOUT_TAGS | _FURNITURE_TAGS | _names(
     "ul ol dl table thead tbody tfoot tr figure details fieldset legend hgroup br hr"
@@ -24,6 +27,7 @@ _UNREAD_TAGS = _names(
     "script style title template noscript noframes svg iframe object canvas audio video"
     " button select textarea label"
 )
+_CONTROL_TAGS = _names("button input select textarea")
 _VOID_TAGS = _names("area base br col embed hr img input link meta param source track wbr")
 
 # The open elements that a start tag ends, and those that shield them from it.
@@ -45,39 +49,61 @@ _FURNITURE_WORDS = _names(
     """
     nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar topbar
     header masthead footer copyright sidebar aside widget related recommended share sharing social
-    ad ads advert adverts advertisement advertising sponsor sponsored promo banner
+    ad ads adsbygoogle advert adverts advertisement advertising sponsor sponsored promo banner
     notice cookie cookies consent gdpr popup modal newsletter subscribe signup login
     comment comments reply replies discussion
     """
 )
+# First words by which a class tells a state or a topic instead, as in "has-sidebar" or "tag-social".
+_STATE_WORDS = _names("has with without no tag category")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+_MAX_LINK_SHARE = 0.5
+
 
 @dataclass(eq=False)
 class Element:
-    """An element, with the lines ``first:end`` in it. A ``marked`` one claims to be furniture."""
+    """An element, with the lines ``first:end`` in it. Its ``marks`` say that it is furniture."""
 
     tag: str
     css_class: str = ""
     parent: Element | None = None
-    marked: bool = False
+    marks: frozenset[str] = frozenset()
     first: int = 0
     end: int = 0
+    has_controls: bool = False
 
     @property
     def kind(self) -> tuple[str, str]:
         return self.tag, self.css_class
 
+    @property
+    def n_lines(self) -> int:
+        return self.end - self.first
+
 
 @dataclass(frozen=True)
 class Line:
-    """A block's text, how much of it links, the tags since the line before, and its element."""
+    """A block's text, how much of it links, the tags since the line before, and its element.
+
+    A ``styled`` line has inline markup.
+    """
 
     text: str
     link_share: float
     n_tags: int
     block: Element
+    styled: bool
+
+    @property
+    def unlinked_chars(self) -> float:
+        return len(self.text) * (1 - self.link_share)
+
+    @property
+    def navigates(self) -> bool:
+        """Whether it is mostly link, and neither a paragraph nor a heading."""
+        return self.link_share > _MAX_LINK_SHARE and self.block.tag not in ("p", *HEADINGS)
 
 
 def parse_lines(html: str) -> tuple[list[Line], list[Element]]:
@@ -89,6 +115,18 @@ def parse_lines(html: str) -> tuple[list[Line], list[Element]]:
     return parser.lines, parser.blocks
 
 
+def lineage(element: Element | None) -> Iterator[Element]:
+    while element:
+        yield element
+        element = element.parent
+
+
+def summed(values: Iterable[float]) -> Callable[[Element], float]:
+    """The total of a value per line over the lines of an element."""
+    before = list(accumulate(values, initial=0))
+    return lambda element: before[element.end] - before[element.first]
+
+
 @dataclass(frozen=True)
 class _Open:
     """An open tag, the block that it is or lies in, and what holds for the text inside it."""
@@ -110,6 +148,7 @@ class _LineParser(HTMLParser):
         self._depths: dict[str, list[int]] = {}
         self._parts: list[str] = []
         self._counts: Counter[str] = Counter()
+        self._styled = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCK_TAGS:
@@ -120,18 +159,24 @@ class _LineParser(HTMLParser):
             ended, shield = (max(map(self._depth, tags), default=0) for tags in _IMPLIED_ENDS[tag])
             self._close_from(ended if ended > shield else 0)
         self._counts["tags"] += 1
+        outer, given = self._open[-1], {name: value or "" for name, value in attrs}
+        if tag in _CONTROL_TAGS and not outer.unread and given.get("type") != "hidden":
+            outer.block.has_controls = True
         if tag in _VOID_TAGS:
             return
-        outer, given = self._open[-1], {name: value or "" for name, value in attrs}
         block, unread = outer.block, outer.unread or tag in _UNREAD_TAGS or _is_hidden(given)
-        marked = tag in _FURNITURE_TAGS or _is_furniture(given)
+        marks = _marks(tag, given)
         if tag in _BLOCK_TAGS:
-            block = Element(tag, given.get("class", ""), block, marked, len(self.lines))
+            acts_as = given["role"] if given.get("role") in ("main", "article") else tag
+            block = Element(acts_as, given.get("class", ""), block, marks, len(self.lines))
             self.blocks.append(block)
-        elif marked and not (self._depth("pre") or self._depth("code")):
-            unread = True
+        else:
+            self._styled = True
+            unread |= bool(marks) and not (self._depth("pre") or self._depth("code"))
+        # A heading's link to its own place leads nowhere.
+        links = "href" in given and not (block.tag in HEADINGS and given["href"].startswith("#"))
         self._depths.setdefault(tag, []).append(len(self._open))
-        self._open.append(_Open(tag, block, unread, outer.linked or "href" in given))
+        self._open.append(_Open(tag, block, unread, outer.linked or links))
 
     def handle_endtag(self, tag: str) -> None:
         self._counts["tags"] += 1
@@ -165,9 +210,11 @@ class _LineParser(HTMLParser):
         if words := "".join(self._parts).split():
             text = " ".join(words)
             link_share = self._counts["linked"] / (len(text) - len(words) + 1)
-            self.lines.append(Line(text, link_share, self._counts["tags"], self._open[-1].block))
+            block = self._open[-1].block
+            self.lines.append(Line(text, link_share, self._counts["tags"], block, self._styled))
             self._counts.clear()
         self._parts.clear()
+        self._styled = False
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:
@@ -178,9 +225,14 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
     )
 
 
-def _is_furniture(attributes: dict[str, str]) -> bool:
+def _marks(tag: str, attributes: dict[str, str]) -> frozenset[str]:
+    marks = _FURNITURE_TAGS & {tag}
     if not attributes:
-        return False
-    words = _NAME_WORD.findall(f"{attributes.get('class', '')} {attributes.get('id', '')}")
-    named = not _FURNITURE_WORDS.isdisjoint(map(str.lower, words))
-    return named or attributes.get("role", "").lower() in _FURNITURE_ROLES
+        return marks
+    # The id of a heading is made of its words.
+    anchor = "" if tag in HEADINGS else attributes.get("id", "")
+    for name in (*attributes.get("class", "").split(), anchor):
+        words = [word.lower() for word in _NAME_WORD.findall(name)]
+        if _STATE_WORDS.isdisjoint(words[:1]):
+            marks |= _FURNITURE_WORDS.intersection(words)
+    return marks | _FURNITURE_ROLES & {attributes.get("role", "").lower()}

@@ -1,16 +1,16 @@
 """Extracting the article from a web page by the density of its text.
 
 After Weninger, Hsu and Han, "CETR: content extraction via tag ratios" (2010). Each line has a ratio
-of text to tags, in which links and declared furniture count as no text. The ratios are smoothed and
+of text to tags, in which links and furniture count as no text. The ratios are smoothed and
 clustered, and the dense cluster locates the article. Its region is then grown over the headings
 and short paragraphs around it, as far as the element that holds it reaches.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
-from itertools import takewhile
+from itertools import pairwise, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +18,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gustline.llm.frames import columns_except
-from gustline.llm.html_lines import HEADINGS, LAYOUT_TAGS, PROSE_TAGS, Element, Line, parse_lines
+from gustline.llm.furniture import furniture_lines
+from gustline.llm.html_lines import (
+    HEADINGS,
+    LAYOUT_TAGS,
+    PAGE_TAGS,
+    PROSE_TAGS,
+    Element,
+    Line,
+    lineage,
+    parse_lines,
+    summed,
+)
 from gustline.llm.words import strings
 
 # An element with a headline and this share of the dense text has the article, whatever else is on
 # the page. Within it, the article's core is the innermost element with the second share.
 _ANCHOR_SHARE = 0.1
 _ARTICLE_SHARE = 2 / 3
-# A line that is more link than this is navigation, unless it is a paragraph or a heading.
-_MAX_LINK_SHARE = 0.5
+_BODY_CLASS = re.compile("(article|entry|post|story)[-_]*(body|content|text)", re.IGNORECASE)
 
 
 def extract_main_text(pages: DataFrame, smoothing: float = 1.0) -> DataFrame:
@@ -52,8 +62,8 @@ def main_text(html: str, smoothing: float = 1.0) -> str:
     read much as a browser reads them.
     """
     lines, blocks = parse_lines(html)
-    furniture = _furniture(lines, blocks)
-    chars = np.array([len(line.text) * (1 - line.link_share) for line in lines]) * ~furniture
+    furniture = furniture_lines(lines, blocks)
+    chars = np.array([line.unlinked_chars for line in lines]) * ~furniture
     if not chars.any():
         return ""
     dense = dense_lines(chars / [max(line.n_tags, 1) for line in lines], smoothing)
@@ -80,58 +90,33 @@ def dense_lines(ratios: np.ndarray, smoothing: float) -> np.ndarray:
     return dense
 
 
-def _summed(values: Iterable[float]) -> Callable[[Element], float]:
-    """The total of a value per line over the lines of an element."""
-    before = np.cumsum([0, *values]).tolist()
-    return lambda element: before[element.end] - before[element.first]
-
-
-def _furniture(lines: list[Line], blocks: list[Element]) -> np.ndarray:
-    """The lines in marked elements, but for a mark on a wrapper of the article, or its headline."""
-    chars = _summed(len(line.text) for line in lines)
-    headlines = _summed(line.block.tag == "h1" for line in lines)
-    main = next((block for block in blocks if block.tag == "main"), None)
-    wrappers = {*_lineage(main), *(block for block in blocks if block.tag in ("html", "body"))}
-    # For each element: whether it is furniture, and whether a headline in it is the article's.
-    states = {None: (False, False)}
-    for block in blocks:
-        marked, in_article = states[block.parent]
-        wraps = block in wrappers or (headlines(block) and 2 * chars(block) > chars(blocks[0]))
-        if block.marked and not wraps:
-            marked = True
-            in_article &= "header" in block.tag + block.css_class
-        states[block] = marked, in_article or (block.tag in ("article", "main") and not marked)
-    flags = ((*states[line.block], line.block.tag in HEADINGS) for line in lines)
-    return np.array([marked and not (own and heading) for marked, own, heading in flags], bool)
-
-
-def _lineage(element: Element | None) -> Iterator[Element]:
-    while element:
-        yield element
-        element = element.parent
-
-
 def _article(
     lines: list[Line], blocks: list[Element], dense_chars: np.ndarray, furniture: np.ndarray
 ) -> Element:
     """The element around the dense lines, widened to take in their headline and sister sections."""
-    weight = _summed(dense_chars)
-    headlines = _summed(~furniture & [line.block.tag == "h1" for line in lines])
-    titled = (block for block in blocks if headlines(block) or block.tag == "article")
+    weight = summed(dense_chars)
+    headlines = summed(~furniture & [line.block.tag == "h1" for line in lines])
+    titled = (block for block in blocks if headlines(block) or block.tag in ("article", "main"))
     anchors = [block for block in titled if weight(block) >= _ANCHOR_SHARE * weight(blocks[0])]
-    outer_anchors = {block.parent for block in anchors}
+    outer_anchors = set()
+    for block in anchors:
+        outer_anchors |= set(takewhile(lambda e: e not in outer_anchors, lineage(block.parent)))
     innermost = (block for block in anchors if block not in outer_anchors)
     anchor = max(innermost, key=lambda block: (headlines(block), weight(block)), default=blocks[0])
     inside = (block for block in blocks if anchor.first <= block.first <= block.end <= anchor.end)
     *_, core = (block for block in inside if weight(block) >= _ARTICLE_SHARE * weight(anchor))
     if core.tag == "div" and [line.block for line in lines[core.first : core.end]] == [core]:
         core = core.parent  # It only stands in for a paragraph.
-    around = [block for block in _lineage(core) if block.tag in LAYOUT_TAGS]
+    around = [block for block in lineage(core) if block.tag in LAYOUT_TAGS]
     if declared := [block for block in around if block.tag == "article"]:
         return declared[0]
     article, kin = around[0], Counter((block.parent, block.kind) for block in blocks)
+    if anchor.tag not in PAGE_TAGS and _has_lead(anchor, lines):
+        article, around = anchor, [block for block in lineage(anchor) if block.tag in LAYOUT_TAGS]
+    if (sequel := _sequel(article, lines, furniture)) and weight(sequel):
+        return article.parent
     for outer in around[1:]:
-        if article.tag == "main" or (outer.tag in ("html", "body") and article.tag != "section"):
+        if article.tag == "main" or (outer.tag in PAGE_TAGS and article.tag != "section"):
             break
         is_part = headlines(outer) or (article.css_class and kin[outer, article.kind] > 1)
         has_title = headlines(article) or lines[article.first].block.tag in HEADINGS
@@ -141,12 +126,27 @@ def _article(
     return article
 
 
-def _region(lines: list[Line], dense: np.ndarray, article: Element) -> list[Line]:
-    """From the first dense line to the last, and on in both directions while it reads as prose."""
+def _has_lead(element: Element, lines: list[Line]) -> bool:
+    """Whether a headline and the paragraph after it are both its own children."""
+    return any(
+        (one.tag, other.tag) == ("h1", "p") and one.parent is other.parent is element
+        for one, other in pairwise(line.block for line in lines[element.first : element.end])
+    )
+
 
-    def navigates(line: Line) -> bool:
-        return line.link_share > _MAX_LINK_SHARE and line.block.tag not in ("p", *HEADINGS)
+def _sequel(part: Element, lines: list[Line], furniture: np.ndarray) -> Element | None:
+    """The sister in which paragraphs go on: the body by its class, or a twin beyond furniture."""
+    row = next((row for row in range(part.end, len(lines)) if not furniture[row]), None)
+    if row is None or lines[row].block.tag != "p":
+        return None
+    sister = lines[row].block.parent
+    is_twin = row > part.end and part.css_class and sister.kind == part.kind
+    continues = is_twin or _BODY_CLASS.search(sister.css_class)
+    return sister if continues and sister.parent is part.parent else None
 
+
+def _region(lines: list[Line], dense: np.ndarray, article: Element) -> list[Line]:
+    """From the first dense line to the last, and on in both directions while it reads as prose."""
     first, last = np.flatnonzero(dense)[[0, -1]]
     kinds = {line.block.kind for line, is_dense in zip(lines, dense) if is_dense}
 
@@ -156,7 +156,7 @@ def _region(lines: list[Line], dense: np.ndarray, article: Element) -> list[Line
     before = [*takewhile(continues, reversed(lines[:first]))][::-1]
     within, after = lines[first : last + 1], takewhile(continues, lines[last + 1 :])
     return [
-        *(line for line in before if not navigates(line)),
-        *(line for line in within if line.block.tag in PROSE_TAGS or not navigates(line)),
-        *(line for line in after if not navigates(line)),
+        *(line for line in before if not line.navigates),
+        *(line for line in within if line.block.tag in PROSE_TAGS or not line.navigates),
+        *(line for line in after if not line.navigates),
     ]

@@ -19,6 +19,10 @@ BODY = "".join(PARAGRAPHS)
 LINKS = "<ul>" + "".join(f"<li><a href='/{w}'>{w}</a></li>" for w in WRITER.words(8)) + "</ul>"
 SHORT, LONG = WRITER.text(8, "bb"), WRITER.text(300, "bb")
 REMARKS = f"<div><a href='/u'>someone</a><span>today</span><p>{SHORT}</p></div>" * 3
+MENU, SUBHEAD = f"<div>{LINKS}</div>", f"<h2>{TITLE}</h2>"
+LEAD, REST = PARAGRAPHS[0], "".join(PARAGRAPHS[1:])
+THREAD = f"<div><b>someone</b> <i>today</i><p>{LONG}</p><a href='#r'>Answer</a></div>" * 3
+TEASERS = f"<article><h3><a href='/more'>{SHORT}</a></h3><p>{LONG}</p></article>" * 3
 
 LAYOUTS = {
     "semantic tags": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav><main><article>
@@ -45,6 +49,38 @@ LAYOUTS = {
     "marked wrapper": f"""<form><div class="with-sidebar"><div>{HEADLINE}{BODY}</div>
         <div class="sidebar">{SHORT}</div></div></form>""",
     "unclosed tags": f"<nav>{LINKS}</nav></span><div>{HEADLINE}<p><b>{'<p><i>'.join(BLOCKS)}",
+    "state in a class": f"""<article class="post comments-open">{HEADLINE}{BODY}</article>
+        <div class="comments"><p>{LONG}</p></div>""",
+    "topic in a class": f"<div class='has-sidebar tag-ads'>{SUBHEAD}{BODY}</div><aside>{LONG}",
+    "wrapper named for its sidebar": f"""<div class="layout-sidebar"><div>{SUBHEAD}{BODY}</div>
+        <div class="sidebar">{SHORT}</div></div>""",
+    "page in a form": f"<form>{MENU}<div>{SUBHEAD}{BODY}</div></form>",
+    "headline with an id": f"<article><h1 id='related-work'>{TITLE}</h1>{BODY}</article>",
+    "header by class": f"<div><div class='entry-header'>{HEADLINE}</div><div>{BODY}</div></div>",
+    "header in a div": f"<header><h1>Site</h1></header><div><header>{HEADLINE}</header>{BODY}",
+    "role of main": f"{MENU}<div role='main'>{SUBHEAD}{BODY}</div><div><p>{LONG}</p></div>",
+    "titled comments": f"<article>{HEADLINE}{BODY}<section><h3>1 Comment</h3><p>{LONG}</p>",
+    "thread inside": f"{MENU}<div>{HEADLINE}{BODY}<div>{THREAD}</div></div>",
+    "thread as a list": f"<div>{HEADLINE}{BODY}<ol>{THREAD.replace('div>', 'li>')}</ol></div>",
+    "thread of articles": f"<div>{SUBHEAD}{BODY}</div><div>{THREAD.replace('div>', 'article>')}",
+    "thread in a section": f"<main><section>{HEADLINE}{BODY}</section><section>{THREAD}</section>",
+    "teasers": f"{MENU}<div>{SUBHEAD}{BODY}</div><div>{TEASERS}</div>",
+    "notice with a button": f"<div><p>{LONG}</p><button>Accept</button></div>{HEADLINE}{BODY}",
+    "field inside": f"<div>{HEADLINE}{LEAD}<div><p>{SHORT}</p><input></div>{REST}</div>",
+    "titled links": f"<article>{HEADLINE}{BODY}<div><h3>Read next</h3>{LINKS}</div></article>",
+    "cut by an advert": f"""<div><div class="a">{HEADLINE}{LEAD}</div><div class="ad">{SHORT}</div>
+        <div class="a">{REST}</div></div>""",
+    "lead apart": f"{MENU}<div><div>{HEADLINE}{LEAD}</div><div class='postBody'>{REST}</div></div>",
+}
+
+# Parts of an article that look a little like furniture. Each has a label and then a paragraph.
+PARTS = {
+    "sections": "<div><h3>{}</h3><p>{}</p></div>",
+    "anchored sections": "<section><h2><a href='#here'>{}</a></h2><p>{}</p></section>",
+    "steps": "<li><b>{}</b><p>{}</p></li>",
+    "interview": "<div><p><b>{}</b></p><p>{}</p></div>",
+    "code": "<div><pre>{}</pre><button>Copy</button></div><p>{}</p>",
+    "table": "<table><tr><td>{}<td>{}</table>",
 }
 
 
@@ -55,6 +91,15 @@ def test_the_article_and_nothing_else_is_extracted(layout):
     assert main_text(page).split("\n") == [TITLE, *BLOCKS]
 
 
+@pytest.mark.parametrize("holder", ["div", "main", "article"])
+@pytest.mark.parametrize("part", PARTS)
+def test_no_part_of_an_article_is_taken_for_furniture(part, holder):
+    lead, label, paragraph = BLOCKS[:3]
+    parts = PARTS[part].format(label, paragraph) * 3
+    page = f"{MENU}<{holder}>{HEADLINE}{LEAD}<div>{parts}</div></{holder}><div>{SHORT}</div>"
+    assert main_text(page).split("\n") == [TITLE, lead, *[label, paragraph] * 3]
+
+
 def test_references_are_decoded_once_and_inline_tags_part_no_words():
     page = "<p> a&amp;lt;b \n\t<b>c</b>d&nbsp;&#x1F600; <a href=x>e</a></p><ul><li>f<li>g</ul>"
     assert main_text(page) == "a&lt;b cd 😀 e\nf\ng"
@@ -66,9 +111,10 @@ def test_very_long_and_very_deep_pages_are_whole():
 
 
 PIECES = "<p> </p> <div> </div> <nav> <article> <h1> <li> <td> <a <![ <!-- &# < > x <br/>".split()
+PIECES += ["<a href=x>", "<main>", "</html>", "<header>", "<input>", "<form>", "<h2>", "<b>", " "]
 
 
-@given(st.lists(st.sampled_from([*PIECES, " ", "<a href=x>", "<main>", "</html>", "<header>"])))
+@given(st.lists(st.sampled_from(PIECES)))
 def test_any_markup_gives_trimmed_lines(pieces):
     text = main_text("".join(pieces))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
