@@ -33,7 +33,8 @@ from gustline.llm.words import (
 
 # The text in one slab. Neither a slab nor a range grows with the corpus; their number does.
 SLAB_BYTES = 4 << 20
-_HASH_BITS = 56
+_HASH_BYTES = 7
+_HASH_BITS = 8 * _HASH_BYTES
 
 _TALLY = "slab long, hash_range long, shingles binary, counts binary"
 _TALLY_TYPES = pa.schema(
@@ -147,22 +148,48 @@ def _vectors(
         yield ShingleVector(key, shingles[a:b], weights[a:b], frequencies[a:b] > 1)
 
 
-def _packed(slabs: np.ndarray, ranges: np.ndarray, *columns: np.ndarray) -> pa.Table:
-    """One row per slab and range. Like bytes of the values lie together, so that they compress."""
+def _packed(
+    slabs: np.ndarray, ranges: np.ndarray, shingles: np.ndarray, counts: np.ndarray
+) -> pa.Table:
+    """One row per slab and range. There is no work per row, as a large corpus has short ones."""
     first = run_starts(slabs, ranges)
-    cuts = list(pairwise([*first, len(slabs)]))
-    planes = (column.astype(np.uint64).view(np.uint8).reshape(-1, 8).T for column in columns)
-    cells = ([plane[:, start:end].tobytes() for start, end in cuts] for plane in planes)
+    bounds = np.append(first, len(slabs))
+    planes = np.empty(_HASH_BYTES * len(shingles), np.uint8)
+    for byte, places in enumerate(_byte_places(bounds)):
+        planes[places] = shingles.view(np.uint8)[byte::8]
+    cells = _cells(planes, _HASH_BYTES * bounds), _cells(counts.astype(np.int64), 8 * bounds)
     return pa.table([slabs[first], ranges[first].astype(np.int64), *cells], schema=_TALLY_TYPES)
 
 
 def _unpacked(tallies: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    def planes(name: str) -> list[np.ndarray]:
-        return [np.frombuffer(cell, np.uint8).reshape(8, -1) for cell in tallies[name].to_pylist()]
-
-    def values(cells: list[np.ndarray]) -> np.ndarray:
-        return np.frombuffer(np.hstack(cells).T.tobytes(), np.uint64)
-
-    shingles = planes("shingles")
-    slabs = np.repeat(tallies["slab"].to_numpy(), [cell.shape[1] for cell in shingles])
-    return slabs, values(shingles), values(planes("counts"))
+    planes, edges = _contents(tallies["shingles"])
+    counts, _ = _contents(tallies["counts"])
+    bounds = edges // _HASH_BYTES
+    shingles = np.zeros(bounds[-1], np.uint64)
+    for byte, places in enumerate(_byte_places(bounds)):
+        shingles.view(np.uint8)[byte::8] = planes.take(places)
+    return np.repeat(tallies["slab"].to_numpy(), np.diff(bounds)), shingles, counts.view(np.int64)
+
+
+def _byte_places(bounds: np.ndarray) -> Iterator[np.ndarray]:
+    """Where each byte of the hashes goes. A row keeps like bytes together, to compress them."""
+    sizes = np.diff(bounds)
+    places = np.arange(bounds[-1]) + (_HASH_BYTES - 1) * np.repeat(bounds[:-1], sizes)
+    strides = np.repeat(sizes, sizes)
+    for _ in range(_HASH_BYTES):
+        yield places
+        places += strides
+
+
+def _cells(data: np.ndarray, edges: np.ndarray) -> pa.Array:
+    """A binary column of the bytes between consecutive ``edges``."""
+    buffers = [None, pa.py_buffer(edges.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, buffers)
+
+
+def _contents(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes and edges that ``_cells`` makes this column of."""
+    cells = column.combine_chunks().cast(pa.binary())
+    _, offsets, data = cells.buffers()
+    edges = np.frombuffer(offsets, np.int32, len(cells) + 1, 4 * cells.offset).astype(np.int64)
+    return np.frombuffer(data, np.uint8)[edges[0] : edges[-1]], edges - edges[0]

@@ -102,6 +102,16 @@ def test_a_shuffled_chain_and_a_star_each_become_one_class(spark):
     assert tuples(classes) == [(n, 0) for n in range(1, 40)] + [(n, 100) for n in range(101, 151)]
 
 
+@pytest.mark.parametrize("n_ranges", [1, 50, 1 << 30])
+@pytest.mark.parametrize("count", [0, 1, 2000])
+def test_tallies_come_back_from_rows_of_any_length(count, n_ranges):
+    random = np.random.default_rng(5)
+    hashes = np.sort(random.integers(0, 1 << 56, count, np.uint64))
+    slabs, counts = np.full(count, 3), random.integers(1, 1 << 40, count)
+    rows = shingles._packed(slabs, hashes // np.uint64((1 << 56) // n_ranges), hashes, counts)
+    assert all(map(np.array_equal, shingles._unpacked(rows), (slabs, hashes, counts)))
+
+
 def test_senseless_settings_are_refused():
     for settings in ({"threshold": 0}, {"threshold": 1.1}, {"bands": 0}):
         with pytest.raises(ValueError):
