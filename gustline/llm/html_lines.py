@@ -64,7 +64,7 @@ _MAX_LINK_SHARE = 0.5
 
 @dataclass(eq=False)
 class Element:
-    """An element, with the lines ``first:end`` in it. Its ``marks`` say that it is furniture."""
+    """An element, with the lines ``first:end`` in it. Any ``marks`` call it furniture."""
 
     tag: str
     css_class: str = ""
