@@ -135,13 +135,19 @@ def _has_lead(element: Element, lines: list[Line]) -> bool:
 
 
 def _sequel(part: Element, lines: list[Line], furniture: np.ndarray) -> Element | None:
-    """The sister in which paragraphs go on: the body by its class, or a twin beyond furniture."""
+    """The sister in which paragraphs go on.
+
+    That is the body by its class, a twin beyond furniture, or several paragraphs after a mere lead.
+    """
     row = next((row for row in range(part.end, len(lines)) if not furniture[row]), None)
     if row is None or lines[row].block.tag != "p":
         return None
     sister = lines[row].block.parent
     is_twin = row > part.end and part.css_class and sister.kind == part.kind
-    continues = is_twin or _BODY_CLASS.search(sister.css_class)
+    paragraphs = summed(~furniture & [line.block.tag == "p" for line in lines])
+    is_lead = part.tag != "main" and paragraphs(part) == 1 and _has_lead(part, lines)
+    follows_lead = is_lead and paragraphs(sister) > 1
+    continues = is_twin or follows_lead or _BODY_CLASS.search(sister.css_class)
     return sister if continues and sister.parent is part.parent else None
 
 

@@ -71,6 +71,7 @@ LAYOUTS = {
     "cut by an advert": f"""<div><div class="a">{HEADLINE}{LEAD}</div><div class="ad">{SHORT}</div>
         <div class="a">{REST}</div></div>""",
     "lead apart": f"{MENU}<div><div>{HEADLINE}{LEAD}</div><div class='postBody'>{REST}</div></div>",
+    "plain body": f"{MENU}<div><div>{HEADLINE}{LEAD}</div><div>{REST}</div></div><p>{SHORT}</p>",
 }
 
 # Parts of an article that look a little like furniture. Each has a label and then a paragraph.
@@ -100,6 +101,17 @@ def test_no_part_of_an_article_is_taken_for_furniture(part, holder):
     assert main_text(page).split("\n") == [TITLE, lead, *[label, paragraph] * 3]
 
 
+@pytest.mark.parametrize("after", [f"<p>{SHORT}</p>", REMARKS, THREAD, TEASERS])
+def test_an_article_of_one_paragraph_does_not_go_on_in_the_box_after_it(after):
+    page = f"{MENU}<div><div>{HEADLINE}{LEAD}</div><div>{after}</div></div>"
+    assert main_text(page).split("\n") == [TITLE, BLOCKS[0]]
+
+
+def test_an_article_ends_with_its_main_element():
+    page = f"<div><main>{HEADLINE}{LEAD}</main><div>{REST}</div></div>"
+    assert main_text(page).split("\n") == [TITLE, BLOCKS[0]]
+
+
 def test_references_are_decoded_once_and_inline_tags_part_no_words():
     page = "<p> a&amp;lt;b \n\t<b>c</b>d&nbsp;&#x1F600; <a href=x>e</a></p><ul><li>f<li>g</ul>"
     assert main_text(page) == "a&lt;b cd 😀 e\nf\ng"
