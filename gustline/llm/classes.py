@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gustline.llm.frames import join_skewed
 from gustline.session import materialize
 
 
 def to_roots(rows: DataFrame, column: str, classes: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their roots. Adaptive execution splits a frequent one."""
+    """Replace the nodes in ``column`` by their roots. A frequent one is salted."""
     roots = classes.selectExpr(f"node AS {column}", "root AS new_root")
-    joined = rows.join(roots, column, "left")
+    joined = join_skewed(rows, roots, [column], ", ".join(rows.columns), "left")
     return joined.withColumn(column, F.coalesce("new_root", column)).select(rows.columns)
 
 

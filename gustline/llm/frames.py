@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gustline.operators.joins import fits_broadcast
 from gustline.session import materialize
 
 # What lies between spaces, tabs and line ends.
@@ -15,6 +16,8 @@ SPACED_WORD = r"[^\x20\x09-\x0D]+"
 
 # ``monotonically_increasing_id`` keeps a row's partition above this many bits.
 _ROW_BITS = 33
+# So many draws tell a key's share of the rows to within about a tenth.
+_DRAWS_PER_SALT = 100
 
 
 def columns_except(rows: DataFrame, names: Iterable[str]) -> list[Column]:
@@ -44,6 +47,31 @@ def _n_salts(rows: DataFrame) -> int:
     return 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def join_skewed(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join with a lookup that grows with ``rows``, too large to copy as a whole.
+
+    Unless the lookup can be broadcast, each frequent key gets salts in proportion to its share of
+    the rows, and only its own entry is copied. The shares are estimated, which decides where rows
+    meet but not which do. About one key per salt can be frequent, whatever the size of the table.
+    ``rows`` is read three times, and the expression ``spread_by`` tells a key's rows apart.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
+    share = min(_DRAWS_PER_SALT * _n_salts(rows) / max(rows.count(), 1), 1.0)
+    drawn = rows.select(keys).sample(share, seed=0)
+    salts = drawn.groupBy(keys).agg(F.ceil(F.count("*") / _DRAWS_PER_SALT).alias("salt"))
+    frequent = F.broadcast(materialize(salts.where("salt > 1")))
+
+    def salted(side: DataFrame, value: str) -> DataFrame:
+        return side.join(frequent, keys, "left").withColumn("salt", F.expr(value))
+
+    dealt = salted(rows, f"if(salt IS NULL, 0, pmod(xxhash64({spread_by}), salt))")
+    copies = salted(lookup, "explode(sequence(0, coalesce(salt, 1) - 1))")
+    return dealt.join(copies, [*keys, "salt"], how).drop("salt")
+
+
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], spread_by: str, **totals: tuple[str, str]
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gustline.llm.frames import (
     SPACED_WORD,
+    join_skewed,
     numbered,
     packed_row,
     sparsely_numbered,
@@ -106,6 +107,7 @@ def _repeated_lines(docs: DataFrame, min_chars: int, min_lines: int) -> DataFram
     )
     digest = ["high", "low"]
     repeated = lines.groupBy(digest).count().where("count > 1").select(digest)
+    symbols = sparsely_numbered(repeated, digest, "symbol")
     in_order = Window.partitionBy("document").orderBy("line_no")
     sequence = Window.partitionBy("document", "sequence")
 
@@ -115,7 +117,7 @@ def _repeated_lines(docs: DataFrame, min_chars: int, min_lines: int) -> DataFram
 
     has_room = F.max("end").over(sequence) - F.col("start") >= min_chars
     described = (
-        lines.join(sparsely_numbered(repeated, digest, "symbol"), digest)
+        join_skewed(lines, symbols, digest, spread_by="document, line_no")
         .drop(*digest)
         .repartition("document")
         .distinct()

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gustline.llm.buckets import link_buckets
-from gustline.llm.frames import packed_row, with_group_totals
+from gustline.llm.frames import join_skewed, packed_row, with_group_totals
 from gustline.llm.shingles import ShingleVector, map_shingle_vectors
 from gustline.llm.words import combined
 from gustline.session import materialize
@@ -140,11 +140,10 @@ def _classified(docs: DataFrame, similarity: Similarity) -> DataFrame:
         _SKETCH,
     )
     classes = link_buckets(materialize(sketches), similarity.threshold - _TOLERANCE)
-    rooted = (
-        listed.select("document", "document.key")
-        .join(classes.selectExpr("node.key", "root.key AS root"), "key", "left")
-        .selectExpr("document", "coalesce(root, key) AS root")
-    )
+    keyed = listed.select("document", "document.key")
+    roots = classes.selectExpr("node.key", "root.key AS root")
+    rooted = join_skewed(keyed, roots, ["key"], "document", "left")
+    rooted = rooted.selectExpr("document", "coalesce(root, key) AS root")
     totals = {"leader": ("min", "document"), "class_size": ("sum", "1")}
     return with_group_totals(materialize(rooted), ["root"], "document", **totals)
 

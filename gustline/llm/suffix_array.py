@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gustline.llm.frames import numbered, sparsely_numbered
+from gustline.llm.frames import join_skewed, numbered, sparsely_numbered
 from gustline.session import materialize
 
 
@@ -22,7 +22,7 @@ def suffix_array(symbols: DataFrame) -> DataFrame:
 
     Each pass ranks the distinct pairs of a suffix's rank and the rank one width further on. It
     ends when a pass tells no further suffixes apart. A frequent pair is reduced to one row before
-    the sort, and adaptive execution splits it in the join back.
+    the sort, and salted in the join back.
     """
     n_ranks, longest = symbols.agg(F.count_distinct("symbol"), F.max("remaining")).first()
     ranked = symbols.selectExpr("place", "remaining", "symbol AS rank", "array(symbol) AS ranks")
@@ -32,7 +32,7 @@ def suffix_array(symbols: DataFrame) -> DataFrame:
         paired = materialize(ranked.withColumn("ahead", F.lead("rank", width, -1).over(sequence)))
         pair = ["rank", "ahead"]
         names = sparsely_numbered(paired.select(pair).distinct(), pair, "name")
-        ranked = paired.join(names, pair).selectExpr(
+        ranked = join_skewed(paired, names, pair, spread_by="place").selectExpr(
             "place", "remaining", "name AS rank", "array_append(ranks, name) AS ranks"
         )
         width *= 2

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gustline.llm.frames import packed_row
-from gustline.operators.joins import broadcast_if_small, join_lookup
+from gustline.llm.frames import join_skewed, packed_row
+from gustline.operators.joins import join_lookup
 from gustline.session import materialize
 
 URL_FILTER_COLUMNS = ("blocked", "list_name", "rule", "listed_since")
@@ -106,8 +106,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
         .groupBy("capture")
         .agg(F.expr(f"min({deciding}) AS entry"))
     )
-    # Only rows with the very same URL and time share a key here. Adaptive execution splits those.
-    return rows.join(broadcast_if_small(verdicts), "capture", "left").selectExpr(
+    return join_skewed(rows, verdicts, ["capture"], "string(row)", "left").selectExpr(
         "row.*",
         "coalesce(NOT entry.allows, false) AS blocked",
         "entry.list_name",
