@@ -3,11 +3,14 @@
 Members are compared with a pivot: first the member with the least text of its own, then the one
 that shares buckets with the most others. That settles a group of copies in linear time. A text that
 is still outside its pivot's class, and whose weights leave a match open, is a stray. Strays meet
-the rest of their bucket in blocks of a bounded size, from which only links come out.
+the rest of their bucket in blocks of a bounded size, from which only links come out. Where they are
+many, as when two large groups of copies resemble each other, the bucket is first thinned out.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +23,8 @@ from gustline.operators.joins import join_lookup
 from gustline.session import materialize
 
 TEXTS_PER_BLOCK = 256
+# Thinning goes on while a pass leaves no more than this share of the meetings between blocks.
+_WORTHWHILE_SHARE = 0.9
 
 
 def link_buckets(sketches: DataFrame, threshold: float) -> DataFrame:
@@ -72,46 +77,39 @@ def _pivot_links(members: DataFrame, sketches: DataFrame, threshold: float) -> D
 
 
 def _verified(pairs: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
-    """The roots of the similar pairs. ``b`` may be in very many, so it is salted."""
+    """The roots of the similar pairs."""
 
     def reaches(overlap: Column) -> Column:
         return overlap >= threshold * (F.expr("a.node.total + b.node.total") - overlap)
 
+    at_most = F.expr("least(a.node.total - a.node.private, b.node.total - b.node.private)")
+    measured = _with_overlaps(pairs.where(reaches(at_most)), sketches)
+    return measured.where(reaches(F.col("overlap"))).selectExpr("a.root AS a", "b.root AS b")
+
+
+def _with_overlaps(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Add the ``overlap`` of ``a`` and ``b``. One ``b`` may be in very many, so it is salted."""
+
     def vectors(side: str) -> DataFrame:
         vector = f"struct(shingles, weights) AS {side}_vector"
         return sketches.selectExpr(f"node.key AS {side}_key", vector)
 
-    at_most = F.expr("least(a.node.total - a.node.private, b.node.total - b.node.private)")
-    pairs = materialize(pairs.where(reaches(at_most))).withColumns(
+    overlap = F.arrow_udf(_overlaps, "double").asNondeterministic()
+    pairs = materialize(pairs).withColumns(
         {"a_key": F.col("a.node.key"), "b_key": F.col("b.node.key"), "salt": salt(pairs, "a")}
     )
     copies = pairs.select("b_key", "salt").distinct().join(vectors("b"), "b_key")
     return (
         pairs.join(vectors("a"), "a_key")
         .join(copies, ["b_key", "salt"])
-        .where(reaches(F.arrow_udf(_overlaps, "double")("a_vector", "b_vector")))
-        .selectExpr("a.root AS a", "b.root AS b")
+        .select("a", "b", overlap("a_vector", "b_vector").alias("overlap"))
     )
 
 
 def _stray_links(members: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
     """Each block of a bucket's strays against each block of the members that one could match."""
-
-    def may_match(private: str) -> Column:
-        return F.expr(f"(node.total - node.private) / (node.total + {private})") >= threshold
-
-    members = members.withColumns(
-        {
-            "is_stray": F.expr("root != pivot.root") & may_match("least_private"),
-            "n_blocks": F.ceil(F.col("size") / TEXTS_PER_BLOCK),
-            "lot": F.xxhash64("node"),
-        }
-    )
-    tallies = (
-        F.ceil(F.count("*") / TEXTS_PER_BLOCK).alias("n_stray_blocks"),
-        F.min("node.private").alias("stray_private"),
-    )
-    strays = materialize(members.where("is_stray").groupBy("bucket").agg(*tallies))
+    members, strays = _thinned(members, sketches, threshold)
+    members = members.withColumn("lot", F.xxhash64("node"))
     meetings = """inline(concat(
         transform(sequence(0, n_stray_blocks - 1), each ->
             struct(each AS stray_block, pmod(lot, n_blocks) AS block, false AS asks)),
@@ -120,7 +118,7 @@ def _stray_links(members: DataFrame, sketches: DataFrame, threshold: float) -> D
     ))"""
     return (
         join_lookup(members, strays, "bucket", spread_by="lot")
-        .where(may_match("stray_private") | F.col("is_stray"))
+        .where(_may_match("stray_private", threshold) | F.col("is_stray"))
         .join(sketches.selectExpr("node", "struct(shingles, weights) AS vector"), "node")
         .selectExpr("bucket", meetings, "root", "node.total", "vector")
         .groupBy("bucket", "stray_block", "block")
@@ -131,6 +129,60 @@ def _stray_links(members: DataFrame, sketches: DataFrame, threshold: float) -> D
     )
 
 
+def _may_match(private: str, threshold: float) -> Column:
+    """Whether a node could be similar to a text that has ``private`` weight of its own."""
+    return F.expr(f"(node.total - node.private) / (node.total + {private})") >= threshold
+
+
+def _thinned(
+    members: DataFrame, sketches: DataFrame, threshold: float
+) -> tuple[DataFrame, DataFrame]:
+    """The members that have to meet, each with ``is_stray``, and the tally of a bucket's strays.
+
+    Buckets with more than one block of strays lose the members that cannot add a link.
+    """
+    is_stray = F.expr("root != pivot.root") & _may_match("least_private", threshold)
+    tallies = (
+        F.ceil(F.count("*") / TEXTS_PER_BLOCK).alias("n_stray_blocks"),
+        F.ceil(F.max("size") / TEXTS_PER_BLOCK).alias("n_blocks"),
+        F.min("node.private").alias("stray_private"),
+    )
+    meetings = math.inf
+    while True:
+        members = members.withColumn("is_stray", is_stray)
+        strays = materialize(members.where("is_stray").groupBy("bucket").agg(*tallies))
+        crowded = strays.where("n_stray_blocks > 1")
+        before, (meetings,) = meetings, crowded.selectExpr("sum(n_stray_blocks * n_blocks)").first()
+        if not meetings or meetings > _WORTHWHILE_SHARE * before:
+            return members, strays
+        marked = join_lookup(members, crowded, "bucket", spread_by="node", how="left")
+        left = _in_reach(marked.where("n_blocks IS NOT NULL"), sketches, threshold)
+        # The next pivot is from the largest class that is left.
+        left = with_group_totals(left, ["bucket", "root"], "node", reach=("sum", "1"))
+        left = _in_open_buckets(materialize(left))
+        members = materialize(left.union(marked.where("n_blocks IS NULL").select(left.columns)))
+
+
+def _in_reach(members: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
+    """The strays, and those of the pivot's class that a stray could match.
+
+    A stray shares with a member at most what it shares with the pivot, plus whatever the member
+    has beyond the pivot and not for itself alone. One comparison per text thus bounds all pairs.
+    """
+    members = members.where("is_stray OR root = pivot.root")
+    pairs = members.selectExpr("struct(node, root) AS a", "pivot AS b").distinct()
+    overlaps = _with_overlaps(pairs, sketches).selectExpr("a.node", "b AS pivot", "overlap")
+    measured = materialize(members.join(overlaps, ["node", "pivot"]))
+    # Two texts are similar if their overlap reaches the sum of this for both.
+    due = f"node.total * {threshold / (1 + threshold)}D"
+    least_lack = "min", f"if(is_stray, {due} - overlap, NULL)"
+    return materialize(
+        with_group_totals(measured, ["bucket"], "node", least_lack=least_lack)
+        .where(f"is_stray OR node.total - node.private - overlap - {due} >= least_lack")
+        .select("bucket", "node", "root")
+    )
+
+
 def _block_links(block: pa.Table, threshold: float) -> pa.Table:
     """Enough links to unite each stray with every class in which it has a match."""
     shingles, weights = zip(*map(_arrays, block["vector"]))

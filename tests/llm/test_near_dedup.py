@@ -7,8 +7,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from gustline.llm import buckets, shingles
+from gustline.llm import buckets, near_dedup, shingles
 from gustline.llm.classes import merge_classes
 from gustline.llm.near_dedup import (
     Similarity,
@@ -60,6 +61,47 @@ def test_classes_equal_those_of_all_pairs(spark, monkeypatch):
     assert 20 < len(set(found)) < 80
 
 
+def two_editions(writer, n_copies):
+    """Near copies of two texts that are about 0.72 alike. Each copy ends in a word of its own."""
+    shared, endings = writer.words(170), [writer.words(32), writer.words(32)]
+    copies = [[*shared, *endings[n % 2], f"copy{n}"] for n in range(2 * n_copies)]
+    return shared, endings, copies
+
+
+def test_two_large_groups_that_resemble_each_other_never_meet_in_blocks(spark, monkeypatch):
+    def recorded(members, *rest):
+        left, strays = thinned(members, *rest)
+        sizes.append((members.count(), left.count()))
+        return left, strays
+
+    sizes, thinned = [], buckets._thinned
+    monkeypatch.setattr(buckets, "_thinned", recorded)
+    monkeypatch.setattr(buckets, "TEXTS_PER_BLOCK", 16)
+    *_, copies = two_editions(Writer(13), 200)
+    found = near_duplicate_classes(numbered(spark, map(" ".join, copies)))
+    assert values(found, "class_id", by="doc_id") == [0, 1] * 200
+    [(before, after)] = sizes
+    assert before > 300 and after == 0
+
+
+def test_thinning_keeps_the_one_link_between_two_large_groups(spark, monkeypatch):
+    shared, endings, copies = two_editions(Writer(13), 30)
+    preface = Writer(14).words(15, "bb")
+    bridge = [[*preface, *shared, *ending[:15]] for ending in endings]
+    texts = [" ".join(words) for words in copies + bridge]
+    assert set(classes_by_brute_force(texts[:-1])) == {0, 1}
+
+    monkeypatch.setattr(buckets, "TEXTS_PER_BLOCK", 4)
+    # With one bucket for all, the two texts of the bridge meet only if they outlast the thinning.
+    monkeypatch.setattr(
+        near_dedup,
+        "link_buckets",
+        lambda rows, limit: buckets.link_buckets(rows.withColumn("buckets", F.lit([0])), limit),
+    )
+    found = values(near_duplicate_classes(numbered(spark, texts)), "class_id", by="doc_id")
+    assert found == classes_by_brute_force(texts) == [0] * len(texts)
+
+
 def test_short_wordless_repeated_and_unnamed_rows(spark):
     records = [
         (1, None),
