@@ -3,7 +3,8 @@
 Every line that occurs more than once gets an id. Other lines cannot be part of a repeat, so they
 only cut the documents into sequences of ids. In the suffix array of those sequences, all places
 where the same run begins form an interval, within which the common prefix is at least as long as
-the run. Every place of an interval but the earliest is a later copy.
+the run. Every place of an interval but the earliest is a later copy. The size of its interval
+tells a short piece of boilerplate from a run that recurs by chance.
 """
 
 from __future__ import annotations
@@ -19,10 +20,19 @@ from gustline.llm.frames import (
     with_group_totals,
 )
 from gustline.llm.suffix_array import common_prefixes, suffix_array
+from gustline.llm.words import SCRIPT_RANGES, UNSPACED_SCRIPTS
 from gustline.session import materialize
 
 LINE_DEDUP_COLUMNS = ("n_removed_lines", "longest_repeat", "removed_runs")
 
+# Blank lines and a single word are no boilerplate, however often they occur.
+_MIN_WORDS = 2
+# In scripts that are written without spaces, each character is a word.
+_UNSPACED = "".join(
+    f"{chr(first)}-{chr(last)}" for name in UNSPACED_SCRIPTS for first, last in SCRIPT_RANGES[name]
+)
+_WORD = rf"[^\s{_UNSPACED}]+|[{_UNSPACED}]"
+
 # The lines before, between and after the removed runs.
 _KEPT_TEXT = """
     transform(array(split(row.text, '\\n')), lines -> array_join(flatten(zip_with(
@@ -33,13 +43,16 @@ _KEPT_TEXT = """
 """
 
 
-def remove_repeated_lines(docs: DataFrame, min_chars: int = 50, min_lines: int = 1) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, min_chars: int = 50, min_lines: int = 1, min_places: int = 3
+) -> DataFrame:
     """Take out of each ``text`` every run of lines that also begins at an earlier place.
 
     Places are ordered by ``doc_id`` and line, so a run may also repeat within one document. A run
-    counts if it has ``min_lines`` lines and ``min_chars`` characters, one per line end included;
-    shorter ones recur by chance. Lines end at a line feed and are compared as they are. The first
-    occurrence of any line always stays.
+    counts if it has ``min_lines`` lines and ``min_chars`` characters, one per line end included.
+    One with fewer characters counts too, if it has more than one word and begins at ``min_places``
+    places or more. Lines end at a line feed and are compared as they are. The first occurrence of
+    any line always stays.
 
     Every row is returned, with ``n_removed_lines``, the maximal ``removed_runs`` as lines from 0,
     and ``longest_repeat``, the most lines that it has in a row in common with any other place.
@@ -47,12 +60,12 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 50, min_lines: int =
     id and text are one document and get the same result. Null ids come last, and texts that share
     an id are ordered by their hash.
     """
-    if min_chars < 1 or min_lines < 1:
-        raise ValueError("min_chars and min_lines must be at least 1")
+    if min_chars < 1 or min_lines < 1 or min_places < 2:
+        raise ValueError("min_chars and min_lines must be at least 1, and min_places at least 2")
     docs = docs.withColumn("text", F.col("text").cast("string"))
     lines = _repeated_lines(docs, min_chars, min_lines)
     neighbours = common_prefixes(suffix_array(lines))
-    changes = _removed_runs(_interval_members(neighbours, lines), lines)
+    changes = _removed_runs(_interval_members(neighbours, lines, min_places), lines)
     kept_text = F.when(F.size("runs") > 0, F.expr(_KEPT_TEXT)).otherwise(F.col("row.text"))
     return (
         docs.select(packed_row(docs, LINE_DEDUP_COLUMNS), _document())
@@ -67,14 +80,16 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 50, min_lines: int =
     )
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = 50, min_lines: int = 1) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame, min_chars: int = 50, min_lines: int = 1, min_places: int = 3
+) -> DataFrame:
     """``remove_repeated_lines`` as a filter: no new columns, and no rows that lost all their words.
 
     Texts that were null or blank to begin with stay.
     """
     rows = docs.select(packed_row(docs).withField("text", F.lit("")).alias("row"), "doc_id", "text")
     return (
-        remove_repeated_lines(rows, min_chars, min_lines)
+        remove_repeated_lines(rows, min_chars, min_lines, min_places)
         .where((F.col("n_removed_lines") == 0) | F.col("text").rlike(SPACED_WORD))
         .select(F.col("row").withField("text", F.col("text")).alias("row"))
         .select("row.*")
@@ -91,17 +106,22 @@ def _repeated_lines(docs: DataFrame, min_chars: int, min_lines: int) -> DataFram
 
     A run that counts is a union of tight runs: those that would not count without their first
     line, or not without their last. The tight runs that begin at a line have from ``shortest`` to
-    ``longest`` lines, and there are at most about twice as many of them as lines.
+    ``longest`` lines, and there are at most about twice as many of them as lines. Both bounds are
+    given ``by_chars`` and ``by_words``, or are null where the sequence has too little left.
     """
+    chars = F.length("line") + 1
+    # Any run with a long line has enough characters, so its words need no counting.
+    words = F.when(chars < min_chars, F.regexp_count("line", F.lit(_WORD))).otherwise(_MIN_WORDS)
     lines = materialize(
         docs.select(_document(), "text")
         .selectExpr("document", "posexplode(split(text, '\\n')) AS (line_no, line)")
-        .selectExpr(
+        .select(
             "document",
             "line_no",
-            "length(line) + 1 AS chars",
-            "xxhash64(line) AS high",
-            "xxhash64(1, line) AS low",
+            chars.alias("chars"),
+            words.alias("words"),
+            F.expr("xxhash64(line) AS high"),
+            F.expr("xxhash64(1, line) AS low"),
         )
     )
     digest = ["high", "low"]
@@ -109,49 +129,63 @@ def _repeated_lines(docs: DataFrame, min_chars: int, min_lines: int) -> DataFram
     in_order = Window.partitionBy("document").orderBy("line_no")
     sequence = Window.partitionBy("document", "sequence")
 
-    def lines_within_reach(offset: str) -> Column:
-        reach = sequence.orderBy(offset).rangeBetween(0, min_chars - 1)
-        return F.greatest(F.count("*").over(reach), F.lit(min_lines))
+    def lines_within_reach(offset: Column, needed: int) -> Column:
+        # Blank lines share their offset in words. A frame that only grows takes each of them once.
+        reach = sequence.orderBy(offset).rangeBetween(Window.unboundedPreceding, needed - 1)
+        return F.greatest(F.max("line_no").over(reach) - F.col("line_no") + 1, F.lit(min_lines))
 
-    has_room = F.max("end").over(sequence) - F.col("start") >= min_chars
+    def tight_runs(unit: str, needed: int) -> Column:
+        start, end = F.col(f"{unit}_start"), F.col(f"{unit}_end")
+        shortest = lines_within_reach(start, needed)
+        longest = F.greatest(shortest, lines_within_reach(end, needed))
+        has_room = F.max(end).over(sequence) - start >= needed
+        return F.when(has_room, F.struct(shortest.alias("shortest"), longest.alias("longest")))
+
+    units = ["chars", "words"]
     described = (
         lines.join(sparsely_numbered(repeated, digest, "symbol"), digest)
         .drop(*digest)
         .repartition("document")
         .distinct()
         .withColumn("sequence", F.col("line_no") - F.row_number().over(in_order))
-        .withColumn("end", F.sum("chars").over(in_order))
-        .withColumn("start", F.col("end") - F.col("chars"))
+        .withColumns({f"{unit}_end": F.sum(unit).over(in_order) for unit in units})
+        .withColumns({f"{unit}_start": F.col(f"{unit}_end") - F.col(unit) for unit in units})
         .select(
             "document",
             "line_no",
             "symbol",
             (F.max("line_no").over(sequence) - F.col("line_no") + 1).alias("remaining"),
-            F.when(has_room, lines_within_reach("start")).alias("shortest"),
-            lines_within_reach("end").alias("longest"),
+            tight_runs("chars", min_chars).alias("by_chars"),
+            tight_runs("words", _MIN_WORDS).alias("by_words"),
         )
     )
     return numbered(described, ["document", "line_no"], "place")
 
 
-def _interval_members(neighbours: DataFrame, lines: DataFrame) -> DataFrame:
+def _interval_members(neighbours: DataFrame, lines: DataFrame, min_places: int) -> DataFrame:
     """Each ``place`` where a repeated tight run of ``depth`` lines begins, and if it is a copy."""
+
+    def depths(runs: str, limit: str) -> Column:
+        first, last = F.col(f"{runs}.shortest"), F.least(f"{runs}.longest", F.expr(limit))
+        return F.when(first <= last, F.sequence(first, last)).otherwise(F.array())
+
+    long = depths("by_chars", "common")
+    short = depths("by_words", "least(common, by_chars.shortest - 1)")
     links = (
-        neighbours.join(lines.select("place", "shortest", "longest"), "place")
-        .where("common >= shortest")
+        neighbours.join(lines.select("place", "by_chars", "by_words"), "place")
+        .withColumn("depth", F.explode(F.concat(short, long)))
         .selectExpr(
-            *neighbours.columns,
-            "explode(sequence(shortest, least(greatest(shortest, longest), common))) AS depth",
+            *neighbours.columns, "depth", "coalesce(depth >= by_chars.shortest, false) AS is_long"
         )
     )
     # The links of an interval have consecutive slots, which keep their distance to a row number.
     intervals = numbered(links, ["depth", "slot"], "index").withColumn(
         "island", F.col("slot") - F.col("index")
     )
+    totals = {"earliest": ("min", "least(place, other)"), "n_links": ("sum", "1")}
     return (
-        with_group_totals(
-            intervals, ["depth", "island"], "slot", earliest=("min", "least(place, other)")
-        )
+        with_group_totals(intervals, ["depth", "island"], "slot", **totals)
+        .where(F.col("is_long") | (F.col("n_links") + 1 >= min_places))
         .selectExpr("explode(array(place, other)) AS place", "depth", "common", "earliest")
         .selectExpr("place", "depth", "common", "place > earliest AS is_copy")
     )

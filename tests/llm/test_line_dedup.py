@@ -1,6 +1,7 @@
 """The suffix array and the deletion of repeated runs, against plain Python."""
 
 import os
+from collections import Counter
 from itertools import pairwise
 
 import pytest
@@ -11,16 +12,22 @@ from tests.llm.corpus import Writer, by_id, documents, numbered
 from tests.support import tuples
 
 
-def without_repeats(texts, min_chars, min_lines):
+def without_repeats(texts, min_chars, min_lines, min_places=3):
+    def runs(lines):
+        for start in range(len(lines)):
+            for end in range(start + min_lines, len(lines) + 1):
+                yield start, tuple(lines[start:end])
+
+    places = Counter(run for text in texts for _, run in runs(text.split("\n")))
     seen, results = set(), []
     for text in texts:
         lines, removed = text.split("\n"), set()
-        for start in range(len(lines)):
-            for end in range(start + min_lines, len(lines) + 1):
-                run = tuple(lines[start:end])
-                if run in seen and sum(len(line) + 1 for line in run) >= min_chars:
-                    removed.update(range(start, end))
-                seen.add(run)
+        for start, run in runs(lines):
+            is_long = sum(len(line) + 1 for line in run) >= min_chars
+            is_boilerplate = places[run] >= min_places and len(" ".join(run).split()) > 1
+            if run in seen and (is_long or is_boilerplate):
+                removed.update(range(start, start + len(run)))
+            seen.add(run)
         results.append("\n".join(line for n, line in enumerate(lines) if n not in removed))
     return results
 
@@ -55,6 +62,20 @@ def test_exactly_the_later_copies_of_runs_are_deleted(spark, min_chars, min_line
         assert not row.text or row.n_removed_lines == text.count("\n") - row.text.count("\n")
 
 
+@pytest.mark.parametrize("deduplicate", [remove_repeated_lines, drop_repeated_lines])
+def test_a_short_footer_that_many_documents_share_stays_only_in_the_first(spark, deduplicate):
+    # The footers are made up for the test. Each comes with the number of documents that have it.
+    boilerplate = {"All rights reserved.": 40, "Read on": 3, "Home\n\nHelp": 5, "版权所有": 5}
+    spared = {"": 40, " \t": 40, "Yes.": 40, "\nNo.\n": 40, "So it goes.": 2}
+    writer, texts, wanted = Writer(12), [], []
+    for footer, count in (boilerplate | spared).items():
+        for copy in range(count):
+            own = writer.text(9)
+            texts.append(f"{own}\n{footer}")
+            wanted.append(own if copy and footer in boilerplate else texts[-1])
+    assert [row.text for row in by_id(deduplicate(numbered(spark, texts)))] == wanted
+
+
 def test_the_filter_drops_only_documents_that_it_emptied(spark):
     long = Writer(11).text(20)
     records = [(None, f"own\n{long}"), (1, long), (1, long), (2, f"{long}\n "), (3, None), (4, "")]
