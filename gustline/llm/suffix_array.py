@@ -47,7 +47,8 @@ def common_prefixes(suffixes: DataFrame) -> DataFrame:
 
     Where two places and also their successors are neighbours, the first length is the second plus
     one, so only the last pair of such a chain is compared. Its ranks fix the length within a
-    factor of two, and only the symbols in that range are looked up.
+    factor of two, and only the symbols in that range are looked up. Suffixes that share all their
+    ranks are equal to the end, however early the doubling stopped.
     """
     earlier = suffixes.selectExpr(
         "slot + 1 AS slot", "place AS other", "remaining AS other_remaining", "ranks AS other_ranks"
@@ -65,7 +66,7 @@ def common_prefixes(suffixes: DataFrame) -> DataFrame:
             "place",
             "other",
             "place + remaining AS sequence",
-            f"shiftleft(1L, {equal_ranks} - 1) AS certain",
+            f"if(ranks = other_ranks, remaining, shiftleft(1L, {equal_ranks} - 1)) AS certain",
             "least(remaining, other_remaining, 2 * certain - 1) AS possible",
         )
         .withColumn("chain_end", F.when(~chained, F.col("place")))

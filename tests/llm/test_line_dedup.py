@@ -86,3 +86,11 @@ def test_the_filter_drops_only_documents_that_it_emptied(spark):
         (4, ""),
         (None, "own"),
     ]
+
+
+def test_a_whole_copy_is_deleted_when_the_doubling_stops_after_one_pass(spark):
+    lines = [letter * 7 for letter in "abcdefgh"]
+    whole, tail = "\n".join(lines), "\n".join(lines[1:])
+    found = remove_repeated_lines(numbered(spark, [whole, tail, whole]))
+    wanted = [(0, whole, 8), (1, "", 7), (2, "", 8)]
+    assert tuples(found, "doc_id", "text", "longest_repeat") == wanted
