@@ -5,7 +5,8 @@ sampled steps of those walks, as often as the target recall takes. The items tha
 verified by their exact edit distance. Documents are only scanned, never shuffled.
 
 An edit spoils at most two of an item's word pairs. A window that has too few pairs of the
-benchmark therefore cannot match any item, and is spared the walks.
+benchmark therefore cannot match any item, and is spared the walks. Items that are too short for
+edits need no walks either, and are looked up by the hash of all their words.
 """
 
 from __future__ import annotations
@@ -50,7 +51,8 @@ class Matching:
 
     A copy has at most ``max_edit_share`` inserted, deleted or replaced words per word of the item.
     One with that many is found at a rate of ``recall`` or better, and an unedited one always.
-    Items of fewer than ``min_words`` words occur by chance, and are no evidence.
+    Edited copies of items of fewer than ``min_words`` words occur by chance, so those items count
+    only unedited. However short, they are found in every text that has their words in a row.
     """
 
     max_edit_share: float = 0.2
@@ -71,12 +73,14 @@ class _Index:
     """The items' ids and words, and by the hash of a word pair, the lengths that have that pair.
 
     ``tables`` has for each length: the repetitions, the sorted keys, and the item of each key.
+    ``short_tables`` has for each length of short items: their sorted hashes, and the items of each.
     """
 
     item_ids: pa.Array
     items: list[np.ndarray]
     pair_lengths: np.ndarray
     tables: dict[int, tuple[int, np.ndarray, np.ndarray]]
+    short_tables: dict[int, tuple[np.ndarray, list[list[int]]]]
 
 
 def find_contamination(
@@ -156,10 +160,18 @@ def _build_index(shard: pa.Table, matching: Matching, alphabet: Alphabet) -> _In
     splits = map(alphabet.split, pieces(caseless(strings(shard["text"]))))
     items = [words.hashes[start:end] for words in splits for start, end in pairwise(words.bounds)]
     parts = defaultdict(list)
+    short = defaultdict(lambda: defaultdict(list))
     for item, words in enumerate(items):
         if len(words) >= matching.min_words:
             for part in np.array_split(words, math.ceil(len(words) / _MAX_WINDOW)):
                 parts[len(part)].append((item, part))
+        elif len(words):
+            short[len(words)][ngram_hashes(words, len(words))[0]].append(item)
+
+    short_tables = {}
+    for length, by_hash in short.items():
+        hashes = sorted(by_hash)
+        short_tables[length] = (np.array(hashes), [by_hash[key] for key in hashes])
 
     pair_lengths = np.zeros(1 << max(sum(map(len, items)).bit_length(), 16), np.uint64)
     tables = {}
@@ -176,7 +188,7 @@ def _build_index(shard: pa.Table, matching: Matching, alphabet: Alphabet) -> _In
         keys = np.concatenate(keys)
         order = np.argsort(keys)
         tables[length] = (repetitions, keys[order], np.int32(holders)[order // repetitions])
-    return _Index(shard["item_id"].combine_chunks(), items, pair_lengths, tables)
+    return _Index(shard["item_id"].combine_chunks(), items, pair_lengths, tables, short_tables)
 
 
 def _pair_slots(words: np.ndarray, table: np.ndarray) -> np.ndarray:
@@ -189,6 +201,8 @@ def _matches(
     """For each text: the item, distance, start and end of every match."""
     words = alphabet.split(list(caseless(texts)))
     closest: list[dict] = [{} for _ in texts]
+    for text, item, first in _unedited_copies(words, index):
+        closest[text][item] = (0, first, first + len(index.items[item]) - 1)
     # A text that says the same over and over has few distinct windows, and each is walked once.
     walked: dict[bytes, set[int]] = {}
     for text, length, starts in _windows(words, index, matching):
@@ -214,6 +228,18 @@ def _matches(
         ]
 
 
+def _unedited_copies(words: Words, index: _Index) -> Iterator[tuple[int, int, int]]:
+    """Every text and short item that it has, with the word at which the first copy begins."""
+    for length, (hashes, holders) in index.short_tables.items():
+        starts, entries = find_sorted(ngram_hashes(words.hashes, length), hashes)
+        texts = np.searchsorted(words.bounds, starts, "right") - 1
+        inside = np.flatnonzero(starts + length <= words.bounds[texts + 1])
+        _, firsts = np.unique((texts * len(hashes) + entries)[inside], return_index=True)
+        for hit in inside[firsts]:
+            for item in holders[entries[hit]]:
+                yield texts[hit], item, starts[hit] - words.bounds[texts[hit]]
+
+
 def _windows(words: Words, index: _Index, matching: Matching) -> Iterator[tuple[int, int, range]]:
     """Every window with enough known word pairs, as a text, a length and a range of starts."""
     masks = index.pair_lengths.take(_pair_slots(words.hashes, index.pair_lengths))

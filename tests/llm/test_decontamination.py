@@ -64,7 +64,26 @@ def test_copies_are_located_whatever_their_case_spacing_or_place(spark, shard_ch
     items = benchmark(spark, [first, second, "too short to count", "", None])
     result = find_contamination(numbered(spark, texts), items.union(items), Matching(), shard_chars)
     found = [[(m.item_id, r.text[m.start : m.end]) for m in r.matches] for r in by_id(result)]
-    assert found == [[(0, shouted)], [(0, first), (1, second)], [], [], [], []]
+    assert found == [[(0, shouted)], [(0, first), (1, second)], [], [], [(2, texts[4])], []]
+
+
+def test_short_items_are_found_only_unedited_and_within_one_text(spark):
+    items = [" ".join(f"w{length}x{n}" for n in range(length)) for length in range(1, 8)]
+    texts, wanted = [], []
+    for item_id, item in enumerate(items):
+        most, _, last = item.rpartition(" ")
+        texts += [f"so, {item.upper()}? {item}", item, f"{item}s"]
+        wanted += [[(item_id, 0, 4, 4 + len(item))], [(item_id, 0, 0, len(item))], []]
+        if most:
+            texts += [most, last, f"{most} not {last}"]
+            wanted += [[], [], []]
+    docs = numbered(spark, texts)
+    found = by_id(find_contamination(docs, benchmark(spark, items)))
+    assert [list(map(tuple, row.matches)) for row in found] == wanted
+    twice = by_id(find_contamination(docs, benchmark(spark, items * 2)))
+    assert [row.n_items for row in twice] == [2 * len(matches) for matches in wanted]
+    kept = values(drop_contaminated(docs, benchmark(spark, items)), "doc_id")
+    assert kept == [doc_id for doc_id, matches in enumerate(wanted) if not matches]
 
 
 def test_filtering_shuffles_nothing_and_an_empty_benchmark_drops_nothing(spark):
