@@ -13,6 +13,7 @@ from gustline.functions.sql import assign, one_of
 from gustline.operators import decoding
 from gustline.operators.barrier import computed_once
 from gustline.operators.joins import fits_broadcast, join_lookup, prefiltered
+from gustline.session import materialize
 
 STATION_DETAILS = ("station_name", "state", "latitude", "longitude", "elevation_m")
 
@@ -41,15 +42,24 @@ def usable_wind(reports: DataFrame) -> DataFrame:
     return computed_once(reports, "wind_speed_ms").where("wind_speed_ms IS NOT NULL")
 
 
-def with_station(rows: DataFrame, master: DataFrame, time: str = "observed_at") -> DataFrame:
+def with_station(
+    rows: DataFrame, master: DataFrame, time: str = "observed_at", among: DataFrame | None = None
+) -> DataFrame:
     """The rows of master stations, with the master's name and place instead of their own.
 
-    Where only the ids are few enough to broadcast, other stations' rows go before the shuffle.
+    Most listed stations do not report. So a master that is too large to broadcast is first cut
+    down, at once, to the stations of ``rows``, or of ``among`` if that has them all and is cheaper
+    to read. Where even then only the ids fit, other stations' rows go before the shuffle.
     """
     details = master.selectExpr("station_id", *STATION_DETAILS)
     if not fits_broadcast(details):
-        rows = prefiltered(rows, master.select("station_id"))
-    return join_lookup(rows.drop(*STATION_DETAILS), details, "station_id", spread_by=time)
+        if not rows.isStreaming:
+            reporting = (among or rows).select("station_id").distinct()
+            details = materialize(details.join(reporting, "station_id", "left_semi"), "zstd")
+        rows = prefiltered(rows, details.select("station_id"))
+    # A day's rows resemble one another, and compress far better if they stay together.
+    day = f"to_date({time})"
+    return join_lookup(rows.drop(*STATION_DETAILS), details, "station_id", spread_by=day)
 
 
 def silver(

@@ -93,7 +93,9 @@ class Dataset:
         """
         stored = self._stored("station_hourly", schemas.STATION_HOURLY)
         hours = stored or wind.station_hourly(self.cleaned)
-        return cleaning.with_station(hours, self.master, time="hour_start")
+        kept = stored or self._stored("silver", schemas.SILVER)
+        among = kept or self.observations.selectExpr("station AS station_id")
+        return cleaning.with_station(hours, self.master, time="hour_start", among=among)
 
     @cached_property
     def daily(self) -> DataFrame:

@@ -31,6 +31,8 @@ REQUIRED_SETTINGS = {
 PREFERRED_SETTINGS = {
     # Reports compress to a few bytes each but are costly to decode, so split small files too.
     "spark.sql.files.openCostInBytes": "512k",
+    # They also grow twentyfold in memory, so a task with a larger split would have to spill.
+    "spark.sql.files.maxPartitionBytes": "16m",
     # Lets one job reuse the classes that were generated for another.
     "spark.sql.codegen.useIdInClassName": "false",
     # Arrow batches lie outside the heap, in the executor and again in each Python worker.
@@ -88,7 +90,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Scratch:
     return shared_folder(spark).new_folder(f"gustline-{purpose}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once, into a table in the shared folder that lasts for this application.
 
     The result survives the loss of any executor, has no lineage, and tells the optimizer its
@@ -96,7 +98,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
-    rows.write.parquet(folder.uri)
+    rows.write.parquet(folder.uri, compression=compression)
     folder.remove_at_exit()
     return spark.read.schema(rows.schema).parquet(folder.uri)
 
