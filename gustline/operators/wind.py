@@ -14,6 +14,7 @@ from gustline.config import STANDARD_AIR_DENSITY
 from gustline.functions import clock
 from gustline.functions.physics import bearing, power_density
 from gustline.functions.sql import assign, named
+from gustline.operators.ordering import in_time_ranges
 from gustline.schemas import Schema
 
 SUPPORTING_WEATHER = (
@@ -52,12 +53,16 @@ def wind_potential(reports: DataFrame, air_density: float = STANDARD_AIR_DENSITY
 
 
 def hourly_totals(
-    reports: DataFrame, air_density: float = STANDARD_AIR_DENSITY, apart_by: Sequence[str] = ()
+    reports: DataFrame,
+    air_density: float = STANDARD_AIR_DENSITY,
+    apart_by: Sequence[str] = (),
+    by_time: bool = False,
 ) -> DataFrame:
     """Sums, counts and extremes of the usable reports, per station-hour and ``apart_by`` value.
 
     Tasks aggregate before the shuffle, so from here on even the busiest station has one row per
-    clock hour. ``state`` is carried along if the reports have it.
+    clock hour. ``state`` is carried along if the reports have it. With ``by_time``, the reports
+    are shuffled ``in_time_ranges`` instead, and the result can be stored as it lies.
 
     Reports without a speed are masked, not filtered: Catalyst would push a filter below the
     decoding and unpack the wind field once more for every mention of the speed.
@@ -66,9 +71,10 @@ def hourly_totals(
         name: f"IF(wind_speed_ms IS NULL, NULL, double({name}))"
         for name in ("wind_direction_deg", *SUPPORTING_WEATHER)
     }
+    timed = assign(reports, hour_start=clock.hour_start("observed_at"))
     return (
-        wind_potential(reports, air_density)
-        .transform(assign, hour_start=clock.hour_start("observed_at"), **usable)
+        wind_potential(in_time_ranges(timed, "hour_start") if by_time else timed, air_density)
+        .transform(assign, **usable)
         .groupBy(*_hour_key(reports), *apart_by)
         .agg(
             *named(
@@ -133,9 +139,11 @@ def _hour_key(rows: DataFrame) -> list[str]:
     return ["station_id", "hour_start", *(["state"] if "state" in rows.columns else [])]
 
 
-def station_hourly(reports: DataFrame, air_density: float = STANDARD_AIR_DENSITY) -> DataFrame:
+def station_hourly(
+    reports: DataFrame, air_density: float = STANDARD_AIR_DENSITY, by_time: bool = False
+) -> DataFrame:
     """One row for each station and hour with a usable report."""
-    return hourly_means(hourly_totals(reports, air_density))
+    return hourly_means(hourly_totals(reports, air_density, by_time=by_time))
 
 
 def station_daily(hourly: DataFrame, **extra: str) -> DataFrame:

@@ -36,7 +36,7 @@ def derived_layers(warehouse: Warehouse, master: DataFrame, config: RunConfig) -
         return cleaning.silver(bronze, master, config.quality, config.kept_years)
 
     def to_hours(silver: DataFrame) -> DataFrame:
-        return wind.station_hourly(silver, config.air_density)
+        return wind.station_hourly(silver, config.air_density, by_time=True)
 
     def to_features(hours: DataFrame) -> DataFrame:
         return features.feature_table(cleaning.with_station(hours, master, time="hour_start"))
@@ -44,7 +44,7 @@ def derived_layers(warehouse: Warehouse, master: DataFrame, config: RunConfig) -
     hourly, daily = warehouse.station_hourly, warehouse.station_daily
     return {
         "silver": Layer(warehouse.bronze, to_silver, warehouse.silver),
-        "station_hourly": Layer(warehouse.silver, to_hours, hourly),
+        "station_hourly": Layer(warehouse.silver, to_hours, hourly.without_rebalancing()),
         "station_daily": Layer(hourly, wind.station_daily, daily),
         "region_daily": Layer(daily, wind.region_daily, warehouse.region_daily),
         "region_monthly": Layer(daily, wind.region_monthly, warehouse.region_monthly),

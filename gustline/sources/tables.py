@@ -44,6 +44,10 @@ class Table:
     rebalance: bool = True
     month_of: str | None = None
 
+    def without_rebalancing(self) -> Table:
+        """The same table, for writing rows of which each task already holds few partitions."""
+        return replace(self, rebalance=False)
+
     def create(self) -> Table:
         """Make the table readable, as an empty one if it does not exist yet."""
         self.location.make_folder()

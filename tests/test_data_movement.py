@@ -43,3 +43,13 @@ def test_reports_are_not_shuffled_for_stations_that_never_report(spark, warehous
         layers.build_layers(warehouse, raw, master, config, "silver")
     assert shuffles(written(warehouse.silver)) == []
     assert tuples(warehouse.silver.read(), "station_id", "state") == [(A, "TX"), (B, "TX")]
+
+
+def test_hours_are_built_and_stored_with_one_shuffle(spark, warehouse, master, config, written):
+    raw = rows.reports(spark, [report(0, 2), report(0.5, 4), report(30, 5)])
+    layers.build_layers(warehouse, raw, master, config, "silver", "station_hourly")
+    assert shuffles(written(warehouse.station_hourly)) == ["range"]
+    assert tuples(warehouse.station_hourly.read(), "year", "mean_speed_ms") == [
+        (2019, 3),
+        (2020, 5),
+    ]
