@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -65,16 +65,22 @@ def calendar_features(hourly: DataFrame) -> DataFrame:
     )
 
 
-def feature_table(located_hourly: DataFrame, target: str = "mean_speed_ms") -> DataFrame:
+def feature_table(
+    located_hourly: DataFrame,
+    target: str = "mean_speed_ms",
+    keep: Sequence[str] = (),
+    by_time: bool = False,
+) -> DataFrame:
     """The model-ready table, from hourly rows that carry their station's place.
 
     ``target`` names the hourly column to be forecast. Quality flags are never features.
+    Columns in ``keep`` are carried along. With ``by_time``, the result can be stored as it lies.
     """
     return (
-        with_frames(located_hourly, _table_frames(target))
+        with_frames(located_hourly, _table_frames(target), by_time)
         .transform(calendar_features)
         .withColumnsRenamed({"hour_start": "issue_time", "mean_speed_ms": "speed_ms"})
-        .selectExpr(*schemas.FEATURES)
+        .selectExpr(*keep, *schemas.FEATURES)
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from gustline.functions import clock
 from gustline.functions.sql import assign, named
+from gustline.operators.ordering import in_time_ranges
 
 # With a week of margin, a block stays below the 4096 rows that a window keeps in plain memory.
 BLOCK_HOURS = 3840
@@ -48,11 +49,11 @@ def reach(frames: Mapping[str, Frame]) -> tuple[int, int]:
     )
 
 
-def with_frames(hourly: DataFrame, frames: Mapping[str, Frame]) -> DataFrame:
+def with_frames(hourly: DataFrame, frames: Mapping[str, Frame], by_time: bool = False) -> DataFrame:
     """Add a column per frame over each station's ``hour_start``, with one shuffle for all.
 
     A row near the edge of its block is also lent to the blocks that can see it, and those copies
-    are dropped afterwards.
+    are dropped afterwards. With ``by_time``, the blocks are dealt out ``in_time_ranges``.
     """
     back, ahead = reach(frames)
     seen_from = f"sequence({_block(f'hour_no - {ahead:d}')}, {_block(f'hour_no + {back:d}')})"
@@ -63,9 +64,10 @@ def with_frames(hourly: DataFrame, frames: Mapping[str, Frame]) -> DataFrame:
         ) AS {name}"""
         for name, frame in frames.items()
     ]
+    numbered = hourly.selectExpr("*", f"{clock.hour_number('hour_start')} AS hour_no")
+    blocks = numbered.selectExpr("*", f"explode({seen_from}) AS block")
     return (
-        hourly.selectExpr("*", f"{clock.hour_number('hour_start')} AS hour_no")
-        .selectExpr("*", f"explode({seen_from}) AS block")
+        (in_time_ranges(blocks, "block") if by_time else blocks)
         .selectExpr("*", *windows)
         .where(f"block = {_block('hour_no')}")
         .drop("hour_no", "block")

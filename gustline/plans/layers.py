@@ -39,7 +39,8 @@ def derived_layers(warehouse: Warehouse, master: DataFrame, config: RunConfig) -
         return wind.station_hourly(silver, config.air_density, by_time=True)
 
     def to_features(hours: DataFrame) -> DataFrame:
-        return features.feature_table(cleaning.with_station(hours, master, time="hour_start"))
+        located = cleaning.with_station(hours, master, time="hour_start")
+        return features.feature_table(located, by_time=True)
 
     hourly, daily = warehouse.station_hourly, warehouse.station_daily
     return {
@@ -48,7 +49,7 @@ def derived_layers(warehouse: Warehouse, master: DataFrame, config: RunConfig) -
         "station_daily": Layer(hourly, wind.station_daily, daily),
         "region_daily": Layer(daily, wind.region_daily, warehouse.region_daily),
         "region_monthly": Layer(daily, wind.region_monthly, warehouse.region_monthly),
-        "features": Layer(hourly, to_features, warehouse.features),
+        "features": Layer(hourly, to_features, warehouse.features.without_rebalancing()),
     }
 
 

@@ -53,3 +53,10 @@ def test_hours_are_built_and_stored_with_one_shuffle(spark, warehouse, master, c
         (2019, 3),
         (2020, 5),
     ]
+
+
+def test_features_are_built_and_stored_with_one_shuffle(spark, warehouse, master, config, written):
+    warehouse.station_hourly.overwrite(rows.hourly(spark, {23: 1.0, 24: 2.0}))
+    layers.derived_layers(warehouse, master, config)["features"].build()
+    assert shuffles(written(warehouse.features)) == ["range"]
+    assert tuples(warehouse.features.read(), "year", "lag_1") == [(2019, None), (2020, 1)]
