@@ -12,7 +12,8 @@ from gustline.config import RunConfig
 from gustline.functions import clock
 from gustline.functions.sql import assign
 from gustline.operators import cleaning, decoding, features, wind
-from gustline.operators.joins import join_lookup
+from gustline.operators.joins import broadcast_if_small, fits_broadcast, join_lookup
+from gustline.operators.ordering import in_time_ranges
 from gustline.plans.progress import Progress, Record
 from gustline.schemas import SchemaError
 from gustline.session import materialize, run_concurrently
@@ -102,23 +103,38 @@ def _apply(
     bronze = add(warehouse.bronze, decoding.bronze(raw))
     cleaned = cleaning.silver(bronze, master, config.quality, config.kept_years)
     silver = add(warehouse.silver, cleaned)
-    totals = add(warehouse.hourly_totals, wind.hourly_totals(silver, config.air_density))
+    by_hour = wind.hourly_totals(silver, config.air_density, by_time=True)
+    totals = add(warehouse.hourly_totals.without_rebalancing(), by_hour)
 
     months = warehouse.hourly_totals.leaves_of(totals)
-    hours = materialize(_revised_hours(warehouse.hourly_totals.read_leaves(months), totals))
+    revised = _revised_hours(warehouse.hourly_totals.read_leaves(months), totals, run)
+    hours, hourly = materialize(revised, "zstd"), warehouse.station_hourly.without_rebalancing()
     run_concurrently(
         warehouse.spark,
-        lambda: warehouse.station_hourly.upsert(hours, ["station_id", "hour_start"]),
+        lambda: hourly.upsert(hours, ["station_id", "hour_start"]),
         lambda: _revise_rollups(warehouse, hours, months),
     )
     return {"rows": bronze.count(), "revised_months": months}
 
 
-def _revised_hours(stored_totals: DataFrame, new_totals: DataFrame) -> DataFrame:
-    """Every hour of the station-days with new totals, over all runs. No old report is read."""
-    days = assign(new_totals, obs_date="to_date(hour_start)")
-    affected = _on_days(stored_totals, "hour_start", days)
-    return _over_all_runs(wind.with_first_state(affected, "obs_date", "run"))
+def _revised_hours(stored_totals: DataFrame, new_totals: DataFrame, run: int) -> DataFrame:
+    """Every hour of the station-days with new totals, over all runs. No old report is read.
+
+    Only days that another run has totals of too need adding up. While those are few, the hours
+    of all other days are not shuffled.
+    """
+
+    def days(totals: DataFrame) -> DataFrame:
+        return totals.selectExpr("station_id", "to_date(hour_start) AS obs_date").distinct()
+
+    shared = materialize(days(new_totals).intersect(days(stored_totals.where(f"run != {run:d}"))))
+    affected = _on_days(stored_totals, "hour_start", shared)
+    combined = _over_all_runs(wind.with_first_state(affected, "obs_date", "run"))
+    unshared = _on_days(new_totals, "hour_start", shared, "left_anti")
+    alone = wind.hourly_means(unshared, "run AS last_run")
+    if fits_broadcast(shared):
+        return alone.unionByName(in_time_ranges(combined, "hour_start"))
+    return in_time_ranges(alone.unionByName(combined), "hour_start")
 
 
 def _over_all_runs(totals: DataFrame) -> DataFrame:
@@ -142,10 +158,13 @@ def _revise_rollups(warehouse: DeliveryWarehouse, hours: DataFrame, leaves: list
     )
 
 
-def _on_days(rows: DataFrame, time: str, days: DataFrame) -> DataFrame:
-    """The rows whose station and ``obs_date``, the date of their ``time``, are among ``days``."""
+def _on_days(rows: DataFrame, time: str, days: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Join hourly rows with station-days by ``obs_date``, the date of their ``time``.
+
+    A day has only so many hours, so no key is hot.
+    """
     dated = assign(rows, obs_date=f"to_date({time})")
-    return _matching(dated, days, ["station_id", "obs_date"], spread_by=time)
+    return dated.join(broadcast_if_small(days), ["station_id", "obs_date"], how)
 
 
 def _matching(rows: DataFrame, touched: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:

@@ -177,7 +177,7 @@ class Table:
         with cached(self._conform(rows)) as new:
             touched = self.leaves_of(new) if self.partition_by else None
             stored = self._scan() if touched is None else self.read_leaves(touched)
-            staged._write(self._conform(revised(stored, new)), "static")
+            staged._write(self._conform(revised(stored, new)), "static", compression="zstd")
         marker = folder / _STAGED
         marker.write_json(touched)
         self._publish(staged)
@@ -250,11 +250,11 @@ class Table:
     def _with_month(self, rows: DataFrame) -> DataFrame:
         return assign(rows, month=self._partition_values[MONTH]) if self.month_of else rows
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+    def _write(self, rows: DataFrame, overwrite_mode: str, compression: str = "snappy") -> None:
         if overwrite_mode == "static":
             self.location.require_replaceable()
         writer = self._with_month(rows).write.mode("overwrite").partitionBy(*self.partition_by)
-        writer.options(partitionOverwriteMode=overwrite_mode, compression="snappy")
+        writer.options(partitionOverwriteMode=overwrite_mode, compression=compression)
         writer.parquet(self.location.uri)
 
 

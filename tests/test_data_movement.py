@@ -4,11 +4,12 @@ import re
 
 import pytest
 
-from gustline.operators import stations
+from gustline.operators import stations, wind
 from gustline.operators.joins import fits_broadcast
-from gustline.plans import layers
+from gustline.plans import deliveries, layers
 from gustline.session import materialize
 from gustline.sources.tables import Table
+from gustline.sources.warehouse import DeliveryWarehouse
 from tests import rows
 from tests.rows import A, B, report
 from tests.support import physical_plan, session_settings, tuples
@@ -60,3 +61,24 @@ def test_features_are_built_and_stored_with_one_shuffle(spark, warehouse, master
     layers.derived_layers(warehouse, master, config)["features"].build()
     assert shuffles(written(warehouse.features)) == ["range"]
     assert tuples(warehouse.features.read(), "year", "lag_1") == [(2019, None), (2020, 1)]
+
+
+@pytest.mark.parametrize("limit", ["10m", "-1"])
+def test_a_delivery_adds_up_only_days_that_other_runs_have(
+    spark, master, config, monkeypatch, limit
+):
+    warehouse = DeliveryWarehouse(spark, config.output_root)
+    counts, combine = [], wind.combine_totals
+
+    def counting(totals, **extra):
+        counts.append(totals.count())
+        return combine(totals, **extra)
+
+    monkeypatch.setattr(wind, "combine_totals", counting)
+    runs = {1: [report(0, 2), report(1, 7)], 2: [report(0.5, 4), report(0, 9, station=B)]}
+    with session_settings(spark, {BROADCAST_LIMIT: limit}):
+        for run, raw in runs.items():
+            deliveries.apply_delivery(warehouse, run, rows.reports(spark, raw), master, config)
+    assert counts == [0, 3]
+    hours = warehouse.station_hourly.read()
+    assert tuples(hours, "station_id", "mean_speed_ms") == [(A, 3), (A, 7), (B, 9)]
