@@ -58,12 +58,13 @@ def revise_features(warehouse: DeliveryWarehouse, run: int, master: DataFrame) -
 
     def revise() -> Record:
         changed = warehouse.hourly_totals.read_partitions([run], "run")
-        stale, needed = map(materialize, features.days_to_revise(changed))
-        months = warehouse.station_daily.leaves_of(assign(needed, year="year(obs_date)"))
-        hours = _on_days(warehouse.station_hourly.read_leaves(months), "hour_start", needed)
-        fresh = features.feature_table(cleaning.with_station(hours, master, time="hour_start"))
-        key = ["station_id", "issue_time"]
-        warehouse.features.upsert(_on_days(fresh, "issue_time", stale), key)
+        stale, needed = features.days_to_revise(changed)
+        days = materialize(needed.join(assign(stale, is_stale="true"), needed.columns, "left"))
+        months = warehouse.station_daily.leaves_of(assign(days, year="year(obs_date)"))
+        hours = _on_days(warehouse.station_hourly.read_leaves(months), "hour_start", days, "inner")
+        located = cleaning.with_station(hours, master, time="hour_start", among=days)
+        fresh = features.feature_table(located, keep=["is_stale"], by_time=True).where("is_stale")
+        warehouse.features.without_rebalancing().upsert(fresh, ["station_id", "issue_time"])
         return {"read_months": months}
 
     return Progress(warehouse.deliveries).once(f"features_{run}", revise)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from gustline.functions.sql import assign, literal, one_of
 from gustline.operators.joins import broadcast_if_small, fits_broadcast
 from gustline.schemas import Schema, SchemaError, as_ddl, require_schema, schema_of, small_table
-from gustline.session import cached
+from gustline.session import cached, materialize
 from gustline.sources.storage import Location
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -136,10 +136,16 @@ class Table:
         return self
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> Table:
-        """Insert ``rows``, replacing stored rows with the same non-null key."""
+        """Insert ``rows``, replacing stored rows with the same non-null key.
+
+        Stored rows are copied without a shuffle if the new keys are few, or those they replace.
+        """
 
         def replace_matches(stored: DataFrame, new: DataFrame) -> DataFrame:
-            kept = stored.join(broadcast_if_small(new.select(*key)), list(key), "left_anti")
+            keys = new.select(*key)
+            if not fits_broadcast(keys):
+                keys = materialize(stored.select(*key).join(keys, list(key), "left_semi"))
+            kept = stored.join(broadcast_if_small(keys), list(key), "left_anti")
             return kept.unionByName(self._arrange(new))
 
         return self._revise(rows, replace_matches)

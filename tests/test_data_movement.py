@@ -82,3 +82,13 @@ def test_a_delivery_adds_up_only_days_that_other_runs_have(
     assert counts == [0, 3]
     hours = warehouse.station_hourly.read()
     assert tuples(hours, "station_id", "mean_speed_ms") == [(A, 3), (A, 7), (B, 9)]
+
+
+def test_revised_features_are_not_shuffled_after_their_window(spark, master, config, written):
+    warehouse = DeliveryWarehouse(spark, config.output_root)
+    raw = rows.reports(spark, [report(0, 2), report(24, 7)])
+    deliveries.apply_delivery(warehouse, 1, raw, master, config)
+    with session_settings(spark, {BROADCAST_LIMIT: "-1"}):
+        deliveries.revise_features(warehouse, 1, master)
+    assert shuffles(written(warehouse.features).partition("Window [")[0]) == []
+    assert tuples(warehouse.features.read(), "speed_ms", "target_24") == [(2, 7), (7, None)]
