@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 
 from gustline import schemas
 from gustline.config import RunConfig
-from gustline.operators.joins import broadcast_if_small
+from gustline.functions.sql import assign
+from gustline.operators.joins import prefiltered
+from gustline.operators.ordering import in_time_ranges
 from gustline.operators.raw_audit import VERSION_KEY
 from gustline.session import cached
 from gustline.sources.warehouse import Warehouse
@@ -15,13 +17,16 @@ from gustline.streaming.job import BATCH, ReportStreamJob
 # Each text follows its length, or -1 for null, so that different reports never read the same.
 _SPELLED_OUT = ", ".join(f"string(coalesce(octet_length({c}), -1)), {c}" for c in VERSION_KEY)
 _DIGEST = f"unhex(sha2(concat_ws(':', {_SPELLED_OUT}), 256))"
+_REPORT_KEY = ("station_id", "observed_at", "digest")
+_COPY_NUMBER = f"row_number() OVER (PARTITION BY {', '.join(_REPORT_KEY)} ORDER BY batch)"
 
 
 class SilverFeed(ReportStreamJob):
     """Appends each distinct report once, however far apart its deliveries are.
 
     Rows keep a digest of their raw text. A repeat has the same time as its original, so a batch
-    is compared only with the digests of the months that it has reports of.
+    is compared only with the digests of the months that it has reports of. One shuffle finds the
+    repeats within the batch and those of earlier ones, and arranges the rest for writing.
     """
 
     folder = "streams/silver"
@@ -35,13 +40,15 @@ class SilverFeed(ReportStreamJob):
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
         silver = self.to_silver(rows.selectExpr("*", f"{_DIGEST} AS digest"), keep=["digest"])
-        with cached(silver.distinct()) as arrived:
+        with cached(silver) as arrived:
             stored = self.table.read_leaves(self.table.leaves_of(arrived))
-            repeats = stored.where(f"batch < {batch:d}").join(
-                broadcast_if_small(arrived.select("digest")), "digest", "left_semi"
+            earlier = stored.where(f"batch < {batch:d}").select(*_REPORT_KEY, "batch")
+            both = assign(arrived, batch=f"{batch:d}L").unionByName(
+                prefiltered(earlier, arrived.select("digest")), allowMissingColumns=True
             )
-            fresh = arrived.join(repeats, "digest", "left_anti")
-            self.table.overwrite_partitions(fresh.selectExpr("*", f"{batch:d}L AS batch"))
+            numbered = assign(in_time_ranges(both, "observed_at"), copy=_COPY_NUMBER)
+            fresh = numbered.where(f"copy = 1 AND batch = {batch:d}")
+            self.table.without_rebalancing().overwrite_partitions(fresh)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("digest", "batch")

@@ -10,9 +10,10 @@ from gustline.plans import deliveries, layers
 from gustline.session import materialize
 from gustline.sources.tables import Table
 from gustline.sources.warehouse import DeliveryWarehouse
+from gustline.streaming.silver import SilverFeed
 from tests import rows
 from tests.rows import A, B, report
-from tests.support import physical_plan, session_settings, tuples
+from tests.support import physical_plan, session_settings, tuples, values
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -92,3 +93,12 @@ def test_revised_features_are_not_shuffled_after_their_window(spark, master, con
         deliveries.revise_features(warehouse, 1, master)
     assert shuffles(written(warehouse.features).partition("Window [")[0]) == []
     assert tuples(warehouse.features.read(), "speed_ms", "target_24") == [(2, 7), (7, None)]
+
+
+def test_the_silver_feed_drops_repeats_with_one_shuffle(spark, warehouse, master, config, written):
+    job = SilverFeed(warehouse, master, config)
+    with session_settings(spark, {BROADCAST_LIMIT: "-1"}):
+        for batch, speeds in enumerate([(2, 2), (2, 4, 4)]):
+            job.apply_batch(rows.reports(spark, [report(0, speed) for speed in speeds]), batch)
+    assert shuffles(written(job.table)) == ["range"]
+    assert values(job.read(), "wind_speed_ms") == [2, 4]
