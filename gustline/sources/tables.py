@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from gustline.functions.sql import assign, literal, one_of
 from gustline.operators.joins import broadcast_if_small, fits_broadcast
+from gustline.operators.ordering import in_time_ranges
 from gustline.schemas import Schema, SchemaError, as_ddl, require_schema, schema_of, small_table
 from gustline.session import cached, materialize
 from gustline.sources.storage import Location
@@ -168,6 +169,19 @@ class Table:
 
         return self._revise(rows, combine_matches)
 
+    def merge_by_time(self, rows: DataFrame, reduce: Callable[[DataFrame], DataFrame]) -> Table:
+        """A ``merge`` on ``station_id`` and ``month_of``, of ``rows`` that are ``in_time_ranges``.
+
+        ``reduce`` gets stored and new rows together, told apart by ``is_new``. If all its groups
+        and windows have both key columns, one shuffle serves them and the write.
+        """
+
+        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+            both = assign(stored, is_new="false").unionByName(assign(new, is_new="true"))
+            return self._conform(reduce(in_time_ranges(both, self.month_of)))
+
+        return self.without_rebalancing().merge(rows, ["station_id", self.month_of], combine)
+
     def _revise(self, rows: DataFrame, revised: Combine) -> Table:
         """Replace the leaves that occur in ``rows`` by ``revised(their rows, rows)``.
 

@@ -2,31 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from gustline import schemas
 from gustline.config import RunConfig
+from gustline.functions.sql import assign
 from gustline.operators import wind
+from gustline.session import cached
 from gustline.sources.tables import Table
 from gustline.sources.warehouse import Warehouse
-from gustline.streaming.job import BATCH, ReportStreamJob, not_yet_applied
+from gustline.streaming.job import BATCH, ReportStreamJob
 
 # An hour keeps the totals behind its means, and the last batch that was added to them.
 REVISABLE_HOURS = schemas.STATION_HOURLY | wind.HOURLY_TOTALS | BATCH
 _BOOKKEEPING = [name for name in REVISABLE_HOURS if name not in schemas.STATION_HOURLY]
-_KEY = ["station_id", "hour_start"]
+_WIND_COLUMNS = ("station_id", "observed_at", "state", "wind_speed_ms", "wind_direction_deg")
+
+
+@contextmanager
+def batch_totals(silver: DataFrame, air_density: float) -> Iterator[DataFrame]:
+    """A batch's hourly totals, in ranges of time. Its reports are decoded only once for that."""
+    with cached(silver.select(*_WIND_COLUMNS, *wind.SUPPORTING_WEATHER)) as reports:
+        yield wind.hourly_totals(reports, air_density, by_time=True)
 
 
 def add_totals(table: Table, totals: DataFrame, batch: int) -> None:
-    """Add one batch's hourly totals to a table of ``REVISABLE_HOURS``, exactly once."""
+    """Add ``batch_totals`` to a table of ``REVISABLE_HOURS``, exactly once."""
+    applied = f"any(NOT is_new AND batch >= {batch:d}) OVER (PARTITION BY station_id, hour_start)"
 
-    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-        fresh = not_yet_applied(new, stored, _KEY, batch)
-        both = wind.with_first_state(stored.unionByName(fresh), "hour_start", "batch")
+    def combine(hours: DataFrame) -> DataFrame:
+        due = assign(hours, applied=applied).where("NOT (is_new AND applied)")
+        both = wind.with_first_state(due, "hour_start", "batch")
         return wind.hourly_means(wind.combine_totals(both, batch="max(batch)"), *_BOOKKEEPING)
 
     tagged = totals.selectExpr("*", f"{batch:d}L AS batch")
-    table.merge(wind.hourly_means(tagged, *_BOOKKEEPING), _KEY, combine)
+    table.merge_by_time(wind.hourly_means(tagged, *_BOOKKEEPING), combine)
 
 
 class HourlyWindFeed(ReportStreamJob):
@@ -39,8 +52,8 @@ class HourlyWindFeed(ReportStreamJob):
         self.table = warehouse.monthly_table(f"{self.folder}/hours", REVISABLE_HOURS, "hour_start")
 
     def apply_batch(self, rows: DataFrame, batch: int) -> None:
-        totals = wind.hourly_totals(self.to_silver(rows), self.config.air_density)
-        add_totals(self.table, totals, batch)
+        with batch_totals(self.to_silver(rows), self.config.air_density) as totals:
+            add_totals(self.table, totals, batch)
 
     def read(self) -> DataFrame:
         return self.table.read().drop(*_BOOKKEEPING)

@@ -10,6 +10,7 @@ from gustline.plans import deliveries, layers
 from gustline.session import materialize
 from gustline.sources.tables import Table
 from gustline.sources.warehouse import DeliveryWarehouse
+from gustline.streaming.hourly import HourlyWindFeed
 from gustline.streaming.silver import SilverFeed
 from tests import rows
 from tests.rows import A, B, report
@@ -102,3 +103,12 @@ def test_the_silver_feed_drops_repeats_with_one_shuffle(spark, warehouse, master
             job.apply_batch(rows.reports(spark, [report(0, speed) for speed in speeds]), batch)
     assert shuffles(written(job.table)) == ["range"]
     assert values(job.read(), "wind_speed_ms") == [2, 4]
+
+
+def test_stored_hours_are_revised_with_one_shuffle(spark, warehouse, master, config, written):
+    job = HourlyWindFeed(warehouse, master, config)
+    with session_settings(spark, {BROADCAST_LIMIT: "-1"}):
+        for batch, speed in [(0, 2), (1, 4), (1, 4)]:
+            job.apply_batch(rows.reports(spark, [report(0, speed)]), batch)
+    assert shuffles(written(job.table, staged=True)) == ["range"]
+    assert tuples(job.read(), "report_count", "mean_speed_ms") == [(2, 3)]
