@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from gustline.config import RunConfig
-from gustline.operators import publishing, wind
+from gustline.operators import publishing
 from gustline.operators.joins import broadcast_if_small
 from gustline.operators.verification import with_observed
 from gustline.schemas import Schema
 from gustline.session import cached, run_concurrently
 from gustline.sources.tables import Table
 from gustline.sources.warehouse import Warehouse
-from gustline.streaming.hourly import REVISABLE_HOURS, add_totals
+from gustline.streaming.hourly import REVISABLE_HOURS, add_totals, batch_totals
 from gustline.streaming.job import ReportStreamJob
 
 VERIFIED_FORECASTS: Schema = {
@@ -64,7 +64,8 @@ class ForecastVerifier(ReportStreamJob):
         log = rows.where("forecast IS NOT NULL").select("forecast.*")
         accepted = publishing.accepted_forecasts(publishing.check_log(log, self.model_versions))
         with (
-            cached(wind.hourly_totals(reports, self.config.air_density)) as totals,
+            batch_totals(reports, self.config.air_density) as by_hour,
+            cached(by_hour) as totals,
             cached(self._current(accepted)) as issued,
         ):
             run_concurrently(

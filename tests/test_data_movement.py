@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from gustline import schemas
 from gustline.operators import stations, wind
 from gustline.operators.joins import fits_broadcast
 from gustline.plans import deliveries, layers
@@ -12,6 +13,7 @@ from gustline.sources.tables import Table
 from gustline.sources.warehouse import DeliveryWarehouse
 from gustline.streaming.hourly import HourlyWindFeed
 from gustline.streaming.silver import SilverFeed
+from gustline.streaming.verification import ForecastVerifier, interleave
 from tests import rows
 from tests.rows import A, B, report
 from tests.support import physical_plan, session_settings, tuples, values
@@ -112,3 +114,13 @@ def test_stored_hours_are_revised_with_one_shuffle(spark, warehouse, master, con
             job.apply_batch(rows.reports(spark, [report(0, speed)]), batch)
     assert shuffles(written(job.table, staged=True)) == ["range"]
     assert tuples(job.read(), "report_count", "mean_speed_ms") == [(2, 3)]
+
+
+def test_the_verifier_stores_new_hours_as_they_lie(spark, warehouse, master, config, written):
+    versions = rows.frame(spark, rows.MODEL_VERSIONS, rows.VERSIONS)
+    job = ForecastVerifier(warehouse, master, versions, config)
+    log = rows.frame(spark, schemas.FORECAST_LOG, [rows.forecast(0, 6.0)])
+    job.apply_batch(interleave(rows.reports(spark, [report(24, 4)]), log), 0)
+    assert shuffles(written(job.hours)) == []
+    assert "rangepartitioning(hour_start" in written(job.hours)
+    assert values(job.read(), "error_ms") == [2]
