@@ -11,7 +11,8 @@ from gustline.config import STANDARD_AIR_DENSITY, RunConfig, StationScope
 from gustline.functions.sql import literal
 from gustline.operators import cleaning, corrections, publishing, stations, wind
 from gustline.operators.joins import join_lookup
-from gustline.session import materialize, run_concurrently
+from gustline.operators.ordering import in_time_ranges
+from gustline.session import cached, materialize, run_concurrently
 from gustline.sources.tables import save
 from gustline.sources.warehouse import Warehouse
 
@@ -29,11 +30,9 @@ def merge_corrections(
     """Clean a batch of delivered reports, and keep the newest version of each report."""
     policy, years = config.quality, config.kept_years
     silver = cleaning.silver_from_raw(raw, master, policy, years, keep=["received_at"])
-    warehouse.current_reports.merge(
-        corrections.current_versions(corrections.report_versions(silver)),
-        ["station_id", "observed_at"],
-        lambda stored, new: corrections.current_versions(stored.unionByName(new)),
-    )
+    with cached(corrections.report_versions(silver)) as versions:
+        newest = corrections.current_versions(in_time_ranges(versions, "observed_at"))
+        warehouse.current_reports.merge_by_time(newest, corrections.current_versions)
 
 
 def apply_corrections(

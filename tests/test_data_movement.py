@@ -7,7 +7,7 @@ import pytest
 from gustline import schemas
 from gustline.operators import stations, wind
 from gustline.operators.joins import fits_broadcast
-from gustline.plans import deliveries, layers
+from gustline.plans import deliveries, layers, merges
 from gustline.session import materialize
 from gustline.sources.tables import Table
 from gustline.sources.warehouse import DeliveryWarehouse
@@ -15,7 +15,7 @@ from gustline.streaming.hourly import HourlyWindFeed
 from gustline.streaming.silver import SilverFeed
 from gustline.streaming.verification import ForecastVerifier, interleave
 from tests import rows
-from tests.rows import A, B, report
+from tests.rows import A, B, at, report
 from tests.support import physical_plan, session_settings, tuples, values
 
 BROADCAST_LIMIT = "spark.sql.autoBroadcastJoinThreshold"
@@ -124,3 +124,12 @@ def test_the_verifier_stores_new_hours_as_they_lie(spark, warehouse, master, con
     assert shuffles(written(job.hours)) == []
     assert "rangepartitioning(hour_start" in written(job.hours)
     assert values(job.read(), "error_ms") == [2]
+
+
+def test_stored_reports_are_corrected_with_one_shuffle(spark, warehouse, master, config, written):
+    with session_settings(spark, {BROADCAST_LIMIT: "-1"}):
+        for version in (report(0, 9, received_at=at(99)), report(0, 2)):
+            merges.merge_corrections(warehouse, rows.reports(spark, [version]), master, config)
+    current = warehouse.current_reports
+    assert shuffles(written(current, staged=True)) == ["range"]
+    assert tuples(current.read(), "wind_speed_ms", "first_received_at") == [(9, at(24))]
