@@ -133,3 +133,12 @@ def test_stored_reports_are_corrected_with_one_shuffle(spark, warehouse, master,
     current = warehouse.current_reports
     assert shuffles(written(current, staged=True)) == ["range"]
     assert tuples(current.read(), "wind_speed_ms", "first_received_at") == [(9, at(24))]
+
+
+def test_corrected_days_come_from_reports_stored_as_they_lie(
+    spark, warehouse, master, config, written
+):
+    raw = rows.reports(spark, [report(0, 2), report(0, 8, received_at=at(99)), report(1, 4)])
+    merges.apply_corrections(warehouse, raw, master, config)
+    assert shuffles(written(warehouse.current_reports)) == ["range"]
+    assert tuples(warehouse.corrected_daily.read(), "report_count", "mean_speed_ms") == [(2, 6)]
