@@ -9,8 +9,10 @@ from gustline.operators import stations, wind
 from gustline.operators.joins import fits_broadcast
 from gustline.plans import deliveries, layers, merges
 from gustline.session import materialize
+from gustline.sources.archive import ArchiveFolder
 from gustline.sources.tables import Table
 from gustline.sources.warehouse import DeliveryWarehouse
+from gustline.streaming.bronze import ArchiveToBronze
 from gustline.streaming.hourly import HourlyWindFeed
 from gustline.streaming.silver import SilverFeed
 from gustline.streaming.verification import ForecastVerifier, interleave
@@ -142,3 +144,13 @@ def test_corrected_days_come_from_reports_stored_as_they_lie(
     merges.apply_corrections(warehouse, raw, master, config)
     assert shuffles(written(warehouse.current_reports)) == ["range"]
     assert tuples(warehouse.corrected_daily.read(), "report_count", "mean_speed_ms") == [(2, 6)]
+
+
+def test_the_ledger_of_taken_files_is_never_broadcast(spark, warehouse, tmp_path, written):
+    root, paths = tmp_path / "archive", ["2019/a.csv", "2019/b.csv"]
+    job = ArchiveToBronze(warehouse, ArchiveFolder(spark, rows.write_files(root, {})))
+    for path in paths:
+        rows.write_files(root, {path: rows.csv_text([report(0)])})
+        job.sweep()
+    assert not re.search("BroadcastHashJoin.*LeftAnti", written(job.ledger))
+    assert values(job.read(), "file_path") == paths
