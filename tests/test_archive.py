@@ -1,7 +1,9 @@
 """Reading the archive from real files. The broken files here are broken on purpose."""
 
 import os
+import tracemalloc
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -9,8 +11,8 @@ from gustline.config import Years
 from gustline.operators import archive, archive_audit
 from gustline.plans import ingest
 from gustline.queries.definitions import definition
-from gustline.sources.archive import ArchiveFolder, mirror_blocks, mirror_files
-from gustline.sources.archive_io import Root
+from gustline.sources.archive import BLOCK_BYTES, ArchiveFolder, mirror_blocks, mirror_files
+from gustline.sources.archive_io import Root, read_ranges
 from gustline.sources.object_store import s3_options
 from tests import awkward, rows
 from tests.rows import A, B, C, csv_text, report
@@ -148,3 +150,21 @@ def test_an_empty_folder_has_no_reports_and_an_absent_one_is_an_error(warehouse,
     assert ingest.ingest_archive(warehouse, rows.write_files(tmp_path / "empty", {})).isEmpty()
     with pytest.raises(FileNotFoundError, match="absent"):
         ingest.ingest_archive(warehouse, str(tmp_path / "absent"))
+
+
+def first_blocks(folder, paths):
+    ranges = [{"file_path": p, "size_bytes": 0, "start": 0, "end": BLOCK_BYTES} for p in paths]
+    return read_ranges([pa.RecordBatch.from_pylist(ranges)], Root(f"file:{folder}"))
+
+
+def test_reading_a_small_file_reserves_no_whole_block(tmp_path):
+    text = csv_text([report(0)])
+    batches = first_blocks(rows.write_files(tmp_path, {"a.csv": text}), ["a.csv"])
+    tracemalloc.start()
+    try:
+        (block,) = next(batches).to_pylist()
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert block["header"] + block["body"] == text
+    assert peak < BLOCK_BYTES / 4
