@@ -168,3 +168,10 @@ def test_reading_a_small_file_reserves_no_whole_block(tmp_path):
         tracemalloc.stop()
     assert block["header"] + block["body"] == text
     assert peak < BLOCK_BYTES / 4
+
+
+def test_many_small_files_are_handed_on_in_small_batches(tmp_path):
+    folder = rows.write_files(tmp_path, {"a.csv": csv_text(map(report, range(200)))})
+    batches = list(first_blocks(folder, ["a.csv"] * 200))
+    assert sum(map(len, batches)) == 200
+    assert max(batch.nbytes for batch in batches) < 2 * 1024 * 1024
