@@ -13,6 +13,7 @@ from gustline.forecasting import selection, studies
 from gustline.forecasting.examples import issued_from, known_before
 from gustline.forecasting.models import (
     at_horizon,
+    by_horizon,
     fit_models,
     fit_potential_models,
     horizons_of,
@@ -20,6 +21,7 @@ from gustline.forecasting.models import (
     predict_twice,
 )
 from gustline.forecasting.registry import ModelRegistry
+from gustline.forecasting.trees import shared_vectors
 from gustline.functions.sql import literal, named, one_of, per_horizon
 from gustline.functions.statistics import mae, rmse
 from gustline.plans.scoring import store_version
@@ -70,7 +72,7 @@ def train_and_compare(
         predicted = predict_twice(models, registry.load(version), test).selectExpr(
             "*", "label AS label_ms", "prediction AS predicted_ms"
         )
-        stored = store_version(warehouse.test_predictions, predicted, version)
+        stored = store_version(warehouse.test_predictions.without_rebalancing(), predicted, version)
         return version, stored.groupBy("horizon_h").agg(
             *named(
                 model_version=f"{version:d}L",
@@ -83,7 +85,8 @@ def train_and_compare(
             )
         )
 
-    by_version = dict(map_concurrently(warehouse.spark, evaluate, MODEL_FAMILIES).values())
+    with shared_vectors(*by_horizon(train)):
+        by_version = dict(map_concurrently(warehouse.spark, evaluate, MODEL_FAMILIES).values())
     metrics = reduce(DataFrame.unionByName, by_version.values()).selectExpr(
         "*",
         "row_number() OVER (PARTITION BY horizon_h ORDER BY rmse_ms, model_family) AS error_rank",
