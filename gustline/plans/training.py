@@ -103,7 +103,8 @@ def tune_depths(
     """
     folder = warehouse.tuning / uuid.uuid4().hex
     train = at_horizon(known_before(examples, settings.cutoff), min(HORIZONS))
-    trials = save(selection.depth_trials(train, settings), folder / "predictions", "model_family")
+    predicted = selection.depth_trials(train, settings)
+    trials = save(predicted, folder / "predictions", "model_family", rebalance=False)
     ranked = save(selection.rank_depths(trials), folder / "errors")
     best = ranked.where("is_best").select("model_family", "max_depth").collect()
     (folder / "chosen_settings.json").write_json(

@@ -1,6 +1,7 @@
 """What jobs that grow trees read, keep in memory and shuffle."""
 
 import threading
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
@@ -8,12 +9,13 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from gustline import session
 from gustline.config import ForecastSettings, TreeSettings
-from gustline.forecasting.models import fit_models
+from gustline.forecasting.examples import known_before
+from gustline.forecasting.models import at_horizon, fit_models
 from gustline.plans import training
 from gustline.plans.dataset import Dataset
 from gustline.sources.tables import Table
 from tests import awkward
-from tests.support import Stopped, physical_plan
+from tests.support import Stopped, physical_plan, values
 
 STUMPS = TreeSettings(tree_count=1, max_depth=1, feature_share=1.0)
 SETTINGS = ForecastSettings(forest=STUMPS, boosted=STUMPS)
@@ -93,3 +95,13 @@ def test_jobs_with_room_in_the_cache_run_side_by_side(spark):
     with pytest.raises(Stopped), session.cache_reserved(spark, 10**6):
         raise Stopped
     session.run_concurrently(spark, job, job)
+
+
+def test_depths_share_their_vectors_and_store_predictions_unshuffled(
+    warehouse, examples, fits, prediction_plans
+):
+    train = at_horizon(known_before(examples, SETTINGS.cutoff), 24)
+    last_issue = values(train, "issue_time")[-1]
+    training.tune_depths(warehouse, examples, replace(SETTINGS, tuning_cutoff=last_issue))
+    assert [fit.is_cached for fit in fits] == [True] * 6
+    assert ["Exchange" in plan for plan in prediction_plans] == [False]
