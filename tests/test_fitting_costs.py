@@ -13,6 +13,7 @@ from gustline.forecasting.examples import known_before
 from gustline.forecasting.models import at_horizon, fit_models
 from gustline.plans import training
 from gustline.plans.dataset import Dataset
+from gustline.queries import models
 from gustline.sources.tables import Table
 from tests import awkward
 from tests.support import Stopped, physical_plan, values
@@ -105,3 +106,8 @@ def test_depths_share_their_vectors_and_store_predictions_unshuffled(
     training.tune_depths(warehouse, examples, replace(SETTINGS, tuning_cutoff=last_issue))
     assert [fit.is_cached for fit in fits] == [True] * 6
     assert ["Exchange" in plan for plan in prediction_plans] == [False]
+
+
+def test_importances_come_from_fits_that_share_their_vectors(spark, folder, fits):
+    models.tree_feature_importance(spark, folder)
+    assert [fit.is_cached for fit in fits] == [True] * 6
