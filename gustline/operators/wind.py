@@ -140,10 +140,13 @@ def _hour_key(rows: DataFrame) -> list[str]:
 
 
 def station_hourly(
-    reports: DataFrame, air_density: float = STANDARD_AIR_DENSITY, by_time: bool = False
+    reports: DataFrame,
+    air_density: float = STANDARD_AIR_DENSITY,
+    by_time: bool = False,
+    apart_by: Sequence[str] = (),
 ) -> DataFrame:
-    """One row for each station and hour with a usable report."""
-    return hourly_means(hourly_totals(reports, air_density, by_time=by_time))
+    """One row for each station, hour and ``apart_by`` value with a usable report."""
+    return hourly_means(hourly_totals(reports, air_density, apart_by, by_time))
 
 
 def station_daily(hourly: DataFrame, **extra: str) -> DataFrame:

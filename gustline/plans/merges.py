@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from gustline.config import STANDARD_AIR_DENSITY, RunConfig, StationScope
 from gustline.functions.sql import literal
 from gustline.operators import cleaning, corrections, publishing, stations, wind
-from gustline.operators.joins import join_lookup
+from gustline.operators.joins import prefiltered
 from gustline.operators.ordering import in_time_ranges
 from gustline.session import cached, materialize, run_concurrently
 from gustline.sources.tables import save
@@ -42,6 +42,9 @@ def apply_corrections(
 
     Only the batch's months are read and replaced. A day takes the state that the master has now.
     One whose wind is all missing or withdrawn keeps its row, with counts of zero and null speeds.
+
+    Reports are shuffled once, by station-day, for both the join and the hours. A day has at most
+    one current report per second and type, however often they were sent.
     """
     merge_corrections(warehouse, raw, master, config)
     key, date = ["station_id", "obs_date"], "to_date(observed_at) AS obs_date"
@@ -50,9 +53,11 @@ def apply_corrections(
     reports = (
         warehouse.current_reports.read_leaves(warehouse.corrected_daily.leaves_of(days))
         .selectExpr("* EXCEPT (state, year)", date)
-        .transform(join_lookup, days, key, spread_by="observed_at")
+        .transform(prefiltered, days.select(*key))
+        .join(days.hint("shuffle_hash"), key)
     )
-    daily = wind.station_daily(wind.station_hourly(reports, config.air_density))
+    hours = wind.station_hourly(reports, config.air_density, apart_by=["obs_date"])
+    daily = wind.station_daily(hours)
     revised = days.join(daily, days.columns, "left").fillna(0, ["hour_count", "report_count"])
     warehouse.corrected_daily.upsert(revised, key)
 

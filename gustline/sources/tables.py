@@ -173,14 +173,34 @@ class Table:
         """A ``merge`` on ``station_id`` and ``month_of``, of ``rows`` that are ``in_time_ranges``.
 
         ``reduce`` gets stored and new rows together, told apart by ``is_new``. If all its groups
-        and windows have both key columns, one shuffle serves them and the write.
+        and windows have both key columns, one shuffle serves them and the write. While few
+        station-days have both stored and new rows, the rows of all other days skip that shuffle.
         """
+        key, day_key = ["station_id", self.month_of], ["station_id", "day"]
+        day = f"to_date({self.month_of})"
 
         def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
             both = assign(stored, is_new="false").unionByName(assign(new, is_new="true"))
             return self._conform(reduce(in_time_ranges(both, self.month_of)))
 
-        return self.without_rebalancing().merge(rows, ["station_id", self.month_of], combine)
+        def on_days(rows: DataFrame, days: DataFrame, how: str) -> DataFrame:
+            return assign(rows, day=day).join(broadcast_if_small(days), day_key, how)
+
+        def days_of(rows: DataFrame) -> DataFrame:
+            return assign(rows, day=day).select(*day_key).distinct()
+
+        def combine_shared_days(stored: DataFrame, new: DataFrame) -> DataFrame:
+            if fits_broadcast(new.select(*key)):
+                # With so few keys, ``merge`` has already set the unrelated rows aside.
+                return combine(stored, new)
+            shared = materialize(days_of(stored).intersectAll(days_of(new)), "zstd")
+            if not fits_broadcast(shared):
+                return combine(stored, new)
+            apart = self._conform(on_days(stored.unionByName(new), shared, "left_anti"))
+            related = (on_days(side, shared, "left_semi").drop("day") for side in (stored, new))
+            return combine(*related).unionByName(apart)
+
+        return self.without_rebalancing().merge(rows, key, combine_shared_days)
 
     def _revise(self, rows: DataFrame, revised: Combine) -> Table:
         """Replace the leaves that occur in ``rows`` by ``revised(their rows, rows)``.

@@ -9,6 +9,7 @@ from gustline.operators import stations, wind
 from gustline.operators.joins import fits_broadcast
 from gustline.plans import deliveries, layers, merges
 from gustline.session import materialize
+from gustline.sources import tables
 from gustline.sources.archive import ArchiveFolder
 from gustline.sources.tables import Table
 from gustline.sources.warehouse import DeliveryWarehouse
@@ -146,6 +147,38 @@ def test_corrected_days_come_from_reports_stored_as_they_lie(
     assert tuples(warehouse.corrected_daily.read(), "report_count", "mean_speed_ms") == [(2, 6)]
 
 
+def test_corrected_hours_need_no_shuffle_of_their_own(spark, warehouse, master, config, written):
+    raw = rows.reports(spark, [report(0, 2), report(0.5, 4), report(1, 7), report(30, 9)])
+    with session_settings(spark, {BROADCAST_LIMIT: "-1"}):
+        merges.apply_corrections(warehouse, raw, master, config)
+    daily = warehouse.corrected_daily
+    assert not re.search("Exchange hashpartitioning.*(hour_start|salt)", written(daily))
+    assert tuples(daily.read(), "hour_count", "report_count", "mean_speed_ms") == [
+        (1, 1, 9),
+        (2, 3, 5),
+    ]
+
+
+def test_only_days_with_stored_and_new_reports_are_merged(
+    spark, warehouse, master, config, monkeypatch
+):
+    counts, deal_out = [], tables.in_time_ranges
+
+    def counting(reports, time):
+        counts.append(reports.count())
+        return deal_out(reports, time)
+
+    monkeypatch.setattr(tables, "in_time_ranges", counting)
+    first = [report(0, 2), *(report(minute / 60, 3, station=B) for minute in range(1200))]
+    later = [report(0, 8, received_at=at(99)), *(report(-n / 60, 5) for n in range(1, 1201))]
+    with session_settings(spark, {BROADCAST_LIMIT: "10k"}):
+        for raw in (first, later):
+            merges.merge_corrections(warehouse, rows.reports(spark, raw), master, config)
+    assert counts == [2]
+    speeds = values(warehouse.current_reports.read(), "wind_speed_ms")
+    assert speeds == [3] * 1200 + [5] * 1200 + [8]
+
+
 def test_the_ledger_of_taken_files_is_never_broadcast(spark, warehouse, tmp_path, written):
     root, paths = tmp_path / "archive", ["2019/a.csv", "2019/b.csv"]
     job = ArchiveToBronze(warehouse, ArchiveFolder(spark, rows.write_files(root, {})))
